@@ -1,0 +1,66 @@
+"""Small files and folder listings on whatever file system Spark is set up for."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of what lies directly in a folder; none if the folder is absent."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when files under ``path`` are added, removed or resized."""
+    file_system, location = _locate(spark, path)
+    content, modified = file_system.getContentSummary(location), file_system.getFileStatus(location).getModificationTime()
+    return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name under ``parent``. It goes away when the application ends."""
+    path = f"{parent}/fundmill-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Save a small document, replacing an earlier one."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(json.dumps(document, indent=1, ensure_ascii=False).encode())
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any | None:
+    """Load a document. One that is absent, or was cut off while being written, gives ``None``."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    except ValueError:
+        return None
+    finally:
+        stream.close()

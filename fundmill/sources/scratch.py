@@ -1,0 +1,43 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so they outlive executors."""
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fundmill.sources.files import make_temporary_folder
+
+_roots: dict[str, str] = {}
+_roots_lock = threading.Lock()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="fundmill-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside this application's own scratch folder, which is removed when it ends."""
+    application = spark.sparkContext.applicationId
+    with _roots_lock:
+        if application not in _roots:
+            _roots[application] = make_temporary_folder(spark, _shared_folder(spark))
+    return f"{_roots[application]}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and return it without its lineage.
+
+    Parquet is used in place of ``checkpoint()`` because later passes then read only the columns
+    they need, and the optimiser knows the real size.
+    """
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
