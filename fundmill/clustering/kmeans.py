@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fundmill.clustering import kernels
 from fundmill.clustering.vectors import add_up, pick_landmarks
+from fundmill.frames import computed_once
 
 log = logging.getLogger(__name__)
 
@@ -145,7 +146,8 @@ def assign(df: DataFrame, columns: Sequence[str], centres: Sequence[Sequence[flo
         for number, centre in enumerate(centres)
     ]
     with_costs = df.withColumn("_costs", F.expr(f"array({', '.join(costs) or '0D'})"))
-    return with_costs.withColumn(name, F.expr("int(array_position(_costs, array_min(_costs))) - 1")).drop("_costs")
+    cheapest = F.expr("int(array_position(_costs, array_min(_costs))) - 1")
+    return with_costs.withColumn(name, computed_once(cheapest)).drop("_costs")
 
 
 def add_squared_distance(df: DataFrame, columns: Sequence[str], centres: Sequence[Sequence[float]], number: str) -> DataFrame:

@@ -14,7 +14,7 @@ from fundmill.clustering.vectors import cached, fit_standardiser
 from fundmill.frames import local_frame, present, to_local
 from fundmill.functions.labels import RISK_NAMES, TIER_NAMES, label_of
 from fundmill.functions.numeric import round_half_even
-from fundmill.operators.quantiles import quantile_table
+from fundmill.operators.quantiles import quantiles_by
 from fundmill.operators.ranking import number_few
 from fundmill.operators.scaling import Standardiser
 from fundmill.schema import CLUSTER, TIER
@@ -163,12 +163,15 @@ def _place(funds: DataFrame, standardiser: Standardiser, centres: Sequence, meas
 def cluster_profile(clustered: DataFrame, clusters: DataFrame) -> DataFrame:
     """Extend a frame of a few clusters by their funds' exact medians and by :func:`risk_tiers`."""
     columns = present(clustered, PROFILE_COLUMNS)
-    table = quantile_table(clustered, columns, [0.5], [CLUSTER], few_groups=True)
-    rounded = table.select(CLUSTER, "column_name", round_half_even(F.col("value"), 3))
-    medians = {(cluster, name): value for cluster, name, value in rounded.collect()}
-    rows = [(*row, *(medians.get((row[CLUSTER], name)) for name in columns)) for row in clusters.collect()]
-    layout = clusters.selectExpr("*", *(f"double(NULL) AS median_{name}" for name in columns))
-    return to_local(risk_tiers(local_frame(clustered.sparkSession, rows, layout.schema)))
+    known = clusters.collect()
+    medians = quantiles_by(clustered, columns, [0.5], CLUSTER, [row[CLUSTER] for row in known])
+    names = [f"median_{name}" for name in columns]
+    profile = local_frame(
+        clustered.sparkSession,
+        [(*row, *(medians[row[CLUSTER]][name][0] for name in columns)) for row in known],
+        ", ".join([clusters.schema.toDDL(), *(f"{name} double" for name in names)]),
+    )
+    return to_local(risk_tiers(profile.withColumns({name: round_half_even(F.col(name), 3) for name in names})))
 
 
 def risk_tiers(medians: DataFrame, names: Sequence[str] = TIER_NAMES) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.clustering import kernels
-from fundmill.frames import present
+from fundmill.frames import present, spread
 from fundmill.operators.scaling import Standardiser, fit_bounds
 
 cloudpickle.register_pickle_by_value(kernels)
@@ -43,11 +43,7 @@ def fit_standardiser(funds: DataFrame, features: Sequence[str] = CLUSTER_FEATURE
 @contextmanager
 def cached(df: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
     """Keep the columns in the executors' cache for a run of passes. Lost blocks are recomputed."""
-    vectors = df.select(*columns)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores and vectors.rdd.getNumPartitions() < cores:
-        vectors = vectors.repartition(cores)
-    vectors.persist()
+    vectors = spread(df.select(*columns)).persist()
     try:
         yield vectors
     finally:

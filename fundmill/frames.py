@@ -7,11 +7,13 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 CONCURRENT_JOBS = 8
+_MEGABYTE = 1024 * 1024
 
 
 def present(df: DataFrame, wanted: Iterable[str]) -> list[str]:
@@ -35,6 +37,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def computed_once(column: Column) -> Column:
+    """Wrap a costly expression so that the optimiser does not copy it into every filter on its result."""
+    return F.explode(F.array(column))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A frame of a few literal rows, which Spark can read without starting a task."""
     if isinstance(schema, str):
@@ -48,6 +55,16 @@ def to_local(df: DataFrame) -> DataFrame:
     return local_frame(df.sparkSession, df.collect(), df.schema)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Share a modest table out among all cores, as it would otherwise be read by one or two tasks.
+
+    A large table has enough splits by itself and a tiny one is not worth the shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return df.repartition(cores) if _MEGABYTE // 2 < estimated_bytes < 16 * _MEGABYTE * cores else df
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType
 
 from fundmill.errors import MissingColumnsError
-from fundmill.frames import columns_of_type, present, select_present
+from fundmill.frames import columns_of_type, present, select_present, spread
 from fundmill.functions.numeric import clip, finite
 from fundmill.functions.text import snake_case
 from fundmill.operators.features import FEATURE_INPUTS, add_return_consistency, add_row_features
@@ -83,7 +83,7 @@ def clean(
 ) -> DataFrame:
     """Drop funds without returns, fill gaps, parse figures and derive the features.
 
-    The statistics are computed now; the result is a shuffle-free projection of ``raw``.
+    The statistics are computed now; the result is a projection of ``raw`` that holds them as literals.
 
     Args:
         raw: A fund list. It may lack any column but the last return, and unknown ones are kept.
@@ -92,7 +92,7 @@ def clean(
         figures: Columns that become numbers even if they arrive as text.
     """
     kept = usable_funds(raw, columns, carry)
-    funds = complete(kept, Fills.fit(kept, figures, exclude=carry))
+    funds = complete(spread(kept), Fills.fit(kept, figures, exclude=carry))
     wanted = [*kept.columns, *FEATURE_INPUTS] if columns is None else [*carry, *columns]
     if "return_consistency" in wanted:
         funds = add_return_consistency(funds)

@@ -9,7 +9,7 @@ from fundmill.frames import local_frame, to_local
 from fundmill.functions.labels import SIZE_BUCKETS
 from fundmill.functions.numeric import TOLERANCE, clip, finite, round_bounded
 from fundmill.operators.profiling import QUARTILES, top_values
-from fundmill.operators.quantiles import quantile_columns, quantile_table
+from fundmill.operators.quantiles import quantiles_by
 
 Limits = tuple[float, float] | None
 
@@ -84,13 +84,18 @@ def linear_trend(df: DataFrame, x: str, y: str, points: int, limits: Limits = No
 
 def _with_fences(df: DataFrame, value: str, by: str, top: int, limits: Limits) -> DataFrame:
     """Rows of the ``top`` largest groups, with their quartiles, ``clamped`` value and outlier ``side``."""
-    groups = to_local(top_values(df, by, top))
-    members = df.join(F.broadcast(groups), by).withColumn("clamped", _limited(F.col(value), limits))
-    names = {name: ("clamped", p) for name, p in zip(("q1", "median", "q3"), QUARTILES, strict=True)}
-    quartiles = quantile_columns(quantile_table(members, ["clamped"], QUARTILES, [by], few_groups=True), [by], names)
+    largest = top_values(df, by, top)
+    groups = largest.collect()
+    clamped = df.withColumn("clamped", _limited(F.col(value), limits))
+    quartiles = quantiles_by(clamped, ["clamped"], QUARTILES, by, [group[by] for group in groups])
+    boxes = local_frame(
+        df.sparkSession,
+        [(*group, *quartiles[group[by]]["clamped"]) for group in groups],
+        f"{largest.schema.toDDL()}, q1 double, median double, q3 double",
+    )
     reach = f"({FENCE_REACH}D * (q3 - q1) + {TOLERANCE})"
     side = F.expr(f"CASE WHEN clamped < q1 - {reach} THEN 'low' WHEN clamped > q3 + {reach} THEN 'high' END")
-    return members.join(F.broadcast(quartiles), by, "left").withColumn("side", side)
+    return clamped.join(F.broadcast(boxes), by).withColumn("side", side)
 
 
 def box_stats(df: DataFrame, value: str, by: str, top: int, limits: Limits = None) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from fundmill.frames import columns_of_type, concurrently
+from fundmill.frames import columns_of_type, concurrently, local_frame
 from fundmill.functions.numeric import is_junk, parse_number
-from fundmill.operators.quantiles import quantiles
+from fundmill.operators.quantiles import quantiles, series_quantiles
 
 UNKNOWN = "Unknown"
 
@@ -17,16 +17,33 @@ UNKNOWN = "Unknown"
 MOST_FREQUENT = "min(struct(-count, text)) FILTER (WHERE text IS NOT NULL AND count > 0).text"
 
 
-def modes(df: DataFrame, columns: Sequence[str], default: str = UNKNOWN) -> dict[str, str]:
-    """The most frequent text of each column, or ``default`` for a column without any.
+def _text_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often each text occurs in each column, numbered as ``series``. Null is counted like a text.
 
-    Texts are counted by a shuffle, because ``mode`` would hold every distinct name in one buffer.
+    This is a shuffle because Spark's ``mode`` would hold every distinct name in one buffer.
     """
-    if not columns:
-        return {}
-    counts = df.unpivot([], list(columns), "column_name", "text").groupBy("column_name", "text").count()
-    found = dict(counts.groupBy("column_name").agg(F.expr(MOST_FREQUENT)).collect())
-    return {name: default if found.get(name) is None else found[name] for name in columns}
+    return df.select(F.posexplode(F.array(*columns)).alias("series", "text")).groupBy("series", "text").count()
+
+
+def _most_frequent(counts: DataFrame, columns: Sequence[str], default: str) -> dict[str, str]:
+    found = dict(counts.groupBy("series").agg(F.expr(MOST_FREQUENT)).collect())
+    return {name: default if found.get(series) is None else found[series] for series, name in enumerate(columns)}
+
+
+def modes(df: DataFrame, columns: Sequence[str], default: str = UNKNOWN) -> dict[str, str]:
+    """The most frequent text of each column, or ``default`` for a column without any."""
+    return _most_frequent(_text_counts(df, columns), columns, default) if columns else {}
+
+
+def _modes_and_medians(df: DataFrame, figures: Sequence[str]) -> tuple[dict[str, str], dict[str, float]]:
+    """Both fills of figures that are text, from one scan. Each different text is parsed only once."""
+    if not figures:
+        return {}, {}
+    counts = _text_counts(df, figures).checkpoint()
+    first_fills = _most_frequent(counts, figures, UNKNOWN)
+    filled = F.coalesce("text", F.lit(list(first_fills.values()))[F.col("series")])
+    found = series_quantiles(counts.withColumn("x", parse_number(filled)), [0.5], weight="count")
+    return first_fills, {figures[series]: median for series, (median,) in found.items()}
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -75,16 +92,13 @@ class Fills:
         """Learn the fills of all text and numeric columns but ``exclude``."""
         texts = columns_of_type(df, StringType, exclude)
         text_figures = [name for name in texts if name in figures]
-
-        def fit_figures() -> tuple[dict[str, str], dict[str, float]]:
-            first_fills = modes(df, text_figures)
-            parsed = coerce_numeric(fill(df, first_fills), text_figures)
-            return first_fills, medians(parsed, columns_of_type(parsed, NumericType, exclude))
-
-        name_fills, (figure_fills, number_fills) = concurrently(
-            df.sparkSession, lambda: modes(df, [name for name in texts if name not in figures]), fit_figures
+        name_fills, (figure_fills, figure_medians), number_fills = concurrently(
+            df.sparkSession,
+            lambda: modes(df, [name for name in texts if name not in figures]),
+            lambda: _modes_and_medians(df, text_figures),
+            lambda: medians(df, columns_of_type(df, NumericType, exclude)),
         )
-        return cls({**name_fills, **figure_fills}, number_fills, text_figures)
+        return cls({**name_fills, **figure_fills}, {**number_fills, **figure_medians}, text_figures)
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Fill and parse rows that are laid out like the table the fills were learned from."""
@@ -92,13 +106,14 @@ class Fills:
 
     def audit(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
         """One row per column: how many nulls and junk values :meth:`apply` replaces, and with what."""
-
-        def entry(name: str):
-            junk = F.lit(0)
-            if name in self.figures:
-                junk = F.count_if(is_junk(F.coalesce(name, F.lit(self.text[name]))))
-            return F.struct(
-                F.lit(name), F.count("*") - F.count(name), junk, F.lit(self.text.get(name)), F.lit(self.number.get(name))
-            ).cast("column_name string, null_count bigint, junk_count bigint, text_fill string, number_fill double")
-
-        return df.agg(F.array(*map(entry, columns)).alias("entries")).select(F.inline("entries"))
+        junk = [
+            F.count_if(is_junk(F.coalesce(name, F.lit(self.text[name])))) if name in self.figures else F.lit(0)
+            for name in columns
+        ]
+        nulls = [F.expr(f"count_if(`{name}` IS NULL)") for name in columns]
+        ((null_counts, junk_counts),) = df.agg(F.array(*nulls), F.array(*junk)).collect()
+        return local_frame(
+            df.sparkSession,
+            zip(columns, null_counts, junk_counts, map(self.text.get, columns), map(self.number.get, columns), strict=True),
+            "column_name string, null_count bigint, junk_count bigint, text_fill string, number_fill double",
+        )

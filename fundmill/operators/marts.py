@@ -10,11 +10,11 @@ from fundmill.frames import concurrently, present, select_present
 from fundmill.functions.labels import sebi_risk_label
 from fundmill.functions.numeric import round_half_even
 from fundmill.functions.text import horizon_label, strip
+from fundmill.operators.group_quantiles import group_quantiles
 from fundmill.operators.imputation import UNKNOWN
 from fundmill.operators.joins import attach
 from fundmill.operators.labelling import add_risk_return_labels
 from fundmill.operators.measures import summarise
-from fundmill.operators.quantiles import quantile_table
 from fundmill.operators.ranking import FUND_RANKS, flag_top, number_few, rank_funds, sequence_id
 from fundmill.schema import CLUSTER, FUND_KEY, RETURNS, SCORE, TIER, TOP_FLAG, TOP_N
 
@@ -125,12 +125,12 @@ def agg_amc_performance(scored: DataFrame, n: int = 20) -> DataFrame:
 def agg_sip_lumpsum(funds: DataFrame) -> DataFrame:
     """The typical smallest instalment and smallest single investment per category."""
     means = summarise(funds, ["category"], ["avg_min_sip", "avg_min_lumpsum"], 2)
-    medians = quantile_table(funds, ["min_sip"], [0.5], ["category"])
+    medians = group_quantiles(funds, "category", {"median": ("min_sip", 0.5)})
     return means.join(medians, "category", "left").select(
         "category",
         "avg_min_sip",
         "avg_min_lumpsum",
-        round_half_even(F.col("value"), 2).alias("median_min_sip"),
+        round_half_even(F.col("median"), 2).alias("median_min_sip"),
         "fund_count",
     )
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from fundmill.functions.numeric import add_up, is_junk, parse_number, weighted_mean_of_known
 from fundmill.operators.cleaning import has_return
 from fundmill.operators.features import RETURN_WEIGHTS, rari, sharpe_fallback
+from fundmill.operators.group_quantiles import group_quantiles
 from fundmill.operators.imputation import MOST_FREQUENT
 from fundmill.operators.joins import attach
-from fundmill.operators.quantiles import quantile_columns, quantile_table
 from fundmill.operators.ranking import rank_scores_within
 from fundmill.operators.scoring import STANDARD, as_score, with_group_bounds
 from fundmill.schema import LINE_KEY, RETURNS, SCORE
@@ -71,8 +71,7 @@ def _parse_figures(records: DataFrame) -> DataFrame:
 
 
 def _fill_medians(funds: DataFrame) -> DataFrame:
-    names = {f"_median_{name}": (name, 0.5) for name in _FIGURES}
-    medians = quantile_columns(quantile_table(funds, _FIGURES, [0.5], [FILE]), [FILE], names)
+    medians = group_quantiles(funds, FILE, {f"_median_{name}": (name, 0.5) for name in _FIGURES})
     beside = attach(funds, materialise(medians), [FILE])
     return beside.selectExpr(*LINE_KEY, *(f"coalesce({name}, _median_{name}) AS {name}" for name in _FIGURES))
 

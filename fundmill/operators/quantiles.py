@@ -1,133 +1,137 @@
 """Exact quantiles without sorting the table or gathering a column in one task.
 
-Spark's ``percentile`` keeps every distinct value of a group in one buffer. Here the values are
-counted into cells instead, which the map side combines, and only the cell that holds a wanted
+Spark's ``percentile`` keeps every distinct value in one buffer. Here the values are counted into a
+fixed number of cells instead, which the map side combines, and only the cell that holds a wanted
 rank is looked at again:
 
-1. Cells on a logarithmic scale, each 0.05% wide, cover all doubles in under six million cells.
-   Figures with a few decimals are usually settled by this pass alone.
-2. An unsettled cell is cut into 65,536 equal parts, and so on. A cell spans fewer than 2**43
-   doubles, so three such passes are enough for any data.
+1. The first pass uses cells on a logarithmic scale. It usually settles figures with few decimals.
+2. An unsettled cell is cut into 65,536 equal parts, and so on. A cell spans fewer than 2**54
+   doubles, so four such passes are enough for any data.
 
 Quantiles are interpolated linearly at position ``p * (n - 1)``. Nulls, NaN and infinities are
-ignored.
+ignored. For an unknown number of groups, see ``group_quantiles``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
+from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.frames import to_local, union_all
-from fundmill.operators.joins import attach
-from fundmill.sources.scratch import materialise
-
 Quantiles = dict[str, list[float | None]]
 
 SKETCH_ACCURACY = 10_000
+PARTS_PER_CELL = 65_536
 
-_LOGARITHMIC_CELL = "coalesce(bigint(sign(_x)) * ceil((ln(abs(_x)) + 746) * 2000), 0)"
-_LINEAR_CELL = "floor((_x - _low) / (_high - _low) * 65536)"
-
-# The quantile lies between the values at _rank and _rank + 1, counted from the start of a cell.
-# Either is known if it is the cell's first or last value, or if the cell holds a single value.
-_LOWER = "CASE WHEN _rank = 0 OR _low = _high THEN _low WHEN _rank = _size - 1 THEN _high END"
-_UPPER = "CASE WHEN _rank = _size - 1 THEN _next WHEN _rank = _size - 2 OR _low = _high THEN _high END"
-_BETWEEN = "if(_fraction = 0 OR _lower = _upper, _lower, _lower * (1 - _fraction) + _upper * _fraction)"
+# At most 87,000 cells, in the order of their values. They are 0.1% wide for magnitudes from
+# e**-14 to e**28, and a factor of e wide beyond.
+LOGARITHMIC_CELL = (
+    "coalesce(bigint(sign(x)) * ceil(1000 * least(greatest(ln(abs(x)) + 14, 0), 42) + ln(abs(x)) + 746), 0)"
+)
 
 
-def quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> Quantiles:
-    """Exact quantiles of whole columns, all in the same passes. A column without values gives ``None``."""
-    if not columns:
-        return {}
-    found = {(name, p): value for name, p, value in quantile_table(df, columns, probabilities).collect()}
-    return {name: [found.get((name, p)) for p in probabilities] for name in columns}
-
+@dataclass
+class _Search:
+    """The search for one quantile, which lies ``fraction`` of the way from the value at ``rank`` to the next.
 
-def estimated_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> Quantiles:
-    """Like :func:`quantiles` in a single pass, with a rank error of 1 in :data:`SKETCH_ACCURACY`."""
-    sketches = [F.percentile_approx(name, list(probabilities), SKETCH_ACCURACY) for name in columns]
-    (estimates,) = df.agg(*sketches).collect()
-    return {name: values or [None] * len(probabilities) for name, values in zip(columns, estimates, strict=True)}
+    ``rank`` counts from 0 among the series' values from ``low`` to ``high``.
+    """
 
+    series: int
+    rank: int
+    fraction: float
+    low: float = float("-inf")
+    high: float = float("inf")
+    value: float | None = None
+
+    def narrow(self, cells: pd.DataFrame) -> None:
+        """Move into the cell that holds the rank, and settle the value if the cells' extremes reveal it."""
+        sizes, lows, highs = cells["size"].to_numpy(), cells["low"].to_numpy(), cells["high"].to_numpy()
+        starts = sizes.cumsum() - sizes
+
+        def locate(rank: int) -> tuple[int, float | None]:
+            cell = starts.searchsorted(rank, side="right") - 1
+            if rank == starts[cell] or lows[cell] == highs[cell]:
+                return cell, float(lows[cell])
+            return cell, float(highs[cell]) if rank == starts[cell] + sizes[cell] - 1 else None
+
+        cell, lower = locate(self.rank)
+        upper = locate(self.rank + 1)[1] if self.fraction else lower
+        if lower is not None and upper is not None:
+            self.value = lower if lower == upper else lower * (1 - self.fraction) + upper * self.fraction
+        self.rank, self.low, self.high = self.rank - int(starts[cell]), float(lows[cell]), float(highs[cell])
+
+
+def series_quantiles(values: DataFrame, probabilities: Sequence[float], weight: str = "1") -> dict[int, list[float]]:
+    """Exact quantiles of a few numbered series, from rows of ``(series, x)`` that each count ``weight`` times."""
+    first_pass = values.where("abs(x) < double('inf')").withColumn("cell", F.expr(LOGARITHMIC_CELL))
+    searches: dict[int, list[_Search]] = {}
+    for series, cells in _count_cells(first_pass, "series", weight).items():
+        positions = [p * (int(cells["size"].sum()) - 1) for p in probabilities]
+        searches[series] = [_Search(series, int(position), position % 1) for position in positions]
+        for search in searches[series]:
+            search.narrow(cells)
+
+    while unsettled := [search for group in searches.values() for search in group if search.value is None]:
+        for number, cells in _count_cells(_inside(values, unsettled), "search", weight).items():
+            unsettled[number].narrow(cells)
+    return {series: [search.value for search in group] for series, group in searches.items()}
+
+
+def _inside(values: DataFrame, searches: Sequence[_Search]) -> DataFrame:
+    """The values within each search's range, with the search's number and their part of the range."""
+    tests = [f"(series = {s.series} AND x >= {s.low!r}D AND x <= {s.high!r}D)" for s in searches]
+    parts = [
+        f"if({test}, floor((x - {s.low!r}D) / {s.high - s.low!r}D * {PARTS_PER_CELL}), NULL)"
+        for test, s in zip(tests, searches, strict=True)
+    ]
+    wanted = ", ".join(str(series) for series in sorted({search.series for search in searches}))
+    # An array in place of a chain of ORs keeps the expression flat however many searches there are.
+    return (
+        values.where(f"series IN ({wanted}) AND array_contains(array({', '.join(tests)}), true)")
+        .selectExpr("*", f"posexplode(array({', '.join(parts)})) AS (search, cell)")
+        .where("cell IS NOT NULL")
+    )
 
-def quantile_table(
-    df: DataFrame,
-    columns: Sequence[str],
-    probabilities: Sequence[float],
-    by: Sequence[str] = (),
-    few_groups: bool = False,
-) -> DataFrame:
-    """Exact quantiles per group, as rows of ``(*by, column_name, p, value)``.
 
-    Groups may be of any size and number. Rows with a null in ``by`` belong to none, and a group
-    without values gives no row. Set ``few_groups`` when the number of groups has a fixed bound:
-    the state between passes is then held as literals and not written to scratch space.
-    """
-    few_groups = few_groups or not by
-    hold = to_local if few_groups else materialise
-    series = [*by, "column_name"]
-
-    passes = [hold(_first_pass(_values(df, columns, by), series, probabilities))]
-    while not (unsettled := passes[-1].where("value IS NULL").drop("value")).isEmpty():
-        names = unsettled.select("column_name")
-        open_columns = {name for (name,) in (names if few_groups else names.distinct()).collect()}
-        values = _values(df, sorted(open_columns), by)
-        paired = values.join(F.broadcast(unsettled), series) if few_groups else attach(values, unsettled, series, "inner")
-        passes.append(hold(_next_pass(paired, series)))
-    return union_all(passes).where("value IS NOT NULL").select(*series, "p", "value")
-
-
-def _values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    grouped = df.dropna(subset=list(by)) if by else df
-    doubles = grouped.selectExpr(*by, *(f"double(`{name}`) AS `{name}`" for name in columns))
-    return doubles.unpivot(list(by), list(columns), "column_name", "_x").where("abs(_x) < double('inf')")
-
-
-def _first_pass(values: DataFrame, series: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
-    wanted = ", ".join(f"{float(p)!r}D" for p in dict.fromkeys(probabilities))
-    targets = (
-        _count_cells(values, series, _LOGARITHMIC_CELL)
-        .selectExpr("*", f"explode(array({wanted})) AS p")
-        .selectExpr("*", "floor(p * (_total - 1)) AS _rank", "mod(p * (_total - 1), 1) AS _fraction")
-    )
-    return _pick_cells(targets, series)
+def _count_cells(values: DataFrame, key: str, weight: str) -> dict[int, pd.DataFrame]:
+    """For each key, the size and extremes of its cells, in ascending order."""
+    summaries = [F.expr(f"sum({weight}) AS size"), F.expr("min(x) AS low"), F.expr("max(x) AS high")]
+    cells = values.groupBy(key, "cell").agg(*summaries).toArrow().to_pandas()
+    return {int(number): group for number, group in cells.sort_values("cell").groupby(key)}
 
 
-def _next_pass(paired: DataFrame, series: Sequence[str]) -> DataFrame:
-    inside = paired.where("_x BETWEEN _low AND _high")
-    return _pick_cells(_count_cells(inside, [*series, "p", "_rank", "_fraction"], _LINEAR_CELL), series)
+def quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> Quantiles:
+    """Exact quantiles of whole columns, all in the same passes. A column without values gives ``None``."""
+    if not columns:
+        return {}
+    found = series_quantiles(df.selectExpr(_as_series(columns)), probabilities)
+    return {name: found.get(number, [None] * len(probabilities)) for number, name in enumerate(columns)}
 
 
-def _count_cells(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
-    """Size and extremes of each cell, and where it stands among the cells of its keys."""
-    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY _cell"
-    return (
-        values.groupBy(*keys, F.expr(f"{cell} AS _cell"))
-        .agg(F.expr("count(*) AS _size"), F.expr("min(_x) AS _low"), F.expr("max(_x) AS _high"))
-        .selectExpr(
-            "*",
-            f"sum(_size) OVER ({in_order} ROWS UNBOUNDED PRECEDING) - _size AS _before",
-            f"sum(_size) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _total",
-            f"lead(_low) OVER ({in_order}) AS _next",
-        )
-    )
+def quantiles_by(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], by: str, groups: Sequence[Hashable]
+) -> dict[Hashable, Quantiles]:
+    """:func:`quantiles` for each of a few listed values of ``by``, all in the same passes."""
+    found = {}
+    if groups and columns:
+        offset = F.coalesce(*(F.when(F.col(by) == group, index * len(columns)) for index, group in enumerate(groups)))
+        values = df.select(offset.alias("offset"), F.expr(_as_series(columns))).where("offset IS NOT NULL")
+        found = series_quantiles(values.selectExpr("offset + series AS series", "x"), probabilities)
+    unknown = [None] * len(probabilities)
+    return {
+        group: {name: found.get(index * len(columns) + number, unknown) for number, name in enumerate(columns)}
+        for index, group in enumerate(groups)
+    }
 
 
-def _pick_cells(cells: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Keep the cell that holds each wanted rank, with the quantile as ``value`` if it is settled."""
-    return (
-        cells.withColumn("_rank", F.expr("_rank - _before"))
-        .where("_rank >= 0 AND _rank < _size")
-        .selectExpr("*", f"{_LOWER} AS _lower", f"{_UPPER} AS _upper")
-        .selectExpr(*series, "p", "_rank", "_fraction", "_low", "_high", f"{_BETWEEN} AS value")
-    )
+def _as_series(columns: Sequence[str]) -> str:
+    return f"posexplode(array({', '.join(f'double(`{name}`)' for name in columns)})) AS (series, x)"
 
 
-def quantile_columns(table: DataFrame, by: Sequence[str], names: dict[str, tuple[str, float]]) -> DataFrame:
-    """Widen a :func:`quantile_table` to one row per group; ``names`` maps to ``(column, p)``."""
-    picks = [
-        F.expr(f"max(value) FILTER (WHERE column_name = '{column}' AND p = {float(p)!r}D) AS `{name}`")
-        for name, (column, p) in names.items()
-    ]
-    return table.groupBy(*by).agg(*picks)
+def estimated_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> Quantiles:
+    """Like :func:`quantiles` in a single pass, with a rank error of 1 in :data:`SKETCH_ACCURACY`."""
+    sketches = [F.percentile_approx(name, list(probabilities), SKETCH_ACCURACY) for name in columns]
+    (estimates,) = df.agg(*sketches).collect()
+    return {name: values or [None] * len(probabilities) for name, values in zip(columns, estimates, strict=True)}

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from fundmill.errors import MissingColumnsError
 from fundmill.functions.numeric import TOLERANCE, add_up, round_bounded, unit_scale, weighted_mean
-from fundmill.operators.quantiles import quantile_columns, quantile_table, quantiles
+from fundmill.operators.group_quantiles import group_quantiles
 from fundmill.operators.joins import attach
+from fundmill.operators.quantiles import quantiles
 from fundmill.operators.scaling import EXTREMES, TAILS, Bounds, fit_bounds
 from fundmill.schema import SCORE
 from fundmill.sources.scratch import materialise
@@ -132,9 +133,8 @@ def score_components(funds: DataFrame, card: Scorecard = STANDARD) -> DataFrame:
 def with_group_bounds(funds: DataFrame, by: str, card: Scorecard = STANDARD) -> tuple[DataFrame, AnyBounds]:
     """Join each fund to the exact bounds of its own group, and return the columns that hold them."""
     names = {f"_{side}_{name}": (name, p) for name in card.features for side, p in zip(("low", "high"), card.tails)}
-    per_group = quantile_columns(quantile_table(funds, card.features, card.tails, [by]), [by], names)
     bounds = {name: (F.col(f"_low_{name}"), F.col(f"_high_{name}")) for name in card.features}
-    return attach(funds, materialise(per_group), [by]), bounds
+    return attach(funds, materialise(group_quantiles(funds, by, names)), [by]), bounds
 
 
 def score_within(funds: DataFrame, by: str, name: str, card: Scorecard = STANDARD) -> DataFrame:

@@ -8,32 +8,32 @@ from fundmill.clustering.vectors import CLUSTER_FEATURES, fit_standardiser
 from fundmill.functions.labels import RISK_NAMES
 from fundmill.operators.cleaning import has_return
 from fundmill.operators.updates import is_open, is_valid
-from fundmill.plans.inputs import cleaned, fund_updates, output_folder, raw_funds, tiered
+from fundmill.plans.inputs import fund_updates, output_folder, raw_funds, stored_clean, tiered
 from fundmill.schema import CLUSTER, FUND_KEY, TIER
 from fundmill.stages.models import FrozenModel
 
 
 def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the eleven clustering features: clamp the far tails of each and standardise it."""
-    funds = cleaned(spark, data_dir, CLUSTER_FEATURES)
+    funds = stored_clean(spark, data_dir, CLUSTER_FEATURES)
     standardiser = fit_standardiser(funds)
     return standardiser.apply(funds).select(FUND_KEY, *standardiser.columns)
 
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit k-means for k from 2 to 9, report inertia and silhouette, and mark the best k."""
-    return tiers.k_sweep(cleaned(spark, data_dir, CLUSTER_FEATURES))
+    return tiers.k_sweep(stored_clean(spark, data_dir, CLUSTER_FEATURES))
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Group all funds into a chosen number of clusters, keeping the best of several starts."""
-    clustered = tiers.kmeans_assign(cleaned(spark, data_dir, CLUSTER_FEATURES), k)
+    clustered = tiers.kmeans_assign(stored_clean(spark, data_dir, CLUSTER_FEATURES), k)
     return clustered.select(FUND_KEY, CLUSTER, "squared_distance")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each learned cluster by its size, centre and medians, and name its risk tier."""
-    return tiers.learn_tiers(cleaned(spark, data_dir, [*CLUSTER_FEATURES, *tiers.PROFILE_COLUMNS])).profile
+    return tiers.learn_tiers(stored_clean(spark, data_dir, [*CLUSTER_FEATURES, *tiers.PROFILE_COLUMNS])).profile
 
 
 def cluster_radar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_level_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the declared risk levels separate the funds in the clustering features."""
-    funds = cleaned(spark, data_dir, ["risk_level", *CLUSTER_FEATURES])
+    funds = stored_clean(spark, data_dir, ["risk_level", *CLUSTER_FEATURES])
     standardiser = fit_standardiser(funds)
     levels = group_silhouettes(standardiser.apply(funds), standardiser.columns, "risk_level", list(RISK_NAMES))
     return levels.withColumnRenamed("group", "risk_group")
@@ -58,7 +58,7 @@ def risk_level_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_from_risk_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the declared risk levels into tiers without random starts, so that cluster ids keep their meaning."""
-    clustered = tiers.tiers_from_risk_levels(cleaned(spark, data_dir, ["risk_level", *CLUSTER_FEATURES]))
+    clustered = tiers.tiers_from_risk_levels(stored_clean(spark, data_dir, ["risk_level", *CLUSTER_FEATURES]))
     return clustered.select(FUND_KEY, CLUSTER, "squared_distance", TIER, "rounds")
 
 

@@ -7,7 +7,7 @@ from fundmill.frames import columns_of_type
 from fundmill.operators import distributions, profiling
 from fundmill.operators.features import FEATURE_INPUTS
 from fundmill.plans.cleaning import clean_funds
-from fundmill.plans.inputs import cleaned, output_folder
+from fundmill.plans.inputs import cleaned, output_folder, stored_clean
 from fundmill.schema import FIGURES, RETURNS
 from fundmill.stages import exploration
 
@@ -61,5 +61,5 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every numeric clean column by count, mean, deviation, extremes and exact quartiles."""
-    funds = cleaned(spark, data_dir, [*FIGURES, *FEATURE_INPUTS])
+    funds = stored_clean(spark, data_dir, [*FIGURES, *FEATURE_INPUTS])
     return profiling.describe_numeric(funds, columns_of_type(funds, DoubleType))

@@ -8,7 +8,7 @@ from fundmill.clustering.tiers import learn_tiers
 from fundmill.clustering.vectors import CLUSTER_FEATURES, fit_standardiser
 from fundmill.operators.cleaning import clean
 from fundmill.operators.scoring import STANDARD, score
-from fundmill.sources.scratch import scratch_path
+from fundmill.sources.scratch import materialise, scratch_path
 from fundmill.sources.tables import read_input
 
 
@@ -42,13 +42,18 @@ def cleaned(spark: SparkSession, data_dir: str, columns: Sequence[str] | None =
     return clean(raw_funds(spark, data_dir), columns)
 
 
+def stored_clean(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`cleaned`, but written to scratch space, for queries that pass over the funds many times."""
+    return materialise(cleaned(spark, data_dir, columns))
+
+
 def scored(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
     """The cleaned funds with their standard score, its inputs and the given columns."""
-    return score(cleaned(spark, data_dir, [*columns, *STANDARD.inputs]))
+    return score(stored_clean(spark, data_dir, [*columns, *STANDARD.inputs]))
 
 
 def tiered(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
     """Like :func:`scored`, with each fund's learned cluster and risk tier too."""
-    funds = cleaned(spark, data_dir, [*columns, *CLUSTER_FEATURES])
+    funds = stored_clean(spark, data_dir, [*columns, *CLUSTER_FEATURES])
     standardiser = fit_standardiser(funds)
     return learn_tiers(funds, standardiser).label(score(funds, bounds=standardiser.bounds))

@@ -11,7 +11,7 @@ from fundmill.operators.labelling import LABEL_COLUMNS, add_risk_return_labels
 from fundmill.operators.profiling import describe_numeric
 from fundmill.operators.ranking import flag_top
 from fundmill.operators.scoring import RISK_ADJUSTED, score
-from fundmill.plans.inputs import cleaned, legacy_funds, output_folder, scored, tiered
+from fundmill.plans.inputs import cleaned, legacy_funds, output_folder, scored, stored_clean, tiered
 from fundmill.plans.scoring import score_funds
 from fundmill.schema import FUND_KEY, RETURNS, SCORE
 from fundmill.sources.tables import read_table, store
@@ -53,7 +53,7 @@ def agg_top30(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``investment_score``, ``rank_by_score`` and ``is_top30`` all refer to that scorecard.
     """
-    funds = cleaned(spark, data_dir, marts.FACT_COLUMNS)
+    funds = stored_clean(spark, data_dir, marts.FACT_COLUMNS)
     tiering, rescored = concurrently(spark, lambda: learn_tiers(funds), lambda: score(funds, RISK_ADJUSTED))
     return marts.agg_top_n(marts.fact_funds(tiering.label(rescored), n=30), 30)
 

@@ -10,7 +10,7 @@ from fundmill.operators.distributions import histogram
 from fundmill.operators.leaders import best_funds
 from fundmill.operators.scoring import STANDARD
 from fundmill.plans.cleaning import clean_funds
-from fundmill.plans.inputs import cleaned, legacy_funds, output_folder, raw_funds, scored, tiered
+from fundmill.plans.inputs import legacy_funds, output_folder, raw_funds, scored, stored_clean, tiered
 from fundmill.schema import CLUSTER, FUND_KEY, SCORE, TIER, TOP_FLAG
 from fundmill.sources.tables import read_input, write_table
 from fundmill.stages.scoring import score_list
@@ -40,7 +40,7 @@ def investment_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each fund's score by the points that every feature contributes."""
-    explained = scoring.score_components(cleaned(spark, data_dir, STANDARD.features))
+    explained = scoring.score_components(stored_clean(spark, data_dir, STANDARD.features))
     return explained.select(FUND_KEY, *(f"{name}_points" for name in STANDARD.features), "clamped_count")
 
 
@@ -97,7 +97,7 @@ def top30_by_profile(spark: SparkSession, data_dir: str, output_dir: str | None
     checked = analyst_profiles.check_profiles(read_input(spark, data_dir, "score_profiles"), CLUSTER_FEATURES)
     write_table(checked.where("problem IS NOT NULL"), f"{output_folder(spark, output_dir)}/unusable_profile_rows")
     shown = ["scheme_name", "category"]
-    funds = cleaned(spark, data_dir, [*shown, *CLUSTER_FEATURES])
+    funds = stored_clean(spark, data_dir, [*shown, *CLUSTER_FEATURES])
     return analyst_profiles.top_by_scorecard(funds, analyst_profiles.scorecards(checked), CLUSTER_FEATURES, shown, 30)
 
 

@@ -1,15 +1,13 @@
 """Plain DuckDB SQL that states what each query returns, to check the Spark jobs against.
 
 ``<name>.sql`` holds one statement over the input tables. A first line ``-- uses: a, b`` makes the
-statements of those names available to it as tables, and ``half_even(x, d)`` stands for rounding to
-``d`` decimals with halves, to within 1e-9, going to the even neighbour.
+statements of those names available to it as tables.
 """
 
 import re
 from importlib.resources import files
 
 _USES = re.compile(r"\A-- uses: (.*)")
-_ROUNDING = re.compile(r"half_even\((.+?), ([0-9])\)(?= AS | ELSE )")
 
 
 def has_statement(name: str) -> bool:
@@ -23,17 +21,11 @@ def statement(name: str) -> str:
 
     def add(part: str) -> None:
         text = files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
-        for used in uses[1].split(", ") if (uses := _USES.match(text)) else []:
-            add(used)
-        parts.setdefault(part, _ROUNDING.sub(_spell_out_rounding, text))
+        if uses := _USES.match(text):
+            for used in uses[1].split(", "):
+                add(used)
+        parts.setdefault(part, text)
 
     add(name)
     tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
     return f"WITH {tables}\nSELECT * FROM {name}"
-
-
-def _spell_out_rounding(call: re.Match) -> str:
-    scale = f"1e{call[2]}"
-    scaled = f"(({call[1]}) * {scale})"
-    is_half = f"abs({scaled} - floor({scaled}) - 0.5) <= 1e-9 * {scale}"
-    return f"(CASE WHEN {is_half} THEN 2 * round({scaled} / 2) ELSE round({scaled}) END / {scale} + 0e0)"

@@ -28,7 +28,7 @@ def rescore_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and score the list afresh after the updates, and show how scores, ranks and the top 50 moved."""
 
     def ranked(funds: DataFrame) -> DataFrame:
-        return rank_funds(score(clean(funds, STANDARD.inputs)).select(FUND_KEY, SCORE))
+        return rank_funds(score(materialise(clean(funds, STANDARD.inputs))).select(FUND_KEY, SCORE))
 
     raw = raw_funds(spark, data_dir)
     merged = apply_updates(raw.select(FUND_KEY, *raw_inputs(raw, STANDARD.inputs)), fund_updates(spark, data_dir))

@@ -7,6 +7,7 @@ after its file's header has been joined to it, so a huge file is spread over tas
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundmill.frames import computed_once
 from fundmill.functions.csv_fields import field_counts, inferred_type, split_record, unless_missing, unquote
 from fundmill.functions.numeric import parse_number
 from fundmill.functions.text import standard_name
@@ -77,8 +78,7 @@ def _body_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(F.col("fields").isNull(), "misplaced_quote")
         .when(F.size("fields") > F.col("column_count"), "too_many_fields")
     )
-    # Filters are not pushed through explode, so each line is split once whatever follows.
-    return body.withColumn("fields", F.explode(F.array(split_record(F.col("line_text"))))).withColumn("problem", problem)
+    return body.withColumn("fields", computed_once(split_record(F.col("line_text")))).withColumn("problem", problem)
 
 
 def _layouts(lines: DataFrame, *extras: str) -> DataFrame:

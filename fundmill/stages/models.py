@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fundmill.clustering.tiers import TierModel, learn_tiers
 from fundmill.clustering.vectors import CLUSTER_FEATURES, fit_standardiser
 from fundmill.errors import MissingInputError
-from fundmill.frames import present
+from fundmill.frames import present, spread
 from fundmill.operators.cleaning import complete, standardise, usable_funds
 from fundmill.operators.imputation import Fills
 from fundmill.operators.scaling import Bounds, Standardiser, fit_bounds
 from fundmill.operators.scoring import STANDARD, score
 from fundmill.schema import FINANCIAL_FIGURES, FUND_KEY
 from fundmill.sources.files import read_json, write_json
+from fundmill.sources.scratch import materialise
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class FrozenModel:
         """Learn from a raw fund list what is needed for the category, the score and, if asked, the tier."""
         kept = usable_funds(raw, ["category", *(CLUSTER_FEATURES if with_tiers else STANDARD.inputs)])
         fills = Fills.fit(kept, FINANCIAL_FIGURES, exclude=[FUND_KEY])
-        funds = complete(kept, fills)
+        funds = materialise(complete(spread(kept), fills))
         if not with_tiers:
             return cls(fills, fit_bounds(funds, present(funds, STANDARD.features)))
         standardiser = fit_standardiser(funds)
