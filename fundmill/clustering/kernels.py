@@ -18,8 +18,8 @@ TIE_BREAK = 1e-12
 # Squared distances below this are rounding noise between equal vectors.
 _NOISE = 1e-11
 
-# Rows per block: its distances to some hundred centres still fit a processor's cache.
-_BLOCK_ROWS = 2048
+# Rows per block, so that its distances to some hundred centres take only a few megabytes.
+_BLOCK_ROWS = 2500
 
 
 def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -65,13 +65,17 @@ def cell_moments(block: np.ndarray, grouper: Callable, landmarks: np.ndarray, si
 def distance_terms(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Prepare one grouping's cell moments, shaped (group, cell, moment), for :func:`silhouette_sums`.
 
-    The first matrix maps a vector's terms to its mean squared distance from each occupied cell.
-    The second holds each occupied cell's count in the column of its group.
+    The first matrix maps a vector's terms to the square of its mean distance from each occupied
+    cell. The second holds each occupied cell's count in the column of its group.
     """
     group, cell = np.nonzero(cells[:, :, 0])
     occupied = cells[group, cell]
     counts = occupied[:, 0]
-    to_squares = np.vstack([occupied[:, 1] / counts - _NOISE, np.ones(len(counts)), -2 * occupied[:, 2:].T / counts])
+    means = occupied[:, 2:].T / counts
+    lengths = np.square(means).sum(axis=0)
+    # To second order, only the variance across the line of sight adds to the mean distance.
+    across = (occupied[:, 1] / counts - lengths) * (1 - 1 / len(means))
+    to_squares = np.vstack([lengths + across - _NOISE, np.ones(len(counts)), -2 * means])
     members = np.zeros((len(counts), len(cells)))
     members[np.arange(len(counts)), group] = counts
     return to_squares, members
@@ -96,11 +100,27 @@ def silhouette_sums(block: np.ndarray, grouper: Callable, summaries: Sequence[tu
     return np.concatenate(sums)
 
 
+def _matrix(columns: Iterable[pa.Array]) -> np.ndarray:
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+
+
+def placer(centres: np.ndarray, anchors: np.ndarray) -> Callable[..., pa.Array]:
+    """A function from coordinate columns to each row's nearest centre and squared distance to its anchor."""
+
+    def place(*columns: pa.Array) -> pa.Array:
+        vectors = _matrix(columns)
+        numbers = nearest(vectors, centres)
+        distances = np.square(vectors - anchors[numbers]).sum(axis=1)
+        return pa.StructArray.from_arrays([numbers.astype(np.int32), distances], ["cluster", "squared_distance"])
+
+    return place
+
+
 def add_up_partition(batches: Iterable[pa.RecordBatch], kernel: Callable) -> Iterator[pa.RecordBatch]:
     """Sum a kernel's results over a partition, and emit the non-zero entries as ``(slot, value)``."""
     total = None
     for batch in batches:
-        vectors = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        vectors = _matrix(batch.columns)
         for start in range(0, len(vectors), _BLOCK_ROWS):
             result = kernel(vectors[start : start + _BLOCK_ROWS]).ravel()
             total = result if total is None else total + result

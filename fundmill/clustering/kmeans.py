@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from fundmill.clustering import kernels
 from fundmill.clustering.vectors import add_up, pick_landmarks
 from fundmill.frames import computed_once
+from fundmill.schema import CLUSTER
 
 log = logging.getLogger(__name__)
 
@@ -137,24 +138,12 @@ def refine(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, int]:
     return centres, iterations
 
 
-def assign(df: DataFrame, columns: Sequence[str], centres: Sequence[Sequence[float]], name: str) -> DataFrame:
-    """Add the number of the nearest centre, the lowest on a tie, as a plain Spark expression."""
-    # Half the squared distance, less the row's own squared length, which is the same for all centres.
-    costs = [
-        f"{float(np.square(centre).sum() + kernels.TIE_BREAK * number) / 2!r}D"
-        + "".join(f" - `{column}` * {float(value)!r}D" for column, value in zip(columns, centre, strict=True))
-        for number, centre in enumerate(centres)
-    ]
-    with_costs = df.withColumn("_costs", F.expr(f"array({', '.join(costs) or '0D'})"))
-    cheapest = F.expr("int(array_position(_costs, array_min(_costs))) - 1")
-    return with_costs.withColumn(name, computed_once(cheapest)).drop("_costs")
-
+def assign(df: DataFrame, columns: Sequence[str], centres: Sequence, anchors: Sequence | None = None) -> DataFrame:
+    """Add ``cluster``, the number of the nearest centre, and the ``squared_distance`` to it.
 
-def add_squared_distance(df: DataFrame, columns: Sequence[str], centres: Sequence[Sequence[float]], number: str) -> DataFrame:
-    """Add ``squared_distance``, from each row to the centre that its ``number`` column names."""
-    coordinates = np.reshape(centres, (-1, len(columns))).T.tolist()
-    gaps = [
-        f"pow(`{column}` - array({', '.join(f'{value!r}D' for value in values) or '0D'})[`{number}`], 2)"
-        for column, values in zip(columns, coordinates, strict=True)
-    ]
-    return df.withColumn("squared_distance", F.expr(" + ".join(gaps)))
+    With ``anchors``, one point per centre, the distance is measured to the cluster's anchor instead.
+    Rows are placed by the very code that fitted the centres, so the two cannot disagree.
+    """
+    place = kernels.placer(np.asarray(centres), np.asarray(centres if anchors is None else anchors))
+    placed = F.arrow_udf(place, f"{CLUSTER} int, squared_distance double")(*columns)
+    return df.withColumn("_placed", computed_once(placed)).select(*df.columns, "_placed.*")

@@ -2,9 +2,9 @@
 
 A fund's silhouette compares its mean distance to its own group with that to the nearest other one.
 Exactly, that takes all pairs of funds. Here each group is summed into small cells, and the mean
-distance to a cell's members is taken as the root of their mean squared distance, which the cell's
-moments give exactly. Every fund is scored and every fund is in a cell, so nothing is sampled. The
-result is exact when a table has no more different vectors than there are cells.
+distance to a cell's members is worked out from the cell's mean and variance. Every fund is scored
+and every fund is in a cell, so nothing is sampled. The result is exact when a table has no more
+different vectors than there are cells, and otherwise typically within 0.005.
 
 MLlib's evaluator is no substitute: it works with squared distances, which overstates separation.
 """
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from fundmill.clustering import kernels
 from fundmill.clustering.kmeans import Clustering
-from fundmill.clustering.vectors import add_up, cached, pick_landmarks
-from fundmill.frames import local_frame
+from fundmill.clustering.vectors import add_up, pick_landmarks
+from fundmill.frames import cached, local_frame
 
 
 def mean_silhouettes(vectors: DataFrame, landmarks: np.ndarray, fits: Sequence[Clustering]) -> list[float]:
@@ -41,7 +41,7 @@ def group_silhouettes(df: DataFrame, columns: Sequence[str], by: str, groups: Se
     number = F.coalesce(*(F.when(F.col(by) == group, float(index)) for index, group in enumerate(groups)))
     members = df.select(*columns, number.alias("_group")).where("_group IS NOT NULL")
     rows = [("all", 0, None)]
-    with cached(members, members.columns) as vectors:
+    with cached(members) as vectors:
         landmarks = pick_landmarks(vectors.select(*columns))
         if len(landmarks):
             (cells,) = _cells(vectors, kernels.by_last_column, landmarks, [len(groups)])

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from fundmill.clustering import kmeans
 from fundmill.clustering.kmeans import Clustering
 from fundmill.clustering.silhouette import mean_silhouettes
-from fundmill.clustering.vectors import cached, fit_standardiser
-from fundmill.frames import local_frame, present, to_local
+from fundmill.clustering.vectors import fit_standardiser
+from fundmill.frames import cached, local_frame, present, to_local
 from fundmill.functions.labels import RISK_NAMES, TIER_NAMES, label_of
 from fundmill.functions.numeric import round_half_even
 from fundmill.operators.quantiles import quantiles_by
@@ -66,7 +66,7 @@ class TierModel:
 
     def predict(self, funds: DataFrame) -> DataFrame:
         """Add the nearest ``cluster``, its name and the ``squared_distance`` to it. Works on streams too."""
-        placed = _place(funds, self.standardiser, self.centres, self.centres)
+        placed = _place(funds, self.standardiser, self.centres)
         return attach_labels(placed, dict(enumerate(self.names)))
 
 
@@ -88,21 +88,21 @@ class Tiering:
 
     def label(self, funds: DataFrame) -> DataFrame:
         """Add ``cluster`` and ``risk_cluster_label`` to the funds that the tiers were learned from."""
-        clustered = _cluster(funds, self.model.standardiser, self.centres)
+        clustered = _place(funds, self.model.standardiser, self.centres).drop("squared_distance")
         return attach_labels(clustered, dict(enumerate(self.model.names)))
 
 
 def k_sweep(funds: DataFrame, ks: Sequence[int] = K_CANDIDATES) -> DataFrame:
     """Inertia, silhouette and centres of the best fit for each k, with the best k marked."""
     standardiser = fit_standardiser(funds)
-    with cached(standardiser.apply(funds), standardiser.columns) as vectors:
+    with cached(standardiser.apply(funds).select(standardiser.columns)) as vectors:
         return Sweep.run(vectors, kmeans.summarise(vectors), ks).table(funds.sparkSession)
 
 
 def kmeans_assign(funds: DataFrame, k: int) -> DataFrame:
     """Add ``cluster``, one of ``k``, and the ``squared_distance`` to the mean of its members."""
     standardiser = fit_standardiser(funds)
-    with cached(standardiser.apply(funds), standardiser.columns) as vectors:
+    with cached(standardiser.apply(funds).select(standardiser.columns)) as vectors:
         fit = _final_fit(vectors, kmeans.summarise(vectors), k)
     return _place(funds, standardiser, fit.centres, fit.means)
 
@@ -110,7 +110,7 @@ def kmeans_assign(funds: DataFrame, k: int) -> DataFrame:
 def learn_tiers(funds: DataFrame, standardiser: Standardiser | None = None, ks: Sequence[int] = K_CANDIDATES) -> Tiering:
     """Cluster cleaned funds with the k that separates them best, and name the clusters."""
     standardiser = standardiser or fit_standardiser(funds)
-    with cached(standardiser.apply(funds), standardiser.columns) as vectors:
+    with cached(standardiser.apply(funds).select(standardiser.columns)) as vectors:
         cells = kmeans.summarise(vectors)
         sweep = Sweep.run(vectors, cells, ks)
         fit = _final_fit(vectors, cells, sweep.best_k)
@@ -118,7 +118,7 @@ def learn_tiers(funds: DataFrame, standardiser: Standardiser | None = None, ks:
     means = fit.means.tolist()
     sizes = [(number, int(size), means[number]) for number, size in enumerate(fit.sizes)]
     clusters = local_frame(funds.sparkSession, sizes, f"{CLUSTER} int, fund_count bigint, centre array<double>")
-    profile = cluster_profile(_cluster(funds, standardiser, fit.centres), clusters)
+    profile = cluster_profile(_place(funds, standardiser, fit.centres), clusters)
     names = tier_names(profile)
     model = TierModel(standardiser, means, [names[number] for number in range(len(means))])
     return Tiering(fit.centres, profile, model, sweep)
@@ -132,13 +132,13 @@ def tiers_from_risk_levels(funds: DataFrame) -> DataFrame:
     """
     standardiser = fit_standardiser(funds)
     columns = standardiser.columns
-    with cached(standardiser.apply(funds), [*columns, "risk_level"]) as vectors:
+    with cached(standardiser.apply(funds).select(*columns, "risk_level")) as vectors:
         levels = vectors.where(F.col("risk_level").isin(*RISK_NAMES)).groupBy("risk_level").avg(*columns)
         starts = np.array(sorted(levels.collect())).reshape(-1, len(columns) + 1)
         centres, iterations = kmeans.refine(vectors.select(*columns), starts[:, 1:]) if len(starts) else ([], 0)
 
     ids = [int(level) - 1 for level in starts[:, 0]]
-    placed = _place(funds if ids else funds.limit(0), standardiser, centres, centres)
+    placed = _place(funds if ids else funds.limit(0), standardiser, centres)
     clustered = placed.withColumn(CLUSTER, F.lit(ids or [0])[F.col(CLUSTER)])
     names = tier_names(cluster_profile(clustered, clustered.select(CLUSTER).distinct()))
     return attach_labels(clustered, names).withColumn("rounds", F.lit(iterations))
@@ -149,22 +149,16 @@ def _final_fit(vectors: DataFrame, cells: Clustering, k: int) -> Clustering:
     return kmeans.best_fits(vectors, cells, [k], FINAL_STARTS)[0] if k else cells
 
 
-def _cluster(funds: DataFrame, standardiser: Standardiser, centres: Sequence) -> DataFrame:
-    return kmeans.assign(standardiser.apply(funds), standardiser.columns, centres, CLUSTER).drop(*standardiser.columns)
-
-
-def _place(funds: DataFrame, standardiser: Standardiser, centres: Sequence, measured_from: Sequence) -> DataFrame:
-    """Add the nearest of ``centres``, and the squared distance to the same cluster's point in ``measured_from``."""
-    columns = standardiser.columns
-    assigned = kmeans.assign(standardiser.apply(funds), columns, centres, CLUSTER)
-    return kmeans.add_squared_distance(assigned, columns, measured_from, CLUSTER).drop(*columns)
+def _place(funds: DataFrame, standardiser: Standardiser, centres: Sequence, anchors: Sequence | None = None) -> DataFrame:
+    return kmeans.assign(standardiser.apply(funds), standardiser.columns, centres, anchors).drop(*standardiser.columns)
 
 
 def cluster_profile(clustered: DataFrame, clusters: DataFrame) -> DataFrame:
     """Extend a frame of a few clusters by their funds' exact medians and by :func:`risk_tiers`."""
     columns = present(clustered, PROFILE_COLUMNS)
     known = clusters.collect()
-    medians = quantiles_by(clustered, columns, [0.5], CLUSTER, [row[CLUSTER] for row in known])
+    with cached(clustered.select(CLUSTER, *columns)) as members:
+        medians = quantiles_by(members, columns, [0.5], CLUSTER, [row[CLUSTER] for row in known])
     names = [f"median_{name}" for name in columns]
     profile = local_frame(
         clustered.sparkSession,

@@ -1,8 +1,7 @@
 """Passes over all feature vectors whose results have a fixed size."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.clustering import kernels
-from fundmill.frames import present, spread
+from fundmill.frames import present
 from fundmill.operators.scaling import Standardiser, fit_bounds
 
 cloudpickle.register_pickle_by_value(kernels)
@@ -32,7 +31,7 @@ CLUSTER_FEATURES = (
 )
 
 # The number of cells by which the whole table is summarised for k-means starts and silhouettes.
-LANDMARKS = 512
+LANDMARKS = 256
 
 
 def fit_standardiser(funds: DataFrame, features: Sequence[str] = CLUSTER_FEATURES) -> Standardiser:
@@ -40,16 +39,6 @@ def fit_standardiser(funds: DataFrame, features: Sequence[str] = CLUSTER_FEATURE
     return Standardiser.fit(funds, fit_bounds(funds, present(funds, features)))
 
 
-@contextmanager
-def cached(df: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
-    """Keep the columns in the executors' cache for a run of passes. Lost blocks are recomputed."""
-    vectors = spread(df.select(*columns)).persist()
-    try:
-        yield vectors
-    finally:
-        vectors.unpersist()
-
-
 def add_up(vectors: DataFrame, kernel: Callable[[np.ndarray], np.ndarray], shape: Sequence[int]) -> np.ndarray:
     """Apply a kernel to every block of vectors and sum its results, which have the given shape."""
     entries = vectors.mapInArrow(partial(kernels.add_up_partition, kernel=kernel), "slot bigint, value double")

@@ -1,7 +1,8 @@
 """Small conveniences for building DataFrames and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -55,14 +56,24 @@ def to_local(df: DataFrame) -> DataFrame:
     return local_frame(df.sparkSession, df.collect(), df.schema)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Share a modest table out among all cores, as it would otherwise be read by one or two tasks.
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Share a modest table out among all cores by its unique keys, as one or two tasks would read it all.
 
     A large table has enough splits by itself and a tiny one is not worth the shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return df.repartition(cores) if _MEGABYTE // 2 < estimated_bytes < 16 * _MEGABYTE * cores else df
+    return df.repartition(cores, *keys) if _MEGABYTE // 2 < estimated_bytes < 16 * _MEGABYTE * cores else df
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` in the executors' cache for a run of passes. Blocks that get lost are recomputed."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

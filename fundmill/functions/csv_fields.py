@@ -32,27 +32,29 @@ MISSING_MARKERS = (
     "1.#QNAN",
     "-1.#QNAN",
 )
+_MARKER_ARRAY = f"array{MISSING_MARKERS!r}"
 
 # One RFC 4180 field. Possessive quantifiers keep matching linear, and off the stack, on long lines.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
+# In a sound record: the text of one field, without its enclosing quotes, up to the next comma.
+_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 
 
 def split_record(line: Column) -> Column:
-    """The fields of one record, still quoted, or null if a quote is unclosed or misplaced."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    """The fields of one record, to be passed to :func:`unescape`, or null if a quote is unclosed or misplaced."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT))
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field from :func:`split_record`."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: Column) -> Column:
+    """The text of a field from :func:`split_record`, in which quotes are still doubled."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def unless_missing(text: Column) -> Column:
     """The text, or null if it is a missing marker."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~F.array_contains(F.expr(_MARKER_ARRAY), text), text)
 
 
 def field_counts(field: Column) -> list[Column]:

@@ -20,12 +20,14 @@ INTEGER_PATTERN = r"\A *+[+-]?[0-9]{1,18}+ *+\z"
 
 def finite(value: Column) -> Column:
     """The value, or null for NaN and the infinities."""
-    return F.when(F.abs(value) < math.inf, value)
+    # The remainder keeps finite values and makes NaN of the rest, and unlike a range test it
+    # evaluates ``value`` only once.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def parse_number(text: Column) -> Column:
     """The finite double that a text spells, or null for anything else."""
-    return F.when(text.rlike(NUMBER_PATTERN), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")))
 
 
 def is_junk(text: Column) -> Column:

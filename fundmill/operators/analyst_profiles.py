@@ -6,19 +6,20 @@ from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 from itertools import islice
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmill.frames import to_local, union_all
+from fundmill.functions.numeric import unit_scale
 from fundmill.operators.ranking import sequence_id
 from fundmill.operators.scaling import Bounds, fit_bounds
-from fundmill.operators.scoring import Scorecard
+from fundmill.operators.scoring import Scorecard, as_score, return_penalty
 from fundmill.schema import FUND_KEY
 
 log = logging.getLogger(__name__)
 
-# Profiles that share a scan of the funds. More would outgrow what the JVM compiles in one method.
-PROFILES_PER_SCAN = 16
+# Profiles whose weights go into one plan, and so share the scans of the funds.
+PROFILES_PER_SCAN = 64
 
 
 def check_profiles(profiles: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -60,9 +61,27 @@ def top_by_scorecard(
     return union_all(lists)
 
 
+def _scores(funds: DataFrame, cards: Mapping[str, Scorecard], bounds: Bounds, shown: Sequence[str]) -> DataFrame:
+    """Each fund once per scorecard. Features are scaled once, and one formula takes the weights as data."""
+    features = [name for name in bounds if any(name in card.weights for card in cards.values())]
+
+    def as_struct(name: str, card: Scorecard) -> Column:
+        total = math.fsum(card.weights.values())
+        shares = {feature: card.weights.get(feature, 0.0) / total for feature in features}
+        # An inverted feature starts with its full share and loses it as the feature grows.
+        fields = {f"_weight_{f}": -share if f in card.inverted else share for f, share in shares.items()}
+        fields.update(_start=math.fsum(shares.get(f, 0.0) for f in card.inverted), _penalty=card.penalty)
+        return F.struct(F.lit(name).alias("profile_name"), *(F.expr(f"{v!r}D AS {k}") for k, v in fields.items()))
+
+    scaled = funds.withColumns({f"_scaled_{name}": unit_scale(F.col(name), *bounds[name]) for name in features})
+    weighted = scaled.select("*", F.inline(F.array(*(as_struct(name, card) for name, card in cards.items()))))
+    share = F.expr(" + ".join(["_start", *(f"_weight_{name} * _scaled_{name}" for name in features)]))
+    profile_score = return_penalty(as_score(share), F.col("_penalty"))
+    return weighted.select(FUND_KEY, *shown, "profile_name", profile_score.alias("profile_score"))
+
+
 def _top_lists(funds: DataFrame, cards: Mapping[str, Scorecard], bounds: Bounds, shown: Sequence[str], n: int) -> DataFrame:
-    formulas = [part for name, card in cards.items() for part in (F.lit(name), card.penalised(card.base_score(bounds)))]
-    scores = funds.select(FUND_KEY, *shown, F.stack(F.lit(len(cards)), *formulas).alias("profile_name", "profile_score"))
+    scores = _scores(funds, cards, bounds, shown)
 
     # A profile has at most 10,001 different scores, and at most n of them make its list.
     downwards = Window.partitionBy("profile_name").orderBy(F.desc("profile_score"))

@@ -92,7 +92,7 @@ def clean(
         figures: Columns that become numbers even if they arrive as text.
     """
     kept = usable_funds(raw, columns, carry)
-    funds = complete(spread(kept), Fills.fit(kept, figures, exclude=carry))
+    funds = complete(spread(kept, present(kept, carry)), Fills.fit(kept, figures, exclude=carry))
     wanted = [*kept.columns, *FEATURE_INPUTS] if columns is None else [*carry, *columns]
     if "return_consistency" in wanted:
         funds = add_return_consistency(funds)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from fundmill.frames import columns_of_type, concurrently, local_frame
+from fundmill.frames import cached, columns_of_type, concurrently, local_frame
 from fundmill.functions.numeric import is_junk, parse_number
 from fundmill.operators.quantiles import quantiles, series_quantiles
 
@@ -39,10 +39,10 @@ def _modes_and_medians(df: DataFrame, figures: Sequence[str]) -> tuple[dict[str,
     """Both fills of figures that are text, from one scan. Each different text is parsed only once."""
     if not figures:
         return {}, {}
-    counts = _text_counts(df, figures).checkpoint()
-    first_fills = _most_frequent(counts, figures, UNKNOWN)
-    filled = F.coalesce("text", F.lit(list(first_fills.values()))[F.col("series")])
-    found = series_quantiles(counts.withColumn("x", parse_number(filled)), [0.5], weight="count")
+    with cached(_text_counts(df, figures)) as counts:
+        first_fills = _most_frequent(counts, figures, UNKNOWN)
+        filled = F.coalesce("text", F.lit(list(first_fills.values()))[F.col("series")])
+        found = series_quantiles(counts.withColumn("x", parse_number(filled)), [0.5], weight="count")
     return first_fills, {figures[series]: median for series, (median,) in found.items()}
 
 

@@ -14,7 +14,7 @@ from fundmill.operators.group_quantiles import group_quantiles
 from fundmill.operators.imputation import MOST_FREQUENT
 from fundmill.operators.joins import attach
 from fundmill.operators.ranking import rank_scores_within
-from fundmill.operators.scoring import STANDARD, as_score, with_group_bounds
+from fundmill.operators.scoring import STANDARD, as_score, return_penalty, with_group_bounds
 from fundmill.schema import LINE_KEY, RETURNS, SCORE
 from fundmill.sources.scratch import materialise
 
@@ -35,7 +35,7 @@ def score_each_file(records: DataFrame) -> DataFrame:
         "composite_return",
         "sharpe",
         add_up(test.cast("int") for test in known.values()).alias("feature_count"),
-        STANDARD.penalised(as_score(weighted_mean_of_known(terms))).alias(SCORE),
+        return_penalty(as_score(weighted_mean_of_known(terms)), STANDARD.penalty).alias(SCORE),
     )
     return rank_scores_within(scored, FILE, SCORE, "rank_in_file")
 

@@ -60,10 +60,6 @@ class Scorecard:
         """The score before the penalty, to two decimals."""
         return as_score(weighted_mean([(self.scaled(name, bounds), weight) for name, weight in self.weights.items()]))
 
-    def penalised(self, base_score: Column) -> Column:
-        """A rounded score after the penalty, rounded again."""
-        return round_bounded(base_score * F.when(F.col("returns_1yr") <= 0, self.penalty).otherwise(1.0), 2)
-
 
 # The standard score: mostly return and low cost.
 STANDARD = Scorecard(
@@ -99,6 +95,11 @@ def as_score(share: Column) -> Column:
     return round_bounded(share * 100.0, 2)
 
 
+def return_penalty(base_score: Column, factor: Column | float) -> Column:
+    """A rounded score, multiplied by ``factor`` and rounded again where the one-year return is 0 or less."""
+    return round_bounded(base_score * F.when(F.col("returns_1yr") <= 0, factor).otherwise(1.0), 2)
+
+
 def score(funds: DataFrame, card: Scorecard = STANDARD, bounds: Bounds | None = None) -> DataFrame:
     """Add ``base_score``, ``positive_1yr`` and ``investment_score`` to cleaned funds.
 
@@ -111,7 +112,7 @@ def score(funds: DataFrame, card: Scorecard = STANDARD, bounds: Bounds | None =
     if "returns_1yr" not in funds.columns:
         return based.withColumn(SCORE, F.col("base_score"))
     return based.withColumns(
-        {"positive_1yr": F.expr("(returns_1yr > 0) IS TRUE"), SCORE: card.penalised(F.col("base_score"))}
+        {"positive_1yr": F.expr("(returns_1yr > 0) IS TRUE"), SCORE: return_penalty(F.col("base_score"), card.penalty)}
     )
 
 
@@ -141,8 +142,10 @@ def score_within(funds: DataFrame, by: str, name: str, card: Scorecard = STANDAR
     """Add a score that measures each fund against its own group only."""
     card = card.restricted_to(funds.columns)
     bounded, bounds = with_group_bounds(funds, by, card)
-    base = card.base_score(bounds)
-    return bounded.select(*funds.columns, (card.penalised(base) if "returns_1yr" in funds.columns else base).alias(name))
+    group_score = card.base_score(bounds)
+    if "returns_1yr" in funds.columns:
+        group_score = return_penalty(group_score, card.penalty)
+    return bounded.select(*funds.columns, group_score.alias(name))
 
 
 def score_summary(scored: DataFrame) -> DataFrame:

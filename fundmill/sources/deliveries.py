@@ -7,8 +7,8 @@ after its file's header has been joined to it, so a huge file is spread over tas
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundmill.frames import computed_once
-from fundmill.functions.csv_fields import field_counts, inferred_type, split_record, unless_missing, unquote
+from fundmill.frames import computed_once, spread
+from fundmill.functions.csv_fields import field_counts, inferred_type, split_record, unescape, unless_missing
 from fundmill.functions.numeric import parse_number
 from fundmill.functions.text import standard_name
 from fundmill.operators.joins import attach
@@ -63,7 +63,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         .when(F.size(F.array_distinct(names)) < F.size(names), "repeated_column")
     )
     return (
-        first_lines.withColumn("raw_names", F.when(header != "", F.transform(split_record(header), unquote)))
+        first_lines.withColumn("raw_names", F.when(header != "", F.transform(split_record(header), unescape)))
         .withColumn("names", F.transform("raw_names", standard_name))
         .withColumn("header_problem", problem)
         .drop("header")
@@ -72,7 +72,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def _body_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines after each header, beside the stored ``headers``' columns, with ``fields`` and ``problem``."""
-    body = attach(lines.where(_IS_CSV_FILE), headers, ["file_name"], "inner").where("line_no > header_line_no")
+    body = attach(spread(lines.where(_IS_CSV_FILE), LINE_KEY), headers, ["file_name"], "inner").where("line_no > header_line_no")
     problem = (
         F.when(F.col("header_problem").isNotNull(), F.col("header_problem"))
         .when(F.col("fields").isNull(), "misplaced_quote")
@@ -94,14 +94,13 @@ def parse_records(lines: DataFrame) -> DataFrame:
     """
     positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in FUND_COLUMNS)
     body = _body_lines(lines.where("line_text != ''"), _layouts(lines, f"array({positions}) AS positions"))
-    picked = body.selectExpr(
+    picked = body.select(
         *LINE_KEY,
         "problem",
-        "if(problem IS NULL, NULL, line_text) AS bad_line",
-        *(f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(FUND_COLUMNS)),
+        F.expr("if(problem IS NULL, NULL, line_text) AS bad_line"),
+        *(unescape(F.expr(f"get(fields, positions[{index}])")).alias(name) for index, name in enumerate(FUND_COLUMNS)),
     )
-    unquoted = picked.withColumns({name: unquote(F.col(name)) for name in FUND_COLUMNS})
-    return unquoted.withColumns({name: unless_missing(F.col(name)) for name in FUND_COLUMNS})
+    return picked.withColumns({name: unless_missing(F.col(name)) for name in FUND_COLUMNS})
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -116,14 +115,13 @@ def bad_lines(records: DataFrame) -> DataFrame:
 
 def typed_records(good: DataFrame) -> DataFrame:
     """Parse the figures of :func:`good_records`; ``unparsed_count`` counts those that were junk."""
-
-    def known_figures(name: str) -> str:
-        return f"{' + '.join(f'int({figure} IS NOT NULL)' for figure in FIGURES)} AS {name}"
-
-    counted = good.selectExpr("*", known_figures("_texts"))
-    parsed = counted.withColumns({name: parse_number(F.col(name)) for name in FIGURES})
-    return parsed.selectExpr("*", known_figures("_numbers")).selectExpr(
-        *LINE_KEY, *TEXT_COLUMNS, *FIGURES, "_texts - _numbers AS unparsed_count"
+    # One loop over the figures: an expression for each would make a method too long for the JVM to compile.
+    parsed = good.withColumn("texts", F.array(*FIGURES)).withColumn("numbers", F.transform("texts", parse_number))
+    return parsed.selectExpr(
+        *LINE_KEY,
+        *TEXT_COLUMNS,
+        *(f"numbers[{index}] AS {name}" for index, name in enumerate(FIGURES)),
+        "size(array_compact(texts)) - size(array_compact(numbers)) AS unparsed_count",
     )
 
 
@@ -147,7 +145,7 @@ def column_types(lines: DataFrame) -> DataFrame:
     good = _body_lines(lines.where("line_text != ''"), layouts).where("problem IS NULL")
     counts = (
         good.select("file_name", F.inline(F.arrays_zip("names", "fields")).alias("column_name", "field"))
-        .withColumn("field", unless_missing(unquote(F.col("field"))))
+        .withColumn("field", unless_missing(unescape(F.col("field"))))
         .groupBy("file_name", "column_name")
         .agg(*field_counts(F.col("field")))
     )

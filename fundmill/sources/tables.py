@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fundmill.errors import MissingInputError
-from fundmill.sources.files import exists, read_json, write_json
+from fundmill.sources.files import exists, list_names, read_json, write_json
 
 _DESCRIPTION = "_table.json"
 
@@ -41,7 +41,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet", **options: int | str) -> None:
-    """Store ``df`` as ``parquet`` or ``csv``, replacing the table that was there."""
+    """Store ``df`` as ``parquet`` or ``csv``. An earlier table is replaced; any other content is refused."""
+    if not is_finished(df.sparkSession, path):
+        if foreign := [name for name in list_names(df.sparkSession, path) if not name.startswith(("part-", "_", "."))]:
+            raise FileExistsError(f"{path} is not a table and will not be replaced: it holds {foreign[:3]}.")
     df.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **options).mode("overwrite").save(path)
     write_json(df.sparkSession, f"{path}/{_DESCRIPTION}", {"format": file_format, "schema": df.schema.jsonValue()})
 

@@ -33,7 +33,7 @@ class FrozenModel:
         """Learn from a raw fund list what is needed for the category, the score and, if asked, the tier."""
         kept = usable_funds(raw, ["category", *(CLUSTER_FEATURES if with_tiers else STANDARD.inputs)])
         fills = Fills.fit(kept, FINANCIAL_FIGURES, exclude=[FUND_KEY])
-        funds = materialise(complete(spread(kept), fills))
+        funds = materialise(complete(spread(kept, [FUND_KEY]), fills))
         if not with_tiers:
             return cls(fills, fit_bounds(funds, present(funds, STANDARD.features)))
         standardiser = fit_standardiser(funds)
