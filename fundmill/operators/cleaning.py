@@ -35,11 +35,11 @@ def null_non_finite(df: DataFrame) -> DataFrame:
     return df.withColumns({name: finite(F.col(name)) for name in columns_of_type(df, FractionalType)})
 
 
-def standardise(raw: DataFrame, carry: Sequence[str] = (FUND_KEY,)) -> DataFrame:
-    """Standard names, and finite doubles for all numeric columns except those in ``carry``."""
+def standardise(raw: DataFrame, keys: Sequence[str] = (FUND_KEY,)) -> DataFrame:
+    """Standard names, and finite doubles for all numeric columns except the ``keys``."""
     named = normalize_columns(raw)
-    whole = {name: F.col(name).cast("double") for name in columns_of_type(named, IntegralType, carry)}
-    other = {name: finite(F.col(name).cast("double")) for name in columns_of_type(named, FractionalType, carry)}
+    whole = {name: F.col(name).cast("double") for name in columns_of_type(named, IntegralType, keys)}
+    other = {name: finite(F.col(name).cast("double")) for name in columns_of_type(named, FractionalType, keys)}
     return named.withColumns({**whole, **other})
 
 
@@ -60,11 +60,11 @@ def raw_inputs(raw: DataFrame, columns: Sequence[str]) -> list[str]:
     return [raw_name for name, raw_name in raw_names.items() if name in inputs]
 
 
-def usable_funds(raw: DataFrame, columns: Sequence[str] | None = None, carry: Sequence[str] = (FUND_KEY,)) -> DataFrame:
+def usable_funds(raw: DataFrame, columns: Sequence[str] | None = None, keys: Sequence[str] = (FUND_KEY,)) -> DataFrame:
     """The standardised rows that have some return, narrowed to what the clean ``columns`` are made from."""
     named = normalize_columns(raw)
     kept = named.where(has_return(named))
-    return standardise(kept if columns is None else kept.select(raw_inputs(kept, [*carry, *columns])), carry)
+    return standardise(kept if columns is None else kept.select(raw_inputs(kept, [*keys, *columns])), keys)
 
 
 def complete(funds: DataFrame, fills: Fills) -> DataFrame:
@@ -78,7 +78,7 @@ def complete(funds: DataFrame, fills: Fills) -> DataFrame:
 def clean(
     raw: DataFrame,
     columns: Sequence[str] | None = None,
-    carry: Sequence[str] = (FUND_KEY,),
+    keys: Sequence[str] = (FUND_KEY,),
     figures: Sequence[str] = FINANCIAL_FIGURES,
 ) -> DataFrame:
     """Drop funds without returns, fill gaps, parse figures and derive the features.
@@ -88,12 +88,12 @@ def clean(
     Args:
         raw: A fund list. It may lack any column but the last return, and unknown ones are kept.
         columns: The clean columns wanted, by default all. No other column is read or filled.
-        carry: Columns, such as keys, that pass through untouched.
+        keys: The columns that identify a fund. They pass through untouched.
         figures: Columns that become numbers even if they arrive as text.
     """
-    kept = usable_funds(raw, columns, carry)
-    funds = complete(spread(kept, present(kept, carry)), Fills.fit(kept, figures, exclude=carry))
-    wanted = [*kept.columns, *FEATURE_INPUTS] if columns is None else [*carry, *columns]
+    kept = usable_funds(raw, columns, keys)
+    funds = complete(spread(kept, present(kept, keys)), Fills.fit(kept, figures, exclude=keys))
+    wanted = [*kept.columns, *FEATURE_INPUTS] if columns is None else [*keys, *columns]
     if "return_consistency" in wanted:
         funds = add_return_consistency(funds)
     return select_present(funds, wanted)

@@ -3,24 +3,31 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fundmill.frames import present, to_local
+from fundmill.frames import present, select_present, to_local
 from fundmill.operators.cleaning import clean, usable_funds
 from fundmill.operators.imputation import fill, modes
+from fundmill.operators.marts import FACT_COLUMNS
 from fundmill.operators.report import top_funds
 from fundmill.operators.scoring import STANDARD, score
 from fundmill.schema import FUND_KEY, TEXT_COLUMNS, TOP_N
+from fundmill.sources.scratch import materialise
 
 
-def best_funds(raw: DataFrame, n: int = TOP_N, columns: Sequence[str] | None = None) -> DataFrame:
-    """The same rows as ``top_funds(score(clean(raw)))``, with at least the clean ``columns``.
+def best_funds(raw: DataFrame, n: int = TOP_N, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """The rows of ``top_funds(score(clean(raw)))``, with rank, key and the given clean or scored ``columns``.
 
-    The most frequent scheme name is the one statistic that takes a shuffle as large as the list.
-    So names are left unfilled until the leaders are known, and counted only if a leader lacks one.
+    The most frequent scheme name is the one statistic that takes a shuffle as large as the list. So
+    funds are ranked on their figures alone, and a column's names are counted only if a leader lacks one.
     """
-    wanted = None if columns is None else [*columns, *STANDARD.inputs]
-    names = [name for name in TEXT_COLUMNS if wanted is None or name in wanted]
-    leaders = to_local(top_funds(score(clean(raw, wanted, carry=[FUND_KEY, *names])), n))
-    rows = leaders.collect()
-    with_gaps = [name for name in present(leaders, names) if any(row[name] is None for row in rows)]
-    return fill(leaders, modes(usable_funds(raw, with_gaps), with_gaps))
+    figures = [name for name in (*columns, *STANDARD.inputs) if name not in TEXT_COLUMNS]
+    leaders = to_local(top_funds(score(materialise(clean(raw, figures))), n))
+
+    names = usable_funds(raw, [name for name in columns if name in TEXT_COLUMNS])
+    keys = [key for (key,) in leaders.select(FUND_KEY).collect()]
+    leader_names = to_local(names.where(F.col(FUND_KEY).isin(keys)))
+    rows = leader_names.collect()
+    with_gaps = [name for name in present(names, TEXT_COLUMNS) if any(row[name] is None for row in rows)]
+    named = leaders.join(fill(leader_names, modes(names, with_gaps)), FUND_KEY)
+    return select_present(named, ["rank", FUND_KEY, *columns]).orderBy("rank")

@@ -16,7 +16,7 @@ from fundmill.sources.files import exists, list_names, read_json, write_json
 _DESCRIPTION = "_table.json"
 
 # RFC 4180: quotes are doubled, and spaces and line breaks inside a field belong to it.
-CSV_DIALECT = {
+_CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
@@ -24,11 +24,14 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {"parquet": {}, "csv": {**CSV_DIALECT, "lineSep": "\n"}}
+# Left at its default, the last option makes the parser drop NUL characters from quoted fields.
+CSV_READING = {**_CSV_DIALECT, "charToEscapeQuoteEscaping": '"'}
+
+_WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "lineSep": "\n"}}
 _READ_OPTIONS = {
     "parquet": {},
     # With a null token that no file holds, an empty field is null while "" stays an empty text.
-    "csv": {**_WRITE_OPTIONS["csv"], "nullValue": uuid.uuid4().hex, "enforceSchema": "false", "mode": "FAILFAST"},
+    "csv": {**CSV_READING, "lineSep": "\n", "nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"},
 }
 
 

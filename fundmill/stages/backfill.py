@@ -44,7 +44,5 @@ def _store_month(history: DataFrame, month: str, path: str) -> None:
     first_day = F.lit(month).cast("date")
     funds = list_at_month_end(history, first_day)
     fund_count = F.lit(funds.where(has_return(funds)).count()).cast("bigint")
-    leaders = best_funds(funds, columns=["scheme_name"]).select(
-        first_day.alias("month_start"), "rank", FUND_KEY, "scheme_name", SCORE, fund_count.alias("fund_count")
-    )
-    write_table(leaders.orderBy("rank"), path)
+    leaders = best_funds(funds, columns=["scheme_name", SCORE])
+    write_table(leaders.select(first_day.alias("month_start"), "*", fund_count.alias("fund_count")), path)

@@ -34,7 +34,7 @@ def clean_list(
     spark = raw.sparkSession
     funds, _ = concurrently(
         spark,
-        lambda: clean(raw, carry=keys, figures=figures),
+        lambda: clean(raw, keys=keys, figures=figures),
         lambda: report(missing_profile(standardise(raw, keys).drop(*keys)), output_dir, "missing_values"),
     )
     written = Observation()
