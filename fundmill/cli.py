@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="answer one named query")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="folder of the input tables")
-    query.add_argument("--output", help="folder for the result and the tables the query writes; else the result is shown")
+    query.add_argument("--output", help="folder for the result and any tables written; else the result is shown")
     query.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of the result")
 
     commands.add_parser("list", help="list the named queries")

@@ -62,42 +62,51 @@ def cell_moments(block: np.ndarray, grouper: Callable, landmarks: np.ndarray, si
     )
 
 
-def distance_terms(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Prepare one grouping's cell moments, shaped (group, cell, moment), for :func:`silhouette_sums`.
+def distance_terms(cells: np.ndarray, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Prepare :func:`cell_moments`, shaped (group, cell, moment), for :func:`silhouette_sums`.
 
     The first matrix maps a vector's terms to the square of its mean distance from each occupied
-    cell. The second holds each occupied cell's count in the column of its group.
+    cell. The second says how many members each of those cells has in each group.
     """
     group, cell = np.nonzero(cells[:, :, 0])
     occupied = cells[group, cell]
-    counts = occupied[:, 0]
-    means = occupied[:, 2:].T / counts
+    # Most cells lie wholly in one group of each grouping, and their distance is needed only once.
+    is_whole = occupied[:, 0] == cells[: sizes[0], :, 0].sum(axis=0)[cell]
+    identity = np.where(is_whole, cell, -1 - np.arange(len(cell)))
+    _, first, column = np.unique(identity, return_index=True, return_inverse=True)
+    members = np.zeros((len(first), len(cells)))
+    members[column, group] = occupied[:, 0]
+
+    averages = occupied[first].T / occupied[first, 0]
+    mean_squares, means = averages[1], averages[2:]
     lengths = np.square(means).sum(axis=0)
     # To second order, only the variance across the line of sight adds to the mean distance.
-    across = (occupied[:, 1] / counts - lengths) * (1 - 1 / len(means))
-    to_squares = np.vstack([lengths + across - _NOISE, np.ones(len(counts)), -2 * means])
-    members = np.zeros((len(counts), len(cells)))
-    members[np.arange(len(counts)), group] = counts
-    return to_squares, members
+    across = (mean_squares - lengths) * (1 - 1 / len(means))
+    return np.vstack([lengths + across - _NOISE, np.ones(len(first)), -2 * means]), members
 
 
-def silhouette_sums(block: np.ndarray, grouper: Callable, summaries: Sequence[tuple]) -> np.ndarray:
+def silhouette_sums(
+    block: np.ndarray, grouper: Callable, sizes: Sequence[int], to_squares: np.ndarray, members: np.ndarray
+) -> np.ndarray:
     """The sum of the vectors' silhouettes per grouping and group."""
     vectors, groupings = grouper(block)
-    terms, rows, sums = _terms(vectors).T, np.arange(len(vectors)), []
-    for groups, (to_squares, members) in zip(groupings, summaries, strict=True):
-        distances = terms @ to_squares
-        np.sqrt(np.maximum(distances, 0, out=distances), out=distances)
-        totals, sizes = distances @ members, members.sum(axis=0)
-        peers = sizes[groups] - 1
-        own = totals[rows, groups] / np.maximum(peers, 1)
-        means = np.divide(totals, sizes, out=np.full_like(totals, np.inf), where=sizes > 0)
-        means[rows, groups] = np.inf
-        other = means.min(axis=1)
-        scale = np.maximum(own, other)
-        silhouettes = np.divide(other - own, scale, out=np.zeros(len(rows)), where=(peers > 0) & (scale > 0))
-        sums.append(np.bincount(groups, silhouettes, len(sizes)))
-    return np.concatenate(sums)
+    distances = _terms(vectors).T @ to_squares
+    np.sqrt(np.maximum(distances, 0, out=distances), out=distances)
+    ends = np.cumsum(sizes)[:-1]
+    totals, counts = np.hsplit(distances @ members, ends), np.split(members.sum(axis=0), ends)
+    return np.concatenate(list(map(_group_sums, groupings, totals, counts)))
+
+
+def _group_sums(groups: np.ndarray, totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Silhouettes summed per group, from each vector's total distance to each group."""
+    rows, peers = np.arange(len(groups)), counts[groups] - 1
+    own = totals[rows, groups] / np.maximum(peers, 1)
+    means = np.divide(totals, counts, out=np.full_like(totals, np.inf), where=counts > 0)
+    means[rows, groups] = np.inf
+    other = means.min(axis=1)
+    scale = np.maximum(own, other)
+    silhouettes = np.divide(other - own, scale, out=np.zeros(len(rows)), where=(peers > 0) & (scale > 0))
+    return np.bincount(groups, silhouettes, len(counts))
 
 
 def _matrix(columns: Iterable[pa.Array]) -> np.ndarray:

@@ -65,25 +65,25 @@ class Clustering:
 
 def measure(vectors: DataFrame, candidates: Sequence[np.ndarray]) -> list[Clustering]:
     """Cluster all vectors around each set of centres, in one pass."""
-    if not candidates:
-        return []
+    width = len(vectors.columns) + 2
+    if not any(map(len, candidates)):
+        return [Clustering(centres, np.zeros((0, width))) for centres in candidates]
     ends = np.cumsum([len(centres) for centres in candidates])
     kernel = partial(kernels.cluster_moments, candidates=list(candidates))
-    moments = add_up(vectors, kernel, (ends[-1], len(vectors.columns) + 2))
+    moments = add_up(vectors, kernel, (ends[-1], width))
     return [Clustering(*pair) for pair in zip(candidates, np.split(moments, ends[:-1]), strict=True)]
 
 
 def summarise(vectors: DataFrame) -> Clustering:
     """All vectors as occupied cells around landmarks; one per different vector if those are few."""
-    landmarks = pick_landmarks(vectors)
-    if not len(landmarks):
-        return Clustering(landmarks, np.zeros((0, landmarks.shape[1] + 2)))
-    (cells,) = measure(vectors, [landmarks])
+    (cells,) = measure(vectors, [pick_landmarks(vectors)])
     occupied = cells.sizes > 0
     return Clustering(cells.centres[occupied], cells.moments[occupied])
 
 
-def best_fits(vectors: DataFrame, cells: Clustering, ks: Sequence[int], starts: int, seed: int = SEED) -> list[Clustering]:
+def best_fits(
+    vectors: DataFrame, cells: Clustering, ks: Sequence[int], starts: int, seed: int = SEED
+) -> list[Clustering]:
     """For each k, the converged fit from the best of ``starts`` starts. No k may exceed the number of cells."""
     candidates = [_start(cells, k, np.random.default_rng([seed, k, number])) for k in ks for number in range(starts)]
     # Many starts end in the same optimum, which only has to be measured once.
@@ -127,15 +127,14 @@ def _converge(vectors: DataFrame, fits: Sequence[Clustering]) -> list[Clustering
     return fits
 
 
-def refine(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, int]:
-    """Plain Lloyd's iterations from given centres. Returns the final centres and the iterations done."""
-    iterations = 0
-    while iterations < MAX_ITERATIONS:
-        (fit,) = measure(vectors, [centres])
-        centres, iterations = fit.means, iterations + 1
-        if fit.movement <= CONVERGED:
-            break
-    return centres, iterations
+def refine(vectors: DataFrame, centres: np.ndarray) -> tuple[Clustering, int]:
+    """Plain Lloyd's iterations from given centres. Returns the clustering around the last ones, and the iterations."""
+    (fit,) = measure(vectors, [centres])
+    iterations, movement = 0, np.inf
+    while movement > CONVERGED and iterations < MAX_ITERATIONS:
+        iterations, movement = iterations + 1, fit.movement
+        (fit,) = measure(vectors, [fit.means])
+    return fit, iterations
 
 
 def assign(df: DataFrame, columns: Sequence[str], centres: Sequence, anchors: Sequence | None = None) -> DataFrame:

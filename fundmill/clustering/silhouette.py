@@ -27,8 +27,8 @@ def mean_silhouettes(vectors: DataFrame, landmarks: np.ndarray, fits: Sequence[C
     if not fits:
         return []
     grouper = partial(kernels.by_centres, candidates=[fit.centres for fit in fits])
-    cells = _cells(vectors, grouper, landmarks, [len(fit.centres) for fit in fits])
-    sums = _silhouette_sums(vectors, grouper, cells)
+    sizes = [len(fit.centres) for fit in fits]
+    sums = _silhouette_sums(vectors, grouper, sizes, _cells(vectors, grouper, sizes, landmarks))
     return [float(per_group.sum() / fit.sizes.sum()) for per_group, fit in zip(sums, fits, strict=True)]
 
 
@@ -44,22 +44,24 @@ def group_silhouettes(df: DataFrame, columns: Sequence[str], by: str, groups: Se
     with cached(members) as vectors:
         landmarks = pick_landmarks(vectors.select(*columns))
         if len(landmarks):
-            (cells,) = _cells(vectors, kernels.by_last_column, landmarks, [len(groups)])
-            sizes = cells[:, :, 0].sum(axis=1)
-            comparable = np.count_nonzero(sizes) > 1
-            (sums,) = _silhouette_sums(vectors, kernels.by_last_column, [cells]) if comparable else [0 * sizes]
-            totals = zip([*map(str, groups), "all"], [*sizes, sizes.sum()], [*sums, sums.sum()], strict=True)
-            rows = [(name, int(size), total / size if comparable else None) for name, size, total in totals if size]
+            grouping = (vectors, kernels.by_last_column, [len(groups)])
+            cells = _cells(*grouping, landmarks)
+            counts = cells[:, :, 0].sum(axis=1)
+            comparable = np.count_nonzero(counts) > 1
+            (sums,) = _silhouette_sums(*grouping, cells) if comparable else [0 * counts]
+            totals = zip([*map(str, groups), "all"], [*counts, counts.sum()], [*sums, sums.sum()], strict=True)
+            rows = [(name, int(count), total / count if comparable else None) for name, count, total in totals if count]
     return local_frame(df.sparkSession, rows, "group string, fund_count bigint, silhouette double")
 
 
-def _cells(vectors: DataFrame, grouper: Callable, landmarks: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
+def _cells(vectors: DataFrame, grouper: Callable, sizes: Sequence[int], landmarks: np.ndarray) -> np.ndarray:
     kernel = partial(kernels.cell_moments, grouper=grouper, landmarks=landmarks, sizes=sizes)
-    moments = add_up(vectors, kernel, (sum(sizes), len(landmarks), landmarks.shape[1] + 2))
-    return np.split(moments, np.cumsum(sizes)[:-1])
+    return add_up(vectors, kernel, (sum(sizes), len(landmarks), landmarks.shape[1] + 2))
 
 
-def _silhouette_sums(vectors: DataFrame, grouper: Callable, cells: Sequence[np.ndarray]) -> list[np.ndarray]:
-    sizes = [len(grouping) for grouping in cells]
-    kernel = partial(kernels.silhouette_sums, grouper=grouper, summaries=list(map(kernels.distance_terms, cells)))
+def _silhouette_sums(
+    vectors: DataFrame, grouper: Callable, sizes: Sequence[int], cells: np.ndarray
+) -> list[np.ndarray]:
+    to_squares, members = kernels.distance_terms(cells, sizes)
+    kernel = partial(kernels.silhouette_sums, grouper=grouper, sizes=sizes, to_squares=to_squares, members=members)
     return np.split(add_up(vectors, kernel, (sum(sizes),)), np.cumsum(sizes)[:-1])

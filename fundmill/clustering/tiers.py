@@ -23,8 +23,9 @@ K_CANDIDATES = range(2, 10)
 SWEEP_STARTS = 10
 FINAL_STARTS = 15
 
-# The columns whose medians describe a cluster, and those on which clusters are compared.
-PROFILE_COLUMNS = ("composite_return", "std_dev", "sharpe", "expense_ratio", "fund_size_cr", "alpha", "beta")
+# The columns whose medians name a cluster, those that describe it, and those on which clusters are compared.
+NAMING_COLUMNS = ("composite_return", "std_dev")
+PROFILE_COLUMNS = (*NAMING_COLUMNS, "sharpe", "expense_ratio", "fund_size_cr", "alpha", "beta")
 RADAR_FEATURES = ("composite_return", "sharpe", "expense_ratio", "alpha", "rari")
 
 
@@ -107,8 +108,16 @@ def kmeans_assign(funds: DataFrame, k: int) -> DataFrame:
     return _place(funds, standardiser, fit.centres, fit.means)
 
 
-def learn_tiers(funds: DataFrame, standardiser: Standardiser | None = None, ks: Sequence[int] = K_CANDIDATES) -> Tiering:
-    """Cluster cleaned funds with the k that separates them best, and name the clusters."""
+def learn_tiers(
+    funds: DataFrame,
+    standardiser: Standardiser | None = None,
+    ks: Sequence[int] = K_CANDIDATES,
+    profiled: Sequence[str] = NAMING_COLUMNS,
+) -> Tiering:
+    """Cluster cleaned funds with the k that separates them best, and name the clusters.
+
+    The profile of the clusters gets the medians of the ``profiled`` columns.
+    """
     standardiser = standardiser or fit_standardiser(funds)
     with cached(standardiser.apply(funds).select(standardiser.columns)) as vectors:
         cells = kmeans.summarise(vectors)
@@ -118,7 +127,7 @@ def learn_tiers(funds: DataFrame, standardiser: Standardiser | None = None, ks:
     means = fit.means.tolist()
     sizes = [(number, int(size), means[number]) for number, size in enumerate(fit.sizes)]
     clusters = local_frame(funds.sparkSession, sizes, f"{CLUSTER} int, fund_count bigint, centre array<double>")
-    profile = cluster_profile(_place(funds, standardiser, fit.centres), clusters)
+    profile = cluster_profile(_place(funds, standardiser, fit.centres), clusters, profiled)
     names = tier_names(profile)
     model = TierModel(standardiser, means, [names[number] for number in range(len(means))])
     return Tiering(fit.centres, profile, model, sweep)
@@ -135,12 +144,13 @@ def tiers_from_risk_levels(funds: DataFrame) -> DataFrame:
     with cached(standardiser.apply(funds).select(*columns, "risk_level")) as vectors:
         levels = vectors.where(F.col("risk_level").isin(*RISK_NAMES)).groupBy("risk_level").avg(*columns)
         starts = np.array(sorted(levels.collect())).reshape(-1, len(columns) + 1)
-        centres, iterations = kmeans.refine(vectors.select(*columns), starts[:, 1:]) if len(starts) else ([], 0)
+        fit, iterations = kmeans.refine(vectors.select(*columns), starts[:, 1:])
 
     ids = [int(level) - 1 for level in starts[:, 0]]
-    placed = _place(funds if ids else funds.limit(0), standardiser, centres)
+    placed = _place(funds if ids else funds.limit(0), standardiser, fit.centres)
     clustered = placed.withColumn(CLUSTER, F.lit(ids or [0])[F.col(CLUSTER)])
-    names = tier_names(cluster_profile(clustered, clustered.select(CLUSTER).distinct()))
+    occupied = [(cluster,) for cluster, size in zip(ids, fit.sizes, strict=True) if size]
+    names = tier_names(cluster_profile(clustered, local_frame(funds.sparkSession, occupied, f"{CLUSTER} int")))
     return attach_labels(clustered, names).withColumn("rounds", F.lit(iterations))
 
 
@@ -149,13 +159,15 @@ def _final_fit(vectors: DataFrame, cells: Clustering, k: int) -> Clustering:
     return kmeans.best_fits(vectors, cells, [k], FINAL_STARTS)[0] if k else cells
 
 
-def _place(funds: DataFrame, standardiser: Standardiser, centres: Sequence, anchors: Sequence | None = None) -> DataFrame:
+def _place(
+    funds: DataFrame, standardiser: Standardiser, centres: Sequence, anchors: Sequence | None = None
+) -> DataFrame:
     return kmeans.assign(standardiser.apply(funds), standardiser.columns, centres, anchors).drop(*standardiser.columns)
 
 
-def cluster_profile(clustered: DataFrame, clusters: DataFrame) -> DataFrame:
+def cluster_profile(clustered: DataFrame, clusters: DataFrame, columns: Sequence[str] = NAMING_COLUMNS) -> DataFrame:
     """Extend a frame of a few clusters by their funds' exact medians and by :func:`risk_tiers`."""
-    columns = present(clustered, PROFILE_COLUMNS)
+    columns = present(clustered, [*NAMING_COLUMNS, *columns])
     known = clusters.collect()
     with cached(clustered.select(CLUSTER, *columns)) as members:
         medians = quantiles_by(members, columns, [0.5], CLUSTER, [row[CLUSTER] for row in known])
@@ -177,7 +189,8 @@ def risk_tiers(medians: DataFrame, names: Sequence[str] = TIER_NAMES) -> DataFra
     def median(name: str):
         return F.coalesce(name, F.lit(0.0)) if name in medians.columns else F.lit(0.0)
 
-    scored = medians.withColumn("risk_score", round_half_even(median("median_std_dev") - median("median_composite_return"), 3))
+    risk_over_return = median("median_std_dev") - median("median_composite_return")
+    scored = medians.withColumn("risk_score", round_half_even(risk_over_return, 3))
     position = F.col("tier_position").cast("int")
     return number_few(scored, ["risk_score", CLUSTER], "tier_position").withColumns(
         {"tier_position": position, TIER: F.element_at(F.lit(list(names)), F.least(position, F.lit(len(names))))}

@@ -61,8 +61,11 @@ def top_by_scorecard(
     return union_all(lists)
 
 
-def _scores(funds: DataFrame, cards: Mapping[str, Scorecard], bounds: Bounds, shown: Sequence[str]) -> DataFrame:
-    """Each fund once per scorecard. Features are scaled once, and one formula takes the weights as data."""
+def scores_by_card(funds: DataFrame, cards: Mapping[str, Scorecard], bounds: Bounds, shown: Sequence[str]) -> DataFrame:
+    """Each fund once per scorecard, with ``profile_name`` and ``profile_score``.
+
+    Features are scaled once, and a single formula takes the weights as data.
+    """
     features = [name for name in bounds if any(name in card.weights for card in cards.values())]
 
     def as_struct(name: str, card: Scorecard) -> Column:
@@ -80,17 +83,20 @@ def _scores(funds: DataFrame, cards: Mapping[str, Scorecard], bounds: Bounds, sh
     return weighted.select(FUND_KEY, *shown, "profile_name", profile_score.alias("profile_score"))
 
 
-def _top_lists(funds: DataFrame, cards: Mapping[str, Scorecard], bounds: Bounds, shown: Sequence[str], n: int) -> DataFrame:
-    scores = _scores(funds, cards, bounds, shown)
+def _top_lists(
+    funds: DataFrame, cards: Mapping[str, Scorecard], bounds: Bounds, shown: Sequence[str], n: int
+) -> DataFrame:
+    scores = scores_by_card(funds, cards, bounds, shown)
 
     # A profile has at most 10,001 different scores, and at most n of them make its list.
     downwards = Window.partitionBy("profile_name").orderBy(F.desc("profile_score"))
+    in_earlier_lists = "sum(count) OVER (ORDER BY profile_name) - sum(count) OVER (PARTITION BY profile_name)"
     steps = to_local(
         scores.groupBy("profile_name", "profile_score")
         .count()
         .withColumn("rank_by_score", F.sum("count").over(downwards) - F.col("count") + 1)
         .where(F.col("rank_by_score") <= n)
-        .withColumn("_earlier", F.expr("sum(count) OVER (ORDER BY profile_name) - sum(count) OVER (PARTITION BY profile_name)"))
+        .withColumn("_earlier", F.expr(in_earlier_lists))
         .drop("count")
     )
     leaders = scores.join(F.broadcast(steps), ["profile_name", "profile_score"])

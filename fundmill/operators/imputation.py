@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from fundmill.frames import cached, columns_of_type, concurrently, local_frame
+from fundmill.frames import cached, columns_of_type, computed_once, concurrently, local_frame
 from fundmill.functions.numeric import is_junk, parse_number
 from fundmill.operators.quantiles import quantiles, series_quantiles
 
@@ -42,8 +42,9 @@ def _modes_and_medians(df: DataFrame, figures: Sequence[str]) -> tuple[dict[str,
     with cached(_text_counts(df, figures)) as counts:
         first_fills = _most_frequent(counts, figures, UNKNOWN)
         filled = F.coalesce("text", F.lit(list(first_fills.values()))[F.col("series")])
-        found = series_quantiles(counts.withColumn("x", parse_number(filled)), [0.5], weight="count")
-    return first_fills, {figures[series]: median for series, (median,) in found.items()}
+        numbers = counts.withColumn("x", computed_once(parse_number(filled)))
+        found = series_quantiles(lambda _: numbers, len(figures), [0.5], weight="count")
+    return first_fills, {name: median for name, (median,) in zip(figures, found, strict=True) if median is not None}
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -112,8 +113,9 @@ class Fills:
         ]
         nulls = [F.expr(f"count_if(`{name}` IS NULL)") for name in columns]
         ((null_counts, junk_counts),) = df.agg(F.array(*nulls), F.array(*junk)).collect()
-        return local_frame(
-            df.sparkSession,
-            zip(columns, null_counts, junk_counts, map(self.text.get, columns), map(self.number.get, columns), strict=True),
-            "column_name string, null_count bigint, junk_count bigint, text_fill string, number_fill double",
-        )
+        rows = [
+            (name, null_count, junk_count, self.text.get(name), self.number.get(name))
+            for name, null_count, junk_count in zip(columns, null_counts, junk_counts, strict=True)
+        ]
+        schema = "column_name string, null_count bigint, junk_count bigint, text_fill string, number_fill double"
+        return local_frame(df.sparkSession, rows, schema)

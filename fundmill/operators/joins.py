@@ -19,37 +19,45 @@ def with_global_stats(df: DataFrame, **aggregates: Column) -> DataFrame:
     return df.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in summary.schema})
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", key_counts: DataFrame | None = None
+) -> DataFrame:
     """Join a lookup table, with one row or a few per key, to rows whose keys may be badly skewed.
 
     The lookup is measured. Up to ``spark.fundmill.broadcastLimitBytes`` it is broadcast and the
     rows stay where they are. Beyond that both sides are shuffled, with each hot key spread over
-    several tasks. Measuring reads the lookup, so pass one that is stored.
+    several tasks. Measuring reads the lookup, so pass one that is stored. A caller that has the
+    ``count`` of rows per key already can pass it as ``key_counts``, which saves counting them.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if _size_in_bytes(lookup) <= limit:
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, on, how)
+    return _salted_join(rows, lookup, on, how, rows.groupBy(*on).count() if key_counts is None else key_counts)
 
 
-def _size_in_bytes(df: DataFrame) -> int:
+def attach_one_to_one(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """:func:`attach` for keys that are unique on both sides, so that none can be hot."""
+    return rows.join(F.broadcast(lookup) if _fits_broadcast(lookup) else lookup.hint("merge"), list(on), "left")
+
+
+def _fits_broadcast(df: DataFrame) -> bool:
     widths = [f"{8 * (len(df.columns) + 1)}L"]
     widths += [
         f"coalesce(octet_length(string(`{field.name}`)), 0)"
         for field in df.schema
         if not isinstance(field.dataType, NumericType)
     ]
-    return df.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()[0][0]
+    ((size,),) = df.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()
+    return size <= int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, key_counts: DataFrame) -> DataFrame:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = max(1.0, rows.count() / partitions)
+    ((row_count,),) = key_counts.selectExpr("coalesce(sum(count), 0)").collect()
+    fair_share = max(1.0, row_count / partitions)
     key_hash = F.xxhash64(*on).alias("_key_hash")
     # Fewer than `partitions` keys can exceed a partition's fair share, which bounds this table.
-    hot_keys = to_local(
-        rows.groupBy(key_hash).agg(F.ceil(F.count("*") / fair_share).cast("int").alias("_ways")).where("_ways > 1")
-    )
+    ways = F.ceil(F.col("count") / fair_share).cast("int")
+    hot_keys = to_local(key_counts.where(ways > 1).groupBy(key_hash).agg(F.max(ways).alias("_ways")))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.functions.labels import DISPLAY_RISK_NAMES, SHORT_RISK_NAMES, label_of, sebi_risk_label
@@ -16,22 +16,26 @@ HIGH_RETURN = "High Return"
 LABEL_COLUMNS = ("sebi_risk_label", "return_tier", "accurate_risk_label", "risk_label_clean", "display_risk_label")
 
 
-def add_return_tier(funds: DataFrame, cuts: Sequence[float] = TIER_CUTS) -> DataFrame:
-    """Add ``return_tier``: low, moderate or high, by exact quantiles of the composite return."""
+def return_tier(funds: DataFrame, cuts: Sequence[float] = TIER_CUTS) -> Column:
+    """Low, moderate or high: where a composite return stands among the exact quantiles of those of ``funds``."""
     moderate, high = quantiles(funds, ["composite_return"], cuts)["composite_return"]
     reach = F.col("composite_return") + TOLERANCE
-    tier = (
+    return (
         F.when(reach >= F.lit(high), HIGH_RETURN)
         .when(reach >= F.lit(moderate), "Moderate Return")
         .when(reach.isNotNull(), "Low Return")
     )
-    return funds.withColumn("return_tier", tier)
 
 
-def add_risk_return_labels(funds: DataFrame) -> DataFrame:
-    """Add the :data:`LABEL_COLUMNS`. A label is null if the risk level or the tier in it is unknown."""
+def add_risk_return_labels(funds: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Add the :data:`LABEL_COLUMNS`. A label is null if the risk level or the tier in it is unknown.
+
+    If ``funds`` are a selection, pass all funds as ``among`` so that the tiers are cut on those.
+    """
     level, tier = F.col("risk_level").try_cast("double"), F.col("return_tier")
-    named = add_return_tier(funds.withColumn("sebi_risk_label", sebi_risk_label(level)))
+    named = funds.withColumns(
+        {"sebi_risk_label": sebi_risk_label(level), "return_tier": return_tier(funds if among is None else among)}
+    )
     return named.withColumns(
         {
             "accurate_risk_label": F.concat(tier, F.lit(" / "), "sebi_risk_label"),

@@ -12,7 +12,7 @@ from fundmill.functions.numeric import round_half_even
 from fundmill.functions.text import horizon_label, strip
 from fundmill.operators.group_quantiles import group_quantiles
 from fundmill.operators.imputation import UNKNOWN
-from fundmill.operators.joins import attach
+from fundmill.operators.joins import attach, attach_one_to_one
 from fundmill.operators.labelling import add_risk_return_labels
 from fundmill.operators.measures import summarise
 from fundmill.operators.ranking import FUND_RANKS, flag_top, number_few, rank_funds, sequence_id
@@ -51,7 +51,8 @@ FACT_COLUMNS = (
     *FUND_RANKS,
 )
 
-CATEGORY_MEASURES = ("avg_1yr_return", "avg_3yr_return", "avg_5yr_return", "avg_expense_ratio", "avg_sharpe", "avg_score")
+RETURN_MEASURES = ("avg_1yr_return", "avg_3yr_return", "avg_5yr_return")
+CATEGORY_MEASURES = (*RETURN_MEASURES, "avg_expense_ratio", "avg_sharpe", "avg_score")
 AMC_MEASURES = ("avg_composite_ret", "avg_expense_ratio", "avg_score")
 RISK_MEASURES = ("avg_return", "avg_std_dev", "avg_sharpe", "avg_expense_ratio", "avg_score")
 CUBE_DIMENSIONS = ("category", "fund_type", "sebi_risk_label", "fund_size_category")
@@ -59,7 +60,7 @@ CUBE_DIMENSIONS = ("category", "fund_type", "sebi_risk_label", "fund_size_catego
 
 def add_fund_id(funds: DataFrame, keys: Sequence[str] = (FUND_KEY,)) -> DataFrame:
     """Number the funds from 1 in key order. Only the keys are sorted, not the wide rows."""
-    return attach(funds, sequence_id(funds.select(*keys), keys, "fund_id"), keys)
+    return attach_one_to_one(funds, sequence_id(funds.select(*keys), keys, "fund_id"), keys)
 
 
 def fact_funds(scored: DataFrame, keys: Sequence[str] = (FUND_KEY,), n: int = TOP_N) -> DataFrame:
@@ -67,7 +68,7 @@ def fact_funds(scored: DataFrame, keys: Sequence[str] = (FUND_KEY,), n: int = TO
     ids, ranked = concurrently(
         scored.sparkSession, partial(sequence_id, scored.select(*keys), keys, "fund_id"), partial(rank_funds, scored, n)
     )
-    return select_present(attach(ranked, ids, keys), [*FACT_COLUMNS, f"is_top{n}"])
+    return select_present(attach_one_to_one(ranked, ids, keys), [*FACT_COLUMNS, f"is_top{n}"])
 
 
 def agg_top_n(fact: DataFrame, n: int = TOP_N) -> DataFrame:

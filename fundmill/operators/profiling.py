@@ -13,16 +13,18 @@ from fundmill.operators.ranking import number_few, sequence_id, sort_limit
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def null_cells(columns: Sequence[str]) -> Column:
-    """Aggregate: the number of nulls in all the columns together."""
-    known = " + ".join(f"count(`{name}`)" for name in columns)
-    return F.expr(f"count(*) * {len(columns)} - ({known}) AS null_cells")
+def nulls_in_row(df: DataFrame) -> Column:
+    """How many of a row's columns are null."""
+    return F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in df.columns))
 
 
 def table_profile(df: DataFrame) -> DataFrame:
     """One row: how many rows, columns and null cells the table has."""
-    columns = df.columns
-    return df.agg(F.count("*").alias("row_count"), F.lit(len(columns)).alias("column_count"), null_cells(columns))
+    return df.agg(
+        F.count("*").alias("row_count"),
+        F.lit(len(df.columns)).alias("column_count"),
+        F.coalesce(F.sum(nulls_in_row(df)), F.lit(0)).alias("null_cells"),
+    )
 
 
 def missing_profile(df: DataFrame) -> DataFrame:

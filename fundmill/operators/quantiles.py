@@ -12,7 +12,7 @@ Quantiles are interpolated linearly at position ``p * (n - 1)``. Nulls, NaN and
 ignored. For an unknown number of groups, see ``group_quantiles``.
 """
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Callable, Collection, Hashable, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -63,35 +63,40 @@ class _Search:
         self.rank, self.low, self.high = self.rank - int(starts[cell]), float(lows[cell]), float(highs[cell])
 
 
-def series_quantiles(values: DataFrame, probabilities: Sequence[float], weight: str = "1") -> dict[int, list[float]]:
-    """Exact quantiles of a few numbered series, from rows of ``(series, x)`` that each count ``weight`` times."""
-    first_pass = values.where("abs(x) < double('inf')").withColumn("cell", F.expr(LOGARITHMIC_CELL))
-    searches: dict[int, list[_Search]] = {}
+def series_quantiles(
+    read: Callable[[Collection[int]], DataFrame], count: int, probabilities: Sequence[float], weight: str = "1"
+) -> list[list[float | None]]:
+    """Exact quantiles of ``count`` numbered series.
+
+    ``read`` gives rows of ``(series, x)``, which each count ``weight`` times. It is told which series
+    a pass needs, so that it can leave the other columns unread.
+    """
+    first_pass = read(range(count)).where("abs(x) < double('inf')").withColumn("cell", F.expr(LOGARITHMIC_CELL))
+    searches: list[list[_Search]] = [[] for _ in range(count)]
     for series, cells in _count_cells(first_pass, "series", weight).items():
-        positions = [p * (int(cells["size"].sum()) - 1) for p in probabilities]
-        searches[series] = [_Search(series, int(position), position % 1) for position in positions]
-        for search in searches[series]:
-            search.narrow(cells)
+        for p in probabilities:
+            position = p * (int(cells["size"].sum()) - 1)
+            searches[series].append(_Search(series, int(position), position % 1))
+            searches[series][-1].narrow(cells)
 
-    while unsettled := [search for group in searches.values() for search in group if search.value is None]:
-        for number, cells in _count_cells(_inside(values, unsettled), "search", weight).items():
-            unsettled[number].narrow(cells)
-    return {series: [search.value for search in group] for series, group in searches.items()}
+    while unsettled := [search for group in searches for search in group if search.value is None]:
+        values = read({search.series for search in unsettled})
+        parts = _count_cells(_inside(values, count, unsettled), "search", weight)
+        for number, search in enumerate(unsettled):
+            search.narrow(parts[number])
+    return [[search.value for search in group] or [None] * len(probabilities) for group in searches]
 
 
-def _inside(values: DataFrame, searches: Sequence[_Search]) -> DataFrame:
+def _inside(values: DataFrame, count: int, searches: Sequence[_Search]) -> DataFrame:
     """The values within each search's range, with the search's number and their part of the range."""
-    tests = [f"(series = {s.series} AND x >= {s.low!r}D AND x <= {s.high!r}D)" for s in searches]
-    parts = [
-        f"if({test}, floor((x - {s.low!r}D) / {s.high - s.low!r}D * {PARTS_PER_CELL}), NULL)"
-        for test, s in zip(tests, searches, strict=True)
-    ]
-    wanted = ", ".join(str(series) for series in sorted({search.series for search in searches}))
-    # An array in place of a chain of ORs keeps the expression flat however many searches there are.
+    ranges = [[] for _ in range(count)]
+    for number, search in enumerate(searches):
+        ranges[search.series].append(f"({number}, {search.low!r}D, {search.high!r}D)")
+    by_series = ", ".join(f"array({', '.join(group)})" for group in ranges)
     return (
-        values.where(f"series IN ({wanted}) AND array_contains(array({', '.join(tests)}), true)")
-        .selectExpr("*", f"posexplode(array({', '.join(parts)})) AS (search, cell)")
-        .where("cell IS NOT NULL")
+        values.selectExpr("*", f"inline(array({by_series})[series]) AS (search, low, high)")
+        .where("x >= low AND x <= high")
+        .withColumn("cell", F.expr(f"floor((x - low) / (high - low) * {PARTS_PER_CELL})"))
     )
 
 
@@ -106,28 +111,31 @@ def quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[flo
     """Exact quantiles of whole columns, all in the same passes. A column without values gives ``None``."""
     if not columns:
         return {}
-    found = series_quantiles(df.selectExpr(_as_series(columns)), probabilities)
-    return {name: found.get(number, [None] * len(probabilities)) for number, name in enumerate(columns)}
+    found = series_quantiles(lambda wanted: df.selectExpr(_as_series(columns, wanted)), len(columns), probabilities)
+    return dict(zip(columns, found, strict=True))
 
 
 def quantiles_by(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], by: str, groups: Sequence[Hashable]
 ) -> dict[Hashable, Quantiles]:
     """:func:`quantiles` for each of a few listed values of ``by``, all in the same passes."""
-    found = {}
-    if groups and columns:
-        offset = F.coalesce(*(F.when(F.col(by) == group, index * len(columns)) for index, group in enumerate(groups)))
-        values = df.select(offset.alias("offset"), F.expr(_as_series(columns))).where("offset IS NOT NULL")
-        found = series_quantiles(values.selectExpr("offset + series AS series", "x"), probabilities)
-    unknown = [None] * len(probabilities)
-    return {
-        group: {name: found.get(index * len(columns) + number, unknown) for number, name in enumerate(columns)}
-        for index, group in enumerate(groups)
-    }
-
-
-def _as_series(columns: Sequence[str]) -> str:
-    return f"posexplode(array({', '.join(f'double(`{name}`)' for name in columns)})) AS (series, x)"
+    if not groups or not columns:
+        return {group: {} for group in groups}
+    width = len(columns)
+    first_series = F.coalesce(*(F.when(F.col(by) == group, index * width) for index, group in enumerate(groups)))
+    members = df.withColumn("_first", first_series).where("_first IS NOT NULL")
+
+    def read(wanted: Collection[int]) -> DataFrame:
+        values = members.selectExpr("_first", _as_series(columns, {series % width for series in wanted}))
+        return values.selectExpr("_first + series AS series", "x")
+
+    found = iter(series_quantiles(read, len(groups) * width, probabilities))
+    return {group: {name: next(found) for name in columns} for group in groups}
+
+
+def _as_series(columns: Sequence[str], wanted: Collection[int]) -> str:
+    values = [f"double(`{name}`)" if series in wanted else "NULL" for series, name in enumerate(columns)]
+    return f"posexplode(array({', '.join(values)})) AS (series, x)"
 
 
 def estimated_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> Quantiles:

@@ -72,12 +72,13 @@ def competition_ranks(df: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
 
     def rank_values(name: str, column: str) -> DataFrame:
         counted = running_count(df.groupBy(sort_key(column)).count(), [F.desc("_value")], "count", "_through")
-        return counted.selectExpr("_value", f"_through - count + 1 AS `{name}`")
+        return counted.selectExpr("_value", "count", f"_through - count + 1 AS `{name}`")
 
     lookups = concurrently(df.sparkSession, *(partial(rank_values, name, column) for name, column in ranks.items()))
     ranked = df
     for column, lookup in zip(ranks.values(), lookups, strict=True):
-        ranked = attach(ranked.select("*", sort_key(column)), lookup, ["_value"]).drop("_value")
+        keyed = ranked.select("*", sort_key(column))
+        ranked = attach(keyed, lookup.drop("count"), ["_value"], key_counts=lookup).drop("_value")
     return ranked
 
 
@@ -91,18 +92,20 @@ def rank_scores_within(
     ``totals`` maps new columns to a column that is summed over the rows scoring at least as high.
     """
     totals = totals or {}
-    steps = df.groupBy(by, score).agg(F.count("*").alias("_rows"), *(F.sum(c).alias(n) for n, c in totals.items()))
+    steps = df.groupBy(by, score).agg(F.count("*").alias("count"), *(F.sum(c).alias(n) for n, c in totals.items()))
     downwards = Window.partitionBy(by).orderBy(F.desc(score))
     so_far = downwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ladder = steps.select(
         by,
         score,
-        (F.sum("_rows").over(so_far) - F.col("_rows") + 1).alias(rank),
-        *([F.sum("_rows").over(whole).alias(size)] if size else []),
+        "count",
+        (F.sum("count").over(so_far) - F.col("count") + 1).alias(rank),
+        *([F.sum("count").over(whole).alias(size)] if size else []),
         *(F.coalesce(F.sum(name).over(so_far), F.lit(0.0)).alias(name) for name in totals),
     )
-    return attach(df, materialise(ladder), [by, score]).select(*df.columns, *ladder.columns[2:])
+    stored = materialise(ladder)
+    return attach(df, stored.drop("count"), [by, score], key_counts=stored).select(*df.columns, *ladder.columns[3:])
 
 
 def top_threshold(scored: DataFrame, n: int = TOP_N, score: str = SCORE) -> float | None:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmill.functions.dates import utc_month
-from fundmill.operators.cleaning import null_non_finite
+from fundmill.operators.cleaning import has_return, null_non_finite
 from fundmill.schema import FUND_KEY, SCORE, TOP_N
 
 
@@ -25,6 +25,11 @@ def is_open() -> Column:
     return F.expr("is_closed IS NOT TRUE")
 
 
+def is_scorable(updates: DataFrame) -> Column:
+    """Whether an update is valid, open and has some return."""
+    return is_valid() & is_open() & has_return(updates)
+
+
 def recency() -> Column:
     """What decides between two updates of one fund: the greater wins."""
     return F.struct("as_of", "update_id")
@@ -66,7 +71,8 @@ def monthly_history(funds: DataFrame, updates: DataFrame) -> DataFrame:
     dated = updates.select(*records.columns, utc_month(F.col("as_of")).alias("first_month"))
     versions = records.unionByName(winning_updates(dated, [FUND_KEY, "first_month"]), allowMissingColumns=True)
     next_month = F.lead("first_month").over(Window.partitionBy(FUND_KEY).orderBy("first_month"))
-    return versions.withColumn("next_month", next_month).where(is_open()).select(*funds.columns, "first_month", "next_month")
+    spans = versions.withColumn("next_month", next_month)
+    return spans.where(is_open()).select(*funds.columns, "first_month", "next_month")
 
 
 def list_at_month_end(history: DataFrame, month: Column) -> DataFrame:

@@ -38,11 +38,9 @@ RULES = (
 def find_breaches(raw: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """One row per fund and broken rule. ``is_dropped`` marks the funds that cleaning leaves out."""
     funds = null_non_finite(raw).withColumn("is_dropped", ~has_return(raw))
-    tests = [(rule.column, rule.name, rule.is_broken(F.col(rule.column))) for rule in rules if rule.column in raw.columns]
+    applicable = [rule for rule in rules if rule.column in raw.columns]
+    tests = [(rule.column, rule.name, rule.is_broken(F.col(rule.column))) for rule in applicable]
     tests.append(("returns", "no_returns", F.col("is_dropped")))
-    outcomes = [part for column, name, broken in tests for part in (F.lit(column), F.lit(name), broken)]
-    return (
-        funds.select(FUND_KEY, F.stack(F.lit(len(tests)), *outcomes).alias("column_name", "rule_name", "broken"), "is_dropped")
-        .where("broken")
-        .drop("broken")
-    )
+    parts = [part for column, name, broken in tests for part in (F.lit(column), F.lit(name), broken)]
+    outcomes = F.stack(F.lit(len(tests)), *parts).alias("column_name", "rule_name", "broken")
+    return funds.select(FUND_KEY, outcomes, "is_dropped").where("broken").drop("broken")

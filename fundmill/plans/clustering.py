@@ -5,14 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from fundmill.clustering import pca, tiers
 from fundmill.clustering.silhouette import group_silhouettes
 from fundmill.clustering.vectors import CLUSTER_FEATURES, fit_standardiser
+from fundmill.frames import local_frame
 from fundmill.functions.labels import RISK_NAMES
+from fundmill.operators import scaling
 from fundmill.operators.cleaning import has_return
-from fundmill.operators.updates import is_open, is_valid
+from fundmill.operators.updates import is_scorable, winning_updates
 from fundmill.plans.inputs import fund_updates, output_folder, raw_funds, stored_clean, tiered
 from fundmill.schema import CLUSTER, FUND_KEY, TIER
 from fundmill.stages.models import FrozenModel
 
 
+def winsorize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every fund's eleven features in their own units, with the outer 1% at each end clamped."""
+    return scaling.winsorize(stored_clean(spark, data_dir, CLUSTER_FEATURES), CLUSTER_FEATURES)
+
+
 def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the eleven clustering features: clamp the far tails of each and standardise it."""
     funds = stored_clean(spark, data_dir, CLUSTER_FEATURES)
@@ -33,7 +40,8 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each learned cluster by its size, centre and medians, and name its risk tier."""
-    return tiers.learn_tiers(stored_clean(spark, data_dir, [*CLUSTER_FEATURES, *tiers.PROFILE_COLUMNS])).profile
+    funds = stored_clean(spark, data_dir, [*CLUSTER_FEATURES, *tiers.PROFILE_COLUMNS])
+    return tiers.learn_tiers(funds, profiled=tiers.PROFILE_COLUMNS).profile
 
 
 def cluster_radar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +56,14 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return pca.pca_projection(vectors, columns).drop(*columns)
 
 
+def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say what the two axes of the projection mean, by the loading of each feature on them."""
+    vectors = cluster_features(spark, data_dir).drop(FUND_KEY)
+    axes, _ = pca.principal_axes(vectors, vectors.columns)
+    features = [name.removeprefix("z_") for name in vectors.columns]
+    return local_frame(spark, zip(features, *axes.tolist(), strict=True), "feature string, pc1 double, pc2 double")
+
+
 def risk_level_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the declared risk levels separate the funds in the clustering features."""
     funds = stored_clean(spark, data_dir, ["risk_level", *CLUSTER_FEATURES])
@@ -67,6 +83,17 @@ def predict_update_tiers(spark: SparkSession, data_dir: str, output_dir: str | N
     path = f"{output_folder(spark, output_dir)}/model.json"
     FrozenModel.fit(raw_funds(spark, data_dir), with_tiers=True).save(spark, path)
     updates = fund_updates(spark, data_dir)
-    placed = FrozenModel.load(spark, path).apply(updates.where(is_valid() & is_open() & has_return(updates)))
+    placed = FrozenModel.load(spark, path).apply(updates.where(is_scorable(updates)))
     shown = placed.select("update_id", FUND_KEY, "composite_return", CLUSTER, TIER, "squared_distance")
-    return shown.distinct()
+    return shown.dropDuplicates(["update_id"])
+
+
+def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how the updated funds move between the risk tiers. A null tier means not listed, or without returns."""
+    raw, winners = raw_funds(spark, data_dir), winning_updates(fund_updates(spark, data_dir))
+    model = FrozenModel.fit(raw, with_tiers=True)
+    updated = raw.where(has_return(raw)).join(winners, FUND_KEY, "left_semi")
+    before = model.apply(updated).selectExpr(FUND_KEY, f"{TIER} AS old_tier")
+    after = model.apply(winners.where(is_scorable(winners))).selectExpr(FUND_KEY, f"{TIER} AS new_tier")
+    moves = before.join(after, FUND_KEY, "full").groupBy("old_tier", "new_tier").count()
+    return moves.withColumnRenamed("count", "fund_count")

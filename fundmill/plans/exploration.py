@@ -50,8 +50,7 @@ def sharpe_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sharpe_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the funds whose Sharpe ratio lies beyond the box-plot fences of their category."""
-    funds = cleaned(spark, data_dir, ["scheme_name", "category", "sharpe"])
-    return distributions.box_outliers(funds, "sharpe", "category", exploration.BOX_PLOT_CATEGORIES, exploration.SHARPE_RANGE)
+    return exploration.sharpe_outliers(cleaned(spark, data_dir, ["scheme_name", "category", "sharpe"]))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.clustering.tiers import learn_tiers
-from fundmill.frames import concurrently, local_frame
+from fundmill.clustering.vectors import fit_standardiser
+from fundmill.frames import concurrently, local_frame, select_present
 from fundmill.operators import marts
 from fundmill.operators.cleaning import clean
 from fundmill.operators.labelling import LABEL_COLUMNS, add_risk_return_labels
 from fundmill.operators.profiling import describe_numeric
 from fundmill.operators.ranking import flag_top
-from fundmill.operators.scoring import RISK_ADJUSTED, score
+from fundmill.operators.scoring import RISK_ADJUSTED, STANDARD, Scorecard, score
 from fundmill.plans.inputs import cleaned, legacy_funds, output_folder, scored, stored_clean, tiered
 from fundmill.plans.scoring import score_funds
-from fundmill.schema import FUND_KEY, RETURNS, SCORE
+from fundmill.schema import FUND_KEY, RETURNS, SCORE, TOP_N
 from fundmill.sources.tables import read_table, store
 from fundmill.stages import publishing
 from fundmill.stages.scoring import SCORED_TABLE
@@ -38,9 +39,21 @@ def export_legacy_marts(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
+def _fact_table(funds: DataFrame, card: Scorecard = STANDARD, n: int = TOP_N) -> DataFrame:
+    """Ranks do not depend on tiers, so the two are worked out side by side."""
+    standardiser = fit_standardiser(funds)
+    bounds = standardiser.bounds if card is STANDARD else None
+    tiering, fact = concurrently(
+        funds.sparkSession,
+        lambda: learn_tiers(funds, standardiser),
+        lambda: marts.fact_funds(score(funds, card, bounds), n=n),
+    )
+    return select_present(tiering.label(fact), [*marts.FACT_COLUMNS, f"is_top{n}"])
+
+
 def fact_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table: every scored fund with its tier, its ranks and a gapless id."""
-    return marts.fact_funds(tiered(spark, data_dir, marts.FACT_COLUMNS))
+    return _fact_table(stored_clean(spark, data_dir, marts.FACT_COLUMNS))
 
 
 def agg_top50(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +61,18 @@ def agg_top50(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.agg_top_n(fact_funds(spark, data_dir))
 
 
+def labelled_top50(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the fact rows of the top 50 funds together with their labels for declared risk and return tier."""
+    funds = stored_clean(spark, data_dir, marts.FACT_COLUMNS)
+    return add_risk_return_labels(marts.agg_top_n(_fact_table(funds)), among=funds)
+
+
 def agg_top30(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the fact rows of the top 30 funds, ties included, under the risk-adjusted scorecard.
 
     ``investment_score``, ``rank_by_score`` and ``is_top30`` all refer to that scorecard.
     """
-    funds = stored_clean(spark, data_dir, marts.FACT_COLUMNS)
-    tiering, rescored = concurrently(spark, lambda: learn_tiers(funds), lambda: score(funds, RISK_ADJUSTED))
-    return marts.agg_top_n(marts.fact_funds(tiering.label(rescored), n=30), 30)
+    return marts.agg_top_n(_fact_table(stored_clean(spark, data_dir, marts.FACT_COLUMNS), RISK_ADJUSTED, 30), 30)
 
 
 def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.clustering.vectors import CLUSTER_FEATURES
-from fundmill.operators import analyst_profiles, ranking, report, scoring
+from fundmill.operators import analyst_profiles, ranking, report, scaling, scoring
 from fundmill.operators.cleaning import clean
 from fundmill.operators.distributions import histogram
 from fundmill.operators.leaders import best_funds
@@ -38,6 +38,12 @@ def investment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored(spark, data_dir).select(FUND_KEY, "base_score", "positive_1yr", SCORE)
 
 
+def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every fund's six score features on a scale from 0 (worst) to 1 (best), ready for other weights."""
+    funds = stored_clean(spark, data_dir, STANDARD.features)
+    return scaling.minmax_scale(funds, STANDARD.features, STANDARD.inverted, STANDARD.tails)
+
+
 def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each fund's score by the points that every feature contributes."""
     explained = scoring.score_components(stored_clean(spark, data_dir, STANDARD.features))

@@ -1,7 +1,9 @@
 -- uses: csv_filled_cells
 WITH texts AS (
     FROM (SELECT file_name, line_no, column_name, filled FROM csv_filled_cells WHERE is_pooled) PIVOT (
-        first(filled) FOR column_name IN ('scheme_name', 'amc_name', 'category', 'sub_category', 'fund_type', 'fund_manager')
+        first(filled) FOR column_name IN (
+            'scheme_name', 'amc_name', 'category', 'sub_category', 'fund_type', 'fund_manager'
+        )
     )
 ), figures AS (
     FROM (SELECT file_name, line_no, column_name, x FROM csv_filled_cells WHERE is_pooled) PIVOT (

@@ -21,5 +21,7 @@ WITH scoped AS (
     FROM scoped LEFT JOIN texts USING (scope, column_name), text_rules
     WHERE is_kept
 )
-SELECT is_pooled, file_name, line_no, column_name, filled, coalesce(x, median(x) OVER (PARTITION BY scope, column_name)) AS x
+SELECT
+    is_pooled, file_name, line_no, column_name, filled,
+    coalesce(x, median(x) OVER (PARTITION BY scope, column_name)) AS x
 FROM parsed

@@ -7,7 +7,8 @@ WITH headings AS (
     SELECT
         headings.*,
         lower(regexp_replace(raw_name, '^[' || white_space || ']+|[' || white_space || ']+$', '', 'g')) AS stripped,
-        regexp_replace(regexp_replace(stripped, '[' || white_space || '/\-]+', '_', 'g'), '[^a-z0-9_]', '', 'g') AS plain,
+        regexp_replace(stripped, '[' || white_space || '/\-]+', '_', 'g') AS joined,
+        regexp_replace(joined, '[^a-z0-9_]', '', 'g') AS plain,
         CASE plain WHEN 'risk' THEN 'risk_level' WHEN 'sd' THEN 'std_dev' ELSE plain END AS column_name
     FROM headings, text_rules
 )

@@ -2,7 +2,9 @@
 WITH line AS (
     SELECT regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, min(x) AS low, max(x) AS high
     FROM (
-        SELECT least(greatest(expense_ratio, 0), 5) AS x, composite_return AS y FROM clean_funds WHERE net_return IS NOT NULL
+        SELECT least(greatest(expense_ratio, 0), 5) AS x, composite_return AS y
+        FROM clean_funds
+        WHERE net_return IS NOT NULL
     )
 )
 SELECT

@@ -2,7 +2,9 @@
 SELECT *
 FROM (
     FROM (SELECT file_name, line_no, column_name, cell FROM csv_cells) PIVOT (
-        first(cell) FOR column_name IN ('scheme_name', 'amc_name', 'category', 'sub_category', 'fund_type', 'fund_manager')
+        first(cell) FOR column_name IN (
+            'scheme_name', 'amc_name', 'category', 'sub_category', 'fund_type', 'fund_manager'
+        )
     )
 )
 JOIN (
@@ -14,5 +16,8 @@ JOIN (
     )
 ) USING (file_name, line_no)
 JOIN (
-    SELECT file_name, line_no, (count(cell) - count(number))::INT AS unparsed_count FROM csv_cells WHERE is_figure GROUP BY ALL
+    SELECT file_name, line_no, (count(cell) - count(number))::INT AS unparsed_count
+    FROM csv_cells
+    WHERE is_figure
+    GROUP BY ALL
 ) USING (file_name, line_no)

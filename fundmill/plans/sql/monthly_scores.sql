@@ -13,7 +13,8 @@ WITH months AS (
         COLUMNS('month|key|expense|returns'),
         coalesce(
             COLUMNS('name|alpha|sd|sharpe'),
-            mode(COLUMNS('name|alpha|sd|sharpe') ORDER BY COLUMNS('name|alpha|sd|sharpe')) OVER (PARTITION BY list_month),
+            mode(COLUMNS('name|alpha|sd|sharpe') ORDER BY COLUMNS('name|alpha|sd|sharpe'))
+                OVER (PARTITION BY list_month),
             'Unknown'
         )
     FROM lists

@@ -1,6 +1,8 @@
 -- uses: monthly_scores, rank_funds
 WITH merged AS (
-    SELECT fund_key, score, rank() OVER (ORDER BY score DESC) AS new_rank FROM monthly_scores WHERE NOT isfinite(list_month)
+    SELECT fund_key, score, rank() OVER (ORDER BY score DESC) AS new_rank
+    FROM monthly_scores
+    WHERE NOT isfinite(list_month)
 )
 SELECT
     fund_key,

@@ -14,7 +14,8 @@ WITH records AS (
 ), features AS (
     SELECT
         *,
-        coalesce(numbers['sharpe'], if(numbers['std_dev'] = 0, 0, (composite_return - 6.5) / numbers['std_dev'])) AS sharpe,
+        if(numbers['std_dev'] = 0, 0, (composite_return - 6.5) / numbers['std_dev']) AS derived_sharpe,
+        coalesce(numbers['sharpe'], derived_sharpe) AS sharpe,
         CASE feature
             WHEN 'composite_return' THEN composite_return
             WHEN 'sharpe' THEN sharpe

@@ -9,7 +9,8 @@ WITH checked AS (
             WHEN column_name IN ('rating', 'expense_ratio') AND x NOT BETWEEN 0 AND 5 THEN 'out_of_range'
             WHEN column_name = 'risk_level' AND x NOT BETWEEN 1 AND 6 THEN 'out_of_range'
             WHEN column_name = 'fund_size_cr' AND x <= 0 THEN 'out_of_range'
-            WHEN column_name = 'fund_type' AND cell NOT IN ('Open-ended', 'Close-ended', 'Interval') THEN 'unknown_value'
+            WHEN column_name = 'fund_type'
+                AND cell NOT IN ('Open-ended', 'Close-ended', 'Interval') THEN 'unknown_value'
         END AS rule_name
     FROM fund_cells, text_rules
     WHERE cell IS NOT NULL

@@ -13,7 +13,7 @@ from fundmill.functions.numeric import parse_number
 from fundmill.functions.text import standard_name
 from fundmill.operators.joins import attach
 from fundmill.operators.ranking import ROW_IN_PARTITION, sequence_id
-from fundmill.schema import FIGURES, FUND_COLUMNS, LINE_KEY, TEXT_COLUMNS
+from fundmill.schema import FIGURES, FUND_COLUMNS, LINE_KEY
 from fundmill.sources.scratch import materialise
 
 _IS_CSV_FILE = "endswith(file_name, '.csv')"
@@ -35,7 +35,8 @@ def number_lines(blocks: DataFrame) -> DataFrame:
     sizes = rows.groupBy("file_name", "_block").agg(F.count("*").alias("_lines"), F.max("_row").alias("_last_row"))
     last_line_no = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_block"))
     shifts = materialise(sizes.select("file_name", "_block", (last_line_no - F.col("_last_row")).alias("_shift")))
-    return attach(rows, shifts, ["file_name", "_block"]).selectExpr("file_name", "_row + _shift AS line_no", "line_text")
+    shifted = attach(rows, shifts, ["file_name", "_block"])
+    return shifted.selectExpr("file_name", "_row + _shift AS line_no", "line_text")
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +73,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def _body_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines after each header, beside the stored ``headers``' columns, with ``fields`` and ``problem``."""
-    body = attach(spread(lines.where(_IS_CSV_FILE), LINE_KEY), headers, ["file_name"], "inner").where("line_no > header_line_no")
+    csv_lines = spread(lines.where(_IS_CSV_FILE), LINE_KEY)
+    body = attach(csv_lines, headers, ["file_name"], "inner").where("line_no > header_line_no")
     problem = (
         F.when(F.col("header_problem").isNotNull(), F.col("header_problem"))
         .when(F.col("fields").isNull(), "misplaced_quote")
@@ -115,14 +117,11 @@ def bad_lines(records: DataFrame) -> DataFrame:
 
 def typed_records(good: DataFrame) -> DataFrame:
     """Parse the figures of :func:`good_records`; ``unparsed_count`` counts those that were junk."""
-    # One loop over the figures: an expression for each would make a method too long for the JVM to compile.
-    parsed = good.withColumn("texts", F.array(*FIGURES)).withColumn("numbers", F.transform("texts", parse_number))
-    return parsed.selectExpr(
-        *LINE_KEY,
-        *TEXT_COLUMNS,
-        *(f"numbers[{index}] AS {name}" for index, name in enumerate(FIGURES)),
-        "size(array_compact(texts)) - size(array_compact(numbers)) AS unparsed_count",
-    )
+    # array_compact also takes this step out of whole-stage code generation, where the fifteen parsers
+    # and the splitting would make one method that is too long for the JVM to compile.
+    known_figures = F.size(F.array_compact(F.array(*FIGURES)))
+    parsed = good.withColumns({**{name: parse_number(F.col(name)) for name in FIGURES}, "_texts": known_figures})
+    return parsed.select(*LINE_KEY, *FUND_COLUMNS, (F.col("_texts") - known_figures).alias("unparsed_count"))
 
 
 def header_names(lines: DataFrame) -> DataFrame:
@@ -153,7 +152,8 @@ def column_types(lines: DataFrame) -> DataFrame:
     return (
         columns.join(counts, ["file_name", "column_name"], "left")
         .fillna(0)
-        .select("file_name", "column_name", inferred_type().alias("inferred_type"), "missing_count", "number_count", "text_count")
+        .withColumn("inferred_type", inferred_type())
+        .select("file_name", "column_name", "inferred_type", "missing_count", "number_count", "text_count")
     )
 
 

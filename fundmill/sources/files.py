@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,7 +31,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when files under ``path`` are added, removed or resized."""
     file_system, location = _locate(spark, path)
-    content, modified = file_system.getContentSummary(location), file_system.getFileStatus(location).getModificationTime()
+    content = file_system.getContentSummary(location)
+    modified = file_system.getFileStatus(location).getModificationTime()
     return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
 
 
@@ -42,6 +45,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A folder of a new name under ``parent``, which goes away at the end of the block."""
+    path = f"{parent}/scope-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Save a small document, replacing an earlier one."""
     file_system, location = _locate(spark, path)

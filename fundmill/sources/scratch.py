@@ -3,13 +3,17 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmill.sources.files import make_temporary_folder
+from fundmill.sources.files import make_temporary_folder, temporary_folder
 
 _roots: dict[str, str] = {}
 _roots_lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -23,13 +27,28 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this application's own scratch folder, which is removed when it ends."""
+def _current_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _roots_lock:
         if application not in _roots:
             _roots[application] = make_temporary_folder(spark, _shared_folder(spark))
-    return f"{_roots[application]}/{purpose}-{uuid.uuid4().hex}"
+    return _scope.get() or _roots[application]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts until the application, or the enclosing :func:`scratch_scope`, ends."""
+    return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space used inside the block when it ends. For work whose results are stored elsewhere."""
+    with temporary_folder(spark, _current_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialise(df: DataFrame) -> DataFrame:

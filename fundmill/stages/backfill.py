@@ -14,12 +14,14 @@ from fundmill.operators.leaders import best_funds
 from fundmill.operators.scoring import STANDARD
 from fundmill.operators.updates import is_valid, list_at_month_end, monthly_history
 from fundmill.schema import FUND_KEY, SCORE
-from fundmill.sources.scratch import materialise
+from fundmill.sources.scratch import materialise, scratch_scope
 from fundmill.sources.tables import is_finished, read_tables, write_table
 
 log = logging.getLogger(__name__)
 
-_SCHEMA = "month_start date, rank bigint, fund_key bigint, scheme_name string, investment_score double, fund_count bigint"
+_SCHEMA = (
+    "month_start date, rank bigint, fund_key bigint, scheme_name string, investment_score double, fund_count bigint"
+)
 
 
 def backfill_top_funds(raw: DataFrame, updates: DataFrame, folder: str, redo: Collection[str] = ()) -> DataFrame:
@@ -44,5 +46,6 @@ def _store_month(history: DataFrame, month: str, path: str) -> None:
     first_day = F.lit(month).cast("date")
     funds = list_at_month_end(history, first_day)
     fund_count = F.lit(funds.where(has_return(funds)).count()).cast("bigint")
-    leaders = best_funds(funds, columns=["scheme_name", SCORE])
-    write_table(leaders.select(first_day.alias("month_start"), "*", fund_count.alias("fund_count")), path)
+    with scratch_scope(history.sparkSession):
+        leaders = best_funds(funds, columns=["scheme_name", SCORE])
+        write_table(leaders.select(first_day.alias("month_start"), "*", fund_count.alias("fund_count")), path)

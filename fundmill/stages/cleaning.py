@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundmill.frames import concurrently, local_frame
 from fundmill.operators.cleaning import clean, has_return, standardise
-from fundmill.operators.profiling import missing_profile, null_cells
+from fundmill.operators.profiling import missing_profile, nulls_in_row
 from fundmill.operators.validation import find_breaches
 from fundmill.schema import FIGURES, FINANCIAL_FIGURES, FUND_KEY, LINE_KEY
 from fundmill.sources.csv import infer_types
@@ -38,9 +38,11 @@ def clean_list(
         lambda: report(missing_profile(standardise(raw, keys).drop(*keys)), output_dir, "missing_values"),
     )
     written = Observation()
-    counted = funds.observe(written, F.count("*").alias("rows_kept"), null_cells(funds.columns))
-    stored = store(counted, f"{output_dir}/{CLEAN_TABLE}", file_format)
-    outcome = [(written.get["rows_kept"], written.get["null_cells"])]
+    counted = funds.withColumn("_nulls", nulls_in_row(funds)).observe(
+        written, F.expr("count(*) AS rows"), F.expr("coalesce(sum(_nulls), 0) AS nulls")
+    )
+    stored = store(counted.drop("_nulls"), f"{output_dir}/{CLEAN_TABLE}", file_format)
+    outcome = [(written.get["rows"], written.get["nulls"])]
     report(local_frame(spark, outcome, "rows_kept bigint, nulls_remaining bigint"), output_dir, "cleaning")
     return stored
 

@@ -46,6 +46,11 @@ def sharpe_box_stats(funds: DataFrame) -> DataFrame:
     return distributions.box_stats(funds, "sharpe", "category", BOX_PLOT_CATEGORIES, SHARPE_RANGE)
 
 
+def sharpe_outliers(funds: DataFrame) -> DataFrame:
+    """The funds beyond the fences of :func:`sharpe_box_stats`."""
+    return distributions.box_outliers(funds, "sharpe", "category", BOX_PLOT_CATEGORIES, SHARPE_RANGE)
+
+
 def correlation_matrix(funds: DataFrame) -> DataFrame:
     """Pearson correlations between the return, risk and cost features."""
     return distributions.correlation_matrix(funds, present(funds, CORRELATED_FEATURES))

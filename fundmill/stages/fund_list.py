@@ -36,7 +36,8 @@ class FundList:
 
         winners = winning_updates(updates.select(stored.columns))
         applied = stored.where("update_id IS NOT NULL").select(FUND_KEY, recency().alias("applied"))
-        newer = winners.join(applied, FUND_KEY, "left").where(F.col("applied").isNull() | (recency() > F.col("applied")))
+        is_newer = F.col("applied").isNull() | (recency() > F.col("applied"))
+        newer = winners.join(applied, FUND_KEY, "left").where(is_newer)
         self.table.upsert(null_non_finite(newer.drop("applied")), version)
 
     def read(self) -> DataFrame:

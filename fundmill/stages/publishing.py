@@ -20,7 +20,9 @@ SUMMARY_MARTS = {
     "dim_amc": Output(marts.dim_amc, ["amc_name"], ["amc_id"]),
     "agg_category_returns": Output(marts.agg_category_returns, ["category"], ["position"], RETURNS, at_least=1),
     "agg_risk_cluster": Output(marts.agg_risk_cluster, [TIER], [TIER]),
-    "agg_amc_performance": Output(marts.agg_amc_performance, ["amc_name", "fund_size_cr"], ["-total_aum_cr", "amc_name"]),
+    "agg_amc_performance": Output(
+        marts.agg_amc_performance, ["amc_name", "fund_size_cr"], ["-total_aum_cr", "amc_name"]
+    ),
     "agg_sip_lumpsum": Output(marts.agg_sip_lumpsum, ["category", "min_sip", "min_lumpsum"], ["category"]),
     "agg_fund_type_volume": Output(marts.agg_fund_type_volume, ["fund_type", "fund_size_cr"], ["position"]),
 }

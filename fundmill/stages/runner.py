@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.errors import MissingInputError
 from fundmill.schema import LINE_KEY
+from fundmill.sources.csv import read_fund_list
 from fundmill.sources.deliveries import read_delivery
 from fundmill.sources.files import exists, fingerprint, read_json, write_json
-from fundmill.sources.scratch import materialise
+from fundmill.sources.scratch import materialise, scratch_scope
 from fundmill.sources.tables import read_table
-from fundmill.stages.cleaning import CLEAN_TABLE, clean_delivery
+from fundmill.stages.cleaning import CLEAN_TABLE, clean_delivery, clean_list
 from fundmill.stages.exploration import explore
+from fundmill.stages.outputs import report
 from fundmill.stages.publishing import export_marts, export_report
 from fundmill.stages.scoring import SCORED_TABLE, score_list
 
@@ -32,16 +34,45 @@ class Stage:
 
     follows: str | None
     output: str
-    run: Callable[[DataFrame, str], DataFrame]
+    run: Callable[[SparkSession, str, str], None]
+
+
+def _clean(spark: SparkSession, source: str, output_dir: str) -> None:
+    if source.endswith(".csv"):
+        clean_list(read_fund_list(spark, source), output_dir, LINE_KEY, file_format="csv")
+    elif source.rstrip("/").endswith(".parquet"):
+        clean_delivery(spark.read.parquet(source), output_dir)
+    else:
+        clean_delivery(read_delivery(spark, source), output_dir)
+
+
+def _read_clean(spark: SparkSession, source: str) -> DataFrame:
+    """The clean table is CSV, so stages that pass over it many times work on a Parquet copy."""
+    return materialise(read_table(spark, source))
+
+
+def _explore(spark: SparkSession, source: str, output_dir: str) -> None:
+    explore(_read_clean(spark, source), f"{output_dir}/exploration")
+
+
+def _score(spark: SparkSession, source: str, output_dir: str) -> None:
+    score_list(_read_clean(spark, source), output_dir)
+
+
+def _marts(spark: SparkSession, source: str, output_dir: str) -> None:
+    report(export_marts(read_table(spark, source), f"{output_dir}/marts", LINE_KEY), output_dir, "marts")
+
+
+def _report(spark: SparkSession, source: str, output_dir: str) -> None:
+    export_report(read_table(spark, source), f"{output_dir}/report", LINE_KEY)
 
 
-# The clean table is CSV, so the stages that pass over it many times work on a Parquet copy.
 STAGES = {
-    "clean": Stage(None, CLEAN_TABLE, clean_delivery),
-    "explore": Stage("clean", "exploration", lambda funds, out: explore(materialise(funds), f"{out}/exploration")),
-    "score": Stage("clean", SCORED_TABLE, lambda funds, out: score_list(materialise(funds), out)),
-    "marts": Stage("score", "marts", lambda scored, out: export_marts(scored, f"{out}/marts", LINE_KEY)),
-    "report": Stage("score", "report", lambda scored, out: export_report(scored, f"{out}/report", LINE_KEY)),
+    "clean": Stage(None, CLEAN_TABLE, _clean),
+    "explore": Stage("clean", "exploration", _explore),
+    "score": Stage("clean", SCORED_TABLE, _score),
+    "marts": Stage("score", "marts", _marts),
+    "report": Stage("score", "report", _report),
 }
 FULL_RUN = ("clean", "score", "marts", "report")
 
@@ -49,7 +80,8 @@ FULL_RUN = ("clean", "score", "marts", "report")
 def run_stages(spark: SparkSession, input_path: str, output_dir: str, only: str | None = None) -> list[str]:
     """Run the unfinished stages of a full run, or redo the one named. Returns the stages that ran.
 
-    ``input_path`` is a folder of delivered CSV files, or a ``.parquet`` table of their lines.
+    ``input_path`` is a folder of delivered CSV files or a ``.parquet`` table of their lines, which are
+    pooled into the 21 fund columns. A single ``.csv`` list is taken with whatever columns it has.
     """
     if only is not None and only not in STAGES:
         raise ValueError(f"Unknown stage {only!r}; the stages are {list(STAGES)}.")
@@ -62,9 +94,10 @@ def run_stages(spark: SparkSession, input_path: str, output_dir: str, only: str
             log.info("Stage %s is up to date", name)
             continue
         log.info("Running stage %s", name)
-        source = _read_input(spark, stage, input_path, output_dir)
         write_json(spark, record_path, {})
-        stage.run(source, output_dir)
+        source = f"{output_dir}/{STAGES[stage.follows].output}" if stage.follows else input_path
+        with scratch_scope(spark):
+            stage.run(spark, source, output_dir)
         write_json(spark, record_path, {"built_from": built_from, "state": uuid.uuid4().hex})
         done.append(name)
     return done
@@ -84,10 +117,3 @@ def _state_of_input(spark: SparkSession, name: str, input_path: str, output_dir:
     if not record:
         raise MissingInputError(f"Stage {name} needs stage {earlier}, which has not finished in {output_dir}.")
     return record["state"]
-
-
-def _read_input(spark: SparkSession, stage: Stage, input_path: str, output_dir: str) -> DataFrame:
-    if stage.follows:
-        return read_table(spark, f"{output_dir}/{STAGES[stage.follows].output}")
-    is_table = input_path.rstrip("/").endswith(".parquet")
-    return spark.read.parquet(input_path) if is_table else read_delivery(spark, input_path)

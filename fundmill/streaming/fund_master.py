@@ -35,7 +35,8 @@ class FundMaster(StreamJob):
             (~is_open()).alias("is_closed"),
             *(F.when(is_open(), F.col(name)).alias(name) for name in TRACKED_COLUMNS),
         )
-        funds = winning_updates(drop_copies(null_non_finite(records)), update_count=F.count("*"), first_as_of=F.min("as_of"))
+        distinct_updates = drop_copies(null_non_finite(records))
+        funds = winning_updates(distinct_updates, update_count=F.count("*"), first_as_of=F.min("as_of"))
         return [self._for_each_batch(funds, self.table.upsert), self._append(stream.where(~is_valid()), QUARANTINE)]
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fundmill.errors import MissingInputError
 from fundmill.sources.deliveries import number_lines
 from fundmill.sources.files import list_names
+from fundmill.sources.scratch import scratch_scope
 from fundmill.sources.tables import is_finished, read_tables
 from fundmill.stages.cleaning import QUARANTINE, ingest_delivery
 from fundmill.streaming.job import StreamJob
@@ -29,8 +30,9 @@ class CsvIngest(StreamJob):
         return self._read_batches(QUARANTINE)
 
     def _ingest(self, batch: DataFrame, version: int) -> None:
-        lines = batch if "line_no" in batch.columns else number_lines(batch)
-        ingest_delivery(lines, f"{self.folder}/funds/{version:010d}", f"{self.folder}/{QUARANTINE}/{version:010d}")
+        with scratch_scope(self.spark):
+            lines = batch if "line_no" in batch.columns else number_lines(batch)
+            ingest_delivery(lines, f"{self.folder}/funds/{version:010d}", f"{self.folder}/{QUARANTINE}/{version:010d}")
 
     def _read_batches(self, table: str) -> DataFrame:
         paths = [f"{self.folder}/{table}/{name}" for name in list_names(self.spark, f"{self.folder}/{table}")]

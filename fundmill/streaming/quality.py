@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
+from fundmill.frames import columns_of_type
 from fundmill.functions.dates import utc_date
 from fundmill.functions.numeric import is_junk
 from fundmill.operators.cleaning import normalize_columns, null_non_finite
@@ -29,11 +31,8 @@ class FeedQuality(StreamJob):
             *(F.expr(f"{name} IS NULL AS missing_{name}") for name in FUND_COLUMNS),
             *(is_junk(F.col(name)).alias(f"junk_{name}") for name in RISK_FIGURES),
         )
-        days = (
-            drop_copies(flags)
-            .groupBy("received_day")
-            .agg(F.count("*").alias("update_count"), *(F.expr(f"count_if({name}) AS {name}") for name in flags.columns[2:]))
-        )
+        flag_counts = [F.count_if(name).alias(name) for name in columns_of_type(flags, BooleanType)]
+        days = drop_copies(flags).groupBy("received_day").agg(F.count("*").alias("update_count"), *flag_counts)
         counts = ", ".join(
             f"'{name}', missing_{name}, {f'junk_{name}' if name in RISK_FIGURES else '0L'}" for name in FUND_COLUMNS
         )

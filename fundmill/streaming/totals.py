@@ -101,7 +101,8 @@ class AssetsByHouse(StreamJob):
         return [self._for_each_batch(winners, self.totals.apply)]
 
     def read(self) -> DataFrame:
-        return self.totals.read().selectExpr("amc_name", "category", "member_count AS fund_count", "total AS total_aum_cr")
+        totals = self.totals.read()
+        return totals.selectExpr("amc_name", "category", "member_count AS fund_count", "total AS total_aum_cr")
 
     @staticmethod
     def _holdings(records: DataFrame) -> DataFrame:

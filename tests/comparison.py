@@ -35,6 +35,5 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         else:
             agrees = [a == b for a, b in zip(found, wanted, strict=True)]
         wrong = [index for index, same in enumerate(agrees) if not same]
-        assert not wrong, (
-            f"{name} differs in {len(wrong)} rows: expected {wanted[wrong[0]]!r} in {actual.slice(wrong[0], 1).to_pylist()}"
-        )
+        examples = [(wanted[index], actual.slice(index, 1).to_pylist()) for index in wrong[:1]]
+        assert not wrong, f"{name} differs in {len(wrong)} rows; expected value and actual row: {examples}"

@@ -63,7 +63,8 @@ ODD_TEXTS = [
     "\N{NO-BREAK SPACE}Equity\N{EM SPACE}",
     "\N{BYTE ORDER MARK}marked",
 ]
-ODD_FIGURES = ["-", "", "1d", "1_0", "1,25", "12.5%", "Infinity", "NaN", "1e999", "0x1p3", "1\n", " 1.5 ", "+.5", "2.", "0", "-0"]
+JUNK_FIGURES = ["-", "", "1d", "1_0", "1,25", "12.5%", "Infinity", "NaN", "1e999", "0x1p3", "1\n"]
+ODD_FIGURES = [*JUNK_FIGURES, " 1.5 ", "+.5", "2.", "0", "-0"]
 
 BROKEN_FILES = {
     "empty_header.csv": ["", "a,b"],
@@ -163,14 +164,16 @@ def awkward_tables() -> dict[str, list[dict]]:
 
     updates = []
     for update_id in range(240):
-        key = draw.choice([funds[0]["fund_key"], draw.choice(funds)["fund_key"], draw.choice([None, *range(9000, 9012)])])
+        listed_key, other_key = draw.choice(funds)["fund_key"], draw.choice([None, *range(9000, 9012)])
+        key = draw.choice([funds[0]["fund_key"], listed_key, other_key])
         day = draw.choice([None, -0.001, 0, 30.999, 31, *range(5, 55, 7)])
         updates.append(update(update_id, key, day, is_closed=draw.choice([None, False, False, True]), **_fund(draw)))
     updates += [update(240, 9020, 3), *draw.choices(updates, k=30), *[updates[5]] * 100]
     draw.shuffle(updates)
 
     def csv_line(fund: dict) -> str:
-        return ",".join("" if fund[name] is None else '"' + str(fund[name]).replace('"', '""') + '"' for name in FUND_FIELDS)
+        values = [fund[name] for name in FUND_FIELDS]
+        return ",".join("" if value is None else '"' + str(value).replace('"', '""') + '"' for value in values)
 
     whole_files = {f"list {number}.csv": [",".join(FUND_FIELDS), *map(csv_line, funds[number::3])] for number in (0, 1)}
     weights = [
@@ -204,7 +207,11 @@ def sparse_tables() -> dict[str, list[dict]]:
     return {
         "funds_raw": [{"fund_key": key, "returns_3yr": 5.0} for key in range(3)],
         "funds_legacy": [{"fund_key": 1, "returns_1yr": "-"}],
-        "fund_updates": [update(1, 1, 1, is_closed=True), update(2, 7, 40, returns_1yr=1.0, sd="2"), update(3, None, 1)],
+        "fund_updates": [
+            update(1, 1, 1, is_closed=True),
+            update(2, 7, 40, returns_1yr=1.0, sd="2"),
+            update(3, None, 1),
+        ],
         "fund_csv_lines": as_lines({"sparse.csv": ["returns_5yr", "5"]}),
         "score_profiles": [{"profile_name": "cheap", "feature": "expense_ratio", "weight": 1.0, "is_inverted": True}],
     }

@@ -32,12 +32,14 @@ def test_a_list_without_return_columns_is_refused(spark):
 
 
 def test_a_fund_is_dropped_only_if_all_its_returns_are_missing(spark):
-    raw = keyed(spark, [(None, None), ("1", None), ("-", None), (None, float("nan"))], "returns_1yr string, returns_3yr double")
+    returns = [(None, None), ("1", None), ("-", None), (None, float("nan"))]
+    raw = keyed(spark, returns, "returns_1yr string, returns_3yr double")
     assert column(clean(raw), "fund_key", order="fund_key") == [1, 2]
 
 
 def test_gaps_take_the_interpolated_median_or_the_smallest_most_frequent_text(spark):
-    table = keyed(spark, zip([1, 2, 3, 10, None], ["b", "a", "b", "a", None], [None] * 5), "n int, text string, none string")
+    records = [(1, "b", None), (2, "a", None), (3, "b", None), (10, "a", None), (None, None, None)]
+    table = keyed(spark, records, "n int, text string, none string")
     assert rows(impute_mode(impute_median(table, ["n"]), ["text", "none"]))[-1] == (4, 2.5, "a", "Unknown")
 
 

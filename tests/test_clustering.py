@@ -1,5 +1,7 @@
 """k-means, silhouettes and principal components against brute force, and the tables that show the tiers."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -20,6 +22,7 @@ LEARNED = [
     "kmeans_clusters",
     "cluster_profile",
     "pca_projection",
+    "pca_loadings",
     "risk_level_silhouette",
     "kmeans_from_risk_levels",
     "predict_update_tiers",
@@ -30,6 +33,8 @@ SHOWING_TIERS = [
     "fact_funds",
     "agg_top50",
     "agg_top30",
+    "labelled_top50",
+    "tier_migration",
     "leaderboard",
     "cluster_radar",
     "agg_risk_cluster",
@@ -88,7 +93,8 @@ def test_the_sweep_reports_true_inertias_and_silhouettes(case):
         assert len(set(distances.argmin(axis=1))) == k
         assert fit.inertia == pytest.approx(distances.min(axis=1).sum())
         assert fit.inertia <= 1.1 * brute_force.lowest_inertia(case.vectors, k)
-        assert fit.silhouette == pytest.approx(brute_force.silhouettes(case.vectors, distances.argmin(axis=1)).mean(), abs=0.01)
+        exact = brute_force.silhouettes(case.vectors, distances.argmin(axis=1))
+        assert fit.silhouette == pytest.approx(exact.mean(), abs=0.01)
 
 
 def test_a_chosen_number_of_clusters(case):
@@ -119,6 +125,8 @@ def test_principal_components_match_a_singular_value_decomposition(case):
     for index, axis in enumerate(axes[:2]):
         signed = axis * np.sign(axis[np.abs(axis).argmax()])
         assert found[f"pc{index + 1}"].to_numpy() == pytest.approx(case.vectors @ signed, abs=1e-9)
+        loadings = case.answer("pca_loadings", "feature").loc[list(CLUSTER_FEATURES), f"pc{index + 1}"]
+        assert loadings.to_numpy() == pytest.approx(signed)
         share = singular_values[index] ** 2 / np.square(singular_values).sum()
         assert found[f"pc{index + 1}_variance_ratio"].to_numpy() == pytest.approx(share)
 
@@ -135,7 +143,8 @@ def test_silhouettes_of_the_declared_levels(case):
 def test_refining_the_declared_levels_takes_the_same_steps_as_plain_iteration(case):
     starts = np.array([case.vectors[case.funds.risk_level == level].mean(axis=0) for level in RISK_NAMES])
     centres, iterations = brute_force.lloyd(case.vectors, starts)
-    distances, found = brute_force.squared_distances(case.vectors, centres), case.answer("kmeans_from_risk_levels", "fund_key")
+    distances = brute_force.squared_distances(case.vectors, centres)
+    found = case.answer("kmeans_from_risk_levels", "fund_key")
     assert set(found["rounds"]) == {iterations}
     assert (found.cluster == distances.argmin(axis=1)).all()
     assert found.squared_distance.to_numpy() == pytest.approx(distances.min(axis=1), abs=1e-9)
@@ -145,7 +154,8 @@ def test_refining_the_declared_levels_takes_the_same_steps_as_plain_iteration(ca
 def test_every_scorable_update_is_placed_in_a_tier(case):
     placed, scored = case.answer("predict_update_tiers", "update_id"), case.stated("stream_score_updates", "update_id")
     pd.testing.assert_frame_equal(placed[["fund_key", "composite_return"]], scored[["fund_key", "composite_return"]])
-    assert (placed.risk_cluster_label == placed.cluster.map(case.answer("cluster_profile", "cluster").risk_cluster_label)).all()
+    names = case.answer("cluster_profile", "cluster").risk_cluster_label
+    assert (placed.risk_cluster_label == placed.cluster.map(names)).all()
 
 
 def test_the_fact_table_and_its_top_rows(awkward, answers, folders):
@@ -158,6 +168,23 @@ def test_the_fact_table_and_its_top_rows(awkward, answers, folders):
     pd.testing.assert_frame_equal(top.set_index("fund_id"), expected)
 
 
+def test_the_top_rows_carry_the_labels_that_they_have_among_all_funds(awkward):
+    labels = awkward.stated("risk_return_labels").set_axis(awkward.funds.fund_id)
+    expected = awkward.answer("agg_top50", "fund_id").join(labels)
+    pd.testing.assert_frame_equal(awkward.answer("labelled_top50", "fund_id"), expected)
+
+
+def test_migration_pairs_the_tier_of_each_updated_fund_with_that_of_its_winning_update(awkward):
+    winners = awkward.stated("valid_updates").query("age == 1")
+    nearest = brute_force.squared_distances(awkward.vectors, awkward.cluster_means(awkward.scored.cluster)).argmin(1)
+    old = awkward.answer("cluster_profile", "cluster").risk_cluster_label[nearest].set_axis(awkward.funds.index)
+    new = awkward.answer("predict_update_tiers", "update_id").risk_cluster_label
+    moves = Counter((old.get(key), new.get(update_id)) for key, update_id in winners.update_id.items())
+    del moves[None, None]
+    found = awkward.answers.table("awkward", "tier_migration").to_pylist()
+    assert {(row["old_tier"], row["new_tier"]): row["fund_count"] for row in found} == moves
+
+
 def test_the_second_score_scales_between_the_extremes_without_a_penalty(awkward):
     features = awkward.funds[RISK_ADJUSTED.features].assign(expense_ratio=lambda table: -table.expense_ratio)
     scaled = (features - features.min()) / (features.max() - features.min())
@@ -176,7 +203,8 @@ def test_top_lists_show_each_fund_with_its_tier(awkward):
 
 def test_tier_summaries(awkward):
     tier = awkward.scored.risk_cluster_label
-    means = awkward.funds.groupby(tier)[["composite_return", "std_dev", "sharpe", "expense_ratio", "investment_score"]].mean()
+    averaged = ["composite_return", "std_dev", "sharpe", "expense_ratio", "investment_score"]
+    means = awkward.funds.groupby(tier)[averaged].mean()
     mart, sheet = (awkward.answer(name, "risk_cluster_label") for name in ("agg_risk_cluster", "report_risk_cluster"))
     assert mart.filter(like="avg_").to_numpy() == pytest.approx(means.to_numpy(), abs=0.00050001)
     pd.testing.assert_frame_equal(sheet.drop(columns="position"), mart)
@@ -190,7 +218,8 @@ def test_tier_summaries(awkward):
 def test_the_radar_scales_cluster_means_across_clusters(awkward):
     means = awkward.funds.groupby(awkward.scored.cluster)[list(tiers.RADAR_FEATURES)].mean()
     scaled = (means - means.min()) / (means.max() - means.min() + 1e-9)
-    assert dict(awkward.answer("cluster_radar", ["cluster", "feature"]).scaled_value) == pytest.approx(dict(scaled.stack()))
+    radar = awkward.answer("cluster_radar", ["cluster", "feature"])
+    assert dict(radar.scaled_value) == pytest.approx(dict(scaled.stack()))
 
 
 def test_exports_account_for_every_fund(awkward):
@@ -219,11 +248,11 @@ def test_equal_funds_form_a_single_cluster(answers):
 def test_no_funds_give_no_clusters(answers):
     answers.prepare("empty", LEARNED)
     sizes = {name: answers.table("empty", name).num_rows for name in LEARNED}
-    assert sizes == {**dict.fromkeys(LEARNED, 0), "risk_level_silhouette": 1}
+    assert sizes == {**dict.fromkeys(LEARNED, 0), "risk_level_silhouette": 1, "pca_loadings": 11}
 
 
 def test_clusters_do_not_depend_on_row_order_or_partitioning(spark, folders):
-    funds = spark.createDataFrame(stated_result(folders["sample"], "clean_funds").select(["fund_key", *CLUSTER_FEATURES]))
+    funds = spark.createDataFrame(stated_result(folders["sample"], "clean_funds"))
     one, other = (tiers.kmeans_assign(table, 8) for table in (funds.coalesce(1), funds.repartition(5, "alpha")))
     assert rows(one.select("fund_key", "cluster")) == rows(other.select("fund_key", "cluster"))
 
@@ -252,9 +281,11 @@ def test_silhouettes_stay_close_with_far_outliers_and_a_third_of_the_rows_equal(
     table = pd.DataFrame(vectors).add_prefix("x")
     found = group_silhouettes(spark.createDataFrame(table.assign(g=groups)), list(table), "g", [0, 1, 2])
     exact = pd.Series(brute_force.silhouettes(vectors, groups))
-    assert column(found, "silhouette", order="group") == pytest.approx([*exact.groupby(groups).mean(), exact.mean()], abs=0.015)
+    expected = [*exact.groupby(groups).mean(), exact.mean()]
+    assert column(found, "silhouette", order="group") == pytest.approx(expected, abs=0.015)
 
 
 def test_clusters_beyond_the_fifth_share_its_name(spark):
     medians = local_frame(spark, [(number, 9.0 - number) for number in range(7)], "cluster int, median_std_dev double")
-    assert column(tiers.risk_tiers(medians), "risk_cluster_label", order="cluster") == [TIER_NAMES[4]] * 2 + [*TIER_NAMES[::-1]]
+    names = column(tiers.risk_tiers(medians), "risk_cluster_label", order="cluster")
+    assert names == [TIER_NAMES[4], TIER_NAMES[4], *TIER_NAMES[::-1]]

@@ -60,11 +60,13 @@ def test_row_deviation_skips_nulls(spark):
 
 def test_size_buckets_include_their_upper_edge(spark):
     found = evaluate(spark, size_bucket, [-1.0, 0.0, 500.0, 500.01, 5000.0, 20000.0, 20001.0, None], "double")
-    assert [label and label.split()[0] for label in found] == [None, None, "Small", "Mid", "Mid", "Large", "Giant", None]
+    first_words = [label and label.split()[0] for label in found]
+    assert first_words == [None, None, "Small", "Mid", "Mid", "Large", "Giant", None]
 
 
 def test_only_whole_risk_levels_have_a_name(spark):
-    assert evaluate(spark, sebi_risk_label, [1.0, 6.0, 3.5, 0.0], "double") == ["Low Risk", "Very High Risk", None, None]
+    found = evaluate(spark, sebi_risk_label, [1.0, 6.0, 3.5, 0.0], "double")
+    assert found == ["Low Risk", "Very High Risk", None, None]
     assert evaluate(spark, sebi_risk_label, ["High"], "string") == [None]
 
 
@@ -77,7 +79,8 @@ def test_headings_get_the_same_names_in_a_schema_and_in_a_column(spark):
         "Größe": "gre",
     }
     assert list(map(snake_case, names)) == list(names.values())
-    assert evaluate(spark, standard_name, [*names, " SD", "Risk"], "string") == [*names.values(), "std_dev", "risk_level"]
+    names.update({" SD": "std_dev", "Risk": "risk_level"})
+    assert evaluate(spark, standard_name, list(names), "string") == list(names.values())
 
 
 def test_text_helpers(spark):
@@ -113,4 +116,5 @@ def test_splitting_undoes_what_a_csv_writer_does(spark, records, quoting):
         csv.writer(line, quoting=quoting).writerow(record)
         return line.getvalue().removesuffix("\r\n")
 
-    assert evaluate(spark, lambda x: F.transform(split_record(x), unescape), list(map(written, records)), "string") == records
+    lines = list(map(written, records))
+    assert evaluate(spark, lambda x: F.transform(split_record(x), unescape), lines, "string") == records

@@ -11,7 +11,8 @@ from tests.helpers import physical_plan
 
 
 def test_cleaning_reads_only_the_columns_behind_those_asked_for(spark, folders):
-    (schema,) = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(clean(raw_funds(spark, folders["sample"]), ["rari"])))
+    plan = physical_plan(clean(raw_funds(spark, folders["sample"]), ["rari"]))
+    (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert re.findall(r"(\w+):", schema) == ["fund_key", "sd", "returns_1yr", "returns_3yr", "returns_5yr"]
 
 

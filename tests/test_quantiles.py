@@ -57,14 +57,16 @@ def test_whole_positions_give_the_very_values(spark, values):
 
 
 def test_gaps_are_ignored_and_a_column_without_values_gives_none(spark):
-    table = local_frame(spark, [(x, None) for x in (1.0, 2.0, 3.0, 10.0, None, math.nan, math.inf)], "a double, b double")
+    values = [1.0, 2.0, 3.0, 10.0, None, math.nan, math.inf]
+    table = local_frame(spark, [(value, None) for value in values], "a double, b double")
     assert quantiles(table, ["a", "b"], [0.5]) == {"a": [2.5], "b": [None]}
     assert estimated_quantiles(table, ["b"], [0.5]) == {"b": [None]}
 
 
 def test_weights_count_as_repeats(spark):
-    counted = local_frame(spark, [(0, 1.0, 3_000_000_000), (0, 2.0, 1), (0, 9.0, 2_999_999_999)], "series int, x double, n long")
-    assert series_quantiles(counted, [0.5], weight="n") == {0: [1.5]}
+    counts = [(0, 1.0, 3_000_000_000), (0, 2.0, 1), (0, 9.0, 2_999_999_999)]
+    counted = local_frame(spark, counts, "series int, x double, n long")
+    assert series_quantiles(lambda _: counted, 1, [0.5], weight="n") == [[1.5]]
 
 
 def test_rows_without_a_group_are_left_out(spark):

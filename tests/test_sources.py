@@ -1,6 +1,7 @@
 """CSV in and out, stored tables and scratch space. The odd and broken file contents are made up for the tests."""
 
 import csv
+import io
 import math
 from pathlib import Path
 
@@ -11,12 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fundmill.errors import MissingInputError
-from fundmill.frames import local_frame
+from fundmill.frames import concurrently, local_frame
 from fundmill.functions.csv_fields import MISSING_MARKERS
 from fundmill.sources.csv import export_manifest, scan_csv, write_csv
 from fundmill.sources.deliveries import read_delivery
 from fundmill.sources.keyed_table import KeyedTable
-from fundmill.sources.scratch import materialise
+from fundmill.sources.scratch import materialise, scratch_scope
 from fundmill.sources.tables import read_table, store, write_table
 from tests.helpers import rows
 from tests.made_up import ODD_TEXTS
@@ -41,7 +42,8 @@ def test_any_text_comes_back_from_csv_and_other_tools_read_the_same(spark, tmp_p
     table = local_frame(spark, records, "first string, number int, last string")
     assert rows(store(table, str(path), "csv")) == rows(table)
     csv.field_size_limit(10_000_000)
-    read = [row for part in sorted(path.glob("part-*")) for row in csv.DictReader(part.open(newline="", encoding="utf-8"))]
+    parts = [io.StringIO(part.read_bytes().decode(), newline="") for part in sorted(path.glob("part-*"))]
+    read = [row for part in parts for row in csv.DictReader(part)]
     assert [(row["first"], row["last"]) for row in read] == [(text or "",) * 2 for text in texts]
 
 
@@ -49,12 +51,14 @@ def test_types_of_a_foreign_file_are_inferred_from_all_its_rows(spark, tmp_path)
     content = 'Name,Min. SIP,Age,SD,Blank\r\n"a, ""b""\nc",100,3,1.5,\r\nNA,250,N/A,-,\r\n'
     (tmp_path / "list.csv").write_bytes(content.encode("utf-8-sig"))
     table = scan_csv(spark, str(tmp_path / "list.csv"))
-    assert table.dtypes == [("Name", "string"), ("Min. SIP", "bigint"), ("Age", "double"), ("SD", "string"), ("Blank", "double")]
+    assert table.columns == ["Name", "Min. SIP", "Age", "SD", "Blank"]
+    assert [kind for _, kind in table.dtypes] == ["string", "bigint", "double", "string", "double"]
     assert rows(table) == [('a, "b"\nc', 100, 3, "1.5", None), (None, 250, None, "-", None)]
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, settings):
-    files = {"big list+1 %.csv": [f"line {number}" if number % 9 else "" for number in range(1, 400)], "é.csv": ["only"]}
+    many_lines = [f"line {number}" if number % 9 else "" for number in range(1, 400)]
+    files = {"big list+1 %.csv": many_lines, "é.csv": ["only"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
     settings("spark.sql.files.maxPartitionBytes", 500)
@@ -98,6 +102,16 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert Path(path.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    kept = materialise(spark.range(1))
+    with scratch_scope(spark):
+        (inner,) = concurrently(spark, lambda: materialise(spark.range(1)))
+        inner_files = [Path(path.removeprefix("file:")) for path in inner.inputFiles()]
+        assert inner_files and all(path.exists() for path in inner_files)
+    assert not any(path.exists() for path in inner_files)
+    assert rows(kept) == [(0,)]
+
+
 def test_a_keyed_table_acts_like_a_dictionary_across_compactions(spark, tmp_path):
     table, model = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2), {}
     batches = [{1: "a", 2: "b"}, {1: None, 3: "c"}, {1: "d"}, {2: None, 9: None}, {3: "e"}, {2: "f"}]

@@ -10,6 +10,7 @@ from fundmill.errors import MissingInputError
 from fundmill.frames import local_frame
 from fundmill.operators.cleaning import clean, has_return
 from fundmill.plans import cleaning, deliveries
+from fundmill.plans.inputs import fund_updates, raw_funds
 from fundmill.sources.tables import read_table
 from fundmill.stages import backfill, outputs
 from fundmill.stages.exploration import explore
@@ -28,7 +29,8 @@ def delivery(tmp_path) -> str:
     folder = tmp_path / "delivery"
     folder.mkdir()
     funds = [f"Fund {n},House {n % 3},Equity,{100 * n},{n % 7 + 1},{n - 2},{3 * n}" for n in range(12)]
-    (folder / "a.csv").write_text("\n".join(["Scheme Name,AMC Name,Category,Fund Size (Cr),SD,Returns 1Yr,Returns 3Yr", *funds]))
+    header = "Scheme Name,AMC Name,Category,Fund Size (Cr),SD,Returns 1Yr,Returns 3Yr"
+    (folder / "a.csv").write_text("\n".join([header, *funds]))
     (folder / "b.csv").write_text('returns_5yr,returns_3yr,scheme_name\r\n40,90,"Best, by far"\r\n1,2,"open\r\n')
     return str(folder)
 
@@ -45,7 +47,7 @@ def test_a_run_resumes_at_the_stage_that_was_stopped(spark, delivery, tmp_path,
     assert (len(top), top[0].scheme_name, top[0].fund_id) == (13, "Best, by far", 13)
     assert rows(read_table(spark, f"{output}/quarantine")) == [("b.csv", 3, "misplaced_quote", '1,2,"open')]
     reports = {path.stem: json.loads(path.read_text()) for path in Path(output, "run_log").glob("*.json")}
-    assert set(reports) == {"missing_values", "cleaning", "choice_of_k", "clusters", "scores"}
+    assert set(reports) == {"missing_values", "cleaning", "choice_of_k", "clusters", "scores", "marts"}
     assert (reports["cleaning"][0]["rows_kept"], reports["scores"][0]["penalised_count"]) == (13, 3)
 
     assert main(["run", "--input", delivery, "--output", output, "--stage", "score"]) == 0
@@ -54,6 +56,21 @@ def test_a_run_resumes_at_the_stage_that_was_stopped(spark, delivery, tmp_path,
     assert run_stages(spark, delivery, output) == ["clean", "score", "marts", "report"]
 
 
+def test_a_single_list_is_taken_with_the_columns_it_has(spark, tmp_path):
+    source, output = tmp_path / "list.csv", str(tmp_path / "out")
+    source.write_text('Scheme Name,Risk,SD,Returns 3Yr,Exit Load\n"two\nlines",High,2,10.5,1\nother,,-,8.5,\n')
+    assert run_stages(spark, str(source), output) + run_stages(spark, str(source), output, "explore") == [
+        "clean",
+        "score",
+        "marts",
+        "report",
+        "explore",
+    ]
+    assert column(read_table(spark, f"{output}/clean"), "exit_load") == [1, 1]
+    fact = read_table(spark, f"{output}/marts/fact_funds").select("fund_id", "scheme_name", "risk_level", "sharpe")
+    assert rows(fact) == [(1, "two\nlines", "High", 2), (2, "other", "High", 1)]
+
+
 def test_a_stage_without_its_input_fails_clearly(spark, delivery, tmp_path, capsys):
     with pytest.raises(MissingInputError, match="no delivery"):
         run_stages(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
@@ -80,7 +97,7 @@ def test_validation_splits_the_list_without_changing_it(spark, folders, tmp_path
     breaches = cleaning.validate_funds(spark, folders["sample"], str(tmp_path))
     accepted, dropped = (read_table(spark, f"{tmp_path}/{name}") for name in ("accepted", "quarantine"))
     assert set(column(dropped, "fund_key")) == set(column(breaches.where("is_dropped"), "fund_key")) != set()
-    assert repr(rows(accepted.union(dropped))) == repr(rows(spark.read.parquet(f"{folders['sample']}/funds_raw.parquet")))
+    assert repr(rows(accepted.union(dropped))) == repr(rows(raw_funds(spark, folders["sample"])))
 
 
 def test_files_that_cannot_be_scored_are_listed(spark, folders, tmp_path):
@@ -102,24 +119,28 @@ def test_exploration_skips_datasets_whose_columns_are_absent(spark, tmp_path):
 
 
 def test_report_sheets_are_written_in_row_order(spark, tmp_path, as_if_large):
-    scored = spark.range(200).selectExpr("id AS fund_key", "string(id) AS scheme_name", "id * 37 % 100 + 0D AS investment_score")
+    columns = ["id AS fund_key", "string(id) AS scheme_name", "double(id * 37 % 100) AS investment_score"]
+    scored = spark.range(200).selectExpr(*columns)
     assert rows(export_report(scored, str(tmp_path))) == [(1, "Top 50 Funds", 50, 3, 50, "27")]
-    lines = [line for part in sorted(tmp_path.glob("top_50_funds/part-*")) for line in part.read_text().splitlines()[1:]]
+    parts = sorted(tmp_path.glob("top_50_funds/part-*"))
+    lines = [line for part in parts for line in part.read_text().splitlines()[1:]]
     assert [int(line.split(",")[0]) for line in lines] == list(range(1, 51))
 
 
 def test_a_loaded_model_gives_listed_funds_their_own_score_and_tier(spark, answers, folders, tmp_path):
-    raw, path = spark.read.parquet(f"{folders['sample']}/funds_raw.parquet"), str(tmp_path / "model.json")
+    raw, path = raw_funds(spark, folders["sample"]), str(tmp_path / "model.json")
     FrozenModel.fit(raw, with_tiers=True).save(spark, path)
-    placed = FrozenModel.load(spark, path).apply(raw.where(has_return(raw))).toPandas().set_index("fund_key").sort_index()
+    applied = FrozenModel.load(spark, path).apply(raw.where(has_return(raw)))
+    placed = applied.toPandas().set_index("fund_key").sort_index()
     scored = answers.frame("sample", "score_funds", "fund_key")
     assert (placed.investment_score == scored.investment_score).all()
-    assert (placed[["cluster", "risk_cluster_label"]] == scored[["cluster", "risk_cluster_label"]]).mean(axis=None) >= 0.99
+    tier = ["cluster", "risk_cluster_label"]
+    assert (placed[tier] == scored[tier]).mean(axis=None) >= 0.99
 
 
 def test_merging_in_any_order_and_twice_gives_the_same_list(spark, folders, tmp_path):
-    updates, stored = spark.read.parquet(f"{folders['awkward']}/fund_updates.parquet"), FundList(spark, str(tmp_path))
-    stored.initialise(spark.read.parquet(f"{folders['awkward']}/funds_raw.parquet"))
+    updates, stored = fund_updates(spark, folders["awkward"]), FundList(spark, str(tmp_path))
+    stored.initialise(raw_funds(spark, folders["awkward"]))
     for batch in ("update_id % 3 = 2", "update_id % 3 = 0", "update_id % 3 > 0"):
         stored.merge(updates.where(batch))
     assert_same_rows(stored.read().toArrow(), stated_result(folders["awkward"], "merge_fund_updates"))
@@ -146,7 +167,8 @@ def test_a_backfill_goes_on_with_unfinished_months_and_redoes_only_named_ones(sp
         backfill.backfill_top_funds(raw, updates, str(tmp_path))
     stopped = files()
 
-    assert column(backfill.backfill_top_funds(raw, updates, str(tmp_path)), "fund_count", order="month_start") == [2, 2, 1]
+    months = backfill.backfill_top_funds(raw, updates, str(tmp_path))
+    assert column(months, "fund_count", order="month_start") == [2, 2, 1]
     resumed = files()
     backfill.backfill_top_funds(raw, updates, str(tmp_path), redo=["2024-01-01"])
     assert stopped["2024-01-01"] == resumed["2024-01-01"] != files()["2024-01-01"]

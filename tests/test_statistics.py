@@ -89,5 +89,6 @@ def test_an_estimated_score_lies_between_those_under_the_widest_allowed_bounds(a
         return total.where(funds.returns_1yr > 0, 0.8 * total)
 
     error = 0.001 + 2 / len(funds)
-    assert found.approx_score.between(score_with_bounds_moved(error) - 0.01, score_with_bounds_moved(-error) + 0.01).all()
+    lowest, highest = score_with_bounds_moved(error), score_with_bounds_moved(-error)
+    assert found.approx_score.between(lowest - 0.01, highest + 0.01).all()
     assert (found.approx_rank == found.approx_score.rank(method="min", ascending=False)).all()

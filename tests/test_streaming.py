@@ -63,7 +63,11 @@ def test_a_crash_in_the_middle_of_a_batch_changes_nothing(spark, folders, tmp_pa
 
 def test_unusable_updates_are_quarantined(spark, tmp_path, arrive):
     stream = arrive(
-        update(1, None, 1), update(2, 1, None), update(3, 1, 1), update(4, None, 1, is_closed=True), update(5, 1, 1, returns_1yr=1.0)
+        update(1, None, 1),
+        update(2, 1, None),
+        update(3, 1, 1),
+        update(4, None, 1, is_closed=True),
+        update(5, 1, 1, returns_1yr=1.0),
     )
     scorer = UpdateScorer(spark, str(tmp_path / "scorer"))
     scorer.initialise(input_frame(spark, "funds_raw", [{"fund_key": 1, "returns_1yr": 1.0}]))
@@ -75,7 +79,8 @@ def test_unusable_updates_are_quarantined(spark, tmp_path, arrive):
 
 def test_untouched_funds_move_up_when_all_leaders_close(spark, tmp_path, arrive):
     job = LiveTopFunds(spark, str(tmp_path / "job"))
-    job.initialise(input_frame(spark, "funds_raw", [{"fund_key": key, "returns_3yr": 200.0 - key} for key in range(130)]))
+    funds = [{"fund_key": key, "returns_3yr": 200.0 - key} for key in range(130)]
+    job.initialise(input_frame(spark, "funds_raw", funds))
     assert column(job.read(), "fund_key", order="rank") == list(range(50))
     top = job.run(arrive(*(update(key, key, 1, is_closed=True) for key in range(70))))
     assert column(top, "fund_key", order="rank") == list(range(70, 120))
@@ -83,9 +88,13 @@ def test_untouched_funds_move_up_when_all_leaders_close(spark, tmp_path, arrive)
 
 def test_totals_follow_a_fund_that_moves_and_keep_no_trace_of_a_huge_value(spark, tmp_path, arrive):
     job = AssetsByHouse(spark, str(tmp_path / "job"))
-    funds = [{"fund_key": 1, "amc_name": "A", "fund_size_cr": 0.1}, {"fund_key": 2, "amc_name": "B", "fund_size_cr": 5.0}]
+    funds = [
+        {"fund_key": 1, "amc_name": "A", "fund_size_cr": 0.1},
+        {"fund_key": 2, "amc_name": "B", "fund_size_cr": 5.0},
+    ]
     job.initialise(input_frame(spark, "funds_raw", funds))
-    assert rows(job.run(arrive(update(1, 2, 1, amc_name="A", fund_size_cr=1e300)))) == [("A", "Unknown", 2, pytest.approx(1e300))]
+    moved = job.run(arrive(update(1, 2, 1, amc_name="A", fund_size_cr=1e300)))
+    assert rows(moved) == [("A", "Unknown", 2, pytest.approx(1e300))]
     assert rows(job.run(arrive(update(2, 2, 2, is_closed=True)))) == [("A", "Unknown", 1, 0.1)]
 
 
