@@ -147,7 +147,7 @@ def tiers_from_risk_levels(funds: DataFrame) -> DataFrame:
         fit, iterations = kmeans.refine(vectors.select(*columns), starts[:, 1:])
 
     ids = [int(level) - 1 for level in starts[:, 0]]
-    placed = _place(funds if ids else funds.limit(0), standardiser, fit.centres)
+    placed = _place(funds.where(F.lit(bool(ids))), standardiser, fit.centres)
     clustered = placed.withColumn(CLUSTER, F.lit(ids or [0])[F.col(CLUSTER)])
     occupied = [(cluster,) for cluster, size in zip(ids, fit.sizes, strict=True) if size]
     names = tier_names(cluster_profile(clustered, local_frame(funds.sparkSession, occupied, f"{CLUSTER} int")))

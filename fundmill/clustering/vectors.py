@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.clustering import kernels
-from fundmill.frames import present
+from fundmill.frames import computed_once, present
 from fundmill.operators.scaling import Standardiser, fit_bounds
 
 cloudpickle.register_pickle_by_value(kernels)
@@ -49,17 +49,24 @@ def add_up(vectors: DataFrame, kernel: Callable[[np.ndarray], np.ndarray], shape
 
 
 def pick_landmarks(vectors: DataFrame, size: int = LANDMARKS) -> np.ndarray:
-    """The ``size`` different vectors with the lowest hashes, or all of them if there are fewer.
+    """``size`` different vectors that cover the table, or all of them if there are fewer.
 
-    The choice depends on neither row order nor partitioning, and copies count once. Only vectors
-    below a hash limit are shuffled; the limit is raised if copies leave too few under it.
+    These are the vectors with very many copies, and then those with the lowest hashes. The choice
+    depends on neither row order nor partitioning. Only candidates are shuffled: what a sketch finds
+    frequent, and what lies below a hash limit, which is raised if copies leave too few under it.
     """
     # Rounding hides the last-bit noise that summation order leaves in means and deviations.
     rounded = vectors.selectExpr(*(f"rint(`{name}` * 1e5) / 1e5 + 0 AS `{name}`" for name in vectors.columns))
-    hashed = rounded.withColumn("_hash", F.xxhash64("*") / 2.0**64 + 0.5)
-    share = 4 * size / max(vectors.count(), 1)
+    hashed = rounded.withColumn("_hash", computed_once(F.xxhash64("*") / 2.0**64 + 0.5))
+    ((rows, frequent),) = hashed.selectExpr("count(*)", f"approx_top_k(_hash, {size}, {8 * size})").collect()
+    may_be_heavy = F.col("_hash").isin([value for value, count in frequent if count > max(rows / size, 1)])
+    is_heavy = F.col("count") > max(2 * rows / size, 1)
+
+    limit = 4 * size / max(rows, 1)
     while True:
-        found = hashed.where(F.col("_hash") <= share).distinct().orderBy("_hash").limit(size).drop("_hash").collect()
-        if len(found) == size or share >= 1:
+        is_low = F.col("_hash") <= limit
+        candidates = hashed.where(is_low | may_be_heavy).groupBy(hashed.columns).count().where(is_low | is_heavy)
+        found = candidates.orderBy(~is_heavy, "_hash").limit(size).select(vectors.columns).collect()
+        if len(found) == size or limit >= 1:
             return np.array(found, dtype=float).reshape(len(found), len(vectors.columns))
-        share *= 32
+        limit *= 32

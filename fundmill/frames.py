@@ -64,7 +64,7 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return df.repartition(cores, *keys) if _MEGABYTE // 2 < estimated_bytes < 16 * _MEGABYTE * cores else df
+    return df.repartition(cores, *keys) if _MEGABYTE // 2 < estimated_bytes < 4 * _MEGABYTE * cores else df
 
 
 @contextmanager

@@ -53,7 +53,8 @@ def top_by_scorecard(
     """
     position = f"top{n}_rank"
     layout = ["string(NULL) AS profile_name", f"bigint(NULL) AS {position}", FUND_KEY, *shown]
-    lists = [funds.limit(0).selectExpr(*layout, "double(NULL) AS profile_score", "bigint(NULL) AS rank_by_score")]
+    layout += ["double(NULL) AS profile_score", "bigint(NULL) AS rank_by_score"]
+    lists = [funds.where("false").selectExpr(*layout)]
     bounds = fit_bounds(funds, features)
     while batch := dict(islice(cards, PROFILES_PER_SCAN)):
         log.info("Scoring the funds under the profiles %s", sorted(batch))

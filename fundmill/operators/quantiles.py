@@ -24,10 +24,10 @@ Quantiles = dict[str, list[float | None]]
 SKETCH_ACCURACY = 10_000
 PARTS_PER_CELL = 65_536
 
-# At most 87,000 cells, in the order of their values. They are 0.1% wide for magnitudes from
+# At most 171,000 cells, in the order of their values. They are 0.05% wide for magnitudes from
 # e**-14 to e**28, and a factor of e wide beyond.
 LOGARITHMIC_CELL = (
-    "coalesce(bigint(sign(x)) * ceil(1000 * least(greatest(ln(abs(x)) + 14, 0), 42) + ln(abs(x)) + 746), 0)"
+    "coalesce(bigint(sign(x)) * ceil(2000 * least(greatest(ln(abs(x)) + 14, 0), 42) + ln(abs(x)) + 746), 0)"
 )
 
 

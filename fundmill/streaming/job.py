@@ -31,8 +31,10 @@ class StreamJob(ABC):
         """Start the job, wait until it stops, and return its result."""
         queries = self.start(stream)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                # Waiting for each in turn, briefly, notices a failure in any of them.
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()
