@@ -92,7 +92,8 @@ def clean(
         figures: Columns that become numbers even if they arrive as text.
     """
     kept = usable_funds(raw, columns, keys)
-    funds = complete(spread(kept, present(kept, keys)), Fills.fit(kept, figures, exclude=keys))
+    fills = Fills.fit(kept, figures, exclude=keys, reusable=False)
+    funds = complete(spread(kept, present(kept, keys)), fills)
     wanted = [*kept.columns, *FEATURE_INPUTS] if columns is None else [*keys, *columns]
     if "return_consistency" in wanted:
         funds = add_return_consistency(funds)

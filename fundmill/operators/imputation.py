@@ -59,9 +59,19 @@ def fill(df: DataFrame, values: dict) -> DataFrame:
     return df.fillna(applicable) if applicable else df
 
 
-def impute_mode(df: DataFrame, columns: Sequence[str], default: str = UNKNOWN) -> DataFrame:
-    """Fill the gaps of text columns with their :func:`modes`."""
-    return fill(df, modes(df, columns, default))
+def with_gaps(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of the columns that have a null. Finding them takes a scan but no shuffle."""
+    if not columns:
+        return []
+    (found,) = df.selectExpr(*(f"any(`{name}` IS NULL)" for name in columns)).collect()
+    return [name for name, has_gap in zip(columns, found, strict=True) if has_gap]
+
+
+def impute_mode(
+    df: DataFrame, columns: Sequence[str], among: DataFrame | None = None, default: str = UNKNOWN
+) -> DataFrame:
+    """Fill the gaps of text columns with their :func:`modes`, taken ``among`` other rows if given."""
+    return fill(df, modes(df if among is None else among, with_gaps(df, columns), default))
 
 
 def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -89,13 +99,17 @@ class Fills:
     figures: list[str]
 
     @classmethod
-    def fit(cls, df: DataFrame, figures: Sequence[str], exclude: Sequence[str] = ()) -> "Fills":
-        """Learn the fills of all text and numeric columns but ``exclude``."""
+    def fit(cls, df: DataFrame, figures: Sequence[str], exclude: Sequence[str] = (), reusable: bool = True) -> "Fills":
+        """Learn the fills of all text and numeric columns but ``exclude``.
+
+        Unless they are to be ``reusable`` on other rows, names are not counted in columns without gaps.
+        """
         texts = columns_of_type(df, StringType, exclude)
         text_figures = [name for name in texts if name in figures]
+        names = [name for name in texts if name not in figures]
         name_fills, (figure_fills, figure_medians), number_fills = concurrently(
             df.sparkSession,
-            lambda: modes(df, [name for name in texts if name not in figures]),
+            lambda: modes(df, names if reusable else with_gaps(df, names)),
             lambda: _modes_and_medians(df, text_figures),
             lambda: medians(df, columns_of_type(df, NumericType, exclude)),
         )

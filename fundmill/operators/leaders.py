@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundmill.frames import present, select_present, to_local
 from fundmill.operators.cleaning import clean, usable_funds
-from fundmill.operators.imputation import fill, modes
+from fundmill.operators.imputation import impute_mode
 from fundmill.operators.marts import FACT_COLUMNS
 from fundmill.operators.report import top_funds
 from fundmill.operators.scoring import STANDARD, score
@@ -27,7 +27,5 @@ def best_funds(raw: DataFrame, n: int = TOP_N, columns: Sequence[str] = FACT_COL
     names = usable_funds(raw, [name for name in columns if name in TEXT_COLUMNS])
     keys = [key for (key,) in leaders.select(FUND_KEY).collect()]
     leader_names = to_local(names.where(F.col(FUND_KEY).isin(keys)))
-    rows = leader_names.collect()
-    with_gaps = [name for name in present(names, TEXT_COLUMNS) if any(row[name] is None for row in rows)]
-    named = leaders.join(fill(leader_names, modes(names, with_gaps)), FUND_KEY)
+    named = leaders.join(impute_mode(leader_names, present(names, TEXT_COLUMNS), among=names), FUND_KEY)
     return select_present(named, ["rank", FUND_KEY, *columns]).orderBy("rank")

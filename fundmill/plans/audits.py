@@ -14,7 +14,7 @@ from fundmill.sources.scratch import materialise
 
 
 def filled_score_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the funds whose score rests on filled-in figures, and say which figures those are."""
+    """The funds whose score rests on filled-in figures, with the names of those figures."""
     kept = usable_funds(raw_funds(spark, data_dir), STANDARD.inputs)
     marked = kept.withColumn("filled_figures", audits.figures_to_fill(kept, FINANCIAL_FIGURES))
     funds = flag_top(score(materialise(clean(marked, STANDARD.inputs, keys=[FUND_KEY, "filled_figures"]))))
@@ -22,17 +22,17 @@ def filled_score_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the records that are listed under several keys, and so count more than once in every total."""
+    """The records that are listed under several keys, and so count more than once in every total."""
     return audits.repeated_funds(raw_funds(spark, data_dir))
 
 
 def score_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much the scores and the top 50 depend on each single feature."""
+    """How far the scores and the top 50 move when each single feature is left out."""
     return audits.score_sensitivity(stored_clean(spark, data_dir, STANDARD.inputs))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the updates have drifted from the list that the frozen score statistics came from."""
+    """How far the updates have drifted from the list that the frozen score statistics came from."""
     kept = usable_funds(raw_funds(spark, data_dir), STANDARD.features)
     fills = Fills.fit(kept, FINANCIAL_FIGURES, exclude=[FUND_KEY])
     updates = fund_updates(spark, data_dir)

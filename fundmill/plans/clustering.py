@@ -16,48 +16,48 @@ from fundmill.stages.models import FrozenModel
 
 
 def winsorize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every fund's eleven features in their own units, with the outer 1% at each end clamped."""
+    """Each fund's eleven features in their own units, with the outer 1% at each end clamped."""
     return scaling.winsorize(stored_clean(spark, data_dir, CLUSTER_FEATURES), CLUSTER_FEATURES)
 
 
 def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare the eleven clustering features: clamp the far tails of each and standardise it."""
+    """The vectors that clustering sees: eleven z-scores per fund, taken after clamping the outer 1% at each end."""
     funds = stored_clean(spark, data_dir, CLUSTER_FEATURES)
     standardiser = fit_standardiser(funds)
     return standardiser.apply(funds).select(FUND_KEY, *standardiser.columns)
 
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit k-means for k from 2 to 9, report inertia and silhouette, and mark the best k."""
+    """The evidence for the number of tiers: inertia, silhouette and centres of the best fit for each k from 2 to 9."""
     return tiers.k_sweep(stored_clean(spark, data_dir, CLUSTER_FEATURES))
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Group all funds into a chosen number of clusters, keeping the best of several starts."""
+    """Each fund's cluster when their number is given, with its squared distance from the cluster's mean."""
     clustered = tiers.kmeans_assign(stored_clean(spark, data_dir, CLUSTER_FEATURES), k)
     return clustered.select(FUND_KEY, CLUSTER, "squared_distance")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each learned cluster by its size, centre and medians, and name its risk tier."""
+    """One row per learned cluster: its size, centre and medians, and the tier name that they earn it."""
     funds = stored_clean(spark, data_dir, [*CLUSTER_FEATURES, *tiers.PROFILE_COLUMNS])
     return tiers.learn_tiers(funds, profiled=tiers.PROFILE_COLUMNS).profile
 
 
 def cluster_radar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the learned clusters on five features, each scaled from 0 to 1 across the clusters."""
+    """The spokes of a radar chart: per cluster and feature, the mean and where it lies among the clusters."""
     return tiers.cluster_radar(tiered(spark, data_dir))
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project every fund onto the first two principal components of the clustering features."""
+    """Coordinates for drawing all funds in a plane, with the share of variance that each axis keeps."""
     vectors = cluster_features(spark, data_dir)
     columns = vectors.drop(FUND_KEY).columns
     return pca.pca_projection(vectors, columns).drop(*columns)
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say what the two axes of the projection mean, by the loading of each feature on them."""
+    """What the two axes of ``pca_projection`` mean: the loading of each feature on them."""
     vectors = cluster_features(spark, data_dir).drop(FUND_KEY)
     axes, _ = pca.principal_axes(vectors, vectors.columns)
     features = [name.removeprefix("z_") for name in vectors.columns]
@@ -65,7 +65,7 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_level_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well the declared risk levels separate the funds in the clustering features."""
+    """Whether funds that declare the same risk are alike: the mean silhouette per level, and over ``all``."""
     funds = stored_clean(spark, data_dir, ["risk_level", *CLUSTER_FEATURES])
     standardiser = fit_standardiser(funds)
     levels = group_silhouettes(standardiser.apply(funds), standardiser.columns, "risk_level", list(RISK_NAMES))
@@ -73,13 +73,19 @@ def risk_level_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_from_risk_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refine the declared risk levels into tiers without random starts, so that cluster ids keep their meaning."""
+    """Clusters grown out of the declared risk levels, for tiers that can be compared from run to run.
+
+    There is no random start, and cluster ``i`` is always the one that began as level ``i + 1``.
+    """
     clustered = tiers.tiers_from_risk_levels(stored_clean(spark, data_dir, ["risk_level", *CLUSTER_FEATURES]))
     return clustered.select(FUND_KEY, CLUSTER, "squared_distance", TIER, "rounds")
 
 
 def predict_update_tiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the fitted model, load it again, and place refreshed and new funds in risk tiers without refitting."""
+    """The risk tier of each scorable update, by a model that is fitted on the fund list alone.
+
+    The model is saved as ``model.json`` and applied as loaded from there.
+    """
     path = f"{output_folder(spark, output_dir)}/model.json"
     FrozenModel.fit(raw_funds(spark, data_dir), with_tiers=True).save(spark, path)
     updates = fund_updates(spark, data_dir)
@@ -89,7 +95,10 @@ def predict_update_tiers(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how the updated funds move between the risk tiers. A null tier means not listed, or without returns."""
+    """How many updated funds move from each risk tier to each other one, under the model of the fund list.
+
+    A null tier stands for a fund that is not listed, or has no return, on that side.
+    """
     raw, winners = raw_funds(spark, data_dir), winning_updates(fund_updates(spark, data_dir))
     model = FrozenModel.fit(raw, with_tiers=True)
     updated = raw.where(has_return(raw)).join(winners, FUND_KEY, "left_semi")

@@ -14,20 +14,28 @@ from fundmill.stages.runner import run_stages
 
 
 def ingest_fund_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read files with differing headers into one typed table, and quarantine the unreadable lines."""
+    """Turn a delivery into one table of typed fund records, keyed by file and line.
+
+    Vendors spell and order their headers differently, so columns are matched by standard name. A figure
+    that is junk becomes null and is counted in ``unparsed_count``. Writes ``funds`` and ``quarantine``.
+    """
     folder = output_folder(spark, output_dir)
     return ingest_delivery(csv_lines(spark, data_dir), f"{folder}/funds", f"{folder}/{QUARANTINE}")
 
 
 def clean_csv_funds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pool the delivered files, infer the column types, clean the records and write them as CSV."""
+    """Clean all delivered files as one list and store it as CSV in ``clean``.
+
+    Whether a figure is filled as a number or as text depends on whether any file has junk in it.
+    """
     return clean_delivery(csv_lines(spark, data_dir), output_folder(spark, output_dir))
 
 
 def score_each_csv_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean, score and rank every file as a fund list of its own, with whatever columns it has.
+    """Rank each delivered file's funds on that file's own statistics, so that files never affect one another.
 
-    Files that cannot be scored are listed in ``unscorable_files`` with the reason.
+    ``feature_count`` says how many score features the file had. Files that give no rows are listed in
+    ``unscorable_files`` with the reason.
     """
     folder, lines = output_folder(spark, output_dir), csv_lines(spark, data_dir)
     records = readable_records(lines, folder)
@@ -39,7 +47,10 @@ def score_each_csv_file(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Go from delivered files to marts and report, resuming an earlier run, and return the exported top 50."""
+    """Take a delivery through all four stages and return the leaders from the exported marts.
+
+    With the ``output_dir`` of a stopped run, only the unfinished stages are done.
+    """
     folder = output_folder(spark, output_dir)
     run_stages(spark, f"{data_dir}/fund_csv_lines.parquet", folder)
     return read_table(spark, f"{folder}/marts/agg_top50").select(
@@ -48,27 +59,30 @@ def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def csv_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the standard name of every header field, and which names are unknown or collide."""
+    """One row per header field, to see what a vendor's headings map to and why a column is ignored."""
     return deliveries.header_names(csv_lines(spark, data_dir))
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of every column of every file, showing where junk turns a figure into text."""
+    """One row per file and column: its missing, numeric and other fields, and the type that they allow."""
     return deliveries.column_types(csv_lines(spark, data_dir))
 
 
 def csv_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the CSV files of the delivery by name, with their columns and their good, bad and empty lines."""
+    """A receipt for the delivery: per CSV file, its width and how many lines are good, bad and empty."""
     return deliveries.file_manifest(csv_lines(spark, data_dir))
 
 
 def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the delivered lines that cannot be read, with the reason, to send back to the vendor."""
+    """The delivered lines that cannot be read, each with the reason, to send back to the vendor."""
     return deliveries.bad_lines(deliveries.parse_records(csv_lines(spark, data_dir)))
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hand the raw list over as CSV and read it back. Only non-finite doubles and missing markers change, to null."""
+    """Check CSV as a hand-over format, by writing the raw list and returning it as read back.
+
+    Every value survives, except that non-finite doubles and texts that are missing markers become null.
+    """
     path = f"{output_folder(spark, output_dir)}/funds"
     write_csv(raw_funds(spark, data_dir), path)
     return scan_csv(spark, path)

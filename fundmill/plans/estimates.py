@@ -12,13 +12,16 @@ from fundmill.schema import FUND_KEY, SCORE
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the clamp bounds, quartiles and tier cuts of all clustering features in one pass."""
+    """Seven percentiles of each clustering feature from a single scan, with a rank error of 0.01%."""
     funds = cleaned(spark, data_dir, CLUSTER_FEATURES)
     return sketches.quantile_estimates(funds, CLUSTER_FEATURES, percents=(1, 25, 33, 50, 66, 75, 99))
 
 
 def approx_investment_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all funds with clamp bounds from a quantile sketch, and rank them by that score."""
+    """Scores whose clamp bounds come from a sketch, which saves the scans that exact quantiles take.
+
+    ``approx_rank`` is the exact rank of ``approx_score``.
+    """
     funds = cleaned(spark, data_dir, STANDARD.inputs)
     scores = score(funds, bounds=fit_bounds(funds, STANDARD.features, exact=False))
     return competition_ranks(
@@ -27,12 +30,15 @@ def approx_investment_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different schemes, houses and managers each category has, within 5%."""
+    """Different names, houses and managers per raw category, to within 5% and without shuffling the names."""
     estimates = {"scheme_estimate": "scheme_name", "amc_estimate": "amc_name", "manager_estimate": "fund_manager"}
     return sketches.distinct_estimates(raw_funds(spark, data_dir), "category", estimates)
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the dominant houses, managers, sub-categories and names: all with 0.5% of the rows, none below 0.4%."""
+    """The houses, managers, sub-categories and names that dominate the raw list, and so would skew a job.
+
+    Every value with 0.5% of its column is listed and none with less than 0.4%.
+    """
     columns = ["amc_name", "fund_manager", "sub_category", "scheme_name"]
     return sketches.frequent_values(raw_funds(spark, data_dir), columns, share=0.0045)

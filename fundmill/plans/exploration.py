@@ -13,52 +13,52 @@ from fundmill.stages import exploration
 
 
 def explore_funds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the seven datasets behind the exploratory charts in one run, and describe each as read back."""
+    """Write all chart datasets to ``exploration`` from one cleaning, and return one row on the size of each."""
     folder = output_folder(spark, output_dir)
     return exploration.explore(clean_funds(spark, data_dir, folder), f"{folder}/exploration")
 
 
 def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the distribution of one-, three- and five-year returns in 40 bins each, with their means."""
+    """Forty bins per horizon over the returns from -10% to 50%; returns beyond that count in the outer bins."""
     return exploration.return_histogram(cleaned(spark, data_dir, RETURNS))
 
 
 def risk_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the funds at each declared risk level, most common first."""
+    """How many funds declare each risk level, including levels outside 1 to 6."""
     return exploration.risk_level_counts(cleaned(spark, data_dir, ["risk_level"]))
 
 
 def top_amcs_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the 15 fund houses with the most schemes."""
+    """The 15 houses that list the most funds. Spellings of a name count as different houses."""
     return exploration.top_amcs_by_count(cleaned(spark, data_dir, ["amc_name"]))
 
 
 def size_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the number and share of funds in each asset size bucket."""
+    """How the funds divide into small, mid, large and giant. Sizes of 0 or less are left out."""
     return distributions.size_share(cleaned(spark, data_dir, ["fund_size_category"]))
 
 
 def expense_return_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the straight line of composite return on expense ratio and return it as 200 points."""
+    """Whether dearer funds earn more: 200 points of the least-squares line, with costs clamped to 0-5%."""
     return exploration.expense_return_trend(cleaned(spark, data_dir, ["expense_ratio", "composite_return"]))
 
 
 def sharpe_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give box-plot statistics of the Sharpe ratio for the six largest categories."""
+    """Quartiles, whiskers and outlier counts of Sharpe ratios, clamped to -2 and 4, in the six biggest categories."""
     return exploration.sharpe_box_stats(cleaned(spark, data_dir, ["category", "sharpe"]))
 
 
 def sharpe_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the funds whose Sharpe ratio lies beyond the box-plot fences of their category."""
+    """The individual funds behind the outlier counts of ``sharpe_box_stats``, each marked low or high."""
     return exploration.sharpe_outliers(cleaned(spark, data_dir, ["scheme_name", "category", "sharpe"]))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the Pearson correlation of every pair of ten return, risk and cost features."""
+    """Which features move together: Pearson's coefficient for the 45 pairs, null where one is constant."""
     return exploration.correlation_matrix(cleaned(spark, data_dir, exploration.CORRELATED_FEATURES))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every numeric clean column by count, mean, deviation, extremes and exact quartiles."""
+    """One row of summary statistics, with exact quartiles, for each figure and numeric feature."""
     funds = stored_clean(spark, data_dir, [*FIGURES, *FEATURE_INPUTS])
     return profiling.describe_numeric(funds, columns_of_type(funds, DoubleType))

@@ -21,14 +21,14 @@ from fundmill.stages.scoring import SCORED_TABLE
 
 
 def export_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the fact table, two dimensions and six aggregates as CSV, and list what the folder holds."""
+    """Stages one to three for the raw list. Writes the nine dashboard tables to ``marts`` and returns their sizes."""
     folder = output_folder(spark, output_dir)
     score_funds(spark, data_dir, folder)
     return publishing.export_marts(read_table(spark, f"{folder}/{SCORED_TABLE}"), f"{folder}/marts")
 
 
 def export_legacy_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the marts that the narrower list allows, without clusters, and say which were written."""
+    """The marts of the older list, scored without clusters: one row per table, written or skipped."""
     folder = output_folder(spark, output_dir)
     funds = clean(legacy_funds(spark, data_dir))
     table = store(score(funds).select(*funds.columns, SCORE), f"{folder}/{SCORED_TABLE}")
@@ -52,41 +52,41 @@ def _fact_table(funds: DataFrame, card: Scorecard = STANDARD, n: int = TOP_N) ->
 
 
 def fact_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact table: every scored fund with its tier, its ranks and a gapless id."""
+    """The centre of the star schema: one wide row per fund, numbered in list order by ``fund_id``."""
     return _fact_table(stored_clean(spark, data_dir, marts.FACT_COLUMNS))
 
 
 def agg_top50(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the fact rows of the top 50 funds, ties included, in score order."""
+    """The rows of the fact table that are flagged as top 50, with a position that breaks ties by id."""
     return marts.agg_top_n(fact_funds(spark, data_dir))
 
 
 def labelled_top50(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the fact rows of the top 50 funds together with their labels for declared risk and return tier."""
+    """``agg_top50`` with the labels for declared risk and return tier that each fund has among all funds."""
     funds = stored_clean(spark, data_dir, marts.FACT_COLUMNS)
     return add_risk_return_labels(marts.agg_top_n(_fact_table(funds)), among=funds)
 
 
 def agg_top30(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the fact rows of the top 30 funds, ties included, under the risk-adjusted scorecard.
+    """Like ``agg_top50``, for the best 30 funds under the risk-adjusted scorecard.
 
-    ``investment_score``, ``rank_by_score`` and ``is_top30`` all refer to that scorecard.
+    ``investment_score``, ``rank_by_score`` and ``is_top30`` all come from that scorecard.
     """
     return marts.agg_top_n(_fact_table(stored_clean(spark, data_dir, marts.FACT_COLUMNS), RISK_ADJUSTED, 30), 30)
 
 
 def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the category dimension with fund counts and average returns, cost, risk and score."""
+    """One row per category as spelled, with an id, its averages and its number of top-50 funds."""
     return marts.dim_category(scored(spark, data_dir, ["category", *RETURNS, "std_dev"]))
 
 
 def dim_amc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fund-house dimension with fund counts, averages and total assets."""
+    """One row per fund house as spelled, with an id, its averages, its assets and its number of top-50 funds."""
     return marts.dim_amc(scored(spark, data_dir, ["amc_name", "fund_size_cr"]))
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link every fund to its house and its category, to compare it with both."""
+    """Each fund's score beside the measures of its house and its category, for tools that cannot join."""
     names = ["scheme_name", "amc_name", "category"]
     funds = flag_top(scored(spark, data_dir, [*names, *RETURNS, "std_dev", "fund_size_cr"]))
     fact, houses, categories = concurrently(
@@ -96,38 +96,38 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agg_category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the average return per category and horizon, in long form."""
+    """Three rows per category, one for the mean return over each horizon."""
     return marts.agg_category_returns(cleaned(spark, data_dir, ["category", *RETURNS]))
 
 
 def agg_risk_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise return, risk, cost and score per learned risk tier."""
+    """The averages of each learned tier. Clusters that share a name share a row."""
     return marts.agg_risk_cluster(tiered(spark, data_dir))
 
 
 def agg_amc_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the return and score of the 20 largest fund houses by assets."""
+    """Whether size pays: mean return and score of the 20 houses that manage the most."""
     return marts.agg_amc_performance(scored(spark, data_dir, ["amc_name", "fund_size_cr"]))
 
 
 def agg_sip_lumpsum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the typical smallest instalment and smallest single investment per category."""
+    """What it takes to start investing in each category, by instalments or at once."""
     return marts.agg_sip_lumpsum(cleaned(spark, data_dir, ["category", "min_sip", "min_lumpsum"]))
 
 
 def agg_fund_type_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give assets, return and cost per fund type, largest first."""
+    """Where the money is: open-ended, close-ended and interval funds in order of their assets."""
     columns = ["fund_type", "fund_size_cr", "composite_return", "expense_ratio"]
     return marts.agg_fund_type_volume(cleaned(spark, data_dir, columns))
 
 
 def category_aum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the assets under management per category."""
+    """The sum of fund sizes in each category. Spellings that differ only in padding stay separate rows."""
     return marts.category_aum(cleaned(spark, data_dir, ["category", "fund_size_cr"]))
 
 
 def category_aum_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the assets per category as CSV, and check the file by summarising it as read back."""
+    """Export ``category_aum`` as CSV, and return one row of statistics on the file to check it by."""
     path = f"{output_folder(spark, output_dir)}/category_aum"
     totals = store(category_aum(spark, data_dir).orderBy("position").drop("position"), path, "csv")
     categories = totals.select("category").distinct().count()
@@ -145,27 +145,30 @@ def category_aum_summary(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def risk_return_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every fund by its declared risk level and by the third of all returns that it falls in."""
+    """Plain-language labels per fund, from its declared risk and the third of all returns that it falls in."""
     labelled = add_risk_return_labels(cleaned(spark, data_dir, ["risk_level", "composite_return"]))
     return labelled.select(FUND_KEY, *LABEL_COLUMNS)
 
 
 def agg_sebi_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise return, risk, cost and score per declared regulatory risk level."""
+    """The averages of each of the regulator's six risk levels, with its top-50 and high-return funds counted."""
     return marts.agg_sebi_risk(scored(spark, data_dir, ["risk_level", "std_dev"]))
 
 
 def agg_risk_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the funds per combination of return tier and declared risk, highest return first."""
+    """The averages of each pairing of return tier and declared risk, in order of mean return."""
     return marts.agg_risk_return(scored(spark, data_dir, ["risk_level", "std_dev"]))
 
 
 def tier_by_declared_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross the learned risk tiers with the declared risk levels, to show where the two disagree."""
+    """How the funds of each learned tier divide among the declared risk levels, to spot understated risk."""
     return marts.tier_by_declared_risk(tiered(spark, data_dir, ["risk_level"]))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute the dashboard's measures for every combination of category, type, declared risk and size."""
+    """Counts, assets and means for every way of slicing by category, type, declared risk and size.
+
+    ``rollup_id`` adds 8, 4, 2 and 1, in that order, for each dimension that is rolled up to ``(all)``.
+    """
     columns = ["category", "fund_type", "risk_level", "fund_size_category", "fund_size_cr"]
     return marts.dashboard_cube(scored(spark, data_dir, columns))

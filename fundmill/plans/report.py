@@ -12,27 +12,27 @@ from fundmill.stages.scoring import SCORED_TABLE
 
 
 def export_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the four tables of the report from the scored funds, and describe each as read back."""
+    """Stages one, two and four for the raw list. Writes the sheets to ``report`` and returns one row on each."""
     folder = output_folder(spark, output_dir)
     score_funds(spark, data_dir, folder)
     return publishing.export_report(read_table(spark, f"{folder}/{SCORED_TABLE}"), f"{folder}/report")
 
 
 def report_top_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the top 50 funds, ties included, with their tier, returns, cost and score."""
+    """The report's first sheet: every fund that reaches the 50th best score, with its key figures."""
     return report.report_top_funds(tiered(spark, data_dir, report.TOP_SHEET_COLUMNS))
 
 
 def report_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the categories, best average three-year return first."""
+    """The report's second sheet: categories in order of their mean three-year return."""
     return report.report_category(scored(spark, data_dir, ["category", *RETURNS]))
 
 
 def report_amc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the league table of the 20 largest fund houses by assets."""
+    """The report's third sheet: the 20 houses that manage the most, in that order."""
     return report.report_amc(scored(spark, data_dir, ["amc_name", "fund_size_cr"]))
 
 
 def report_risk_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the learned risk tiers, best average score first."""
+    """The report's fourth sheet: the learned tiers in order of their mean score."""
     return report.report_risk_cluster(tiered(spark, data_dir))

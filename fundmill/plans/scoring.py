@@ -17,52 +17,56 @@ from fundmill.stages.scoring import score_list
 
 
 def score_funds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Choose k, cluster the funds, name the risk tiers, score and rank every fund, and store the result."""
+    """Stage two for the raw list: one row per clean fund with its risk tier, score and three ranks.
+
+    Writes ``clean`` and ``scored``, and to ``run_log`` the choice of k, the clusters and the score
+    summary.
+    """
     folder = output_folder(spark, output_dir)
     table = score_list(clean_funds(spark, data_dir, folder), folder)
     return table.select(FUND_KEY, CLUSTER, TIER, SCORE, "positive_1yr", *ranking.FUND_RANKS, TOP_FLAG)
 
 
 def top_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer which 50 funds score highest."""
+    """The 50 funds with the highest score, in full. Of tied funds the one listed earlier comes first."""
     return best_funds(raw_funds(spark, data_dir))
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the 20 best funds with shortened names, scores and clusters, for a bar chart."""
+    """The 20 best funds as bars for a chart: a name cut to fit, the score, and the cluster for its colour."""
     return report.leaderboard(tiered(spark, data_dir, ["scheme_name"]))
 
 
 def investment_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every fund from 0 to 100, with a penalty when its one-year return is not positive."""
+    """Each fund's standard score, before and after the penalty for a year without gain."""
     return scored(spark, data_dir).select(FUND_KEY, "base_score", "positive_1yr", SCORE)
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every fund's six score features on a scale from 0 (worst) to 1 (best), ready for other weights."""
+    """Each fund's six score features on a scale from 0 (worst) to 1 (best), ready for other weights."""
     funds = stored_clean(spark, data_dir, STANDARD.features)
     return scaling.minmax_scale(funds, STANDARD.features, STANDARD.inverted, STANDARD.tails)
 
 
 def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each fund's score by the points that every feature contributes."""
+    """Why a fund scores as it does: its points per feature, and how many of its features were clamped."""
     explained = scoring.score_components(stored_clean(spark, data_dir, STANDARD.features))
     return explained.select(FUND_KEY, *(f"{name}_points" for name in STANDARD.features), "clamped_count")
 
 
 def rank_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all funds by score, composite return and Sharpe ratio, and flag the top 50 with ties."""
+    """Each fund's place among all funds by score, by composite return and by Sharpe ratio. Ties share a place."""
     return ranking.rank_funds(scored(spark, data_dir)).select(FUND_KEY, SCORE, *ranking.FUND_RANKS, TOP_FLAG)
 
 
 def score_legacy_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and rank the narrower list, sharing the weight of the feature it lacks among the others."""
+    """Scores and ranks for the older list, in which the weight of the absent alpha goes to the other features."""
     funds = scoring.score(clean(legacy_funds(spark, data_dir), STANDARD.inputs))
     return ranking.rank_funds(funds.select(FUND_KEY, SCORE, "positive_1yr"))
 
 
 def risk_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every fund's risk, cost and return for scatter charts, marking those that reach the top-50 score."""
+    """One point per fund for plotting return against volatility or cost, with the top 50 marked."""
     funds = scored(spark, data_dir, ["std_dev"])
     threshold = F.lit(ranking.top_threshold(funds)).cast("double")
     return funds.select(
@@ -76,19 +80,22 @@ def risk_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the distribution of scores and count the penalised funds."""
+    """A one-row check of the scores: their centre and range, and how many funds the penalty hit."""
     return scoring.score_summary(scored(spark, data_dir))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the distribution of scores in 50 bins, with the mean and the top-50 threshold."""
+    """Fifty bins from the lowest score to the highest, each row with the mean and the score that the top 50 need."""
     funds = scored(spark, data_dir)
     bins = histogram(funds, [SCORE], 50).drop("column_name").withColumnRenamed("mean_value", "mean_score")
     return bins.withColumn("top50_threshold", F.lit(ranking.top_threshold(funds)).cast("double"))
 
 
 def screen_funds(spark: SparkSession, data_dir: str, category: str = "Equity", min_score: float = 60.0) -> DataFrame:
-    """Find the strong funds of a category that gained last year but are outside the top 50."""
+    """The runners-up of a category: all its funds with a good score and a gain last year that miss the top 50.
+
+    Scores and ranks are those of the whole list; the screen is applied afterwards.
+    """
     shown = ["scheme_name", "amc_name", "returns_3yr", "expense_ratio", SCORE]
     funds = scored(spark, data_dir, ["category", *shown]).select(FUND_KEY, "category", "positive_1yr", *shown)
     wanted = (F.col("category") == category) & F.col("positive_1yr") & (F.col(SCORE) >= min_score) & ~F.col(TOP_FLAG)
@@ -96,7 +103,7 @@ def screen_funds(spark: SparkSession, data_dir: str, category: str = "Equity", m
 
 
 def top30_by_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score all funds under each analyst's own weights and list every profile's top 30, ties included.
+    """One top 30, ties included, for each set of weights in ``score_profiles``.
 
     Profile rows that cannot be used are written to ``unusable_profile_rows`` with the reason.
     """
@@ -108,14 +115,18 @@ def top30_by_profile(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def peer_group_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and rank every fund within its sub-category, so that debt funds are not held to equity returns."""
+    """Each fund's score and rank among its sub-category alone, beside its score among all funds.
+
+    The standard score favours whichever asset class had the best years. This one compares like with
+    like.
+    """
     peers = scoring.score_within(scored(spark, data_dir, ["sub_category"]), "sub_category", "peer_score")
     ranked = ranking.rank_scores_within(peers, "sub_category", "peer_score", "peer_rank", size="peer_count")
     return ranked.select(FUND_KEY, "sub_category", "peer_count", "peer_score", "peer_rank", SCORE)
 
 
 def rank_within_amc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each house's funds by score, and show how much of its assets sits in its better funds."""
+    """Each fund's place in its own house, with the house's assets in funds that score at least as well."""
     funds = scored(spark, data_dir, ["amc_name", "fund_size_cr"]).select(FUND_KEY, "amc_name", SCORE, "fund_size_cr")
     assets = {"aum_at_or_above_cr": "fund_size_cr"}
     ranked = ranking.rank_scores_within(funds, "amc_name", SCORE, "rank_in_amc", size="amc_fund_count", totals=assets)

@@ -20,7 +20,7 @@ def _replay(job: StreamJob, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest CSV files as they land, each exactly once, into a growing typed table."""
+    """Replay the delivery through ``CsvIngest``. The result is that of ``ingest_fund_csv``."""
     job = CsvIngest(spark, output_folder(spark, output_dir))
     for stream in replay_deliveries(csv_lines(spark, data_dir), f"{job.folder}/landing"):
         job.run(stream)
@@ -28,36 +28,36 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stream_fund_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the latest state of every updated fund current."""
+    """Replay the feed through ``FundMaster``: one row per updated fund, closed ones included."""
     return _replay(FundMaster(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def stream_score_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean and score each update as it arrives, with statistics frozen from the fund list."""
+    """Replay the feed through ``UpdateScorer``: one score per usable update, on the fund list's statistics."""
     job = UpdateScorer(spark, output_folder(spark, output_dir))
     job.initialise(raw_funds(spark, data_dir))
     return _replay(job, data_dir)
 
 
 def stream_top_funds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a live top 50 as updates raise, lower, add and close funds."""
+    """Replay the feed through ``LiveTopFunds``: the top 50 after the last batch."""
     job = LiveTopFunds(spark, output_folder(spark, output_dir))
     job.initialise(raw_funds(spark, data_dir))
     return _replay(job, data_dir)
 
 
 def stream_amc_aum(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep fund counts and assets per house and category current as funds grow, move and close."""
+    """Replay the feed through ``AssetsByHouse``: funds and assets per house and category at its end."""
     job = AssetsByHouse(spark, output_folder(spark, output_dir))
     job.initialise(raw_funds(spark, data_dir))
     return _replay(job, data_dir)
 
 
 def stream_category_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Track average returns per category and month, revising a month when late or corrected records arrive."""
+    """Replay the feed through ``CategoryReturns``: mean returns per month, category and horizon."""
     return _replay(CategoryReturns(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def stream_missing_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Watch the feed's quality: missing and unparseable values per column and day of arrival."""
+    """Replay the feed through ``FeedQuality``: gaps and junk per fund column and day of arrival."""
     return _replay(FeedQuality(spark, output_folder(spark, output_dir)), data_dir)

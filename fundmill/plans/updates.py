@@ -17,7 +17,10 @@ from fundmill.stages.fund_list import FundList
 
 
 def merge_fund_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge refreshed, new and closed funds into the stored fund list, and return the list as read back."""
+    """The fund list after the whole feed, uncleaned, with the update that each record came from.
+
+    The list is stored in ``funds``; updates without fund or ``as_of`` go to ``quarantine``.
+    """
     stored = FundList(spark, output_folder(spark, output_dir))
     stored.initialise(raw_funds(spark, data_dir))
     stored.merge(fund_updates(spark, data_dir))
@@ -25,7 +28,10 @@ def merge_fund_updates(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def rescore_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and score the list afresh after the updates, and show how scores, ranks and the top 50 moved."""
+    """Each fund's score and rank before and after the feed, and whether it entered or left the top 50.
+
+    All statistics are taken afresh, so funds that got no update can move too.
+    """
 
     def ranked(funds: DataFrame) -> DataFrame:
         return rank_funds(score(materialise(clean(funds, STANDARD.inputs))).select(FUND_KEY, SCORE))
@@ -36,6 +42,9 @@ def rescore_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_monthly_top_funds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild and score the list as of each month's end and store its top 50, going on with unfinished months."""
+    """The top 50 at the end of each past month, with late updates counted in the month they are about.
+
+    Months already stored under ``monthly_top_funds`` are not computed again.
+    """
     folder = f"{output_folder(spark, output_dir)}/monthly_top_funds"
     return backfill_top_funds(raw_funds(spark, data_dir), fund_updates(spark, data_dir), folder)

@@ -28,6 +28,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when files under ``path`` are added, removed or resized."""
     file_system, location = _locate(spark, path)

@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from fundmill.errors import MissingInputError
 from fundmill.frames import union_all
-from fundmill.sources.files import list_names
+from fundmill.sources.files import list_names, size_in_bytes
 from fundmill.sources.tables import is_finished, read_table, read_tables, write_table
 
+# What a version's folder holds: its own changes, all changes since the last snapshot, or all rows.
+_CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
+
 
 class KeyedTable:
     """A table stored as numbered versions: a full snapshot, and the changed rows of each later version.
 
     Earlier versions are never touched and an unfinished one is ignored, so a failed write leaves
     the table as it was. Writing a version again replaces it, which makes replayed batches harmless.
-    After ``compact_after`` sets of changes a new snapshot is written, so that reads stay short.
+
+    To keep reads short, every ``compact_after`` sets of changes are merged into one. The snapshot is
+    rewritten only once they reach a quarter of its size, so small batches stay cheap on a large table.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 10):
@@ -28,71 +33,91 @@ class KeyedTable:
     @property
     def version(self) -> int | None:
         """The newest finished version, or ``None`` if nothing has been stored."""
-        names = self._current_names()
-        return _version_of(names[0]) if names else None
+        snapshots, changes = self._current()
+        return max(map(_version_of, snapshots + changes), default=None)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content."""
-        write_table(rows, f"{self.path}/{version:010d}-snapshot")
+        write_table(rows, self._folder(version, _SNAPSHOT))
 
     def upsert(self, rows: DataFrame, version: int, delete_where: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key. Those that meet ``delete_where`` remove their key."""
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        changes = rows.withColumns({"_version": F.lit(version).cast("bigint"), "_deleted": deleted})
-        write_table(changes, f"{self.path}/{version:010d}-changes")
-        if len(self._current_names()) > self.compact_after:
-            self.replace(self.read(), version)
+        marked = rows.withColumns({"_version": F.lit(version).cast("bigint"), "_deleted": deleted})
+        write_table(marked, self._folder(version, _CHANGES))
+
+        snapshots, changes = self._current()
+        if len(changes) >= max(self.compact_after, 2):
+            if 4 * self._size(changes) >= self._size(snapshots):
+                self.replace(self.read(), version)
+            else:
+                write_table(self._latest(read_tables(self.spark, changes)), self._folder(version, _MERGED))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        rows = self._resolve(self._current_names())
+        rows = self._resolve(*self._current())
         if rows is None:
             raise MissingInputError(f"There is no finished table at {self.path}.")
         return rows
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were given to :meth:`upsert` for a version."""
-        return read_table(self.spark, f"{self.path}/{version:010d}-changes").drop("_version", "_deleted")
+        return read_table(self.spark, self._folder(version, _CHANGES)).drop("_version", "_deleted")
 
     def lookup(self, keys: DataFrame, before: int) -> DataFrame | None:
         """The rows for some keys as they were ``before`` a version; ``None`` if there was no table yet."""
-        return self._resolve(self._current_names(before), keys.select(self.keys))
+        return self._resolve(*self._current(before), keys.select(self.keys))
 
     def superseded(self) -> list[str]:
-        """Folders that reads no longer need, for a retention job to remove once old readers are done."""
-        current = self._current_names()
-        return [f"{self.path}/{name}" for name in self._names() if current and name < current[-1]]
-
-    def _names(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.path) if name.endswith(("-snapshot", "-changes"))]
-
-    def _current_names(self, before: int | None = None) -> list[str]:
-        """The finished versions, newest first, back to the last snapshot."""
-        names = []
-        for name in reversed(self._names()):
-            if (before is None or _version_of(name) < before) and is_finished(self.spark, f"{self.path}/{name}"):
-                names.append(name)
-                if name.endswith("-snapshot"):
-                    break
-        return names
-
-    def _resolve(self, names: Sequence[str], wanted: DataFrame | None = None) -> DataFrame | None:
-        def narrowed(rows: DataFrame) -> DataFrame:
+        """Folders that neither reads nor a replay of the last version need, for a retention job to remove."""
+        if (newest := self.version) is None:
+            return []
+        snapshots, changes = self._current(before=newest)
+        older = [folder for folder in self._folders() if _version_of(folder) < newest]
+        return [folder for folder in older if folder not in snapshots + changes]
+
+    def _folder(self, version: int, kind: str) -> str:
+        return f"{self.path}/{version:010d}-{kind}"
+
+    def _folders(self) -> list[str]:
+        names = list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name.endswith((_CHANGES, _MERGED, _SNAPSHOT))]
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(size_in_bytes(self.spark, folder) for folder in folders)
+
+    def _current(self, before: int | None = None) -> tuple[list[str], list[str]]:
+        """The folder of the last finished snapshot, if there is one, and those of the changes since."""
+        changes = []
+        for folder in reversed(self._folders()):
+            is_snapshot = folder.endswith(_SNAPSHOT)
+            is_covered = bool(changes) and changes[-1].endswith(_MERGED) and not is_snapshot
+            is_too_new = before is not None and _version_of(folder) >= before
+            if is_covered or is_too_new or not is_finished(self.spark, folder):
+                continue
+            if is_snapshot:
+                return [folder], changes
+            changes.append(folder)
+        return [], changes
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*changes.columns), "_version")
+        return changes.groupBy(self.keys).agg(newest.alias("row")).select("row.*")
+
+    def _resolve(
+        self, snapshots: Sequence[str], changes: Sequence[str], wanted: DataFrame | None = None
+    ) -> DataFrame | None:
+        def read(folders: Sequence[str]) -> DataFrame:
+            rows = read_tables(self.spark, folders)
             return rows if wanted is None else rows.join(wanted, self.keys, "left_semi").select(rows.columns)
 
-        paths = [f"{self.path}/{name}" for name in names]
-        snapshots = [narrowed(read_table(self.spark, path)) for path in paths if path.endswith("-snapshot")]
-        change_paths = [path for path in paths if path.endswith("-changes")]
-        if not change_paths:
-            return snapshots[0] if snapshots else None
-
-        changes = latest = narrowed(read_tables(self.spark, change_paths))
-        if len(change_paths) > 1:
-            newest = F.max_by(F.struct(*changes.columns), "_version")
-            latest = changes.groupBy(self.keys).agg(newest.alias("row")).select("row.*")
-        unchanged = [snapshot.join(changes, self.keys, "left_anti") for snapshot in snapshots]
+        if not changes:
+            return read(snapshots) if snapshots else None
+        changed = read(changes)
+        latest = self._latest(changed) if len(changes) > 1 else changed
+        unchanged = [read(snapshots).join(changed, self.keys, "left_anti")] if snapshots else []
         return union_all([latest.where("NOT _deleted").drop("_version", "_deleted"), *unchanged])
 
 
-def _version_of(name: str) -> int:
-    return int(name.partition("-")[0])
+def _version_of(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])

@@ -21,9 +21,9 @@ from fundmill.sources.keyed_table import KeyedTable
 from fundmill.streaming.job import StreamJob
 
 # Amounts are decimals, so that taking one out again leaves no residue. The rare value that is too
-# large for a decimal is kept apart, in units of its own power of ten.
-_EXPONENT = "if(abs(value) >= 1e12, int(floor(log10(abs(value)))), 0)"
-_AMOUNT = f"CAST(coalesce(value, 0) / pow(10, {_EXPONENT}) AS decimal(38, 12))"
+# large or too small for a decimal is kept apart, in units of its own power of ten.
+_EXPONENT = "if(value != 0 AND abs(value) NOT BETWEEN 1e-3 AND 1e9, int(log10(abs(value))), 0)"
+_AMOUNT = f"CAST(coalesce(value, 0) / pow(10, {_EXPONENT}) AS decimal(38, 15))"
 _SUMS = ("member_count", "value_count", "amount")
 
 

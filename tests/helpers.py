@@ -28,8 +28,8 @@ def input_frame(spark: SparkSession, table: str, records: list[dict]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(LAYOUTS[table])))
 
 
-def physical_plan(df: DataFrame) -> str:
-    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+def physical_plan(df: DataFrame, mode: str = "formatted") -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
 def fail_once(monkeypatch, owner, name: str, when: Callable[..., bool], after_call: bool = False) -> None:

@@ -9,6 +9,7 @@ from fundmill.operators.cleaning import clean, normalize_columns
 from fundmill.operators.imputation import impute_median, impute_mode
 from fundmill.operators.scaling import EXTREMES, Standardiser, fit_bounds, minmax_scale, winsorize
 from fundmill.operators.scoring import Scorecard, score
+from fundmill.schema import RETURNS
 from tests.helpers import column, input_frame, rows
 
 
@@ -56,6 +57,18 @@ def test_features_follow_from_the_figures(spark):
     assert (first.return_consistency, second.return_consistency) == (0, 10)
 
 
+def test_features_of_typical_equity_and_debt_funds(spark):
+    cases = {
+        (5.6, 61.5, 21.1, 0.64, 19.24, 822.0): (32.14, 31.5, 1.670478, "Mid (500–5K Cr)"),
+        (8.7, 47.6, 16.8, 0.86, 19.31, 23910.0): (25.96, 25.1, 1.344381, "Giant (>20K Cr)"),
+        (-0.6, 51.8, 8.9, 0.47, 17.75, 4831.0): (22.015, 21.545, 1.240282, "Mid (500–5K Cr)"),
+        (5.6, 4.9, 5.9, 0.29, 0.27, 1561.0): (5.49, 5.2, 20.333333, "Mid (500–5K Cr)"),
+    }
+    fields = ", ".join(f"{name} double" for name in (*RETURNS, "expense_ratio", "sd", "fund_size_cr"))
+    features = clean(keyed(spark, cases, fields), ["composite_return", "net_return", "rari", "fund_size_category"])
+    assert [row[1:] for row in rows(features)] == [pytest.approx(row, abs=1e-6) for row in cases.values()]
+
+
 def test_weights_are_shared_among_the_horizons_present(spark):
     funds = clean(keyed(spark, [(10.0, 21.0)], "returns_1yr double, returns_3yr double"))
     assert column(funds, "composite_return") == [pytest.approx(17)]

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from fundmill.operators.cleaning import clean
-from fundmill.plans.inputs import raw_funds
+from fundmill.plans.inputs import csv_lines, raw_funds
+from fundmill.sources.deliveries import good_records, parse_records, typed_records
 from tests.answers import QUERIES
 from tests.helpers import physical_plan
 
@@ -25,3 +26,10 @@ def test_applying_statistics_takes_no_shuffle_no_join_and_no_python(spark, folde
 def test_ranked_rows_never_pass_through_a_window_or_a_single_task(spark, folders, name, as_if_large):
     plan = physical_plan(QUERIES[name](spark, folders["sample"]))
     assert not re.search("Window|SinglePartition|Cartesian|NestedLoop", plan)
+
+
+def test_the_widest_row_by_row_steps_stay_short_enough_for_the_jvm_to_compile(spark, folders, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    records = parse_records(csv_lines(spark, folders["sample"]))
+    for step in (records, typed_records(good_records(records)), clean(raw_funds(spark, folders["sample"]))):
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(step, "codegen")))) < 8000

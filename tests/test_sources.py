@@ -4,6 +4,7 @@ import csv
 import io
 import math
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,7 @@ from fundmill.functions.csv_fields import MISSING_MARKERS
 from fundmill.sources.csv import export_manifest, scan_csv, write_csv
 from fundmill.sources.deliveries import read_delivery
 from fundmill.sources.keyed_table import KeyedTable
-from fundmill.sources.scratch import materialise, scratch_scope
+from fundmill.sources.scratch import materialise, scratch_path, scratch_scope
 from fundmill.sources.tables import read_table, store, write_table
 from tests.helpers import rows
 from tests.made_up import ODD_TEXTS
@@ -102,6 +103,12 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert Path(path.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
 
 
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", applicationId="made-up", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
 def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
     kept = materialise(spark.range(1))
     with scratch_scope(spark):
@@ -112,8 +119,12 @@ def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
     assert rows(kept) == [(0,)]
 
 
-def test_a_keyed_table_acts_like_a_dictionary_across_compactions(spark, tmp_path):
-    table, model = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2), {}
+@pytest.mark.parametrize(("untouched_rows", "compacted_as"), [(0, "snapshot"), (20_000, "merged")])
+def test_a_keyed_table_acts_like_a_dictionary_across_compactions(spark, tmp_path, untouched_rows, compacted_as):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    model = {key: f"first {key}" for key in range(untouched_rows)}
+    if model:
+        table.replace(local_frame(spark, model.items(), "key int, value string"), 0)
     batches = [{1: "a", 2: "b"}, {1: None, 3: "c"}, {1: "d"}, {2: None, 9: None}, {3: "e"}, {2: "f"}]
     for version, batch in enumerate(batches, start=1):
         changes = local_frame(spark, batch.items(), "key int, value string")
@@ -121,8 +132,8 @@ def test_a_keyed_table_acts_like_a_dictionary_across_compactions(spark, tmp_path
         if model:
             assert dict(table.lookup(changes, before=version).collect()) == {k: model[k] for k in batch if k in model}
         model = {key: value for key, value in (model | batch).items() if value}
-        assert rows(table.read()) == sorted(model.items())
-    assert table.superseded()
+        assert sorted(table.read().collect()) == sorted(model.items())
+    assert table.superseded() and (tmp_path / f"0000000006-{compacted_as}").is_dir()
     assert not any(Path(folder).name in path for folder in table.superseded() for path in table.read().inputFiles())
 
 

@@ -88,7 +88,7 @@ def test_the_full_run_numbers_and_ranks_the_pooled_records(answers, folders):
 
 def test_the_command_line_lists_and_answers_queries(spark, folders, tmp_path, capsys):
     assert main(["list"]) == 0
-    assert "Answer which 50 funds score highest." in capsys.readouterr().out
+    assert "The 50 funds with the highest score" in capsys.readouterr().out
     assert main(["query", "size_share", "--data", folders["sample"], "--output", str(tmp_path), "--format", "csv"]) == 0
     assert_same_rows(read_table(spark, f"{tmp_path}/result").toArrow(), stated_result(folders["sample"], "size_share"))
 

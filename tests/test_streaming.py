@@ -98,6 +98,13 @@ def test_totals_follow_a_fund_that_moves_and_keep_no_trace_of_a_huge_value(spark
     assert rows(job.run(arrive(update(2, 2, 2, is_closed=True)))) == [("A", "Unknown", 1, 0.1)]
 
 
+def test_totals_keep_the_digits_of_tiny_values(spark, tmp_path):
+    job, sizes = AssetsByHouse(spark, str(tmp_path)), {"A": 1.2345e-20, "B": 5e-324, "C": -1.7e308}
+    funds = [{"fund_key": ord(name), "amc_name": name, "fund_size_cr": size} for name, size in sizes.items()]
+    job.initialise(input_frame(spark, "funds_raw", funds))
+    assert dict(job.read().select("amc_name", "total_aum_cr").collect()) == pytest.approx(sizes, rel=1e-12, abs=0)
+
+
 def test_text_files_are_ingested_as_they_land(spark, tmp_path):
     # The file contents, broken ones included, are made up for the test.
     arrivals = {"a.csv": "Returns 1Yr,SD\n1,2\n1,2\n", "b.csv": '"open\n1\n', "c.csv": "sd,extra\n7,x\n8,x,y\n"}
