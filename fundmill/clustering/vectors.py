@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fundmill.clustering import kernels
 from fundmill.frames import computed_once, present
 from fundmill.operators.scaling import Standardiser, fit_bounds
+from fundmill.operators.sketches import frequent_values
 
 cloudpickle.register_pickle_by_value(kernels)
 
@@ -58,8 +59,9 @@ def pick_landmarks(vectors: DataFrame, size: int = LANDMARKS) -> np.ndarray:
     # Rounding hides the last-bit noise that summation order leaves in means and deviations.
     rounded = vectors.selectExpr(*(f"rint(`{name}` * 1e5) / 1e5 + 0 AS `{name}`" for name in vectors.columns))
     hashed = rounded.withColumn("_hash", computed_once(F.xxhash64("*") / 2.0**64 + 0.5))
-    ((rows, frequent),) = hashed.selectExpr("count(*)", f"approx_top_k(_hash, {size}, {8 * size})").collect()
-    may_be_heavy = F.col("_hash").isin([value for value, count in frequent if count > max(rows / size, 1)])
+    rows = vectors.count()
+    frequent = frequent_values(hashed, ["_hash"], share=1 / size).where("estimated_count > 1").collect()
+    may_be_heavy = F.col("_hash").isin([row.frequent_value for row in frequent])
     is_heavy = F.col("count") > max(2 * rows / size, 1)
 
     limit = 4 * size / max(rows, 1)

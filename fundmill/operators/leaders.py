@@ -12,7 +12,7 @@ from fundmill.operators.marts import FACT_COLUMNS
 from fundmill.operators.report import top_funds
 from fundmill.operators.scoring import STANDARD, score
 from fundmill.schema import FUND_KEY, TEXT_COLUMNS, TOP_N
-from fundmill.sources.scratch import materialise
+from fundmill.scratch import materialise
 
 
 def best_funds(raw: DataFrame, n: int = TOP_N, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:

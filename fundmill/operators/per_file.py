@@ -16,7 +16,7 @@ from fundmill.operators.joins import attach
 from fundmill.operators.ranking import rank_scores_within
 from fundmill.operators.scoring import STANDARD, as_score, return_penalty, with_group_bounds
 from fundmill.schema import LINE_KEY, RETURNS, SCORE
-from fundmill.sources.scratch import materialise
+from fundmill.scratch import materialise
 
 FILE = "file_name"
 

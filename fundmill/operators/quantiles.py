@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 Quantiles = dict[str, list[float | None]]
 
-SKETCH_ACCURACY = 10_000
 PARTS_PER_CELL = 65_536
 
 # At most 171,000 cells, in the order of their values. They are 0.05% wide for magnitudes from
@@ -35,12 +34,14 @@ LOGARITHMIC_CELL = (
 class _Search:
     """The search for one quantile, which lies ``fraction`` of the way from the value at ``rank`` to the next.
 
-    ``rank`` counts from 0 among the series' values from ``low`` to ``high``.
+    ``rank`` counts from 0 among the series' values from ``low`` to ``high``. A cell of no more than
+    ``slack`` values is close enough.
     """
 
     series: int
     rank: int
     fraction: float
+    slack: float
     low: float = float("-inf")
     high: float = float("inf")
     value: float | None = None
@@ -60,13 +61,19 @@ class _Search:
         upper = locate(self.rank + 1)[1] if self.fraction else lower
         if lower is not None and upper is not None:
             self.value = lower if lower == upper else lower * (1 - self.fraction) + upper * self.fraction
+        elif sizes[cell] <= self.slack:
+            self.value = float(lows[cell])
         self.rank, self.low, self.high = self.rank - int(starts[cell]), float(lows[cell]), float(highs[cell])
 
 
 def series_quantiles(
-    read: Callable[[Collection[int]], DataFrame], count: int, probabilities: Sequence[float], weight: str = "1"
+    read: Callable[[Collection[int]], DataFrame],
+    count: int,
+    probabilities: Sequence[float],
+    weight: str = "1",
+    rank_error: float = 0.0,
 ) -> list[list[float | None]]:
-    """Exact quantiles of ``count`` numbered series.
+    """Quantiles of ``count`` numbered series.
 
     ``read`` gives rows of ``(series, x)``, which each count ``weight`` times. It is told which series
     a pass needs, so that it can leave the other columns unread.
@@ -74,9 +81,10 @@ def series_quantiles(
     first_pass = read(range(count)).where("abs(x) < double('inf')").withColumn("cell", F.expr(LOGARITHMIC_CELL))
     searches: list[list[_Search]] = [[] for _ in range(count)]
     for series, cells in _count_cells(first_pass, "series", weight).items():
+        size = int(cells["size"].sum())
         for p in probabilities:
-            position = p * (int(cells["size"].sum()) - 1)
-            searches[series].append(_Search(series, int(position), position % 1))
+            position = p * (size - 1)
+            searches[series].append(_Search(series, int(position), position % 1, rank_error * size))
             searches[series][-1].narrow(cells)
 
     while unsettled := [search for group in searches for search in group if search.value is None]:
@@ -107,11 +115,19 @@ def _count_cells(values: DataFrame, key: str, weight: str) -> dict[int, pd.DataF
     return {int(number): group for number, group in cells.sort_values("cell").groupby(key)}
 
 
-def quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> Quantiles:
-    """Exact quantiles of whole columns, all in the same passes. A column without values gives ``None``."""
+def quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 0.0
+) -> Quantiles:
+    """Quantiles of whole columns, all in the same passes. A column without values gives ``None``.
+
+    They are exact unless a ``rank_error`` is allowed, as a share of the values. With 0.001, the first
+    pass is usually the only one however large the table is.
+    """
     if not columns:
         return {}
-    found = series_quantiles(lambda wanted: df.selectExpr(_as_series(columns, wanted)), len(columns), probabilities)
+    found = series_quantiles(
+        lambda wanted: df.selectExpr(_as_series(columns, wanted)), len(columns), probabilities, rank_error=rank_error
+    )
     return dict(zip(columns, found, strict=True))
 
 
@@ -136,10 +152,3 @@ def quantiles_by(
 def _as_series(columns: Sequence[str], wanted: Collection[int]) -> str:
     values = [f"double(`{name}`)" if series in wanted else "NULL" for series, name in enumerate(columns)]
     return f"posexplode(array({', '.join(values)})) AS (series, x)"
-
-
-def estimated_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> Quantiles:
-    """Like :func:`quantiles` in a single pass, with a rank error of 1 in :data:`SKETCH_ACCURACY`."""
-    sketches = [F.percentile_approx(name, list(probabilities), SKETCH_ACCURACY) for name in columns]
-    (estimates,) = df.agg(*sketches).collect()
-    return {name: values or [None] * len(probabilities) for name, values in zip(columns, estimates, strict=True)}

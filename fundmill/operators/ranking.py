@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundmill.frames import concurrently
 from fundmill.operators.joins import attach
 from fundmill.schema import SCORE, TOP_N
-from fundmill.sources.scratch import materialise
+from fundmill.scratch import materialise
 
 Order = Sequence[Column | str]
 
@@ -110,8 +110,8 @@ def rank_scores_within(
 
 def top_threshold(scored: DataFrame, n: int = TOP_N, score: str = SCORE) -> float | None:
     """The ``n``-th largest score with repeats counted, or the smallest if there are fewer."""
-    best = scored.select(score).orderBy(F.desc(score)).limit(n).collect()
-    return min((value for (value,) in best if value is not None), default=None)
+    ((threshold,),) = scored.select(score).orderBy(F.desc(score)).limit(n).agg(F.min(score)).collect()
+    return threshold
 
 
 def flag_top(scored: DataFrame, n: int = TOP_N) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.functions.numeric import TOLERANCE, clip, unit_scale
-from fundmill.operators.quantiles import estimated_quantiles, quantiles
+from fundmill.operators.quantiles import quantiles
 
 Bounds = dict[str, Sequence[float]]
 
@@ -16,9 +16,11 @@ TAILS = (0.01, 0.99)
 EXTREMES = (0.0, 1.0)
 
 
-def fit_bounds(df: DataFrame, columns: Sequence[str], tails: Sequence[float] = TAILS, exact: bool = True) -> Bounds:
+def fit_bounds(
+    df: DataFrame, columns: Sequence[str], tails: Sequence[float] = TAILS, rank_error: float = 0.0
+) -> Bounds:
     """The low and high quantile of each column. A column without values counts as constant 0."""
-    found = (quantiles if exact else estimated_quantiles)(df, columns, tails)
+    found = quantiles(df, columns, tails, rank_error)
     return {name: (0.0, 0.0) if low is None else (low, high) for name, (low, high) in found.items()}
 
 

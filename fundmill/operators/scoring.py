@@ -13,7 +13,7 @@ from fundmill.operators.joins import attach
 from fundmill.operators.quantiles import quantiles
 from fundmill.operators.scaling import EXTREMES, TAILS, Bounds, fit_bounds
 from fundmill.schema import SCORE
-from fundmill.sources.scratch import materialise
+from fundmill.scratch import materialise
 
 # Low and high bound per feature: numbers for a whole table, or columns where they differ by group.
 AnyBounds = Mapping[str, Sequence[float] | Sequence[Column]]

@@ -1,12 +1,16 @@
-"""One-pass estimates with fixed memory, for tables on which the exact answer costs too much."""
+"""Estimates with bounded error and fixed memory, for tables on which the exact answer costs too much."""
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.operators.quantiles import SKETCH_ACCURACY
+from fundmill.frames import local_frame
+from fundmill.operators.quantiles import quantiles
+
+# How far an estimated quantile's rank may be off, as a share of all values.
+RANK_ERROR = 0.001
 
 # 2**15 registers give a standard error of 0.6%, which puts an error of 5% at eight deviations.
 DISTINCT_SKETCH_BITS = 15
@@ -14,45 +18,52 @@ DISTINCT_SKETCH_BITS = 15
 # A frequent-items sketch of this size miscounts a value by at most 0.035% of all values.
 TRACKED_VALUES = 10_000
 
+# Sketches are merged in two steps, so that no task has to merge one from every input partition.
+_MERGE_GROUP = "spark_partition_id() DIV 1000 AS merge_group"
+
 
 def quantile_estimates(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Rows of ``(feature, pct, value_count, estimate)``, each within a rank error of 0.01%."""
-    probabilities = ", ".join(f"{percent / 100}D" for percent in percents)
-    summaries = ", ".join(
-        f"struct('{name}' AS feature, count(`{name}`) AS value_count, "
-        f"percentile_approx(double(`{name}`), array({probabilities}), {SKETCH_ACCURACY}) AS estimates)"
+    """Rows of ``(feature, pct, value_count, estimate)``, each within :data:`RANK_ERROR`."""
+    estimates = quantiles(df, columns, [percent / 100 for percent in percents], RANK_ERROR)
+    (counts,) = df.agg(*(F.count(name).alias(name) for name in columns)).collect()
+    rows = [
+        (name, percent, counts[name], estimate)
         for name in columns
-    )
-    return (
-        df.selectExpr(f"inline(array({summaries}))")
-        .select("*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))
-        .selectExpr("feature", "pct", "value_count", "estimates[index] AS estimate")
-    )
+        for percent, estimate in zip(percents, estimates[name], strict=True)
+    ]
+    return local_frame(df.sparkSession, rows, "feature string, pct int, value_count bigint, estimate double")
 
 
 def distinct_estimates(df: DataFrame, by: str, estimates: Mapping[str, str]) -> DataFrame:
     """Per non-null group, its ``row_count`` and HyperLogLog estimates ``{name: column}`` of different values."""
 
-    def estimate(column: str):
+    def sketch(column: str) -> Column:
         # The sketch passes over empty texts, so it is given hashes.
-        hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS))
+        return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), DISTINCT_SKETCH_BITS)
 
+    merged = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in estimates]
     return (
         df.where(F.col(by).isNotNull())
+        .selectExpr(by, *estimates.values(), _MERGE_GROUP)
+        .groupBy(by, "merge_group")
+        .agg(F.count("*").alias("row_count"), *(sketch(column).alias(name) for name, column in estimates.items()))
         .groupBy(by)
-        .agg(F.count("*").alias("row_count"), *(estimate(column).alias(name) for name, column in estimates.items()))
+        .agg(F.sum("row_count").alias("row_count"), *merged)
     )
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """The texts whose estimated count is at least ``share`` of their column's non-null values."""
+    """The values whose estimated count is at least ``share`` of their column's non-null values."""
     candidates = min(math.ceil(2 / share), TRACKED_VALUES)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_VALUES}), {candidates})"
     return (
         df.unpivot([], list(columns), "column_name", "value")
         .where("value IS NOT NULL")
+        .selectExpr("*", _MERGE_GROUP)
+        .groupBy("column_name", "merge_group")
+        .agg(F.count("*").alias("value_count"), F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES}) AS sketch"))
         .groupBy("column_name")
-        .agg(F.expr(f"approx_top_k(value, {candidates}, {TRACKED_VALUES}) AS top"), F.count("*").alias("value_count"))
+        .agg(F.sum("value_count").alias("value_count"), F.expr(top).alias("top"))
         .select("column_name", F.inline("top").alias("frequent_value", "estimated_count"), "value_count")
         .where(F.col("estimated_count") >= share * F.col("value_count"))
     )

@@ -10,7 +10,7 @@ from fundmill.operators.scoring import STANDARD, score
 from fundmill.operators.updates import is_scorable
 from fundmill.plans.inputs import fund_updates, raw_funds, stored_clean
 from fundmill.schema import FINANCIAL_FIGURES, FUND_KEY, SCORE, TOP_FLAG
-from fundmill.sources.scratch import materialise
+from fundmill.scratch import materialise
 
 
 def filled_score_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

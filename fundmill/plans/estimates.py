@@ -7,23 +7,23 @@ from fundmill.operators import sketches
 from fundmill.operators.ranking import competition_ranks
 from fundmill.operators.scaling import fit_bounds
 from fundmill.operators.scoring import STANDARD, score
-from fundmill.plans.inputs import cleaned, raw_funds
+from fundmill.plans.inputs import cleaned, raw_funds, stored_clean
 from fundmill.schema import FUND_KEY, SCORE
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven percentiles of each clustering feature from a single scan, with a rank error of 0.01%."""
+    """Seven percentiles of each clustering feature with a rank error of 0.1%, which usually takes a single scan."""
     funds = cleaned(spark, data_dir, CLUSTER_FEATURES)
     return sketches.quantile_estimates(funds, CLUSTER_FEATURES, percents=(1, 25, 33, 50, 66, 75, 99))
 
 
 def approx_investment_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores whose clamp bounds come from a sketch, which saves the scans that exact quantiles take.
+    """Scores whose clamp bounds may be 0.1% of the funds off, which saves the scans that exact ones take.
 
     ``approx_rank`` is the exact rank of ``approx_score``.
     """
-    funds = cleaned(spark, data_dir, STANDARD.inputs)
-    scores = score(funds, bounds=fit_bounds(funds, STANDARD.features, exact=False))
+    funds = stored_clean(spark, data_dir, STANDARD.inputs)
+    scores = score(funds, bounds=fit_bounds(funds, STANDARD.features, rank_error=sketches.RANK_ERROR))
     return competition_ranks(
         scores.selectExpr(FUND_KEY, "positive_1yr", f"{SCORE} AS approx_score"), {"approx_rank": "approx_score"}
     )

@@ -8,7 +8,7 @@ from fundmill.clustering.tiers import learn_tiers
 from fundmill.clustering.vectors import CLUSTER_FEATURES, fit_standardiser
 from fundmill.operators.cleaning import clean
 from fundmill.operators.scoring import STANDARD, score
-from fundmill.sources.scratch import materialise, scratch_path
+from fundmill.scratch import materialise, scratch_path
 from fundmill.sources.tables import read_input
 
 

@@ -11,7 +11,7 @@ from fundmill.operators.scoring import STANDARD, score
 from fundmill.operators.updates import apply_updates, compare_rankings
 from fundmill.plans.inputs import fund_updates, output_folder, raw_funds
 from fundmill.schema import FUND_KEY, SCORE
-from fundmill.sources.scratch import materialise
+from fundmill.scratch import materialise
 from fundmill.stages.backfill import backfill_top_funds
 from fundmill.stages.fund_list import FundList
 

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmill.sources.files import make_temporary_folder, temporary_folder
+from fundmill.files import make_temporary_folder, temporary_folder
 
 _roots: dict[str, str] = {}
 _roots_lock = threading.Lock()

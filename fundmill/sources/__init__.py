@@ -1 +1 @@
-"""Reading and writing: input tables, CSV deliveries, stored outputs and scratch space."""
+"""Reading and writing: input tables, CSV deliveries and stored outputs."""

@@ -14,7 +14,7 @@ from fundmill.functions.text import standard_name
 from fundmill.operators.joins import attach
 from fundmill.operators.ranking import ROW_IN_PARTITION, sequence_id
 from fundmill.schema import FIGURES, FUND_COLUMNS, LINE_KEY
-from fundmill.sources.scratch import materialise
+from fundmill.scratch import materialise
 
 _IS_CSV_FILE = "endswith(file_name, '.csv')"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.errors import MissingInputError
+from fundmill.files import list_names, size_in_bytes
 from fundmill.frames import union_all
-from fundmill.sources.files import list_names, size_in_bytes
 from fundmill.sources.tables import is_finished, read_table, read_tables, write_table
 
 # What a version's folder holds: its own changes, all changes since the last snapshot, or all rows.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fundmill.errors import MissingInputError
-from fundmill.sources.files import exists, list_names, read_json, write_json
+from fundmill.files import exists, list_names, read_json, write_json
 
 _DESCRIPTION = "_table.json"
 

@@ -14,7 +14,7 @@ from fundmill.operators.leaders import best_funds
 from fundmill.operators.scoring import STANDARD
 from fundmill.operators.updates import is_valid, list_at_month_end, monthly_history
 from fundmill.schema import FUND_KEY, SCORE
-from fundmill.sources.scratch import materialise, scratch_scope
+from fundmill.scratch import materialise, scratch_scope
 from fundmill.sources.tables import is_finished, read_tables, write_table
 
 log = logging.getLogger(__name__)

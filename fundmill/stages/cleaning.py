@@ -10,9 +10,9 @@ from fundmill.operators.cleaning import clean, has_return, standardise
 from fundmill.operators.profiling import missing_profile, nulls_in_row
 from fundmill.operators.validation import find_breaches
 from fundmill.schema import FIGURES, FINANCIAL_FIGURES, FUND_KEY, LINE_KEY
+from fundmill.scratch import materialise
 from fundmill.sources.csv import infer_types
 from fundmill.sources.deliveries import bad_lines, good_records, parse_records, typed_records
-from fundmill.sources.scratch import materialise
 from fundmill.sources.tables import store, write_table
 from fundmill.stages.outputs import report
 

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fundmill.clustering.tiers import TierModel, learn_tiers
 from fundmill.clustering.vectors import CLUSTER_FEATURES, fit_standardiser
 from fundmill.errors import MissingInputError
+from fundmill.files import read_json, write_json
 from fundmill.frames import present, spread
 from fundmill.operators.cleaning import complete, standardise, usable_funds
 from fundmill.operators.imputation import Fills
 from fundmill.operators.scaling import Bounds, Standardiser, fit_bounds
 from fundmill.operators.scoring import STANDARD, score
 from fundmill.schema import FINANCIAL_FIGURES, FUND_KEY
-from fundmill.sources.files import read_json, write_json
-from fundmill.sources.scratch import materialise
+from fundmill.scratch import materialise
 
 
 @dataclass(frozen=True)

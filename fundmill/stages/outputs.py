@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundmill.files import write_json
 from fundmill.frames import concurrently
-from fundmill.sources.files import write_json
 from fundmill.sources.tables import write_table
 
 log = logging.getLogger(__name__)

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.errors import MissingInputError
+from fundmill.files import exists, fingerprint, read_json, write_json
 from fundmill.schema import LINE_KEY
+from fundmill.scratch import materialise, scratch_scope
 from fundmill.sources.csv import read_fund_list
 from fundmill.sources.deliveries import read_delivery
-from fundmill.sources.files import exists, fingerprint, read_json, write_json
-from fundmill.sources.scratch import materialise, scratch_scope
 from fundmill.sources.tables import read_table
 from fundmill.stages.cleaning import CLEAN_TABLE, clean_delivery, clean_list
 from fundmill.stages.exploration import explore

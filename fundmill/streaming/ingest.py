@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fundmill.errors import MissingInputError
+from fundmill.files import list_names
+from fundmill.scratch import scratch_scope
 from fundmill.sources.deliveries import number_lines
-from fundmill.sources.files import list_names
-from fundmill.sources.scratch import scratch_scope
 from fundmill.sources.tables import is_finished, read_tables
 from fundmill.stages.cleaning import QUARANTINE, ingest_delivery
 from fundmill.streaming.job import StreamJob

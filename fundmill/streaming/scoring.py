@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fundmill.files import read_json
 from fundmill.frames import local_frame
 from fundmill.operators.cleaning import has_return
 from fundmill.operators.ranking import sort_limit
 from fundmill.operators.report import best_first
 from fundmill.operators.updates import as_records, is_open, is_valid, winning_updates
 from fundmill.schema import FUND_KEY, SCORE, TOP_N
-from fundmill.sources.files import read_json
 from fundmill.sources.keyed_table import KeyedTable
 from fundmill.stages.cleaning import QUARANTINE
 from fundmill.stages.models import FrozenModel

@@ -262,7 +262,7 @@ def test_landmarks_find_rare_vectors_among_a_flood_of_copies(spark):
     assert sorted(pick_landmarks(vectors)[:, 0]) == [-1, 0, 1, 2, 3, 4]
 
 
-def test_landmarks_include_the_vectors_with_very_many_copies(spark):
+def test_landmarks_include_the_vectors_with_very_many_copies(spark, as_if_large):
     vectors = spark.range(100_000).selectExpr("if(id % 10 < 2, -1D - id % 10, double(id)) AS x")
     landmarks = pick_landmarks(vectors, 64)[:, 0]
     assert len(set(landmarks)) == 64 and {-1, -2} <= set(landmarks)

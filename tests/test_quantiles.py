@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from fundmill.frames import local_frame
 from fundmill.operators.group_quantiles import group_quantiles
-from fundmill.operators.quantiles import estimated_quantiles, quantiles, quantiles_by, series_quantiles
+from fundmill.operators.quantiles import quantiles, quantiles_by, series_quantiles
 from tests.helpers import rows
 
 PROBABILITIES = [0.0, 0.01, 0.33, 0.5, 0.99, 1.0]
@@ -60,7 +60,13 @@ def test_gaps_are_ignored_and_a_column_without_values_gives_none(spark):
     values = [1.0, 2.0, 3.0, 10.0, None, math.nan, math.inf]
     table = local_frame(spark, [(value, None) for value in values], "a double, b double")
     assert quantiles(table, ["a", "b"], [0.5]) == {"a": [2.5], "b": [None]}
-    assert estimated_quantiles(table, ["b"], [0.5]) == {"b": [None]}
+
+
+def test_estimates_stay_within_their_rank_error_and_in_order(spark, shapes):
+    found = quantiles(spark.createDataFrame(shapes), list(shapes), PROBABILITIES, rank_error=0.02)
+    for name, estimates in found.items():
+        lowest, highest = (np.quantile(shapes[name], np.clip(np.add(PROBABILITIES, e), 0, 1)) for e in (-0.02, 0.02))
+        assert (lowest <= estimates).all() and (estimates <= highest).all() and estimates == sorted(estimates)
 
 
 def test_weights_count_as_repeats(spark):

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from fundmill.errors import MissingInputError
 from fundmill.frames import concurrently, local_frame
 from fundmill.functions.csv_fields import MISSING_MARKERS
+from fundmill.scratch import materialise, scratch_path, scratch_scope
 from fundmill.sources.csv import export_manifest, scan_csv, write_csv
 from fundmill.sources.deliveries import read_delivery
 from fundmill.sources.keyed_table import KeyedTable
-from fundmill.sources.scratch import materialise, scratch_path, scratch_scope
 from fundmill.sources.tables import read_table, store, write_table
 from tests.helpers import rows
 from tests.made_up import ODD_TEXTS
