@@ -5,23 +5,24 @@ fixed number of cells instead, which the map side combines, and only the cell th
 rank is looked at again:
 
 1. The first pass uses cells on a logarithmic scale. It usually settles figures with few decimals.
-2. An unsettled cell is cut into 65,536 equal parts, and so on. A cell spans fewer than 2**54
-   doubles, so four such passes are enough for any data.
+2. An unsettled cell is cut into 65,536 equal parts, or into its single values if it has no more
+   than that, and so on. A cell spans fewer than 2**54 doubles, so four such passes always suffice.
 
-Quantiles are interpolated linearly at position ``p * (n - 1)``. Nulls, NaN and infinities are
-ignored. For an unknown number of groups, see ``group_quantiles``.
+A pass returns one cell per quantile. Quantiles are interpolated linearly at position
+``p * (n - 1)``, and nulls, NaN and infinities are ignored. For an unknown number of groups, see
+``group_quantiles``.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Hashable, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 Quantiles = dict[str, list[float | None]]
 
-PARTS_PER_CELL = 65_536
+IS_FINITE = "abs(x) < double('inf')"
 
 # At most 171,000 cells, in the order of their values. They are 0.05% wide for magnitudes from
 # e**-14 to e**28, and a factor of e wide beyond.
@@ -29,13 +30,37 @@ LOGARITHMIC_CELL = (
     "coalesce(bigint(sign(x)) * ceil(2000 * least(greatest(ln(abs(x)) + 14, 0), 42) + ln(abs(x)) + 746), 0)"
 )
 
+# The part of a cell of ``size`` values that a value lies in.
+LINEAR_CELL = "if(size <= 65536, x, floor((x - low) / (high - low) * 65536))"
+
+
+def count_cells(values: DataFrame, keys: Sequence[str], cell: str, weight: str = "1") -> DataFrame:
+    """Sum the values ``x`` of each key into cells.
+
+    A cell gets its ``low`` and ``high`` value, the ranks of those from 0 as ``first`` and ``last``, the
+    ``following`` value beyond it, and the key's ``total`` number of values.
+    """
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY cell"
+    so_far = f"sum(size) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    return (
+        values.groupBy(*keys, F.expr(f"{cell} AS cell"))
+        .agg(F.expr(f"sum({weight}) AS size"), F.expr("min(x) AS low"), F.expr("max(x) AS high"))
+        .selectExpr(
+            "*",
+            f"{so_far} - size AS first",
+            f"{so_far} - 1 AS last",
+            f"lead(low) OVER ({in_order}) AS following",
+            f"sum(size) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS total",
+        )
+    )
+
 
 @dataclass
 class _Search:
     """The search for one quantile, which lies ``fraction`` of the way from the value at ``rank`` to the next.
 
-    ``rank`` counts from 0 among the series' values from ``low`` to ``high``. A cell of no more than
-    ``slack`` values is close enough.
+    ``rank`` counts from 0 among the series' ``size`` values from ``low`` to ``high``. A cell of no more
+    than ``slack`` values is close enough.
     """
 
     series: int
@@ -44,26 +69,21 @@ class _Search:
     slack: float
     low: float = float("-inf")
     high: float = float("inf")
+    size: int = 0
     value: float | None = None
 
-    def narrow(self, cells: pd.DataFrame) -> None:
-        """Move into the cell that holds the rank, and settle the value if the cells' extremes reveal it."""
-        sizes, lows, highs = cells["size"].to_numpy(), cells["low"].to_numpy(), cells["high"].to_numpy()
-        starts = sizes.cumsum() - sizes
-
-        def locate(rank: int) -> tuple[int, float | None]:
-            cell = starts.searchsorted(rank, side="right") - 1
-            if rank == starts[cell] or lows[cell] == highs[cell]:
-                return cell, float(lows[cell])
-            return cell, float(highs[cell]) if rank == starts[cell] + sizes[cell] - 1 else None
-
-        cell, lower = locate(self.rank)
-        upper = locate(self.rank + 1)[1] if self.fraction else lower
+    def narrow(self, cells: Sequence[Row]) -> None:
+        """Move into the cell that holds the rank, and settle the value if the cell's extremes reveal it."""
+        cell = next(cell for cell in cells if cell.first <= self.rank <= cell.last)
+        known = {cell.first: cell.low, cell.last: cell.high, cell.last + 1: cell.following}
+        inner = cell.low if cell.low == cell.high else None
+        lower = known.get(self.rank, inner)
+        upper = known.get(self.rank + 1, inner) if self.fraction else lower
         if lower is not None and upper is not None:
             self.value = lower if lower == upper else lower * (1 - self.fraction) + upper * self.fraction
-        elif sizes[cell] <= self.slack:
-            self.value = float(lows[cell])
-        self.rank, self.low, self.high = self.rank - int(starts[cell]), float(lows[cell]), float(highs[cell])
+        elif cell.size <= self.slack:
+            self.value = cell.low
+        self.rank, self.low, self.high, self.size = self.rank - cell.first, cell.low, cell.high, cell.size
 
 
 def series_quantiles(
@@ -78,41 +98,41 @@ def series_quantiles(
     ``read`` gives rows of ``(series, x)``, which each count ``weight`` times. It is told which series
     a pass needs, so that it can leave the other columns unread.
     """
-    first_pass = read(range(count)).where("abs(x) < double('inf')").withColumn("cell", F.expr(LOGARITHMIC_CELL))
+    all_cells = count_cells(read(range(count)).where(IS_FINITE), ["series"], LOGARITHMIC_CELL, weight)
+    ranks = [f"floor({float(p)!r}D * (total - 1))" for p in probabilities]
     searches: list[list[_Search]] = [[] for _ in range(count)]
-    for series, cells in _count_cells(first_pass, "series", weight).items():
-        size = int(cells["size"].sum())
+    for series, cells in _cells_at(ranks, all_cells, "series").items():
         for p in probabilities:
-            position = p * (size - 1)
-            searches[series].append(_Search(series, int(position), position % 1, rank_error * size))
-            searches[series][-1].narrow(cells)
+            position = p * (cells[0].total - 1)
+            search = _Search(series, int(position), position % 1, slack=rank_error * cells[0].total)
+            search.narrow(cells)
+            searches[series].append(search)
 
     while unsettled := [search for group in searches for search in group if search.value is None]:
-        values = read({search.series for search in unsettled})
-        parts = _count_cells(_inside(values, count, unsettled), "search", weight)
+        values = _inside(read({search.series for search in unsettled}), count, unsettled)
+        rank = f"array({', '.join(f'{search.rank}L' for search in unsettled)})[search]"
+        parts = _cells_at([rank], count_cells(values, ["search"], LINEAR_CELL, weight), "search")
         for number, search in enumerate(unsettled):
             search.narrow(parts[number])
     return [[search.value for search in group] or [None] * len(probabilities) for group in searches]
 
 
 def _inside(values: DataFrame, count: int, searches: Sequence[_Search]) -> DataFrame:
-    """The values within each search's range, with the search's number and their part of the range."""
+    """The values within each search's range, beside the search's number and that range."""
     ranges = [[] for _ in range(count)]
     for number, search in enumerate(searches):
-        ranges[search.series].append(f"({number}, {search.low!r}D, {search.high!r}D)")
+        ranges[search.series].append(f"({number}, {search.low!r}D, {search.high!r}D, {search.size}L)")
     by_series = ", ".join(f"array({', '.join(group)})" for group in ranges)
-    return (
-        values.selectExpr("*", f"inline(array({by_series})[series]) AS (search, low, high)")
-        .where("x >= low AND x <= high")
-        .withColumn("cell", F.expr(f"floor((x - low) / (high - low) * {PARTS_PER_CELL})"))
-    )
+    paired = values.selectExpr("*", f"inline(array({by_series})[series]) AS (search, low, high, size)")
+    return paired.where("x BETWEEN low AND high")
 
 
-def _count_cells(values: DataFrame, key: str, weight: str) -> dict[int, pd.DataFrame]:
-    """For each key, the size and extremes of its cells, in ascending order."""
-    summaries = [F.expr(f"sum({weight}) AS size"), F.expr("min(x) AS low"), F.expr("max(x) AS high")]
-    cells = values.groupBy(key, "cell").agg(*summaries).toArrow().to_pandas()
-    return {int(number): group for number, group in cells.sort_values("cell").groupby(key)}
+def _cells_at(ranks: Sequence[str], cells: DataFrame, key: str) -> dict[int, list[Row]]:
+    """For each key, the cells that hold one of the ranks."""
+    found = defaultdict(list)
+    for cell in cells.where(" OR ".join(f"{rank} BETWEEN first AND last" for rank in ranks)).collect():
+        found[cell[key]].append(cell)
+    return found
 
 
 def quantiles(

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,6 +50,14 @@ def test_few_and_many_groups_agree_with_numpy(spark, shapes, as_if_large):
     assert {name: found for name, *found in many.collect()} == {name: exactly(shapes[name]) for name in shapes}
 
 
+def test_a_crowded_cell_is_narrowed_in_several_passes(spark):
+    random = np.random.default_rng(2)
+    values = 5 + np.concatenate([1e-3 * random.random(5000), 1e-9 * random.random(5000), 1e-14 * random.random(70_000)])
+    table = spark.createDataFrame(pa.table({"x": values, "g": np.zeros(len(values), int)}))
+    assert quantiles(table, ["x"], PROBABILITIES) == {"x": exactly(values)}
+    assert rows(group_quantiles(table, "g", {"median": ("x", 0.5)})) == [(0, np.median(values))]
+
+
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(values=st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=9, max_size=9))
 def test_whole_positions_give_the_very_values(spark, values):
