@@ -1,4 +1,4 @@
-"""The command line: run the stages on a delivery, or answer one named query."""
+"""The command line: run the stages on a delivery, follow a stream, or answer one named query."""
 
 import argparse
 import inspect
@@ -7,14 +7,20 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from fundmill import plans
 from fundmill.errors import MissingColumnsError, MissingInputError
+from fundmill.files import exists
+from fundmill.plans.inputs import raw_funds
 from fundmill.session import build_session
 from fundmill.sources.tables import write_table
 from fundmill.stages.runner import STAGES, run_stages
+from fundmill.streaming.catalogue import JOBS
+
+_ROWS_SHOWN = 50
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -28,52 +34,78 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _run(options: argparse.Namespace) -> None:
+    run_stages(build_session(options.master), options.input, options.output, options.stage)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    if not exists(spark, options.landing):
+        raise MissingInputError(f"There is no landing folder at {options.landing}.")
+    job = JOBS[options.job](spark, options.output, options.interval)
+    if options.data:
+        job.initialise(raw_funds(spark, options.data))
+    job.run(job.source(options.landing, options.files_per_batch)).show(_ROWS_SHOWN, truncate=40)
+
+
+def _query(options: argparse.Namespace) -> None:
+    query = named_queries()[options.name]
+    folder = {"output_dir": options.output} if "output_dir" in inspect.signature(query).parameters else {}
+    result = query(build_session(options.master), options.data, **folder)
+    if options.output:
+        write_table(result, f"{options.output}/result", options.format)
+    else:
+        result.show(_ROWS_SHOWN, truncate=40)
+
+
+def _list(_: argparse.Namespace) -> None:
+    def summary(documented: object) -> str:
+        return inspect.getdoc(documented).splitlines()[0]
+
+    lines = []
+    for module, queries in groupby(named_queries().values(), inspect.getmodule):
+        lines += [summary(module), *(f"  {query.__name__:<28}{summary(query)}" for query in queries), ""]
+    sys.stdout.write("\n".join(lines))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fundmill", description="Fund analytics on Spark.")
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="go from delivered CSV files to marts and report, resuming an earlier run")
-    run.add_argument("--input", required=True, help="folder of CSV files, or a .parquet table of their lines")
+    run.add_argument("--input", required=True, help="folder of CSV files, .parquet table of their lines, or one .csv")
     run.add_argument("--output", required=True, help="folder for the tables of all stages")
     run.add_argument("--stage", choices=STAGES, help="run or redo only this stage")
+    run.set_defaults(command=_run)
+
+    stream = commands.add_parser("stream", help="keep a table current from arriving files, resuming an earlier run")
+    stream.add_argument("job", choices=JOBS)
+    stream.add_argument("--landing", required=True, help="folder where CSV files, or Parquet files of updates, arrive")
+    stream.add_argument("--output", required=True, help="folder for the job's tables and checkpoints")
+    stream.add_argument("--data", help="folder with funds_raw, for the first run of a job that starts from the list")
+    stream.add_argument("--interval", help="keep watching this often, like '1 minute'; else stop when caught up")
+    stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
+    stream.set_defaults(command=_stream)
 
     query = commands.add_parser("query", help="answer one named query")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--output", help="folder for the result and any tables written; else the result is shown")
     query.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of the result")
+    query.set_defaults(command=_query)
 
-    commands.add_parser("list", help="list the named queries")
+    commands.add_parser("list", help="list the named queries").set_defaults(command=_list)
     return parser
 
 
-def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
-    query = named_queries()[options.name]
-    writes_tables = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, options.data, options.output) if writes_tables else query(spark, options.data)
-    if options.output:
-        write_table(result, f"{options.output}/result", options.format)
-    else:
-        result.show(50, truncate=40)
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
     options = _parser().parse_args(arguments)
-    if options.command == "list":
-        for name, query in sorted(named_queries().items()):
-            print(f"{name:<28}{inspect.getdoc(query).splitlines()[0]}")
-        return 0
-
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fundmill").setLevel(logging.INFO)
-    spark = build_session(options.master)
     try:
-        if options.command == "run":
-            run_stages(spark, options.input, options.output, options.stage)
-        else:
-            _answer(spark, options)
+        options.command(options)
     except (MissingInputError, MissingColumnsError, FileExistsError) as problem:
         print(f"fundmill: {problem}", file=sys.stderr)
         return 1

@@ -8,7 +8,7 @@ from fundmill.plans.inputs import csv_lines, output_folder, raw_funds
 from fundmill.schema import SCORE, TIER
 from fundmill.sources import deliveries
 from fundmill.sources.csv import scan_csv, write_csv
-from fundmill.sources.tables import read_table, write_table
+from fundmill.sources.tables import input_path, read_table, write_table
 from fundmill.stages.cleaning import QUARANTINE, clean_delivery, ingest_delivery, readable_records
 from fundmill.stages.runner import run_stages
 
@@ -52,7 +52,7 @@ def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None =
     With the ``output_dir`` of a stopped run, only the unfinished stages are done.
     """
     folder = output_folder(spark, output_dir)
-    run_stages(spark, f"{data_dir}/fund_csv_lines.parquet", folder)
+    run_stages(spark, input_path(spark, data_dir, "fund_csv_lines"), folder)
     return read_table(spark, f"{folder}/marts/agg_top50").select(
         "top50_rank", "fund_id", "scheme_name", "amc_name", "category", TIER, "composite_return", SCORE, "rank_by_score"
     )

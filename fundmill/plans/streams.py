@@ -5,7 +5,8 @@ Run again with the same ``output_dir``, each goes on from its checkpoint.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmill.plans.inputs import csv_lines, fund_updates, output_folder, raw_funds
+from fundmill.plans.inputs import csv_lines, output_folder, raw_funds
+from fundmill.sources.tables import input_path
 from fundmill.streaming.feeds import replay_deliveries, replay_updates
 from fundmill.streaming.fund_master import FundMaster
 from fundmill.streaming.ingest import CsvIngest
@@ -16,7 +17,8 @@ from fundmill.streaming.totals import AssetsByHouse, CategoryReturns
 
 
 def _replay(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.run(replay_updates(fund_updates(job.spark, data_dir), f"{job.folder}/landing"))
+    feed = input_path(job.spark, data_dir, "fund_updates")
+    return job.run(replay_updates(job.spark, feed, f"{job.folder}/landing"))
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -35,12 +35,17 @@ _READ_OPTIONS = {
 }
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, a single file or a folder of them."""
+def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where an input table lies: ``<data_dir>/<name>.parquet``, a single file or a folder of them."""
     path = f"{data_dir}/{name}.parquet"
     if not exists(spark, path):
         raise MissingInputError(f"The input table {name} is not at {path}.")
-    return spark.read.parquet(path)
+    return path
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, with whatever columns it has."""
+    return spark.read.parquet(input_path(spark, data_dir, name))
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet", **options: int | str) -> None:

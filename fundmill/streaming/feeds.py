@@ -43,15 +43,17 @@ def drop_copies(updates: DataFrame) -> DataFrame:
     return updates.mapInArrow(first_of_each, updates.schema).dropDuplicates(["update_id"])
 
 
-def replay_updates(updates: DataFrame, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a stored feed in several batches, to build a job's tables from the feed's history.
+def replay_updates(spark: SparkSession, feed: str, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Stream the stored ``feed`` in several batches, to build a job's tables from its history.
 
-    The rows are copied to ``landing`` once, unchanged, so that a second call resumes the replay.
+    A feed with too few files for that is first split into files in ``landing``, once, with its rows unchanged.
     """
-    spark = updates.sparkSession
-    if not is_finished(spark, landing):
-        write_table(updates, landing, maxRecordsPerFile=math.ceil(updates.count() / batches))
-    return update_stream(spark, landing, math.ceil(len(read_table(spark, landing).inputFiles()) / batches))
+    updates = spark.read.schema(UPDATE_SCHEMA).parquet(feed)
+    if len(updates.inputFiles()) < batches:
+        if not is_finished(spark, landing):
+            write_table(updates, landing, maxRecordsPerFile=math.ceil(updates.count() / batches))
+        feed, updates = landing, read_table(spark, landing)
+    return update_stream(spark, feed, math.ceil(len(updates.inputFiles()) / batches))
 
 
 def replay_deliveries(lines: DataFrame, landing: str, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:

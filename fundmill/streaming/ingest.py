@@ -9,6 +9,7 @@ from fundmill.scratch import scratch_scope
 from fundmill.sources.deliveries import number_lines
 from fundmill.sources.tables import is_finished, read_tables
 from fundmill.stages.cleaning import QUARANTINE, ingest_delivery
+from fundmill.streaming.feeds import csv_file_stream
 from fundmill.streaming.job import StreamJob
 
 
@@ -19,6 +20,9 @@ class CsvIngest(StreamJob):
     Each file is read by its own header, so no state passes from one batch to the next.
     """
 
+    def source(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
+        return csv_file_stream(self.spark, landing, files_per_batch)
+
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         return [self._for_each_batch(stream, self._ingest)]
 

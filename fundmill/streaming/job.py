@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fundmill.streaming.feeds import update_stream
+
 
 class StreamJob(ABC):
     """A stream and the tables that it maintains in ``folder``.
@@ -19,6 +21,13 @@ class StreamJob(ABC):
         self.folder = folder
         self.interval = interval
 
+    def initialise(self, raw: DataFrame) -> None:
+        """Store what the job needs from the raw fund list, unless that is done. Most jobs need nothing."""
+
+    def source(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
+        """The stream that the job reads from a landing folder."""
+        return update_stream(self.spark, landing, files_per_batch)
+
     @abstractmethod
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         """Start the job's queries, going on from their checkpoints."""

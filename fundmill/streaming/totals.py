@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundmill.frames import union_all
+from fundmill.errors import MissingInputError
+from fundmill.frames import cached, union_all
 from fundmill.functions.dates import utc_month
 from fundmill.functions.numeric import finite
 from fundmill.functions.text import horizon_label
@@ -38,9 +39,14 @@ class RunningTotals:
         self.members = KeyedTable(spark, f"{folder}/members", member_keys)
         self.totals = KeyedTable(spark, f"{folder}/totals", [*group_keys, "exponent"])
 
+    @property
+    def is_stored(self) -> bool:
+        """Whether there are stored totals."""
+        return self.totals.version is not None
+
     def initialise(self, members: DataFrame) -> None:
         """Store the members that there are before the first batch, unless that is done."""
-        if self.totals.version is None:
+        if not self.is_stored:
             self.members.replace(members, 0)
             self.totals.replace(self._add([self._entries(self.members.read(), "+")]), 0)
 
@@ -51,13 +57,10 @@ class RunningTotals:
         entries = [self._entries(new, "+")]
         if (old := self.members.lookup(new, before=version)) is not None:
             entries.append(self._entries(old, "-"))
-        differences = self._add(entries).persist()
-        try:
+        with cached(self._add(entries)) as differences:
             earlier = self.totals.lookup(differences, before=version)
             totals = differences if earlier is None else self._add([differences, earlier])
             self.totals.upsert(totals, version, delete_where=F.col("member_count") == 0)
-        finally:
-            differences.unpersist()
 
     def read(self) -> DataFrame:
         """Per group with a member: ``member_count``, ``value_count`` and the ``total`` of the values."""
@@ -97,6 +100,8 @@ class AssetsByHouse(StreamJob):
         self.totals.initialise(self._holdings(as_records(raw)).drop("update_id", "as_of"))
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
+        if not self.totals.is_stored:
+            raise MissingInputError(f"The job in {self.folder} has not been given the fund list to start from.")
         winners = winning_updates(self._holdings(stream)).drop("update_id", "as_of")
         return [self._for_each_batch(winners, self.totals.apply)]
 

@@ -8,10 +8,11 @@ import pytest
 
 from fundmill.clustering import tiers
 from fundmill.clustering.silhouette import group_silhouettes
-from fundmill.clustering.vectors import CLUSTER_FEATURES, pick_landmarks
+from fundmill.clustering.vectors import CLUSTER_FEATURES, add_up, pick_landmarks
 from fundmill.frames import local_frame
 from fundmill.functions.labels import RISK_NAMES, TIER_NAMES
 from fundmill.operators.scoring import RISK_ADJUSTED
+from fundmill.plans.clustering import kmeans_clusters
 from tests import brute_force
 from tests.comparison import assert_same_rows, stated_result
 from tests.helpers import column, rows
@@ -257,6 +258,20 @@ def test_clusters_do_not_depend_on_row_order_or_partitioning(spark, folders):
     assert rows(one.select("fund_key", "cluster")) == rows(other.select("fund_key", "cluster"))
 
 
+def test_a_fit_survives_losing_all_cached_blocks_before_every_pass(spark, answers, folders, monkeypatch):
+    def after_a_loss(*arguments):
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            blocks.removeRdd(cached, True)
+            losses.append(cached)
+        return add_up(*arguments)
+
+    expected, losses = answers.table("sample", "kmeans_clusters"), []
+    monkeypatch.setattr("fundmill.clustering.kmeans.add_up", after_a_loss)
+    assert_same_rows(kmeans_clusters(spark, folders["sample"]).toArrow(), expected)
+    assert losses
+
+
 def test_landmarks_find_rare_vectors_among_a_flood_of_copies(spark):
     vectors = spark.range(100_000).selectExpr("if(id < 5, double(id), -1D) AS x")
     assert sorted(pick_landmarks(vectors)[:, 0]) == [-1, 0, 1, 2, 3, 4]

@@ -7,26 +7,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fundmill.plans.streams import stream_ingest_csv
+from fundmill.cli import main
+from fundmill.plans.inputs import fund_updates, raw_funds
+from fundmill.plans.streams import stream_fund_master, stream_ingest_csv
 from fundmill.sources import keyed_table
 from fundmill.streaming import ingest
-from fundmill.streaming.feeds import csv_file_stream, update_stream
+from fundmill.streaming.catalogue import JOBS
+from fundmill.streaming.feeds import update_stream
 from fundmill.streaming.fund_master import FundMaster
-from fundmill.streaming.quality import FeedQuality
 from fundmill.streaming.scoring import LiveTopFunds, UpdateScorer
-from fundmill.streaming.totals import AssetsByHouse, CategoryReturns
+from fundmill.streaming.totals import AssetsByHouse
 from tests.comparison import assert_same_rows, stated_result
 from tests.helpers import column, fail_once, input_frame, rows
 from tests.made_up import LAYOUTS, awkward_tables, update
 
-JOBS = {
-    "stream_fund_master": FundMaster,
-    "stream_score_updates": UpdateScorer,
-    "stream_top_funds": LiveTopFunds,
-    "stream_amc_aum": AssetsByHouse,
-    "stream_category_returns": CategoryReturns,
-    "stream_missing_profile": FeedQuality,
-}
+UPDATE_JOBS = [name for name, job in JOBS.items() if job is not ingest.CsvIngest]
 
 
 @pytest.fixture
@@ -43,12 +38,11 @@ def arrive(spark, tmp_path):
     return land
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", UPDATE_JOBS)
 def test_a_crash_in_the_middle_of_a_batch_changes_nothing(spark, folders, tmp_path, arrive, monkeypatch, name):
     def restarted():
         job = JOBS[name](spark, str(tmp_path / "job"))
-        if hasattr(job, "initialise"):
-            job.initialise(spark.read.parquet(f"{folders['awkward']}/funds_raw.parquet"))
+        job.initialise(raw_funds(spark, folders["awkward"]))
         return job
 
     feed = awkward_tables()["fund_updates"][::-1]
@@ -58,7 +52,7 @@ def test_a_crash_in_the_middle_of_a_batch_changes_nothing(spark, folders, tmp_pa
         fail_once(monkeypatch, keyed_table, "write_table", when=lambda *_: True, after_call=True)
         with pytest.raises(StreamingQueryException, match="went away"):
             restarted().run(stream)
-    assert_same_rows(restarted().run(stream).toArrow(), stated_result(folders["awkward"], name))
+    assert_same_rows(restarted().run(stream).toArrow(), stated_result(folders["awkward"], f"stream_{name}"))
 
 
 def test_unusable_updates_are_quarantined(spark, tmp_path, arrive):
@@ -112,7 +106,7 @@ def test_text_files_are_ingested_as_they_land(spark, tmp_path):
     landing.mkdir()
     for name, content in arrivals.items():
         Path(landing, name).write_text(content)
-        funds = job.run(csv_file_stream(spark, str(landing)))
+        funds = job.run(job.source(str(landing)))
     assert rows(funds.select("file_name", "line_no", "std_dev")) == [("a.csv", 2, 2), ("a.csv", 3, 2), ("c.csv", 2, 7)]
     assert column(job.quarantined(), "reason", order="file_name") == ["misquoted_header", "too_many_fields"]
 
@@ -123,3 +117,28 @@ def test_a_replay_of_deliveries_resumes_without_doubling_rows(spark, folders, tm
         stream_ingest_csv(spark, folders["awkward"], str(tmp_path))
     resumed = stream_ingest_csv(spark, folders["awkward"], str(tmp_path))
     assert_same_rows(resumed.toArrow(), stated_result(folders["awkward"], "ingest_fund_csv"))
+
+
+def test_a_feed_of_many_files_is_replayed_where_it_lies(spark, folders, tmp_path):
+    fund_updates(spark, folders["awkward"]).repartition(6).write.parquet(str(tmp_path / "fund_updates.parquet"))
+    funds = stream_fund_master(spark, str(tmp_path), str(tmp_path / "job"))
+    assert_same_rows(funds.toArrow(), stated_result(folders["awkward"], "stream_fund_master"))
+    assert FundMaster(spark, str(tmp_path / "job")).table.version == 3
+    assert not (tmp_path / "job" / "landing").exists()
+
+
+def test_the_command_line_runs_a_stream_once_it_has_the_fund_list(folders, tmp_path, arrive, capsys):
+    arrive(update(1, 99, 1, amc_name="New House"))
+    command = ["stream", "amc_aum", "--landing", str(tmp_path / "landing"), "--output", str(tmp_path / "job")]
+    assert main(command) == 1
+    assert main([*command, "--data", folders["sparse"]]) == 0
+    printed = capsys.readouterr()
+    assert "fund list" in printed.err and "New House" in printed.out
+
+
+def test_a_long_stream_compacts_its_tables_without_changing_the_result(spark, folders, tmp_path, arrive):
+    feed, job = awkward_tables()["fund_updates"], AssetsByHouse(spark, str(tmp_path / "job"))
+    job.initialise(raw_funds(spark, folders["awkward"]))
+    streams = [arrive(*feed[number::12]) for number in range(12)]
+    assert_same_rows(job.run(streams[-1]).toArrow(), stated_result(folders["awkward"], "stream_amc_aum"))
+    assert job.totals.members.superseded()
