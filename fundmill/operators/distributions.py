@@ -40,10 +40,10 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int, limits: Limits =
         .withColumn("width", F.expr(f"(high - low) / {bins}"))
     )
     bin_no = F.expr(f"int(least(floor(try_divide(x - low + {TOLERANCE}, width)) + 1, {bins})) AS bin_no")
-    counts = values.join(F.broadcast(ranges), "column_name").groupBy("column_name", bin_no).count()
+    counts = to_local(values.join(F.broadcast(ranges), "column_name").groupBy("column_name", bin_no).count())
     return (
         ranges.withColumn("bin_no", F.expr(f"explode(sequence(1, {bins}))"))
-        .join(F.broadcast(counts), ["column_name", "bin_no"], "left")
+        .join(counts, ["column_name", "bin_no"], "left")
         .selectExpr(
             "column_name",
             "bin_no",
@@ -140,7 +140,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = local_frame(
         df.sparkSession, [(number, *pair) for number, pair in enumerate(pairs)], "pair int, col_a string, col_b string"
     )
-    return names.join(F.broadcast(statistics), "pair", "left").select(
+    return names.join(to_local(statistics), "pair", "left").select(
         "col_a",
         "col_b",
         F.expr("coalesce(pair_count, 0) AS pair_count"),

@@ -113,7 +113,7 @@ class Fills:
             lambda: _modes_and_medians(df, text_figures),
             lambda: medians(df, columns_of_type(df, NumericType, exclude)),
         )
-        return cls({**name_fills, **figure_fills}, {**number_fills, **figure_medians}, text_figures)
+        return cls({**name_fills, **figure_fills}, {**number_fills, **figure_medians}, list(figures))
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Fill and parse rows that are laid out like the table the fills were learned from."""
@@ -121,8 +121,9 @@ class Fills:
 
     def audit(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
         """One row per column: how many nulls and junk values :meth:`apply` replaces, and with what."""
+        text_figures = set(self.figures) & set(self.text)
         junk = [
-            F.count_if(is_junk(F.coalesce(name, F.lit(self.text[name])))) if name in self.figures else F.lit(0)
+            F.count_if(is_junk(F.coalesce(name, F.lit(self.text[name])))) if name in text_figures else F.lit(0)
             for name in columns
         ]
         nulls = [F.expr(f"count_if(`{name}` IS NULL)") for name in columns]

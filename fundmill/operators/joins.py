@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from fundmill.frames import to_local
+from fundmill.frames import present, to_local
+from fundmill.schema import ROW_IDS
 
 BROADCAST_LIMIT_SETTING = "spark.fundmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -63,7 +64,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_ways")
 
-    # Salting by input partition also splits exact copies, and a retried task repeats its choice.
-    spread = salted(rows, "pmod(spark_partition_id(), coalesce(_ways, 1))")
+    # Either salt splits exact copies, and a retried task repeats it. An id also lets filters through.
+    ids = present(rows, ROW_IDS)
+    scatter = f"hash({ids[0]})" if ids else "spark_partition_id()"
+    spread = salted(rows, f"pmod({scatter}, coalesce(_ways, 1))")
     copied = salted(lookup, "explode(sequence(0, coalesce(_ways, 1) - 1))")
     return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")

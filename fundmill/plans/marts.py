@@ -46,7 +46,7 @@ def _fact_table(funds: DataFrame, card: Scorecard = STANDARD, n: int = TOP_N) ->
     tiering, fact = concurrently(
         funds.sparkSession,
         lambda: learn_tiers(funds, standardiser),
-        lambda: marts.fact_funds(score(funds, card, bounds), n=n),
+        lambda: marts.fact_funds(flag_top(score(funds, card, bounds), n), n=n),
     )
     return select_present(tiering.label(fact), [*marts.FACT_COLUMNS, f"is_top{n}"])
 

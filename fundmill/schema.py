@@ -3,6 +3,9 @@
 FUND_KEY = "fund_key"
 LINE_KEY = ("file_name", "line_no")
 
+# Columns that tell apart the rows of one house, file or group of copies.
+ROW_IDS = (FUND_KEY, "fund_id", "line_no")
+
 TEXT_COLUMNS = ("scheme_name", "amc_name", "category", "sub_category", "fund_type", "fund_manager")
 RISK_FIGURES = ("sortino", "alpha", "std_dev", "beta", "sharpe")
 RETURNS = ("returns_1yr", "returns_3yr", "returns_5yr")

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM never compiles a longer method, so beyond this size Spark had better split the stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs repeat the same kinds of pass, whose generated code does not fit the default 100 entries.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,7 +14,7 @@ from tests.answers import Answers
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.buffer.pageSize": "2m",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a date taken in the session's zone shows up as wrong.

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from fundmill.operators.cleaning import clean
+from fundmill.operators.marts import fact_funds
+from fundmill.operators.ranking import flag_top
 from fundmill.plans.inputs import csv_lines, raw_funds
+from fundmill.scratch import materialise
 from fundmill.sources.deliveries import good_records, parse_records, typed_records
 from tests.answers import QUERIES
 from tests.helpers import physical_plan
@@ -28,6 +31,12 @@ def test_ranked_rows_never_pass_through_a_window_or_a_single_task(spark, folders
     assert not re.search("Window|SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def test_the_top_flag_reaches_the_scan_below_the_joins_of_the_fact_table(spark, as_if_large):
+    scored = materialise(spark.range(200).selectExpr("id AS fund_key", "id / 2 AS investment_score", "1D AS sharpe"))
+    plan = physical_plan(fact_funds(flag_top(scored)).where("is_top50"))
+    assert "GreaterThanOrEqual(investment_score,75.0)" in plan
+
+
 def test_the_widest_row_by_row_steps_stay_short_enough_for_the_jvm_to_compile(spark, folders, settings):
     settings("spark.sql.adaptive.enabled", "false")
     records = parse_records(csv_lines(spark, folders["sample"]))

@@ -58,8 +58,10 @@ def test_a_lookup_is_broadcast_only_up_to_the_limit(skewed, settings):
     assert "SortMergeJoin" in physical_plan(attach(skewed, lookup, ["house"]))
 
 
+@pytest.mark.parametrize("key", ["id", "fund_key"])
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_large_lookup_splits_the_hot_key_and_loses_no_row(skewed, as_if_large, how):
+def test_a_large_lookup_splits_the_hot_key_and_loses_no_row(skewed, as_if_large, how, key):
+    skewed = skewed.withColumnRenamed("id", key)
     lookup = skewed.where("house != '1'").groupBy("house").count()
     joined = attach(skewed, lookup, ["house"], how)
     assert rows(joined) == rows(skewed.join(lookup, "house", how))
