@@ -21,7 +21,7 @@ from fundmill.scratch import materialise
 FILE = "file_name"
 
 # The delivered figures that the standard score is made from.
-_FIGURES = (*RETURNS, "expense_ratio", "sharpe", "alpha", "std_dev")
+SCORED_FIGURES = (*RETURNS, "expense_ratio", "sharpe", "alpha", "std_dev")
 
 
 def score_each_file(records: DataFrame) -> DataFrame:
@@ -55,9 +55,9 @@ def _parse_figures(records: DataFrame) -> DataFrame:
 
     A file's column is text if any of its fields is junk, even in a record that is dropped.
     """
-    marked = records.select(*LINE_KEY, *_FIGURES, has_return(records).alias("is_kept"))
+    marked = records.select(*LINE_KEY, *SCORED_FIGURES, has_return(records).alias("is_kept"))
     text_fills = (
-        marked.unpivot([FILE, "is_kept"], list(_FIGURES), "column_name", "text")
+        marked.unpivot([FILE, "is_kept"], list(SCORED_FIGURES), "column_name", "text")
         .groupBy(FILE, "column_name", "text")
         .agg(F.count_if("is_kept").alias("count"))
         .groupBy(FILE, "column_name")
@@ -66,14 +66,14 @@ def _parse_figures(records: DataFrame) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(column_name, fill))) AS fills"))
     )
     kept = attach(marked.where("is_kept"), materialise(text_fills), [FILE])
-    filled = kept.selectExpr(*LINE_KEY, *(f"coalesce({name}, fills['{name}']) AS {name}" for name in _FIGURES))
-    return filled.withColumns({name: parse_number(F.col(name)) for name in _FIGURES})
+    filled = kept.selectExpr(*LINE_KEY, *(f"coalesce({name}, fills['{name}']) AS {name}" for name in SCORED_FIGURES))
+    return filled.withColumns({name: parse_number(F.col(name)) for name in SCORED_FIGURES})
 
 
 def _fill_medians(funds: DataFrame) -> DataFrame:
-    medians = group_quantiles(funds, FILE, {f"_median_{name}": (name, 0.5) for name in _FIGURES})
+    medians = group_quantiles(funds, FILE, {f"_median_{name}": (name, 0.5) for name in SCORED_FIGURES})
     beside = attach(funds, materialise(medians), [FILE])
-    return beside.selectExpr(*LINE_KEY, *(f"coalesce({name}, _median_{name}) AS {name}" for name in _FIGURES))
+    return beside.selectExpr(*LINE_KEY, *(f"coalesce({name}, _median_{name}) AS {name}" for name in SCORED_FIGURES))
 
 
 def _add_features(funds: DataFrame) -> DataFrame:

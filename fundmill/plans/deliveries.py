@@ -38,7 +38,7 @@ def score_each_csv_file(spark: SparkSession, data_dir: str, output_dir: str | No
     ``unscorable_files`` with the reason.
     """
     folder, lines = output_folder(spark, output_dir), csv_lines(spark, data_dir)
-    records = readable_records(lines, folder)
+    records = readable_records(lines, folder, per_file.SCORED_FIGURES)
     unscorable = per_file.unscorable_files(deliveries.file_headers(lines), records)
     scores, _ = concurrently(
         spark, lambda: per_file.score_each_file(records), lambda: write_table(unscorable, f"{folder}/unscorable_files")

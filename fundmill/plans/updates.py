@@ -44,7 +44,7 @@ def rescore_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_monthly_top_funds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The top 50 at the end of each past month, with late updates counted in the month they are about.
 
-    Months already stored under ``monthly_top_funds`` are not computed again.
+    Months already stored under ``monthly_top_funds`` are computed again only if the feed has grown for them.
     """
     folder = f"{output_folder(spark, output_dir)}/monthly_top_funds"
     return backfill_top_funds(raw_funds(spark, data_dir), fund_updates(spark, data_dir), folder)

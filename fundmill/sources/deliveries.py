@@ -4,6 +4,8 @@ A delivery is a table of ``(file_name, line_no, line_text)``. Each line is parse
 after its file's header has been joined to it, so a huge file is spread over tasks like any other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -88,26 +90,26 @@ def _layouts(lines: DataFrame, *extras: str) -> DataFrame:
     return materialise(file_headers(lines).selectExpr(*essentials, *extras))
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Every non-empty line after a header, with the fund columns picked out by name, as text.
+def parse_records(lines: DataFrame, columns: Sequence[str] = FUND_COLUMNS) -> DataFrame:
+    """Every non-empty line after a header, with the ``columns`` picked out by standard name, as text.
 
     ``problem`` says why a record is bad, and ``bad_line`` keeps its text; both are null for a good
     one. Unknown columns are ignored. Absent columns and missing markers are null.
     """
-    positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in FUND_COLUMNS)
+    positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in columns)
     body = _body_lines(lines.where("line_text != ''"), _layouts(lines, f"array({positions}) AS positions"))
     picked = body.select(
         *LINE_KEY,
         "problem",
         F.expr("if(problem IS NULL, NULL, line_text) AS bad_line"),
-        *(unescape(F.expr(f"get(fields, positions[{index}])")).alias(name) for index, name in enumerate(FUND_COLUMNS)),
+        *(unescape(F.expr(f"get(fields, positions[{index}])")).alias(name) for index, name in enumerate(columns)),
     )
-    return picked.withColumns({name: unless_missing(F.col(name)) for name in FUND_COLUMNS})
+    return picked.withColumns({name: unless_missing(F.col(name)) for name in columns})
 
 
 def good_records(records: DataFrame) -> DataFrame:
     """The readable rows of :func:`parse_records`."""
-    return records.where("problem IS NULL").select(*LINE_KEY, *FUND_COLUMNS)
+    return records.where("problem IS NULL").drop("problem", "bad_line")
 
 
 def bad_lines(records: DataFrame) -> DataFrame:

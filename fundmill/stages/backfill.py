@@ -3,10 +3,12 @@
 import logging
 from collections.abc import Collection
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundmill.files import read_json, write_json
 from fundmill.frames import concurrently, local_frame
 from fundmill.functions.dates import utc_month
 from fundmill.operators.cleaning import has_return, raw_inputs
@@ -15,10 +17,11 @@ from fundmill.operators.scoring import STANDARD
 from fundmill.operators.updates import is_valid, list_at_month_end, monthly_history
 from fundmill.schema import FUND_KEY, SCORE
 from fundmill.scratch import materialise, scratch_scope
-from fundmill.sources.tables import is_finished, read_tables, write_table
+from fundmill.sources.tables import read_tables, write_table
 
 log = logging.getLogger(__name__)
 
+_BUILT_FROM = "_built_from.json"
 _SCHEMA = (
     "month_start date, rank bigint, fund_key bigint, scheme_name string, investment_score double, fund_count bigint"
 )
@@ -27,25 +30,38 @@ _SCHEMA = (
 def backfill_top_funds(raw: DataFrame, updates: DataFrame, folder: str, redo: Collection[str] = ()) -> DataFrame:
     """Store the top funds of each month that has an update in ``<folder>/<first day>``, and return them all.
 
-    Each month's list is cleaned and scored by itself. Months that are already stored are left alone,
-    except for those in ``redo``, which are named like ``2024-03-01``.
+    Each month's list is cleaned and scored by itself. A stored month is left alone unless late updates
+    have arrived for it or an earlier month, or it is in ``redo``, named like ``2024-03-01``.
     """
     spark = raw.sparkSession
-    first_days = updates.where(is_valid()).select(utc_month(F.col("as_of")).alias("month")).distinct()
-    months = sorted(month for (month,) in first_days.selectExpr("string(month)").collect())
-    pending = [month for month in months if month in redo or not is_finished(spark, f"{folder}/{month}")]
+    states = _feed_states(updates)
+    pending = [
+        month
+        for month, state in states.items()
+        if month in redo or read_json(spark, f"{folder}/{month}/{_BUILT_FROM}") != state
+    ]
     if pending:
         narrow = raw.select(FUND_KEY, *raw_inputs(raw, ["scheme_name", *STANDARD.inputs]))
-        history = materialise(monthly_history(narrow, updates))
-        concurrently(spark, *(partial(_store_month, history, month, f"{folder}/{month}") for month in pending))
-    return read_tables(spark, [f"{folder}/{month}" for month in months]) if months else local_frame(spark, [], _SCHEMA)
+        with scratch_scope(spark):
+            history = materialise(monthly_history(narrow, updates))
+            concurrently(spark, *(partial(_store_month, history, month, states[month], folder) for month in pending))
+    return read_tables(spark, [f"{folder}/{month}" for month in states]) if states else local_frame(spark, [], _SCHEMA)
 
 
-def _store_month(history: DataFrame, month: str, path: str) -> None:
+def _feed_states(updates: DataFrame) -> dict[str, dict[str, int]]:
+    """For each month with a valid update, how many updates there are up to its end."""
+    per_month = updates.where(is_valid()).groupBy(utc_month(F.col("as_of")).alias("month")).count().orderBy("month")
+    counts = dict(per_month.selectExpr("string(month)", "count").collect())
+    return {month: {"updates": total} for month, total in zip(counts, accumulate(counts.values()), strict=True)}
+
+
+def _store_month(history: DataFrame, month: str, state: dict[str, int], folder: str) -> None:
     log.info("Scoring the fund list of %s", month)
     first_day = F.lit(month).cast("date")
     funds = list_at_month_end(history, first_day)
     fund_count = F.lit(funds.where(has_return(funds)).count()).cast("bigint")
     with scratch_scope(history.sparkSession):
         leaders = best_funds(funds, columns=["scheme_name", SCORE])
-        write_table(leaders.select(first_day.alias("month_start"), "*", fund_count.alias("fund_count")), path)
+        dated = leaders.select(first_day.alias("month_start"), "*", fund_count.alias("fund_count"))
+        write_table(dated, f"{folder}/{month}")
+    write_json(history.sparkSession, f"{folder}/{month}/{_BUILT_FROM}", state)

@@ -9,7 +9,7 @@ from fundmill.frames import concurrently, local_frame
 from fundmill.operators.cleaning import clean, has_return, standardise
 from fundmill.operators.profiling import missing_profile, nulls_in_row
 from fundmill.operators.validation import find_breaches
-from fundmill.schema import FIGURES, FINANCIAL_FIGURES, FUND_KEY, LINE_KEY
+from fundmill.schema import FIGURES, FINANCIAL_FIGURES, FUND_COLUMNS, FUND_KEY, LINE_KEY
 from fundmill.scratch import materialise
 from fundmill.sources.csv import infer_types
 from fundmill.sources.deliveries import bad_lines, good_records, parse_records, typed_records
@@ -47,9 +47,9 @@ def clean_list(
     return stored
 
 
-def readable_records(lines: DataFrame, output_dir: str) -> DataFrame:
+def readable_records(lines: DataFrame, output_dir: str, columns: Sequence[str] = FUND_COLUMNS) -> DataFrame:
     """Parse a delivery once, quarantine its bad lines, and return the good records with figures as text."""
-    records = materialise(parse_records(lines))
+    records = materialise(parse_records(lines, columns))
     write_table(bad_lines(records), f"{output_dir}/{QUARANTINE}")
     return good_records(records)
 

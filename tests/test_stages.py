@@ -156,7 +156,7 @@ def test_only_a_newer_update_reopens_a_closed_fund(spark, tmp_path):
         assert column(stored.read(), "update_id") == listed
 
 
-def test_a_backfill_goes_on_with_unfinished_months_and_redoes_only_named_ones(spark, tmp_path, monkeypatch):
+def test_a_backfill_goes_on_with_unfinished_months_and_redoes_only_named_or_outdated_ones(spark, tmp_path, monkeypatch):
     def files() -> dict[str, list[Path]]:
         return {month.name: sorted(month.glob("part-*")) for month in tmp_path.iterdir()}
 
@@ -173,3 +173,8 @@ def test_a_backfill_goes_on_with_unfinished_months_and_redoes_only_named_ones(sp
     backfill.backfill_top_funds(raw, updates, str(tmp_path), redo=["2024-01-01"])
     assert stopped["2024-01-01"] == resumed["2024-01-01"] != files()["2024-01-01"]
     assert resumed["2024-02-01"] == files()["2024-02-01"]
+
+    redone, late = files(), input_frame(spark, "fund_updates", [update(3, 3, 35, returns_1yr=3.0)])
+    months = backfill.backfill_top_funds(raw, updates.union(late), str(tmp_path))
+    assert column(months, "fund_count") == [2, 2, 2, 2]
+    assert redone["2024-01-01"] == files()["2024-01-01"]
