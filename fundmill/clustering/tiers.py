@@ -19,6 +19,7 @@ from fundmill.operators.ranking import number_few
 from fundmill.operators.scaling import Standardiser
 from fundmill.schema import CLUSTER, TIER
 
+# The numbers of clusters tried, and the k-means starts for each of them and for the chosen one.
 K_CANDIDATES = range(2, 10)
 SWEEP_STARTS = 10
 FINAL_STARTS = 15

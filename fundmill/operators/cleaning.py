@@ -14,6 +14,7 @@ from fundmill.operators.features import FEATURE_INPUTS, add_return_consistency,
 from fundmill.operators.imputation import Fills
 from fundmill.schema import FINANCIAL_FIGURES, FUND_KEY, RENAMES, RETURNS
 
+# The fewest and the most stars that a fund can have.
 RATING_RANGE = (0, 5)
 
 

@@ -51,10 +51,12 @@ FACT_COLUMNS = (
     *FUND_RANKS,
 )
 
+# The measures that the category, house and risk tables have in common, in column order.
 RETURN_MEASURES = ("avg_1yr_return", "avg_3yr_return", "avg_5yr_return")
 CATEGORY_MEASURES = (*RETURN_MEASURES, "avg_expense_ratio", "avg_sharpe", "avg_score")
 AMC_MEASURES = ("avg_composite_ret", "avg_expense_ratio", "avg_score")
 RISK_MEASURES = ("avg_return", "avg_std_dev", "avg_sharpe", "avg_expense_ratio", "avg_score")
+
 CUBE_DIMENSIONS = ("category", "fund_type", "sebi_risk_label", "fund_size_category")
 
 

@@ -20,6 +20,7 @@ class Measure:
     is_rounded: bool = True
 
 
+# The measures by the column names that the dashboard knows them under.
 MEASURES = {
     "avg_1yr_return": Measure("returns_1yr"),
     "avg_3yr_return": Measure("returns_3yr"),

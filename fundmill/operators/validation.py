@@ -10,6 +10,7 @@ from fundmill.functions.numeric import is_junk
 from fundmill.operators.cleaning import has_return, null_non_finite
 from fundmill.schema import FUND_KEY
 
+# The documented fund types.
 FUND_TYPES = ("Open-ended", "Close-ended", "Interval")
 
 
@@ -22,6 +23,7 @@ class Rule:
     is_broken: Callable[[Column], Column]
 
 
+# The documented types and ranges of the raw columns.
 RULES = (
     *(
         Rule(figure, "not_a_number", lambda value: is_junk(value.cast("string")))

@@ -45,12 +45,12 @@ def expense_return_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sharpe_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of Sharpe ratios, clamped to -2 and 4, in the six biggest categories."""
-    return exploration.sharpe_box_stats(cleaned(spark, data_dir, ["category", "sharpe"]))
+    return exploration.sharpe_box_stats(stored_clean(spark, data_dir, ["category", "sharpe"]))
 
 
 def sharpe_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The individual funds behind the outlier counts of ``sharpe_box_stats``, each marked low or high."""
-    return exploration.sharpe_outliers(cleaned(spark, data_dir, ["scheme_name", "category", "sharpe"]))
+    return exploration.sharpe_outliers(stored_clean(spark, data_dir, ["scheme_name", "category", "sharpe"]))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

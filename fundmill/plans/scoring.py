@@ -12,6 +12,7 @@ from fundmill.operators.scoring import STANDARD
 from fundmill.plans.cleaning import clean_funds
 from fundmill.plans.inputs import legacy_funds, output_folder, raw_funds, scored, stored_clean, tiered
 from fundmill.schema import CLUSTER, FUND_KEY, SCORE, TIER, TOP_FLAG
+from fundmill.scratch import materialise
 from fundmill.sources.tables import read_input, write_table
 from fundmill.stages.scoring import score_list
 
@@ -61,7 +62,7 @@ def rank_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_legacy_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and ranks for the older list, in which the weight of the absent alpha goes to the other features."""
-    funds = scoring.score(clean(legacy_funds(spark, data_dir), STANDARD.inputs))
+    funds = scoring.score(materialise(clean(legacy_funds(spark, data_dir), STANDARD.inputs)))
     return ranking.rank_funds(funds.select(FUND_KEY, SCORE, "positive_1yr"))
 
 

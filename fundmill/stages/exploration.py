@@ -16,6 +16,8 @@ EXPENSE_RANGE = (0, 5)
 SHARPE_RANGE = (-2, 4)
 
 BOX_PLOT_CATEGORIES = 6
+
+# The features of the correlation matrix, in the order of its rows.
 CORRELATED_FEATURES = (*RETURNS, "sharpe", "expense_ratio", "std_dev", "beta", "alpha", "rari", "composite_return")
 
 
