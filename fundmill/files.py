@@ -63,16 +63,21 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Save a small document, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Save a small file, replacing an earlier one."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=1, ensure_ascii=False).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Save a small document, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(document, indent=1, ensure_ascii=False).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any | None:
     """Load a document. One that is absent, or was cut off while being written, gives ``None``."""
     file_system, location = _locate(spark, path)

@@ -37,7 +37,12 @@ def attach(
 
 def attach_one_to_one(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """:func:`attach` for keys that are unique on both sides, so that none can be hot."""
-    return rows.join(F.broadcast(lookup) if _fits_broadcast(lookup) else lookup.hint("merge"), list(on), "left")
+    return rows.join(measured(lookup), list(on), "left")
+
+
+def measured(lookup: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it is found to be within the limit, and else for a sort-merge join."""
+    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup.hint("merge")
 
 
 def _fits_broadcast(df: DataFrame) -> bool:

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -21,18 +21,23 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fundmill-"))
     return context.getCheckpointDir()
 
 
-def _current_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder. It goes away when the application ends."""
     application = spark.sparkContext.applicationId
     with _roots_lock:
         if application not in _roots:
             _roots[application] = make_temporary_folder(spark, _shared_folder(spark))
-    return _scope.get() or _roots[application]
+    return _roots[application]
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or application_folder(spark)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -57,6 +62,16 @@ def materialise(df: DataFrame) -> DataFrame:
     Parquet is used in place of ``checkpoint()`` because later passes then read only the columns
     they need, and the optimiser knows the real size.
     """
-    path = scratch_path(df.sparkSession, "table")
+    return _stored_at(df, scratch_path(df.sparkSession, "table"))
+
+
+def materialise_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialise` what ``build`` returns, and free the scratch space that it used on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _stored_at(build(), path)
+
+
+def _stored_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

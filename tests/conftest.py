@@ -52,7 +52,15 @@ def as_if_large(settings):
 
 
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory) -> dict[str, str]:
+def sample_tables() -> Path:
+    """The folder that holds the sample tables at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def folders(tmp_path_factory, sample_tables) -> dict[str, str]:
     """Folders of input tables: the smallest sample data, and made-up tables for the edge cases."""
     built = {
         "awkward": made_up.awkward_tables(),
@@ -61,7 +69,7 @@ def folders(tmp_path_factory) -> dict[str, str]:
         "empty": {},
     }
     written = {name: made_up.write_tables(tmp_path_factory.mktemp(name), **tables) for name, tables in built.items()}
-    return {"sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"), **written}
+    return {"sample": str(sample_tables / "sf0.001"), **written}
 
 
 @pytest.fixture(scope="session")
