@@ -30,7 +30,7 @@ def attach(
     several tasks. Measuring reads the lookup, so pass one that is stored. A caller that has the
     ``count`` of rows per key already can pass it as ``key_counts``, which saves counting them.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return _salted_join(rows, lookup, on, how, rows.groupBy(*on).count() if key_counts is None else key_counts)
 
@@ -42,10 +42,11 @@ def attach_one_to_one(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) ->
 
 def measured(lookup: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it is found to be within the limit, and else for a sort-merge join."""
-    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup.hint("merge")
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("merge")
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a table, measured uncompressed, is within ``spark.fundmill.broadcastLimitBytes``."""
     widths = [f"{8 * (len(df.columns) + 1)}L"]
     widths += [
         f"coalesce(octet_length(string(`{field.name}`)), 0)"

@@ -1,12 +1,11 @@
 """The dashboard's star schema and aggregate tables, built from cleaned or scored funds."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmill.frames import concurrently, present, select_present
+from fundmill.frames import present, select_present
 from fundmill.functions.labels import sebi_risk_label
 from fundmill.functions.numeric import round_half_even
 from fundmill.functions.text import horizon_label, strip
@@ -15,8 +14,9 @@ from fundmill.operators.imputation import UNKNOWN
 from fundmill.operators.joins import attach, attach_one_to_one
 from fundmill.operators.labelling import add_risk_return_labels
 from fundmill.operators.measures import summarise
-from fundmill.operators.ranking import FUND_RANKS, flag_top, number_few, rank_funds, sequence_id
+from fundmill.operators.ranking import FUND_RANKS, competition_ranks, flag_top, missing_ranks, number_few, sequence_id
 from fundmill.schema import CLUSTER, FUND_KEY, RETURNS, SCORE, TIER, TOP_FLAG, TOP_N
+from fundmill.scratch import materialise
 
 DECIMALS = 3
 
@@ -66,11 +66,15 @@ def add_fund_id(funds: DataFrame, keys: Sequence[str] = (FUND_KEY,)) -> DataFram
 
 
 def fact_funds(scored: DataFrame, keys: Sequence[str] = (FUND_KEY,), n: int = TOP_N) -> DataFrame:
-    """One row per fund with a gapless id. Ranks and the top flag are derived if they are absent."""
-    ids, ranked = concurrently(
-        scored.sparkSession, partial(sequence_id, scored.select(*keys), keys, "fund_id"), partial(rank_funds, scored, n)
-    )
-    return select_present(attach_one_to_one(ranked, ids, keys), [*FACT_COLUMNS, f"is_top{n}"])
+    """One row per fund with a gapless id. Ranks and the top flag are derived if they are absent.
+
+    Ids and ranks are worked out on narrow rows, and come back to the wide ones in a single join.
+    """
+    ranks = missing_ranks(scored)
+    added = sequence_id(scored.select(*keys, *ranks.values()), keys, "fund_id")
+    if ranks:
+        added = materialise(competition_ranks(added, ranks).select(*keys, "fund_id", *ranks))
+    return select_present(flag_top(attach_one_to_one(scored, added, keys), n), [*FACT_COLUMNS, f"is_top{n}"])
 
 
 def agg_top_n(fact: DataFrame, n: int = TOP_N) -> DataFrame:

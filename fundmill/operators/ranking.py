@@ -1,16 +1,18 @@
 """Row numbers, ranks and top lists that never send a table of unknown size through one task."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmill.frames import concurrently
-from fundmill.operators.joins import attach
-from fundmill.schema import SCORE, TOP_N
+from fundmill.operators.joins import attach, fits_broadcast
+from fundmill.schema import SCORE, TOP_N, key_columns
 from fundmill.scratch import materialise
 
 Order = Sequence[Column | str]
@@ -40,9 +42,16 @@ def sequence_id(df: DataFrame, order: Order, name: str = "position") -> DataFram
 
 def running_count(df: DataFrame, order: Order, count: str, name: str) -> DataFrame:
     """Add up a column of counts over any amount of rows. ``order`` must leave no ties."""
-    sliced = df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _carry_over_slices(sliced.withColumn(name, F.sum(count).over(so_far)), name)
+
+    # A window over the slices would shuffle them again, so each task adds up its own sorted range.
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            yield batch.append_column(name, pc.cumulative_sum(batch[count], start=before))
+            before += pc.sum(batch[count], min_count=0).as_py()
+
+    summed = df.orderBy(*order).mapInArrow(add_up, f"{df.schema.toDDL()}, `{name}` bigint")
+    return _carry_over_slices(summed.withColumn("_slice", F.spark_partition_id()), name)
 
 
 def _carry_over_slices(sliced: DataFrame, name: str) -> DataFrame:
@@ -52,34 +61,42 @@ def _carry_over_slices(sliced: DataFrame, name: str) -> DataFrame:
     stored before their totals are read.
     """
     stored = materialise(sliced)
-    if len(stored.inputFiles()) <= 1:
-        return stored.drop("_slice")
     totals = dict(stored.groupBy("_slice").agg(F.max(name)).collect())
     offsets = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
     offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})[_slice]")
     return stored.withColumn(name, F.col(name) + offset).drop("_slice")
 
 
-def competition_ranks(df: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
+def competition_ranks(df: DataFrame, ranks: Mapping[str, str], keys: Sequence[str] = ()) -> DataFrame:
     """Add ``{rank name: column}`` ranks, highest first: ties share a rank and leave a gap, nulls come last.
 
     Only the distinct values are sorted, so a million tied rows cost as much as one, and the rows
-    themselves are not shuffled as long as the distinct values are few enough to broadcast.
+    themselves are not shuffled as long as the distinct values are few enough to broadcast. Beyond
+    that, wide rows are shuffled just once if their unique ``keys`` are named.
     """
 
     def sort_key(column: str) -> Column:
         return F.coalesce(F.col(column).cast("double") + 0.0, F.lit(-math.inf)).alias("_value")
 
-    def rank_values(name: str, column: str) -> DataFrame:
+    def rank_values(name: str, column: str) -> tuple[DataFrame, bool]:
         counted = running_count(df.groupBy(sort_key(column)).count(), [F.desc("_value")], "count", "_through")
-        return counted.selectExpr("_value", "count", f"_through - count + 1 AS `{name}`")
+        lookup = counted.selectExpr("_value", "count", f"_through - count + 1 AS `{name}`")
+        return lookup, fits_broadcast(lookup.drop("count"))
+
+    def with_ranks(rows: DataFrame) -> DataFrame:
+        for column, (lookup, is_small) in zip(ranks.values(), lookups, strict=True):
+            keyed, places = rows.select("*", sort_key(column)), lookup.drop("count")
+            if is_small:
+                rows = keyed.join(F.broadcast(places), "_value", "left").drop("_value")
+            else:
+                rows = attach(keyed, places, ["_value"], key_counts=lookup).drop("_value")
+        return rows
 
     lookups = concurrently(df.sparkSession, *(partial(rank_values, name, column) for name, column in ranks.items()))
-    ranked = df
-    for column, lookup in zip(ranks.values(), lookups, strict=True):
-        keyed = ranked.select("*", sort_key(column))
-        ranked = attach(keyed, lookup.drop("count"), ["_value"], key_counts=lookup).drop("_value")
-    return ranked
+    if not keys or all(is_small for _, is_small in lookups):
+        return with_ranks(df)
+    narrow = materialise(with_ranks(df.select(*keys, *set(ranks.values()))).select(*keys, *ranks))
+    return df.join(narrow.hint("merge"), list(keys), "left").select(*df.columns, *ranks)
 
 
 def rank_scores_within(
@@ -128,8 +145,12 @@ def flag_top(scored: DataFrame, n: int = TOP_N) -> DataFrame:
     return scored.withColumn(flag, F.col(SCORE) >= F.lit(top_threshold(scored, n)))
 
 
-def rank_funds(scored: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Add whichever of the :data:`FUND_RANKS` and the top flag a scored table lacks and has input for."""
+def missing_ranks(scored: DataFrame) -> dict[str, str]:
+    """Those of the :data:`FUND_RANKS` that a scored table lacks and has input for."""
     columns = scored.columns
-    missing = {name: column for name, column in FUND_RANKS.items() if column in columns and name not in columns}
-    return flag_top(competition_ranks(scored, missing), n)
+    return {name: column for name, column in FUND_RANKS.items() if column in columns and name not in columns}
+
+
+def rank_funds(scored: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Add the :func:`missing_ranks`, and the top flag unless it is there."""
+    return flag_top(competition_ranks(scored, missing_ranks(scored), key_columns(scored.columns)), n)

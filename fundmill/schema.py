@@ -1,5 +1,7 @@
 """Column names and table layouts that every job shares."""
 
+from collections.abc import Collection
+
 FUND_KEY = "fund_key"
 LINE_KEY = ("file_name", "line_no")
 
@@ -48,3 +50,8 @@ UPDATE_SCHEMA = (
     f"is_closed boolean, {RAW_FUND_FIELDS}"
 )
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
+
+
+def key_columns(columns: Collection[str]) -> tuple[str, ...]:
+    """Which of a table's columns identify a fund: its file and line, else its key, else none."""
+    return next((key for key in (LINE_KEY, (FUND_KEY,)) if set(key) <= set(columns)), ())

@@ -6,7 +6,7 @@ import pytest
 
 from fundmill.operators.cleaning import clean
 from fundmill.operators.marts import fact_funds
-from fundmill.operators.ranking import flag_top
+from fundmill.operators.ranking import flag_top, rank_funds
 from fundmill.plans.inputs import csv_lines, raw_funds
 from fundmill.scratch import materialise
 from fundmill.sources.deliveries import good_records, parse_records, typed_records
@@ -37,6 +37,14 @@ def test_the_top_flag_reaches_the_scan_below_the_joins_of_the_fact_table(spark,
     assert "GreaterThanOrEqual(investment_score,75.0)" in plan
 
 
+@pytest.mark.parametrize("add_ranks", [fact_funds, rank_funds])
+def test_wide_rows_are_shuffled_once_for_all_their_ranks(spark, as_if_large, add_ranks):
+    figures = (f"double(id % 7) AS {name}" for name in ("investment_score", "composite_return", "sharpe"))
+    scored = materialise(spark.range(200).selectExpr("id AS fund_key", "string(id) AS scheme_name", *figures))
+    shuffled = re.findall(r"\) Exchange\nInput.*", physical_plan(add_ranks(scored)))
+    assert sum("scheme_name" in columns for columns in shuffled) == 1
+
+
 def test_the_widest_row_by_row_steps_stay_short_enough_for_the_jvm_to_compile(spark, folders, settings):
     settings("spark.sql.adaptive.enabled", "false")
     records = parse_records(csv_lines(spark, folders["sample"]))

@@ -31,6 +31,16 @@ def test_ranks_equal_those_of_a_single_window(skewed, as_if_large):
     assert rows(competition_ranks(skewed, {"rank": "value"})) == rows(expected)
 
 
+@pytest.mark.parametrize("partitions", [2, 4, 200])
+@pytest.mark.parametrize("size", [250_000, 300_000])
+def test_ranks_of_many_distinct_values_while_partitions_are_coalesced(spark, settings, size, partitions):
+    settings("spark.sql.shuffle.partitions", partitions)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    table = spark.range(size, numPartitions=4).selectExpr("id", "double(xxhash64(id)) / 1e17 AS x")
+    ranked = competition_ranks(table, {"place": "x"}).toArrow().to_pandas()
+    assert len(ranked) == size and (ranked.place == ranked.x.rank(method="min", ascending=False)).all()
+
+
 def test_ranks_within_groups_equal_those_of_a_window(skewed, as_if_large):
     scored = skewed.dropna()
     expected = scored.select("*", F.rank().over(Window.partitionBy("house").orderBy(F.desc("value"))))
