@@ -1,12 +1,17 @@
-"""The NumPy arithmetic that tasks run on blocks of vectors.
+"""The NumPy arithmetic that tasks run on blocks of weighted vectors.
 
 The module is sent to the executors with each job, so it may import NumPy and Arrow only.
 
-*Moments* describe a set of vectors by their count, the sum of their squared lengths and their sum,
-in that order along the last axis. They add up across blocks and tasks.
+A *block* has a column per distinct vector. Its rows are the number of funds with that vector, their
+group number, and the coordinates. *Moments* describe a set of vectors by their count, the sum of
+their squared lengths and their sum, in that order. They add up across blocks and tasks.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import groupby
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -18,121 +23,206 @@ TIE_BREAK = 1e-12
 # Squared distances below this are rounding noise between equal vectors.
 _NOISE = 1e-11
 
-# Rows per block, so that its distances to some hundred centres take only a few megabytes.
-_BLOCK_ROWS = 2500
+# Vectors per block, and distances that are held at once; both keep the arrays in a processor's cache.
+_BLOCK_SIZE = 10_000
+_DISTANCES = 100_000
 
+# From a block to its vectors' group numbers, a row for each of several groupings that share one numbering.
+Grouper = Callable[[np.ndarray], np.ndarray]
+Keyed = tuple[np.ndarray, np.ndarray]
 
-def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The number of each vector's nearest centre."""
-    distances = vectors @ (-2 * centres.T)
-    distances += np.square(centres).sum(axis=1) + TIE_BREAK * np.arange(len(centres))
-    return distances.argmin(axis=1)
+
+def _parts(block: np.ndarray, targets: int) -> list[np.ndarray]:
+    step = max(16, _DISTANCES // max(targets, 1))
+    return [block[:, start : start + step] for start in range(0, block.shape[1], step)]
+
+
+def _terms(block: np.ndarray) -> np.ndarray:
+    return np.vstack([np.ones(block.shape[1]), np.square(block[2:]).sum(axis=0), block[2:]])
+
+
+def _to_squares(centres: np.ndarray) -> np.ndarray:
+    """The matrix that turns a vector's terms into its squared distances from the centres."""
+    return np.column_stack([np.square(centres).sum(axis=1), np.ones(len(centres)), -2 * centres])
 
 
-def _terms(vectors: np.ndarray) -> np.ndarray:
-    return np.vstack([np.ones(len(vectors)), np.square(vectors).sum(axis=1), vectors.T])
+def _to_untied_squares(centres: np.ndarray) -> np.ndarray:
+    matrix = _to_squares(centres)
+    matrix[:, 0] += TIE_BREAK * np.arange(len(centres))
+    return matrix
 
 
-def _moments(terms: np.ndarray, slots: np.ndarray, size: int) -> np.ndarray:
-    return np.column_stack([np.bincount(slots, row, size) for row in terms])
+def nearest(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each vector's nearest centre."""
+    matrix = _to_untied_squares(centres).T
+    return np.concatenate([(terms.T @ matrix).argmin(axis=1) for terms in _parts(_terms(block), len(centres))])
 
 
-def cluster_moments(vectors: np.ndarray, candidates: Sequence[np.ndarray]) -> np.ndarray:
+def cluster_moments(block: np.ndarray, candidates: Sequence[np.ndarray]) -> np.ndarray:
     """Moments of the vectors nearest each centre, for several sets of centres, stacked."""
-    terms = _terms(vectors)
-    return np.vstack([_moments(terms, nearest(vectors, centres), len(centres)) for centres in candidates])
+    terms, stacked = _terms(block), []
+    for k, alike in groupby(candidates, len):
+        matrix = np.vstack(list(map(_to_untied_squares, alike)))
+        moments = np.zeros_like(matrix)
+        for part, weights in zip(_parts(terms, len(matrix)), _parts(block[:1], len(matrix)), strict=True):
+            squares = (matrix @ part).reshape(-1, k, part.shape[1])
+            is_nearest = (squares == squares.min(axis=1, keepdims=True)).reshape(len(matrix), -1)
+            moments += is_nearest.astype(float) @ (part * weights).T
+        stacked.append(moments)
+    return np.vstack(stacked)
+
+
+def _scrambled(rows: Iterable[np.ndarray], seed: int) -> np.ndarray:
+    """A 64-bit hash of each column of whole numbers."""
+    state = np.array([seed], np.uint64)
+    for row in rows:
+        state = (state + row.astype(np.int64).view(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
+        state = (state ^ (state >> 29)) * np.uint64(0x94D049BB133111EB)
+        state ^= state >> 32
+    return state
+
+
+def race(block: np.ndarray, known: np.ndarray, size: int, seed: int, eligible: Callable | None) -> Keyed:
+    """The finishing times and vectors of the first ``size`` in a race of exponential clocks.
+
+    A clock's rate is the vector's weight times its squared distance from the ``known`` points, so
+    the winners are a D² sample. Chance comes from a hash of the vector, which makes the sample
+    independent of order and partitioning. Rounding first hides the last-bit noise of z-scores.
+    """
+    rates = block[0] * (eligible(block) if eligible else 1)
+    if len(known):
+        squares = np.square(block[2:].T - known[nearest(block, known)]).sum(axis=1)
+        rates = rates * np.where(squares > _NOISE + TIE_BREAK * len(known), squares, 0)
+    running = block[:, rates > 0]
+    chances = ((_scrambled(np.rint(running[2:] * 1e5), seed) >> 11) + 0.5) / 2**53
+    return earliest((-np.log(chances) / rates[rates > 0], running[2:].T), size=size)
+
 
+def earliest(*results: Keyed, size: int) -> Keyed:
+    """Merge results of :func:`race`."""
+    times, vectors = map(np.concatenate, zip(*results, strict=True))
+    first = np.argsort(times, kind="stable")[:size]
+    return times[first], vectors[first]
 
-def by_centres(block: np.ndarray, candidates: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+
+def by_centres(block: np.ndarray, candidates: Sequence[np.ndarray]) -> np.ndarray:
     """Group a block once for each set of centres."""
-    return block, [nearest(block, centres) for centres in candidates]
+    firsts = np.cumsum([0, *map(len, candidates[:-1])])
+    return np.array([nearest(block, centres) for centres in candidates]) + firsts[:, None]
 
 
-def by_last_column(block: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Group a block by the group numbers that it carries after its coordinates."""
-    return block[:, :-1], [block[:, -1].astype(np.intp)]
+def by_own_group(block: np.ndarray) -> np.ndarray:
+    """Group a block by the group numbers that it carries."""
+    return block[1:2].astype(np.intp)
 
 
-def cell_moments(block: np.ndarray, grouper: Callable, landmarks: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
-    """Moments per grouping, group and nearest landmark. ``sizes`` are the groupings' numbers of groups."""
-    vectors, groupings = grouper(block)
-    terms, cells, width = _terms(vectors), nearest(vectors, landmarks), len(landmarks)
-    return np.vstack(
-        [_moments(terms, groups * width + cells, size * width) for groups, size in zip(groupings, sizes, strict=True)]
-    )
+def in_groups(block: np.ndarray, grouper: Grouper, chosen: np.ndarray) -> np.ndarray:
+    """Whether each vector is in a group for which ``chosen`` is true."""
+    return chosen[grouper(block)].any(axis=0)
+
 
+def by_key(*tables: Keyed, combine: np.ufunc) -> Keyed:
+    """Merge tables of keys and rows into one with sorted, distinct keys."""
+    keys, rows = map(np.concatenate, zip(*tables, strict=True))
+    order = np.argsort(keys, kind="stable")
+    distinct, firsts = np.unique(keys[order], return_index=True)
+    return distinct, combine.reduceat(rows[order], firsts)
 
-def distance_terms(cells: np.ndarray, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Prepare :func:`cell_moments`, shaped (group, cell, moment), for :func:`silhouette_sums`.
 
-    The first matrix maps a vector's terms to the square of its mean distance from each occupied
-    cell. The second says how many members each of those cells has in each group.
+def cell_moments(block: np.ndarray, grouper: Grouper, groups: int, landmarks: np.ndarray) -> Keyed:
+    """For each cell, its members in every group, and then their summed products of any two terms.
+
+    A cell is the vectors that share their nearest landmark and their group in every grouping.
+    """
+    groupings, terms = grouper(block), _terms(block)
+    membership = np.zeros((groups, block.shape[1]))
+    np.put_along_axis(membership, groupings, 1, axis=0)
+    first, second = np.triu_indices(len(terms))
+    rows = np.vstack([membership, terms[first] * terms[second]]) * block[0]
+    return by_key((_scrambled([nearest(block, landmarks), *groupings], 1), rows.T), combine=np.add)
+
+
+def cell_radii(block: np.ndarray, grouper: Grouper, landmarks: np.ndarray, means: Keyed) -> Keyed:
+    """For each cell, the distance from its mean to its farthest member."""
+    keys = _scrambled([nearest(block, landmarks), *grouper(block)], 1)
+    places = np.searchsorted(means[0], keys).clip(max=len(means[0]) - 1)
+    return by_key((places, np.linalg.norm(block[2:].T - means[1][places], axis=1)), combine=np.maximum)
+
+
+def _distance_bounds(block: np.ndarray, products: np.ndarray, radii: np.ndarray) -> list[np.ndarray]:
+    """By cell and vector: the least and greatest possible mean distance, and the root mean square distance.
+
+    The cells' mean ``products`` give the mean and variance of the squared distance, and their radii
+    its range. Among all distributions with those, the mean root is lowest and highest for one of two
+    points of which one is an end of the range (the Markov-Krein theorem).
     """
-    group, cell = np.nonzero(cells[:, :, 0])
-    occupied = cells[group, cell]
-    # Most cells lie wholly in one group of each grouping, and their distance is needed only once.
-    is_whole = occupied[:, 0] == cells[: sizes[0], :, 0].sum(axis=0)[cell]
-    identity = np.where(is_whole, cell, -1 - np.arange(len(cell)))
-    _, first, column = np.unique(identity, return_index=True, return_inverse=True)
-    members = np.zeros((len(first), len(cells)))
-    members[column, group] = occupied[:, 0]
-
-    averages = occupied[first].T / occupied[first, 0]
-    mean_squares, means = averages[1], averages[2:]
-    lengths = np.square(means).sum(axis=0)
-    # To second order, only the variance across the line of sight adds to the mean distance.
-    across = (mean_squares - lengths) * (1 - 1 / len(means))
-    return np.vstack([lengths + across - _NOISE, np.ones(len(first)), -2 * means]), members
+    terms = _terms(block)
+    factors = _to_squares(block[2:].T).T
+    first, second = np.triu_indices(len(terms))
+    mean = products[:, : len(terms)] @ factors
+    variance = products @ (factors[first] * factors[second] * np.where(first == second, 1, 2)[:, None]) - mean * mean
+    to_centre = _to_squares(products[:, 2 : len(terms)]) @ terms
+    mean, to_centre = (np.maximum((squares - _NOISE).astype(np.float32), 0) for squares in (mean, to_centre))
+    to_centre, reach = np.sqrt(to_centre), radii.astype(np.float32)[:, None]
+
+    near, far = np.maximum(to_centre - reach, 0), to_centre + reach
+    below, above = np.maximum(mean - near * near, 0), np.maximum(far * far - mean, 0)
+    spread = np.clip(variance.astype(np.float32) / (below * above + 1e-30), 0, 1)
+    lowest = near + below / (np.sqrt(mean + spread * above) + near + 1e-30)
+    highest = far - above / (np.sqrt(mean - spread * below) + far + 1e-30)
+    return [lowest, highest, np.sqrt(mean)]
 
 
 def silhouette_sums(
-    block: np.ndarray, grouper: Callable, sizes: Sequence[int], to_squares: np.ndarray, members: np.ndarray
+    block: np.ndarray, grouper: Grouper, sizes: Sequence[int], cells: np.ndarray, radii: np.ndarray
 ) -> np.ndarray:
-    """The sum of the vectors' silhouettes per grouping and group."""
-    vectors, groupings = grouper(block)
-    distances = _terms(vectors).T @ to_squares
-    np.sqrt(np.maximum(distances, 0, out=distances), out=distances)
-    ends = np.cumsum(sizes)[:-1]
-    totals, counts = np.hsplit(distances @ members, ends), np.split(members.sum(axis=0), ends)
-    return np.concatenate(list(map(_group_sums, groupings, totals, counts)))
-
-
-def _group_sums(groups: np.ndarray, totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Silhouettes summed per group, from each vector's total distance to each group."""
-    rows, peers = np.arange(len(groups)), counts[groups] - 1
-    own = totals[rows, groups] / np.maximum(peers, 1)
-    means = np.divide(totals, counts, out=np.full_like(totals, np.inf), where=counts > 0)
-    means[rows, groups] = np.inf
-    other = means.min(axis=1)
-    scale = np.maximum(own, other)
-    silhouettes = np.divide(other - own, scale, out=np.zeros(len(rows)), where=(peers > 0) & (scale > 0))
-    return np.bincount(groups, silhouettes, len(counts))
-
+    """Three rows with a column per group: a lower bound, an estimate and an upper bound of its summed silhouettes.
 
-def _matrix(columns: Iterable[pa.Array]) -> np.ndarray:
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+    ``sizes`` are the groupings' numbers of groups, and ``cells`` the rows of :func:`cell_moments`.
+    """
+    members, products = cells[:, : sum(sizes)].T, cells[:, sum(sizes) :] / cells[:, [sum(sizes)]]
+    weights = members.astype(np.float32)
+    parts = [[weights @ bound for bound in _distance_bounds(p, products, radii)] for p in _parts(block, len(cells))]
+    lowest, highest, root = np.concatenate(parts, axis=2, dtype=float)
+    # To second order, the inverse root of the true shortfall lies midway between those of the two extremes.
+    large, small = np.sqrt(np.maximum(root - lowest, 0)), np.sqrt(np.maximum(root - highest, 0))
+    likely = root - np.square(2 * large * small / (large + small + 1e-30))
+
+    sums = np.zeros((3, len(members)))
+    for groups, end, size in zip(grouper(block), np.cumsum(sizes), sizes, strict=True):
+        span = slice(end - size, end)
+        for row, (own, other) in enumerate([(highest, lowest), (likely, likely), (lowest, highest)]):
+            values = _silhouettes(groups - span.start, own[span], other[span], members[span].sum(axis=1))
+            sums[row, span] = np.bincount(groups - span.start, values * block[0], size)
+    return sums
+
+
+def _silhouettes(groups: np.ndarray, to_own: np.ndarray, to_others: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Silhouettes from each vector's total distance to each group. A fund is no peer of itself."""
+    columns, peers = np.arange(len(groups)), counts[groups] - 1
+    own = to_own[groups, columns] / np.maximum(peers, 1)
+    means = np.divide(to_others, counts[:, None], out=np.full_like(to_others, np.inf), where=counts[:, None] > 0)
+    means[groups, columns] = np.inf
+    other = means.min(axis=0)
+    scale = np.maximum(own, other)
+    return np.divide(other - own, scale, out=np.zeros(len(groups)), where=(peers > 0) & (scale > _NOISE))
 
 
-def placer(centres: np.ndarray, anchors: np.ndarray) -> Callable[..., pa.Array]:
-    """A function from coordinate columns to each row's nearest centre and squared distance to its anchor."""
+def fold_blocks(batches: Iterable[pa.RecordBatch], kernel: Callable, combine: Callable) -> Iterator[pa.RecordBatch]:
+    """Combine a kernel's results over the blocks of a partition into one row."""
+    blocks = (
+        np.array([column.to_numpy() for column in batch.slice(start, _BLOCK_SIZE).columns])
+        for batch in batches
+        for start in range(0, batch.num_rows, _BLOCK_SIZE)
+    )
+    return _as_row(map(kernel, blocks), combine)
 
-    def place(*columns: pa.Array) -> pa.Array:
-        vectors = _matrix(columns)
-        numbers = nearest(vectors, centres)
-        distances = np.square(vectors - anchors[numbers]).sum(axis=1)
-        return pa.StructArray.from_arrays([numbers.astype(np.int32), distances], ["cluster", "squared_distance"])
 
-    return place
+def fold_rows(batches: Iterable[pa.RecordBatch], combine: Callable) -> Iterator[pa.RecordBatch]:
+    """Combine rows of :func:`fold_blocks` into one."""
+    return _as_row((pickle.loads(row.as_py()) for batch in batches for row in batch["result"]), combine)
 
 
-def add_up_partition(batches: Iterable[pa.RecordBatch], kernel: Callable) -> Iterator[pa.RecordBatch]:
-    """Sum a kernel's results over a partition, and emit the non-zero entries as ``(slot, value)``."""
-    total = None
-    for batch in batches:
-        vectors = _matrix(batch.columns)
-        for start in range(0, len(vectors), _BLOCK_ROWS):
-            result = kernel(vectors[start : start + _BLOCK_ROWS]).ravel()
-            total = result if total is None else total + result
-    if total is not None:
-        slots = np.flatnonzero(total)
-        yield pa.record_batch({"slot": slots, "value": total[slots]})
+def _as_row(results: Iterator[Any], combine: Callable) -> Iterator[pa.RecordBatch]:
+    if (first := next(results, None)) is not None:
+        yield pa.record_batch({"result": [pickle.dumps(reduce(combine, results, first))]})

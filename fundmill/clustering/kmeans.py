@@ -1,13 +1,12 @@
 """k-means for many starts and many values of k in shared passes over the data.
 
-Choosing k takes 80 fits and the final model 15 more. MLlib would scan the table for every
-iteration of each. Here a pass serves all fits at once, and most iterations need no pass:
-
-1. One pass sums all vectors into a few hundred cells around landmarks.
-2. Each k-means++ start is run to convergence on those weighted cells, as k-means|| does for its
-   seeding (Bahmani et al., 2012).
-3. One pass measures every start on all vectors. The best start of each k then goes through Lloyd's
-   iterations on all vectors until its centres stop moving.
+Choosing k takes 80 fits and the final model 15. MLlib would scan the table for every iteration of
+each. Here one pass serves all fits at once:
+
+1. Seeding is k-means|| (Bahmani et al., 2012). A few passes draw candidates from all vectors by
+   their squared distance from those drawn before, which finds small, remote groups. Each start
+   reduces the weighted candidates to its k first centres.
+2. Every start then goes through Lloyd's iterations on all vectors until its centres stop moving.
 """
 
 import logging
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.clustering import kernels
-from fundmill.clustering.vectors import add_up, pick_landmarks
+from fundmill.clustering.vectors import Vectors
 from fundmill.frames import computed_once
 from fundmill.schema import CLUSTER
 
@@ -29,6 +28,10 @@ log = logging.getLogger(__name__)
 SEED = 42
 MAX_ITERATIONS = 300
 
+# The rounds of k-means|| and its oversampling: the candidates that each round draws for all starts together.
+SEEDING_ROUNDS = 5
+DRAWS_PER_ROUND = 128
+
 # A fit has converged when the squared movements of its centres add up to no more than this.
 CONVERGED = 1e-4
 
@@ -63,71 +66,80 @@ class Clustering:
         return max(float(self.moments[:, 1].sum() + cross), 0.0)
 
 
-def measure(vectors: DataFrame, candidates: Sequence[np.ndarray]) -> list[Clustering]:
+def measure(vectors: Vectors, candidates: Sequence[np.ndarray]) -> list[Clustering]:
     """Cluster all vectors around each set of centres, in one pass."""
-    width = len(vectors.columns) + 2
-    if not any(map(len, candidates)):
-        return [Clustering(centres, np.zeros((0, width))) for centres in candidates]
+    if vectors.is_empty or not any(map(len, candidates)):
+        return [Clustering(centres, np.zeros((len(centres), vectors.dimensions + 2))) for centres in candidates]
     ends = np.cumsum([len(centres) for centres in candidates])
-    kernel = partial(kernels.cluster_moments, candidates=list(candidates))
-    moments = add_up(vectors, kernel, (ends[-1], width))
+    moments = vectors.fold(partial(kernels.cluster_moments, candidates=list(candidates)))
     return [Clustering(*pair) for pair in zip(candidates, np.split(moments, ends[:-1]), strict=True)]
 
 
-def summarise(vectors: DataFrame) -> Clustering:
-    """All vectors as occupied cells around landmarks; one per different vector if those are few."""
-    (cells,) = measure(vectors, [pick_landmarks(vectors)])
+def seed_candidates(vectors: Vectors, largest_k: int = 1, seed: int = SEED) -> Clustering:
+    """The candidates of k-means||, each with the vectors nearest to it.
+
+    They outnumber ``largest_k`` unless the table has no more different vectors, and then they are all of them.
+    """
+    drawn = np.empty((0, vectors.dimensions))
+    for number in range(0 if vectors.is_empty else SEEDING_ROUNDS):
+        known, size = len(drawn), max(DRAWS_PER_ROUND, 2 * largest_k)
+        drawn = vectors.draw(drawn, size, seed + number)
+        if len(drawn) < known + size:
+            break
+    (cells,) = measure(vectors, [drawn])
     occupied = cells.sizes > 0
     return Clustering(cells.centres[occupied], cells.moments[occupied])
 
 
-def best_fits(
-    vectors: DataFrame, cells: Clustering, ks: Sequence[int], starts: int, seed: int = SEED
+def fit_starts(
+    vectors: Vectors, candidates: Clustering, ks: Sequence[int], starts: range, seed: int = SEED
 ) -> list[Clustering]:
-    """For each k, the converged fit from the best of ``starts`` starts. No k may exceed the number of cells."""
-    candidates = [_start(cells, k, np.random.default_rng([seed, k, number])) for k in ks for number in range(starts)]
-    # Many starts end in the same optimum, which only has to be measured once.
-    measured = measure(vectors, list({centres.round(9).tobytes(): centres for centres in candidates}.values()))
-    leaders = [
-        min((fit for fit in measured if len(fit.centres) == k), key=lambda fit: (not fit.sizes.all(), fit.inertia))
-        for k in ks
-    ]
-    return _converge(vectors, leaders)
-
-
-def _start(cells: Clustering, k: int, random: np.random.Generator) -> np.ndarray:
-    """Centres from one k-means++ start on the weighted cells, sorted by their coordinates."""
-    points, weights = cells.means, cells.sizes
-    centres, gaps, odds = [], np.full(len(points), np.inf), weights
+    """The converged fits of the numbered ``starts`` for each k. No k may exceed the number of candidates.
+
+    Starts that come to have the same centres go on as one. A fit stops short of a step that would empty a cluster.
+    """
+    moving = [_start(candidates, k, np.random.default_rng([seed, k, number])) for k in ks for number in starts]
+    fits, finished = measure(vectors, moving), []
+    for iteration in range(1, MAX_ITERATIONS):
+        finished += [fit for fit in fits if fit.movement <= CONVERGED]
+        fits = list({fit.means.round(9).tobytes(): fit for fit in fits if fit.movement > CONVERGED}.values())
+        if not fits:
+            break
+        log.debug("k-means iteration %d for %d starts", iteration, len(fits))
+        stepped = measure(vectors, [fit.means for fit in fits])
+        finished += [fit for fit, step in zip(fits, stepped, strict=True) if not step.sizes.all()]
+        fits = [step for step in stepped if step.sizes.all()]
+    return finished + fits
+
+
+def best_fit(fits: Sequence[Clustering], k: int) -> Clustering:
+    """Of the fits with ``k`` centres, the one with the lowest inertia; the first of those that only rounding parts."""
+    alike = [fit for fit in fits if len(fit.centres) == k]
+    usable = [fit for fit in alike if fit.sizes.all()] or alike
+    lowest = min(fit.inertia for fit in usable)
+    return next(fit for fit in usable if fit.inertia <= lowest * (1 + 1e-9))
+
+
+def _start(candidates: Clustering, k: int, random: np.random.Generator) -> np.ndarray:
+    """First centres by greedy k-means++ and Lloyd's iterations on the weighted candidates, sorted by coordinates."""
+    points, weights = candidates.means, candidates.sizes
+    chosen, gaps, odds = [], np.full(len(points), np.inf), weights
     for _ in range(k):
-        centres.append(points[random.choice(len(points), p=odds / odds.sum())])
-        gaps = np.minimum(gaps, np.square(points - centres[-1]).sum(axis=1))
-        odds = weights * gaps
-    centres = np.array(centres)
+        trials = random.choice(len(points), 2 + int(np.log(k)) if chosen else 1, p=odds / odds.sum())
+        outcomes = np.minimum(gaps, np.square(points - points[trials, None]).sum(axis=2))
+        best = (outcomes @ weights).round(6).argmin()
+        chosen.append(trials[best])
+        gaps, odds = outcomes[best], weights * outcomes[best]
+    centres, block = points[chosen], np.vstack([weights, np.zeros(len(points)), points.T])
     for _ in range(MAX_ITERATIONS):
-        fit = Clustering(centres, np.eye(k)[kernels.nearest(points, centres)].T @ cells.moments)
+        fit = Clustering(centres, kernels.cluster_moments(block, [centres]))
         if fit.movement == 0:
             break
         centres = fit.means
     return centres[np.lexsort(centres.round(6).T[::-1])]
 
 
-def _converge(vectors: DataFrame, fits: Sequence[Clustering]) -> list[Clustering]:
-    """Lloyd's iterations for all fits together. A fit stops short of a step that would empty a cluster."""
-    fits = list(fits)
-    moving = [index for index, fit in enumerate(fits) if fit.movement > CONVERGED]
-    for iteration in range(1, MAX_ITERATIONS):
-        if not moving:
-            break
-        log.debug("k-means iteration %d for k in %s", iteration, [len(fits[index].centres) for index in moving])
-        stepped = dict(zip(moving, measure(vectors, [fits[index].means for index in moving]), strict=True))
-        accepted = {index: fit for index, fit in stepped.items() if fit.sizes.all()}
-        fits = [accepted.get(index, fit) for index, fit in enumerate(fits)]
-        moving = [index for index, fit in accepted.items() if fit.movement > CONVERGED]
-    return fits
-
-
-def refine(vectors: DataFrame, centres: np.ndarray) -> tuple[Clustering, int]:
+def refine(vectors: Vectors, centres: np.ndarray) -> tuple[Clustering, int]:
     """Plain Lloyd's iterations from given centres. Returns the clustering around the last ones, and the iterations."""
     (fit,) = measure(vectors, [centres])
     iterations, movement = 0, np.inf
@@ -138,11 +150,24 @@ def refine(vectors: DataFrame, centres: np.ndarray) -> tuple[Clustering, int]:
 
 
 def assign(df: DataFrame, columns: Sequence[str], centres: Sequence, anchors: Sequence | None = None) -> DataFrame:
-    """Add ``cluster``, the number of the nearest centre, and the ``squared_distance`` to it.
+    """Add ``cluster``, the number of the nearest centre, and the ``squared_distance`` to it, without Python.
 
     With ``anchors``, one point per centre, the distance is measured to the cluster's anchor instead.
-    Rows are placed by the very code that fitted the centres, so the two cannot disagree.
+    A tie goes to the lowest number. Without centres both columns are null.
     """
-    place = kernels.placer(np.asarray(centres), np.asarray(centres if anchors is None else anchors))
-    placed = F.arrow_udf(place, f"{CLUSTER} int, squared_distance double")(*columns)
-    return df.withColumn("_placed", computed_once(placed)).select(*df.columns, "_placed.*")
+    if not len(centres):
+        return df.selectExpr("*", f"int(NULL) AS {CLUSTER}", "double(NULL) AS squared_distance")
+
+    def remoteness(number: int, centre: list[float]) -> str:
+        """The squared distance less the vector's squared length, which is the same for every centre."""
+        constant = sum(x * x for x in centre) + kernels.TIE_BREAK * number
+        terms = " + ".join(f"`{name}` * {-2 * x!r}D" for name, x in zip(columns, centre, strict=True))
+        return f"struct({constant!r}D + {terms} AS remoteness, {number} AS number)"
+
+    def square(name: str, coordinates: list[float]) -> str:
+        return f"pow(`{name}` - get(array({', '.join(f'{x!r}D' for x in coordinates)}), {CLUSTER}), 2)"
+
+    options = ", ".join(remoteness(number, centre) for number, centre in enumerate(np.asarray(centres).tolist()))
+    squares = map(square, columns, np.asarray(centres if anchors is None else anchors).T.tolist())
+    placed = df.withColumn(CLUSTER, computed_once(F.expr(f"array_min(array({options})).number")))
+    return placed.withColumn("squared_distance", F.expr(" + ".join(squares)))

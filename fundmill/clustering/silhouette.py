@@ -1,15 +1,16 @@
-"""Euclidean silhouettes of all funds, in time linear in their number.
+"""Euclidean silhouettes of all funds, within a proven error and without comparing all pairs.
 
 A fund's silhouette compares its mean distance to its own group with that to the nearest other one.
-Exactly, that takes all pairs of funds. Here each group is summed into small cells, and the mean
-distance to a cell's members is worked out from the cell's mean and variance. Every fund is scored
-and every fund is in a cell, so nothing is sampled. The result is exact when a table has no more
-different vectors than there are cells, and otherwise typically within 0.005.
+Each group is summed into cells. A cell's moments and radius bound any fund's mean distance to its
+members from both sides, and so every fund's silhouette. Cells are split until the bounds on the
+means are as close as asked for. Every fund is scored and every fund is in a cell.
 
 MLlib's evaluator is no substitute: it works with squared distances, which overstates separation.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+import math
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -17,51 +18,86 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.clustering import kernels
-from fundmill.clustering.kmeans import Clustering
-from fundmill.clustering.vectors import add_up, pick_landmarks
-from fundmill.frames import cached, local_frame
+from fundmill.clustering.kmeans import Clustering, seed_candidates
+from fundmill.clustering.vectors import Vectors, distinct_vectors
+from fundmill.frames import local_frame
 
+log = logging.getLogger(__name__)
 
-def mean_silhouettes(vectors: DataFrame, landmarks: np.ndarray, fits: Sequence[Clustering]) -> list[float]:
-    """The mean silhouette of each fit, in two passes for all of them."""
+# The greatest error of the mean silhouette of all funds, and of one group.
+OVERALL_ERROR = 0.02
+GROUP_ERROR = 0.05
+
+
+def mean_silhouettes(vectors: Vectors, landmarks: np.ndarray, fits: Sequence[Clustering]) -> list[float]:
+    """The mean silhouette of each fit within :data:`OVERALL_ERROR`, in passes that all of them share."""
     if not fits:
         return []
     grouper = partial(kernels.by_centres, candidates=[fit.centres for fit in fits])
     sizes = [len(fit.centres) for fit in fits]
-    sums = _silhouette_sums(vectors, grouper, sizes, _cells(vectors, grouper, sizes, landmarks))
-    return [float(per_group.sum() / fit.sizes.sum()) for per_group, fit in zip(sums, fits, strict=True)]
+    return _bounded_means(vectors, grouper, sizes, landmarks, OVERALL_ERROR, math.inf)[-len(fits) :]
 
 
-def group_silhouettes(df: DataFrame, columns: Sequence[str], by: str, groups: Sequence) -> DataFrame:
+def group_silhouettes(
+    df: DataFrame,
+    columns: Sequence[str],
+    by: str,
+    groups: Sequence,
+    overall_error: float = OVERALL_ERROR,
+    group_error: float = GROUP_ERROR,
+) -> DataFrame:
     """How well the listed values of ``by`` separate their rows in the space of ``columns``.
 
     Gives ``(group, fund_count, silhouette)`` for each value that occurs and for ``all``. Rows with
     other values are not compared. With fewer than two groups the silhouette is null.
     """
-    number = F.coalesce(*(F.when(F.col(by) == group, float(index)) for index, group in enumerate(groups)))
-    members = df.select(*columns, number.alias("_group")).where("_group IS NOT NULL")
-    rows = [("all", 0, None)]
-    with cached(members) as vectors:
-        landmarks = pick_landmarks(vectors.select(*columns))
-        if len(landmarks):
-            grouping = (vectors, kernels.by_last_column, [len(groups)])
-            cells = _cells(*grouping, landmarks)
-            counts = cells[:, :, 0].sum(axis=1)
-            comparable = np.count_nonzero(counts) > 1
-            (sums,) = _silhouette_sums(*grouping, cells) if comparable else [0 * counts]
-            totals = zip([*map(str, groups), "all"], [*counts, counts.sum()], [*sums, sums.sum()], strict=True)
-            rows = [(name, int(count), total / count if comparable else None) for name, count, total in totals if count]
+    number = F.coalesce(*(F.when(F.col(by) == group, index) for index, group in enumerate(groups)))
+    with distinct_vectors(df.where(number.isNotNull()), columns, number) as vectors:
+        sizes = dict(vectors.rows.groupBy("_group").sum("_copies").collect())
+        counts = [*(sizes.get(index, 0) for index in range(len(groups))), sum(sizes.values())]
+        means = [None] * len(counts)
+        if len(sizes) > 1:
+            landmarks = seed_candidates(vectors).means
+            means = _bounded_means(vectors, kernels.by_own_group, [len(groups)], landmarks, overall_error, group_error)
+    named = zip([*map(str, groups), "all"], map(int, counts), means, strict=True)
+    rows = [row for row in named if row[1] or row[0] == "all"]
     return local_frame(df.sparkSession, rows, "group string, fund_count bigint, silhouette double")
 
 
-def _cells(vectors: DataFrame, grouper: Callable, sizes: Sequence[int], landmarks: np.ndarray) -> np.ndarray:
-    kernel = partial(kernels.cell_moments, grouper=grouper, landmarks=landmarks, sizes=sizes)
-    return add_up(vectors, kernel, (sum(sizes), len(landmarks), landmarks.shape[1] + 2))
+def _bounded_means(
+    vectors: Vectors,
+    grouper: kernels.Grouper,
+    sizes: Sequence[int],
+    landmarks: np.ndarray,
+    overall_error: float,
+    group_error: float,
+) -> list[float]:
+    """The mean silhouette of every group, and then of every grouping. ``sizes`` are their numbers of groups."""
+    firsts = np.cumsum([0, *sizes[:-1]])
+    allowed = np.repeat([group_error, overall_error], [sum(sizes), len(sizes)])
+    while True:
+        per_group = _silhouette_sums(vectors, grouper, sizes, landmarks)
+        counts, *sums = np.hstack([per_group, np.add.reduceat(per_group, firsts, axis=1)])
+        lowest, likely, highest = sums / np.maximum(counts, 1)
+        errors, known = (highest - lowest) / 2, len(landmarks)
+        log.debug("%d landmarks bound the silhouettes to within %s", known, errors)
+        if (errors > allowed).any():
+            # Small groups hardly show in a draw from all vectors, so the vague ones get a draw of their own.
+            vague = partial(kernels.in_groups, grouper=grouper, chosen=errors > min(overall_error, group_error))
+            landmarks = vectors.draw(vectors.draw(landmarks, known // 2 + 1, known, vague), known // 2 + 1, known + 1)
+        if len(landmarks) == known:
+            return np.clip(likely, highest - allowed, lowest + allowed).clip(-1, 1).tolist()
 
 
 def _silhouette_sums(
-    vectors: DataFrame, grouper: Callable, sizes: Sequence[int], cells: np.ndarray
-) -> list[np.ndarray]:
-    to_squares, members = kernels.distance_terms(cells, sizes)
-    kernel = partial(kernels.silhouette_sums, grouper=grouper, sizes=sizes, to_squares=to_squares, members=members)
-    return np.split(add_up(vectors, kernel, (sum(sizes),)), np.cumsum(sizes)[:-1])
+    vectors: Vectors, grouper: kernels.Grouper, sizes: Sequence[int], landmarks: np.ndarray
+) -> np.ndarray:
+    """A column per group: its size, and the three sums of :func:`kernels.silhouette_sums`."""
+    groups = sum(sizes)
+    describe = partial(kernels.cell_moments, grouper=grouper, groups=groups, landmarks=landmarks)
+    keys, cells = vectors.fold(describe, partial(kernels.by_key, combine=np.add))
+    means = cells[:, groups + 2 : groups + 2 + vectors.dimensions] / cells[:, [groups]]
+    reach = partial(kernels.cell_radii, grouper=grouper, landmarks=landmarks, means=(keys, means))
+    radii = np.bincount(*vectors.fold(reach, partial(kernels.by_key, combine=np.maximum)), len(keys))
+    sums = vectors.fold(partial(kernels.silhouette_sums, grouper=grouper, sizes=sizes, cells=cells, radii=radii))
+    return np.vstack([cells[:, :groups].sum(axis=0), sums])

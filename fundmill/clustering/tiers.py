@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundmill.clustering import kmeans
 from fundmill.clustering.kmeans import Clustering
 from fundmill.clustering.silhouette import mean_silhouettes
-from fundmill.clustering.vectors import fit_standardiser
+from fundmill.clustering.vectors import Vectors, distinct_vectors, fit_standardiser
 from fundmill.frames import cached, local_frame, present, to_local
 from fundmill.functions.labels import RISK_NAMES, TIER_NAMES, label_of
 from fundmill.functions.numeric import round_half_even
@@ -38,10 +38,12 @@ class Sweep:
     silhouettes: list[float]
 
     @classmethod
-    def run(cls, vectors: DataFrame, cells: Clustering, ks: Sequence[int] = K_CANDIDATES) -> "Sweep":
+    def run(cls, vectors: Vectors, candidates: Clustering, ks: Sequence[int] = K_CANDIDATES) -> "Sweep":
         """Try each k that is below the number of different vectors."""
-        fits = kmeans.best_fits(vectors, cells, sorted(k for k in ks if k < len(cells.centres)), SWEEP_STARTS)
-        return cls(fits, mean_silhouettes(vectors, cells.means, fits))
+        tried = sorted(k for k in ks if k < len(candidates.centres))
+        converged = kmeans.fit_starts(vectors, candidates, tried, range(SWEEP_STARTS))
+        fits = [kmeans.best_fit(converged, k) for k in tried]
+        return cls(fits, mean_silhouettes(vectors, candidates.means, fits))
 
     @property
     def best_k(self) -> int:
@@ -60,15 +62,24 @@ class Sweep:
 
 @dataclass(frozen=True)
 class TierModel:
-    """What it takes to put cleaned funds in tiers: the scaling, and a centre and name per cluster."""
+    """What it takes to put cleaned funds in tiers: the scaling, and a name and two points per cluster.
+
+    The members of a cluster are the funds nearest its ``fitted_centres`` entry, and ``centres`` are
+    their means. The two differ by no more than the last step that k-means did not take.
+    """
 
     standardiser: Standardiser
     centres: list[list[float]]
     names: list[str]
+    fitted_centres: list[list[float]]
 
     def predict(self, funds: DataFrame) -> DataFrame:
-        """Add the nearest ``cluster``, its name and the ``squared_distance`` to it. Works on streams too."""
-        placed = _place(funds, self.standardiser, self.centres)
+        """Add the ``cluster`` with the nearest mean, its name and the ``squared_distance``. Works on streams too."""
+        return attach_labels(_place(funds, self.standardiser, self.centres), dict(enumerate(self.names)))
+
+    def place_members(self, funds: DataFrame) -> DataFrame:
+        """Like :meth:`predict`, but gives the funds that the model was learned from their very own cluster."""
+        placed = _place(funds, self.standardiser, self.fitted_centres, self.centres)
         return attach_labels(placed, dict(enumerate(self.names)))
 
 
@@ -77,35 +88,32 @@ class Tiering:
     """The outcome of :func:`learn_tiers`.
 
     Attributes:
-        centres: The fitted centres; each fund belongs to the nearest.
         profile: One row per cluster, as from :func:`cluster_profile`, with its size and mean vector.
         model: Places other funds in the same tiers, by the nearest cluster mean.
         sweep: How k was chosen.
     """
 
-    centres: np.ndarray
     profile: DataFrame
     model: TierModel
     sweep: Sweep
 
     def label(self, funds: DataFrame) -> DataFrame:
         """Add ``cluster`` and ``risk_cluster_label`` to the funds that the tiers were learned from."""
-        clustered = _place(funds, self.model.standardiser, self.centres).drop("squared_distance")
-        return attach_labels(clustered, dict(enumerate(self.model.names)))
+        return self.model.place_members(funds).drop("squared_distance")
 
 
 def k_sweep(funds: DataFrame, ks: Sequence[int] = K_CANDIDATES) -> DataFrame:
     """Inertia, silhouette and centres of the best fit for each k, with the best k marked."""
     standardiser = fit_standardiser(funds)
-    with cached(standardiser.apply(funds).select(standardiser.columns)) as vectors:
-        return Sweep.run(vectors, kmeans.summarise(vectors), ks).table(funds.sparkSession)
+    with distinct_vectors(standardiser.apply(funds), standardiser.columns) as vectors:
+        return Sweep.run(vectors, kmeans.seed_candidates(vectors, max(ks)), ks).table(funds.sparkSession)
 
 
 def kmeans_assign(funds: DataFrame, k: int) -> DataFrame:
     """Add ``cluster``, one of ``k``, and the ``squared_distance`` to the mean of its members."""
     standardiser = fit_standardiser(funds)
-    with cached(standardiser.apply(funds).select(standardiser.columns)) as vectors:
-        fit = _final_fit(vectors, kmeans.summarise(vectors), k)
+    with distinct_vectors(standardiser.apply(funds), standardiser.columns) as vectors:
+        fit = _final_fit(vectors, kmeans.seed_candidates(vectors, k), k)
     return _place(funds, standardiser, fit.centres, fit.means)
 
 
@@ -120,18 +128,18 @@ def learn_tiers(
     The profile of the clusters gets the medians of the ``profiled`` columns.
     """
     standardiser = standardiser or fit_standardiser(funds)
-    with cached(standardiser.apply(funds).select(standardiser.columns)) as vectors:
-        cells = kmeans.summarise(vectors)
-        sweep = Sweep.run(vectors, cells, ks)
-        fit = _final_fit(vectors, cells, sweep.best_k)
+    with distinct_vectors(standardiser.apply(funds), standardiser.columns) as vectors:
+        candidates = kmeans.seed_candidates(vectors, max(ks))
+        sweep = Sweep.run(vectors, candidates, ks)
+        fit = _final_fit(vectors, candidates, sweep.best_k, sweep.fits)
 
     means = fit.means.tolist()
     sizes = [(number, int(size), means[number]) for number, size in enumerate(fit.sizes)]
     clusters = local_frame(funds.sparkSession, sizes, f"{CLUSTER} int, fund_count bigint, centre array<double>")
     profile = cluster_profile(_place(funds, standardiser, fit.centres), clusters, profiled)
     names = tier_names(profile)
-    model = TierModel(standardiser, means, [names[number] for number in range(len(means))])
-    return Tiering(fit.centres, profile, model, sweep)
+    model = TierModel(standardiser, means, [names[number] for number in range(len(means))], fit.centres.tolist())
+    return Tiering(profile, model, sweep)
 
 
 def tiers_from_risk_levels(funds: DataFrame) -> DataFrame:
@@ -142,10 +150,11 @@ def tiers_from_risk_levels(funds: DataFrame) -> DataFrame:
     """
     standardiser = fit_standardiser(funds)
     columns = standardiser.columns
-    with cached(standardiser.apply(funds).select(*columns, "risk_level")) as vectors:
-        levels = vectors.where(F.col("risk_level").isin(*RISK_NAMES)).groupBy("risk_level").avg(*columns)
-        starts = np.array(sorted(levels.collect())).reshape(-1, len(columns) + 1)
-        fit, iterations = kmeans.refine(vectors.select(*columns), starts[:, 1:])
+    scaled = standardiser.apply(funds)
+    levels = scaled.where(F.col("risk_level").isin(*RISK_NAMES)).groupBy("risk_level").avg(*columns)
+    starts = np.array(sorted(levels.collect())).reshape(-1, len(columns) + 1)
+    with distinct_vectors(scaled, columns) as vectors:
+        fit, iterations = kmeans.refine(vectors, starts[:, 1:])
 
     ids = [int(level) - 1 for level in starts[:, 0]]
     placed = _place(funds.where(F.lit(bool(ids))), standardiser, fit.centres)
@@ -155,9 +164,13 @@ def tiers_from_risk_levels(funds: DataFrame) -> DataFrame:
     return attach_labels(clustered, names).withColumn("rounds", F.lit(iterations))
 
 
-def _final_fit(vectors: DataFrame, cells: Clustering, k: int) -> Clustering:
-    k = min(k, len(cells.centres))
-    return kmeans.best_fits(vectors, cells, [k], FINAL_STARTS)[0] if k else cells
+def _final_fit(vectors: Vectors, candidates: Clustering, k: int, swept: Sequence[Clustering] = ()) -> Clustering:
+    """The best of the final starts. The first of them are those of the sweep, which need not be fitted again."""
+    k = min(k, len(candidates.centres))
+    if k == 0:
+        return candidates
+    starts = range(SWEEP_STARTS if swept else 0, FINAL_STARTS)
+    return kmeans.best_fit([*swept, *kmeans.fit_starts(vectors, candidates, [k], starts)], k)
 
 
 def _place(

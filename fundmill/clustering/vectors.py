@@ -1,18 +1,22 @@
-"""Passes over all feature vectors whose results have a fixed size."""
+"""Passes over all feature vectors whose results have a bounded size."""
 
 import math
-from collections.abc import Callable, Sequence
-from functools import partial
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import Any
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.clustering import kernels
-from fundmill.frames import computed_once, present
+from fundmill.frames import cached, present
 from fundmill.operators.scaling import Standardiser, fit_bounds
-from fundmill.operators.sketches import frequent_values
+from fundmill.scratch import materialise, scratch_scope
 
 cloudpickle.register_pickle_by_value(kernels)
 
@@ -31,8 +35,8 @@ CLUSTER_FEATURES = (
     "returns_5yr",
 )
 
-# The number of cells by which the whole table is summarised for k-means starts and silhouettes.
-LANDMARKS = 256
+# The most partial results that are combined in one place.
+FAN_IN = 64
 
 
 def fit_standardiser(funds: DataFrame, features: Sequence[str] = CLUSTER_FEATURES) -> Standardiser:
@@ -40,35 +44,44 @@ def fit_standardiser(funds: DataFrame, features: Sequence[str] = CLUSTER_FEATURE
     return Standardiser.fit(funds, fit_bounds(funds, present(funds, features)))
 
 
-def add_up(vectors: DataFrame, kernel: Callable[[np.ndarray], np.ndarray], shape: Sequence[int]) -> np.ndarray:
-    """Apply a kernel to every block of vectors and sum its results, which have the given shape."""
-    entries = vectors.mapInArrow(partial(kernels.add_up_partition, kernel=kernel), "slot bigint, value double")
-    sums = entries.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(math.prod(shape))
-    total[sums["slot"].to_numpy()] = sums["value"].to_numpy()
-    return total.reshape(shape)
-
-
-def pick_landmarks(vectors: DataFrame, size: int = LANDMARKS) -> np.ndarray:
-    """``size`` different vectors that cover the table, or all of them if there are fewer.
-
-    These are the vectors with very many copies, and then those with the lowest hashes. The choice
-    depends on neither row order nor partitioning. Only candidates are shuffled: what a sketch finds
-    frequent, and what lies below a hash limit, which is raised if copies leave too few under it.
-    """
-    # Rounding hides the last-bit noise that summation order leaves in means and deviations.
-    rounded = vectors.selectExpr(*(f"rint(`{name}` * 1e5) / 1e5 + 0 AS `{name}`" for name in vectors.columns))
-    hashed = rounded.withColumn("_hash", computed_once(F.xxhash64("*") / 2.0**64 + 0.5))
-    rows = vectors.count()
-    frequent = frequent_values(hashed, ["_hash"], share=1 / size).where("estimated_count > 1").collect()
-    may_be_heavy = F.col("_hash").isin([row.frequent_value for row in frequent])
-    is_heavy = F.col("count") > max(2 * rows / size, 1)
-
-    limit = 4 * size / max(rows, 1)
-    while True:
-        is_low = F.col("_hash") <= limit
-        candidates = hashed.where(is_low | may_be_heavy).groupBy(hashed.columns).count().where(is_low | is_heavy)
-        found = candidates.orderBy(~is_heavy, "_hash").limit(size).select(vectors.columns).collect()
-        if len(found) == size or limit >= 1:
-            return np.array(found, dtype=float).reshape(len(found), len(vectors.columns))
-        limit *= 32
+@dataclass(frozen=True)
+class Vectors:
+    """All distinct vectors of a table with their numbers of copies, laid out as the kernels' blocks."""
+
+    rows: DataFrame
+    partitions: int
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether there is no vector."""
+        return self.partitions == 0
+
+    @property
+    def dimensions(self) -> int:
+        """The number of coordinates."""
+        return len(self.rows.columns) - 2
+
+    def fold(self, kernel: Callable[[np.ndarray], Any], combine: Callable[[Any, Any], Any] = np.add) -> Any:
+        """Apply a kernel to every block and combine its results in a tree. There must be a vector."""
+        results = self.rows.mapInArrow(partial(kernels.fold_blocks, kernel=kernel, combine=combine), "result binary")
+        count = self.partitions
+        while count > FAN_IN:
+            count = math.ceil(count / FAN_IN)
+            results = results.repartition(count).mapInArrow(partial(kernels.fold_rows, combine=combine), results.schema)
+        return reduce(combine, (pickle.loads(result) for (result,) in results.collect()))
+
+    def draw(self, known: np.ndarray, size: int, seed: int, eligible: Callable | None = None) -> np.ndarray:
+        """``known`` and up to ``size`` more points, drawn from all vectors by squared distance from the known ones."""
+        kernel = partial(kernels.race, known=known, size=size, seed=seed, eligible=eligible)
+        _, drawn = self.fold(kernel, partial(kernels.earliest, size=size))
+        return np.vstack([known, drawn])
+
+
+@contextmanager
+def distinct_vectors(df: DataFrame, columns: Sequence[str], group: Column | None = None) -> Iterator[Vectors]:
+    """Keep the rows' vectors at hand for many passes. Copies within a ``group`` number are passed over as one."""
+    keyed = df.select((F.lit(0) if group is None else group).cast("double").alias("_group"), *columns)
+    counted = keyed.groupBy(keyed.columns).agg(F.count("*").cast("double").alias("_copies"))
+    with scratch_scope(df.sparkSession), cached(materialise(counted.select("_copies", *keyed.columns))) as rows:
+        ((last,),) = rows.select(F.spark_partition_id().alias("number")).agg(F.max("number")).collect()
+        yield Vectors(rows, 0 if last is None else last + 1)

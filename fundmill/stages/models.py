@@ -1,20 +1,21 @@
 """Statistics frozen from a full run, for cleaning, scoring and tiering records that arrive later."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmill.clustering.tiers import TierModel, learn_tiers
+from fundmill.clustering.tiers import Sweep, TierModel, learn_tiers
 from fundmill.clustering.vectors import CLUSTER_FEATURES, fit_standardiser
 from fundmill.errors import MissingInputError
 from fundmill.files import read_json, write_json
-from fundmill.frames import present, spread
+from fundmill.frames import present
 from fundmill.operators.cleaning import complete, standardise, usable_funds
 from fundmill.operators.imputation import Fills
 from fundmill.operators.scaling import Bounds, Standardiser, fit_bounds
 from fundmill.operators.scoring import STANDARD, score
 from fundmill.schema import FINANCIAL_FIGURES, FUND_KEY
-from fundmill.scratch import materialise
+from fundmill.scratch import materialise, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -31,17 +32,28 @@ class FrozenModel:
     @classmethod
     def fit(cls, raw: DataFrame, with_tiers: bool = False) -> "FrozenModel":
         """Learn from a raw fund list what is needed for the category, the score and, if asked, the tier."""
-        kept = usable_funds(raw, ["category", *(CLUSTER_FEATURES if with_tiers else STANDARD.inputs)])
-        fills = Fills.fit(kept, FINANCIAL_FIGURES, exclude=[FUND_KEY])
-        funds = materialise(complete(spread(kept, [FUND_KEY]), fills))
-        if not with_tiers:
+        if with_tiers:
+            return cls.fit_tiers(raw)[0]
+        with scratch_scope(raw.sparkSession):
+            fills, funds = _filled(raw, STANDARD.inputs)
             return cls(fills, fit_bounds(funds, present(funds, STANDARD.features)))
-        standardiser = fit_standardiser(funds)
-        return cls(fills, standardiser.bounds, learn_tiers(funds, standardiser).model)
+
+    @classmethod
+    def fit_tiers(cls, raw: DataFrame) -> tuple["FrozenModel", Sweep]:
+        """The model with tiers, and how their number was chosen."""
+        with scratch_scope(raw.sparkSession):
+            fills, funds = _filled(raw, CLUSTER_FEATURES)
+            standardiser = fit_standardiser(funds)
+            tiering = learn_tiers(funds, standardiser)
+        return cls(fills, standardiser.bounds, tiering.model), tiering.sweep
+
+    def clean(self, records: DataFrame) -> DataFrame:
+        """Clean raw records or updates with the model's fills."""
+        return complete(standardise(records, [FUND_KEY, "update_id"]), self.fills)
 
     def apply(self, records: DataFrame) -> DataFrame:
         """Clean and score raw records or updates, and place them in tiers if the model has any."""
-        scored = score(complete(standardise(records, [FUND_KEY, "update_id"]), self.fills), bounds=self.bounds)
+        scored = score(self.clean(records), bounds=self.bounds)
         return self.tiers.predict(scored) if self.tiers else scored
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -55,5 +67,12 @@ class FrozenModel:
         if saved is None:
             raise MissingInputError(f"There is no saved model at {path}.")
         if tiers := saved["tiers"]:
-            tiers = TierModel(Standardiser(**tiers["standardiser"]), tiers["centres"], tiers["names"])
+            fitted = tiers.get("fitted_centres", tiers["centres"])
+            tiers = TierModel(Standardiser(**tiers["standardiser"]), tiers["centres"], tiers["names"], fitted)
         return cls(Fills(**saved["fills"]), saved["bounds"], tiers)
+
+
+def _filled(raw: DataFrame, columns: Sequence[str]) -> tuple[Fills, DataFrame]:
+    kept = usable_funds(raw, ["category", *columns])
+    fills = Fills.fit(kept, FINANCIAL_FIGURES, exclude=[FUND_KEY])
+    return fills, materialise(complete(kept, fills))

@@ -10,6 +10,13 @@ def squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.column_stack([np.square(vectors - centre).sum(axis=1) for centre in centres])
 
 
+def z_scores(features: pd.DataFrame, among: pd.DataFrame) -> np.ndarray:
+    """Features clamped and standardised with the quantiles, means and deviations of other rows."""
+    low, high = among.quantile(0.01), among.quantile(0.99)
+    clamped = among.clip(low, high, axis=1)
+    return ((features.clip(low, high, axis=1) - clamped.mean()) / clamped.std(ddof=0)).to_numpy()
+
+
 def lloyd(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, int]:
     """The final centres, and the iterations it took until they moved by no more than 0.0001."""
     for iteration in range(1, 301):
@@ -47,3 +54,12 @@ def tier_names(funds: pd.DataFrame, clusters: pd.Series) -> pd.Series:
     medians = funds.groupby(clusters)[["std_dev", "composite_return"]].median().round(3)
     position = (medians.std_dev - medians.composite_return).round(3).rank(method="first")
     return position.map(lambda place: TIER_NAMES[min(int(place), len(TIER_NAMES)) - 1])
+
+
+def standard_scores(funds: pd.DataFrame) -> pd.Series:
+    """The investment score of clean funds."""
+    points = pd.Series(dict(returns_3yr=30, composite_return=20, expense_ratio=20, sharpe=15, alpha=10, rari=5))
+    features = funds[points.index].assign(expense_ratio=-funds.expense_ratio)
+    low, high = features.quantile(0.01), features.quantile(0.99)
+    scores = (((features - low) / (high - low)).clip(0, 1) @ points).round(2)
+    return scores.where(funds.returns_1yr > 0, (0.8 * scores).round(2))

@@ -6,16 +6,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fundmill.clustering import tiers
+from fundmill.clustering import kmeans, tiers
 from fundmill.clustering.silhouette import group_silhouettes
-from fundmill.clustering.vectors import CLUSTER_FEATURES, add_up, pick_landmarks
+from fundmill.clustering.vectors import CLUSTER_FEATURES, Vectors, distinct_vectors
 from fundmill.frames import local_frame
 from fundmill.functions.labels import RISK_NAMES, TIER_NAMES
-from fundmill.operators.scoring import RISK_ADJUSTED
 from fundmill.plans.clustering import kmeans_clusters
 from tests import brute_force
 from tests.comparison import assert_same_rows, stated_result
-from tests.helpers import column, rows
+from tests.helpers import column, physical_plan, rows
 
 LEARNED = [
     "score_funds",
@@ -158,6 +157,14 @@ def test_every_scorable_update_is_placed_in_a_tier(case):
     names = case.answer("cluster_profile", "cluster").risk_cluster_label
     assert (placed.risk_cluster_label == placed.cluster.map(names)).all()
 
+    updates = case.stated("update_features", "update_id").groupby("update_id").first()
+    figures = pd.DataFrame(map(dict, updates.numbers), updates.index).join(updates[["composite_return", "rari"]])
+    figures["net_return"] = figures.composite_return - figures.expense_ratio
+    vectors = brute_force.z_scores(figures[list(CLUSTER_FEATURES)], among=case.funds[list(CLUSTER_FEATURES)])
+    distances = brute_force.squared_distances(vectors, case.cluster_means(case.scored.cluster))
+    assert (placed.cluster == distances.argmin(axis=1)).all()
+    assert placed.squared_distance.to_numpy() == pytest.approx(distances.min(axis=1), abs=1e-6)
+
 
 def test_the_fact_table_and_its_top_rows(awkward, answers, folders):
     fact = answers.table("awkward", "fact_funds").drop_columns(["cluster", "risk_cluster_label"])
@@ -187,9 +194,10 @@ def test_migration_pairs_the_tier_of_each_updated_fund_with_that_of_its_winning_
 
 
 def test_the_second_score_scales_between_the_extremes_without_a_penalty(awkward):
-    features = awkward.funds[RISK_ADJUSTED.features].assign(expense_ratio=lambda table: -table.expense_ratio)
+    percent = dict(composite_return=30, sharpe=25, alpha=15, expense_ratio=15, rari=10, return_consistency=5)
+    features = awkward.funds[list(percent)].assign(expense_ratio=lambda table: -table.expense_ratio)
     scaled = (features - features.min()) / (features.max() - features.min())
-    scores = (100 * scaled @ pd.Series(RISK_ADJUSTED.weights)).round(2).set_axis(awkward.funds.fund_id)
+    scores = (scaled @ pd.Series(percent)).round(2).set_axis(awkward.funds.fund_id)
     expected = scores[scores.rank(method="min", ascending=False) <= 30]
     assert dict(awkward.answer("agg_top30", "fund_id").investment_score) == pytest.approx(dict(expected))
 
@@ -264,24 +272,83 @@ def test_a_fit_survives_losing_all_cached_blocks_before_every_pass(spark, answer
         for cached in spark.sparkContext._jsc.getPersistentRDDs():
             blocks.removeRdd(cached, True)
             losses.append(cached)
-        return add_up(*arguments)
+        return fold(*arguments)
 
-    expected, losses = answers.table("sample", "kmeans_clusters"), []
-    monkeypatch.setattr("fundmill.clustering.kmeans.add_up", after_a_loss)
+    expected, losses, fold = answers.table("sample", "kmeans_clusters"), [], Vectors.fold
+    monkeypatch.setattr(Vectors, "fold", after_a_loss)
     assert_same_rows(kmeans_clusters(spark, folders["sample"]).toArrow(), expected)
     assert losses
 
 
-def test_landmarks_find_rare_vectors_among_a_flood_of_copies(spark):
-    vectors = spark.range(100_000).selectExpr("if(id < 5, double(id), -1D) AS x")
-    assert sorted(pick_landmarks(vectors)[:, 0]) == [-1, 0, 1, 2, 3, 4]
+def test_seeding_finds_rare_vectors_among_a_flood_of_copies(spark):
+    with distinct_vectors(spark.range(100_000).selectExpr("if(id < 5, double(id), -1D) AS x"), ["x"]) as vectors:
+        assert sorted(kmeans.seed_candidates(vectors).centres[:, 0]) == [-1, 0, 1, 2, 3, 4]
+
+
+def test_seeding_finds_heavy_and_remote_vectors_however_results_are_combined(spark, as_if_large, monkeypatch):
+    table = spark.range(100_000).selectExpr("if(id % 10 < 2, -1D - id % 10, if(id = 7, 1e3, id / 1e5)) AS x")
+    with distinct_vectors(table, ["x"]) as vectors:
+        drawn = kmeans.seed_candidates(vectors).centres[:, 0]
+        assert {-1, -2, 1000} <= set(drawn) and vectors.partitions > 2
+        monkeypatch.setattr("fundmill.clustering.vectors.FAN_IN", 2)
+        assert list(kmeans.seed_candidates(vectors).centres[:, 0]) == list(drawn)
+
+
+def bulk_and_niches(seed: int, size: int) -> tuple[pd.DataFrame, np.ndarray]:
+    """Two tight bulk groups and five niches of 20 funds, and the group of each fund."""
+    random = np.random.default_rng(seed)
+    centres = np.vstack([np.ones(11), -np.ones(11), random.choice([-1.0, 1.0], (5, 11))])
+    groups = np.concatenate([np.arange(size - 100) % 2, np.repeat(np.arange(2, 7), 20)])
+    return pd.DataFrame(centres[groups] + random.normal(0, 0.01, (size, 11)), columns=CLUSTER_FEATURES), groups
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_small_niches_get_clusters_of_their_own(spark, seed):
+    funds, _ = bulk_and_niches(seed, 10_000)
+    vectors = brute_force.z_scores(funds, among=funds)
+    for fit in tiers.k_sweep(spark.createDataFrame(funds)).collect():
+        assert fit.inertia <= 1.1 * brute_force.lowest_inertia(vectors, fit.k)
+
+
+def test_every_start_is_iterated_on_all_vectors_until_it_rests(spark):
+    table = pd.DataFrame(np.random.default_rng(0).normal(size=(3000, 3))).add_prefix("x")
+    with distinct_vectors(spark.createDataFrame(table), list(table)) as vectors:
+        fits = kmeans.fit_starts(vectors, kmeans.seed_candidates(vectors), [7], range(6))
+    assert len(fits) == 6
+    assert all(brute_force.lloyd(table.to_numpy(), fit.centres)[1] == 1 for fit in fits)
+
+
+def test_funds_are_placed_without_python_and_a_tie_goes_to_the_lowest_cluster(spark):
+    placed = kmeans.assign(spark.range(4).selectExpr("double(id) AS x"), ["x"], [[2.0], [0.0], [3.0]])
+    assert rows(placed) == [(0, 1, 0), (1, 0, 1), (2, 0, 0), (3, 2, 0)]
+    assert "Python" not in physical_plan(placed)
+
+
+def assert_silhouettes(spark, vectors: np.ndarray, groups: np.ndarray, overall: float, per_group: float) -> None:
+    table = pd.DataFrame(vectors).add_prefix("x")
+    frame, known = spark.createDataFrame(table.assign(g=groups)), np.unique(groups).tolist()
+    *found, whole = column(group_silhouettes(frame, list(table), "g", known, overall, per_group), "silhouette", "group")
+    exact = pd.Series(brute_force.silhouettes(vectors, groups))
+    assert found == pytest.approx(list(exact.groupby(groups).mean()), abs=per_group)
+    assert whole == pytest.approx(exact.mean(), abs=overall)
+
+
+@pytest.mark.parametrize("offsets", [[0, 2, 3, 5], [0] * 300 + [1, 9] + [2] * 300 + [3, 7], list(range(40))])
+def test_silhouettes_of_two_tiny_or_repetitive_groups_that_nearly_coincide(spark, offsets):
+    bulk = np.random.default_rng(5).normal(size=(1500, 11))
+    vectors = np.vstack([bulk, bulk[0] + 0.01 * np.outer(offsets, np.eye(11)[9])])
+    groups = np.concatenate([bulk[:, 0] > 0, np.repeat([2, 3], len(offsets) // 2)])
+    assert_silhouettes(spark, vectors, groups, 0.02, 0.05)
+
+
+def test_silhouettes_of_niches(spark):
+    funds, groups = bulk_and_niches(0, 3000)
+    assert_silhouettes(spark, funds.to_numpy(), groups, 0.02, 0.05)
 
 
-def test_landmarks_include_the_vectors_with_very_many_copies(spark, as_if_large):
-    vectors = spark.range(100_000).selectExpr("if(id % 10 < 2, -1D - id % 10, double(id)) AS x")
-    landmarks = pick_landmarks(vectors, 64)[:, 0]
-    assert len(set(landmarks)) == 64 and {-1, -2} <= set(landmarks)
-    assert list(pick_landmarks(vectors.repartition(3), 64)[:, 0]) == list(landmarks)
+def test_cells_are_split_until_any_asked_accuracy_is_reached(spark):
+    vectors = np.random.default_rng(6).standard_t(3, size=(2500, 5))
+    assert_silhouettes(spark, vectors, (vectors[:, 0] > 0).astype(int), 2e-5, 2e-5)
 
 
 def test_silhouettes_by_hand(spark):
