@@ -7,3 +7,7 @@ class MissingColumnsError(ValueError):
 
 class MissingInputError(FileNotFoundError):
     """A table that a job reads was never written, or its writing did not finish."""
+
+
+class UnreadableInputError(ValueError):
+    """A file has no usable header, or holds bad lines that have nowhere to go."""

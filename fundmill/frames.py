@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 CONCURRENT_JOBS = 8
-_MEGABYTE = 1024 * 1024
 
 
 def present(df: DataFrame, wanted: Iterable[str]) -> list[str]:
@@ -57,16 +56,6 @@ def to_local(df: DataFrame) -> DataFrame:
     return local_frame(df.sparkSession, df.collect(), df.schema)
 
 
-def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Share a modest table out among all cores by its unique keys, as one or two tasks would read it all.
-
-    A large table has enough splits by itself and a tiny one is not worth the shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return df.repartition(cores, *keys) if _MEGABYTE // 2 < estimated_bytes < 4 * _MEGABYTE * cores else df
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in the executors' cache for a run of passes. Blocks that get lost are recomputed."""

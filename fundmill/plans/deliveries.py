@@ -9,7 +9,7 @@ from fundmill.schema import SCORE, TIER
 from fundmill.sources import deliveries
 from fundmill.sources.csv import scan_csv, write_csv
 from fundmill.sources.tables import input_path, read_table, write_table
-from fundmill.stages.cleaning import QUARANTINE, clean_delivery, ingest_delivery, readable_records
+from fundmill.stages.cleaning import clean_delivery, ingest_delivery, readable_records
 from fundmill.stages.runner import run_stages
 
 
@@ -17,10 +17,10 @@ def ingest_fund_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Turn a delivery into one table of typed fund records, keyed by file and line.
 
     Vendors spell and order their headers differently, so columns are matched by standard name. A figure
-    that is junk becomes null and is counted in ``unparsed_count``. Writes ``funds`` and ``quarantine``.
+    that is junk becomes null and is counted in ``unparsed_count``. Writes the tables ``funds`` and
+    ``quarantine`` under ``records``.
     """
-    folder = output_folder(spark, output_dir)
-    return ingest_delivery(csv_lines(spark, data_dir), f"{folder}/funds", f"{folder}/{QUARANTINE}")
+    return ingest_delivery(csv_lines(spark, data_dir), f"{output_folder(spark, output_dir)}/records")
 
 
 def clean_csv_funds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

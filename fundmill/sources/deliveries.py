@@ -4,12 +4,12 @@ A delivery is a table of ``(file_name, line_no, line_text)``. Each line is parse
 after its file's header has been joined to it, so a huge file is spread over tasks like any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundmill.frames import computed_once, spread
+from fundmill.frames import computed_once
 from fundmill.functions.csv_fields import field_counts, inferred_type, split_record, unescape, unless_missing
 from fundmill.functions.numeric import parse_number
 from fundmill.functions.text import standard_name
@@ -17,10 +17,14 @@ from fundmill.operators.joins import attach
 from fundmill.operators.ranking import ROW_IN_PARTITION, sequence_id
 from fundmill.schema import FIGURES, FUND_COLUMNS, LINE_KEY
 from fundmill.scratch import materialise
+from fundmill.sources.quoted_lines import join_quoted_lines
 
 _IS_CSV_FILE = "endswith(file_name, '.csv')"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
+# Text is split at line feeds only, so that a carriage return inside quotes stays in its value.
+LINE_FEED = "\n"
+
 
 def text_blocks(text: DataFrame) -> DataFrame:
     """Tag the lines from a text reader, batch or streaming, with their file and its block."""
@@ -31,8 +35,18 @@ def text_blocks(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(blocks: DataFrame) -> DataFrame:
-    """Turn :func:`text_blocks` into a delivery, by adding up the line counts of each file's blocks."""
+def as_delivery(blocks: DataFrame) -> DataFrame:
+    """Turn :func:`text_blocks` into a delivery, in which a record with quoted line breaks is one line."""
+
+    def without_line_ends(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+
+    numbered = _number_lines(blocks)
+    return without_line_ends(join_quoted_lines(numbered, _layouts(without_line_ends(numbered.where("line_no = 1")))))
+
+
+def _number_lines(blocks: DataFrame) -> DataFrame:
+    """Number each file's lines from 1, by adding up the line counts of its blocks."""
     rows = materialise(blocks.withColumn("_row", F.expr(ROW_IN_PARTITION)))
     sizes = rows.groupBy("file_name", "_block").agg(F.count("*").alias("_lines"), F.max("_row").alias("_last_row"))
     last_line_no = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_block"))
@@ -41,9 +55,9 @@ def number_lines(blocks: DataFrame) -> DataFrame:
     return shifted.selectExpr("file_name", "_row + _shift AS line_no", "line_text")
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTF-8 text files that lie directly in a folder, as a delivery."""
-    return number_lines(text_blocks(spark.read.text(folder)))
+def read_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """A UTF-8 text file, or those that lie directly in a folder, as a delivery. Tasks share a large file."""
+    return as_delivery(text_blocks(spark.read.text(path, lineSep=LINE_FEED)))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -75,8 +89,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def _body_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines after each header, beside the stored ``headers``' columns, with ``fields`` and ``problem``."""
-    csv_lines = spread(lines.where(_IS_CSV_FILE), LINE_KEY)
-    body = attach(csv_lines, headers, ["file_name"], "inner").where("line_no > header_line_no")
+    body = attach(lines.where(_IS_CSV_FILE), headers, ["file_name"], "inner").where("line_no > header_line_no")
     problem = (
         F.when(F.col("header_problem").isNotNull(), F.col("header_problem"))
         .when(F.col("fields").isNull(), "misplaced_quote")
@@ -90,21 +103,23 @@ def _layouts(lines: DataFrame, *extras: str) -> DataFrame:
     return materialise(file_headers(lines).selectExpr(*essentials, *extras))
 
 
-def parse_records(lines: DataFrame, columns: Sequence[str] = FUND_COLUMNS) -> DataFrame:
+def parse_records(lines: DataFrame, columns: Sequence[str] | Mapping[str, str] = FUND_COLUMNS) -> DataFrame:
     """Every non-empty line after a header, with the ``columns`` picked out by standard name, as text.
 
     ``problem`` says why a record is bad, and ``bad_line`` keeps its text; both are null for a good
-    one. Unknown columns are ignored. Absent columns and missing markers are null.
+    one. Unknown columns are ignored. Absent columns and missing markers are null. A mapping also says
+    what to call each column.
     """
+    names = list(columns.values() if isinstance(columns, Mapping) else columns)
     positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in columns)
     body = _body_lines(lines.where("line_text != ''"), _layouts(lines, f"array({positions}) AS positions"))
     picked = body.select(
         *LINE_KEY,
         "problem",
         F.expr("if(problem IS NULL, NULL, line_text) AS bad_line"),
-        *(unescape(F.expr(f"get(fields, positions[{index}])")).alias(name) for index, name in enumerate(columns)),
+        *(unescape(F.expr(f"get(fields, positions[{index}])")).alias(name) for index, name in enumerate(names)),
     )
-    return picked.withColumns({name: unless_missing(F.col(name)) for name in columns})
+    return picked.withColumns({name: unless_missing(F.col(name)) for name in names})
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -117,13 +132,13 @@ def bad_lines(records: DataFrame) -> DataFrame:
     return records.where("problem IS NOT NULL").selectExpr(*LINE_KEY, "problem AS reason", "bad_line AS line_text")
 
 
-def typed_records(good: DataFrame) -> DataFrame:
-    """Parse the figures of :func:`good_records`; ``unparsed_count`` counts those that were junk."""
+def typed_records(records: DataFrame) -> DataFrame:
+    """Parse the figures of :func:`parse_records`; ``unparsed_count`` counts those that were junk."""
     # array_compact also takes this step out of whole-stage code generation, where the fifteen parsers
     # and the splitting would make one method that is too long for the JVM to compile.
     known_figures = F.size(F.array_compact(F.array(*FIGURES)))
-    parsed = good.withColumns({**{name: parse_number(F.col(name)) for name in FIGURES}, "_texts": known_figures})
-    return parsed.select(*LINE_KEY, *FUND_COLUMNS, (F.col("_texts") - known_figures).alias("unparsed_count"))
+    parsed = records.withColumns({**{name: parse_number(F.col(name)) for name in FIGURES}, "_texts": known_figures})
+    return parsed.select(*records.columns, (F.col("_texts") - known_figures).alias("unparsed_count"))
 
 
 def header_names(lines: DataFrame) -> DataFrame:

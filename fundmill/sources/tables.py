@@ -5,9 +5,9 @@ and a folder without it is never taken for a finished table.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fundmill.errors import MissingInputError
@@ -50,10 +50,35 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet", **options: int | str) -> None:
     """Store ``df`` as ``parquet`` or ``csv``. An earlier table is replaced; any other content is refused."""
-    if not is_finished(df.sparkSession, path):
-        if foreign := [name for name in list_names(df.sparkSession, path) if not name.startswith(("part-", "_", "."))]:
-            raise FileExistsError(f"{path} is not a table and will not be replaced: it holds {foreign[:3]}.")
+    _refuse_other_content(df.sparkSession, path, "part-")
     df.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **options).mode("overwrite").save(path)
+    _describe(df, path, file_format)
+
+
+def write_divided(df: DataFrame, folder: str, table: Column, layouts: Mapping[str, Sequence[str]]) -> None:
+    """In one pass, store each row in the Parquet table that ``table`` names, at its :func:`division_path`.
+
+    ``layouts`` gives every table's columns. Earlier tables are replaced; any other content is refused.
+    """
+    _refuse_other_content(df.sparkSession, folder, *(f"table={name}" for name in layouts))
+    writer = df.withColumn("table", table).write.partitionBy("table").option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").parquet(folder)
+    for name, columns in layouts.items():
+        _describe(df.select(*columns), division_path(folder, name), "parquet")
+
+
+def division_path(folder: str, name: str) -> str:
+    """Where :func:`write_divided` puts a table."""
+    return f"{folder}/table={name}"
+
+
+def _refuse_other_content(spark: SparkSession, path: str, *own_prefixes: str) -> None:
+    if not is_finished(spark, path):
+        if foreign := [name for name in list_names(spark, path) if not name.startswith((*own_prefixes, "_", "."))]:
+            raise FileExistsError(f"{path} is not a table and will not be replaced: it holds {foreign[:3]}.")
+
+
+def _describe(df: DataFrame, path: str, file_format: str) -> None:
     write_json(df.sparkSession, f"{path}/{_DESCRIPTION}", {"format": file_format, "schema": df.schema.jsonValue()})
 
 

@@ -1,24 +1,29 @@
 """Stage one: take in fund lists, set aside what cannot be used, and store the clean table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.frames import concurrently, local_frame
+from fundmill.functions.numeric import is_junk
 from fundmill.operators.cleaning import clean, has_return, standardise
 from fundmill.operators.profiling import missing_profile, nulls_in_row
 from fundmill.operators.validation import find_breaches
-from fundmill.schema import FIGURES, FINANCIAL_FIGURES, FUND_COLUMNS, FUND_KEY, LINE_KEY
+from fundmill.schema import FIGURES, FINANCIAL_FIGURES, FUND_COLUMNS, FUND_KEY, LINE_KEY, TEXT_COLUMNS
 from fundmill.scratch import materialise
-from fundmill.sources.csv import infer_types
-from fundmill.sources.deliveries import bad_lines, good_records, parse_records, typed_records
-from fundmill.sources.tables import store, write_table
+from fundmill.sources.csv import first_header, infer_types
+from fundmill.sources.deliveries import bad_lines, good_records, parse_records, read_delivery, typed_records
+from fundmill.sources.tables import division_path, read_table, store, write_divided, write_table
 from fundmill.stages.outputs import report
 
 CLEAN_TABLE = "clean"
+FUNDS_TABLE = "funds"
 QUARANTINE = "quarantine"
 
+# Standard names that a file's own columns cannot keep.
+_RESERVED_NAMES = ("", *LINE_KEY, "problem", "bad_line")
+
 
 def clean_list(
     raw: DataFrame,
@@ -47,7 +52,9 @@ def clean_list(
     return stored
 
 
-def readable_records(lines: DataFrame, output_dir: str, columns: Sequence[str] = FUND_COLUMNS) -> DataFrame:
+def readable_records(
+    lines: DataFrame, output_dir: str, columns: Sequence[str] | Mapping[str, str] = FUND_COLUMNS
+) -> DataFrame:
     """Parse a delivery once, quarantine its bad lines, and return the good records with figures as text."""
     records = materialise(parse_records(lines, columns))
     write_table(bad_lines(records), f"{output_dir}/{QUARANTINE}")
@@ -60,15 +67,45 @@ def clean_delivery(lines: DataFrame, output_dir: str) -> DataFrame:
     return clean_list(pooled, output_dir, LINE_KEY, FIGURES, "csv")
 
 
-def ingest_delivery(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Store a delivery's good records as one typed table, and its bad lines in quarantine."""
-    records = parse_records(lines)
-    typed, _ = concurrently(
-        lines.sparkSession,
-        lambda: store(typed_records(good_records(records)), table_path),
-        lambda: write_table(bad_lines(records), quarantine_path),
-    )
-    return typed
+def clean_csv_file(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """Clean a single CSV list with whatever columns it has, and store the clean table as CSV.
+
+    The file is read like any delivery, so bad lines go to quarantine, and the report ``lines``
+    accounts for every line. Declared risk stays text only if the list always spells it in words.
+    """
+    lines = read_delivery(spark, path)
+    columns = {name: f"{name}_field" if name in _RESERVED_NAMES else name for name in first_header(lines, path)}
+    records = readable_records(lines, output_dir, columns)
+    typed = infer_types(records, [name for name in columns.values() if name not in TEXT_COLUMNS])
+    risk_in_words = "risk_level" in columns and _is_all_words(records, "risk_level")
+    report(_line_account(lines, records), output_dir, "lines")
+    return clean_list(typed, output_dir, LINE_KEY, FINANCIAL_FIGURES if risk_in_words else FIGURES, "csv")
+
+
+def _is_all_words(records: DataFrame, name: str) -> bool:
+    ((all_words,),) = records.dropna(subset=name).agg(F.every(is_junk(F.col(name)))).collect()
+    return bool(all_words)
+
+
+def _line_account(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """One row whose counts, with the header, add up to ``line_count``."""
+    breaks = "coalesce(sum(regexp_count(line_text, '\\n')), 0)"
+    ((starts, empty, continued),) = lines.selectExpr("count(*)", "count_if(line_text = '')", breaks).collect()
+    ((sound, kept),) = records.agg(F.count("*"), F.count_if(has_return(records))).collect()
+    counts = (starts + continued, kept, sound - kept, starts - 1 - empty - sound, empty, continued)
+    names = ("line_count", "kept", "dropped", "quarantined", "empty_lines", "continued_lines")
+    return local_frame(lines.sparkSession, [counts], ", ".join(f"{name} bigint" for name in names))
+
+
+def ingest_delivery(lines: DataFrame, folder: str) -> DataFrame:
+    """Divide a delivery into a typed table of good records and a quarantine, parsing each line once."""
+    records = typed_records(parse_records(lines)).withColumnsRenamed({"problem": "reason", "bad_line": "line_text"})
+    layouts = {
+        QUARANTINE: [*LINE_KEY, "reason", "line_text"],
+        FUNDS_TABLE: [*LINE_KEY, *FUND_COLUMNS, "unparsed_count"],
+    }
+    write_divided(records, folder, F.when(F.col("reason").isNull(), FUNDS_TABLE).otherwise(QUARANTINE), layouts)
+    return read_table(lines.sparkSession, division_path(folder, FUNDS_TABLE))
 
 
 def validate_list(raw: DataFrame, output_dir: str) -> DataFrame:

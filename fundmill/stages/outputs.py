@@ -37,13 +37,13 @@ class Output:
         return set(self.needs) <= set(columns) and len(set(self.needs_some) & set(columns)) >= self.at_least
 
 
-def publish(source: DataFrame, outputs: Mapping[str, Output], folder: str) -> list[str]:
-    """Write each possible output as CSV to ``<folder>/<name>``, side by side, and return their names."""
+def publish(source: DataFrame, outputs: Mapping[str, Output], folder: str, file_format: str = "csv") -> list[str]:
+    """Write each possible output to ``<folder>/<name>``, side by side, and return their names."""
 
     def write(name: str) -> None:
         table = outputs[name].build(source)
         order = [F.desc(column[1:]) if column.startswith("-") else column for column in outputs[name].order]
-        write_table(table.orderBy(*order) if order else table, f"{folder}/{name}", "csv")
+        write_table(table.orderBy(*order) if order else table, f"{folder}/{name}", file_format)
 
     possible = [name for name, output in outputs.items() if output.is_possible(source.columns)]
     for name in outputs:

@@ -16,10 +16,10 @@ from fundmill.errors import MissingInputError
 from fundmill.files import exists, fingerprint, read_json, write_json
 from fundmill.schema import LINE_KEY
 from fundmill.scratch import materialise, scratch_scope
-from fundmill.sources.csv import read_fund_list
 from fundmill.sources.deliveries import read_delivery
 from fundmill.sources.tables import read_table
-from fundmill.stages.cleaning import CLEAN_TABLE, clean_delivery, clean_list
+from fundmill.stages.charts import export_score_charts
+from fundmill.stages.cleaning import CLEAN_TABLE, clean_csv_file, clean_delivery
 from fundmill.stages.exploration import explore
 from fundmill.stages.outputs import report
 from fundmill.stages.publishing import export_marts, export_report
@@ -39,7 +39,7 @@ class Stage:
 
 def _clean(spark: SparkSession, source: str, output_dir: str) -> None:
     if source.endswith(".csv"):
-        clean_list(read_fund_list(spark, source), output_dir, LINE_KEY, file_format="csv")
+        clean_csv_file(spark, source, output_dir)
     elif source.rstrip("/").endswith(".parquet"):
         clean_delivery(spark.read.parquet(source), output_dir)
     else:
@@ -59,6 +59,10 @@ def _score(spark: SparkSession, source: str, output_dir: str) -> None:
     score_list(_read_clean(spark, source), output_dir)
 
 
+def _charts(spark: SparkSession, source: str, output_dir: str) -> None:
+    report(export_score_charts(spark, output_dir), output_dir, "charts")
+
+
 def _marts(spark: SparkSession, source: str, output_dir: str) -> None:
     report(export_marts(read_table(spark, source), f"{output_dir}/marts", LINE_KEY), output_dir, "marts")
 
@@ -71,14 +75,17 @@ STAGES = {
     "clean": Stage(None, CLEAN_TABLE, _clean),
     "explore": Stage("clean", "exploration", _explore),
     "score": Stage("clean", SCORED_TABLE, _score),
+    "charts": Stage("score", "charts", _charts),
     "marts": Stage("score", "marts", _marts),
     "report": Stage("score", "report", _report),
 }
 FULL_RUN = ("clean", "score", "marts", "report")
 
 
-def run_stages(spark: SparkSession, input_path: str, output_dir: str, only: str | None = None) -> list[str]:
-    """Run the unfinished stages of a full run, or redo the one named. Returns the stages that ran.
+def run_stages(
+    spark: SparkSession, input_path: str, output_dir: str, only: str | None = None, through: str = FULL_RUN[-1]
+) -> list[str]:
+    """Run the unfinished stages up to ``through``, or redo the one named in ``only``. Returns the stages that ran.
 
     ``input_path`` is a folder of delivered CSV files or a ``.parquet`` table of their lines, which are
     pooled into the 21 fund columns. A single ``.csv`` list is taken with whatever columns it has.
@@ -86,7 +93,7 @@ def run_stages(spark: SparkSession, input_path: str, output_dir: str, only: str
     if only is not None and only not in STAGES:
         raise ValueError(f"Unknown stage {only!r}; the stages are {list(STAGES)}.")
     done = []
-    for name in [only] if only else FULL_RUN:
+    for name in [only] if only else FULL_RUN[: FULL_RUN.index(through) + 1]:
         stage, record_path = STAGES[name], _record_path(output_dir, name)
         built_from = _state_of_input(spark, name, input_path, output_dir)
         record = read_json(spark, record_path) or {}

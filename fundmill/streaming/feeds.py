@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fundmill.schema import LINE_SCHEMA, UPDATE_SCHEMA
-from fundmill.sources.deliveries import text_blocks
+from fundmill.sources.deliveries import LINE_FEED, text_blocks
 from fundmill.sources.tables import is_finished, read_table, write_table
 
 REPLAY_BATCHES = 3
@@ -26,7 +26,7 @@ def update_stream(spark: SparkSession, landing: str, files_per_batch: int | None
 
 def csv_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the text files that land in a folder. A file always comes in a single batch."""
-    return text_blocks(_reader(spark, files_per_batch).text(landing))
+    return text_blocks(_reader(spark, files_per_batch).text(landing, lineSep=LINE_FEED))
 
 
 def drop_copies(updates: DataFrame) -> DataFrame:

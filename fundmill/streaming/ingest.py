@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fundmill.errors import MissingInputError
 from fundmill.files import list_names
 from fundmill.scratch import scratch_scope
-from fundmill.sources.deliveries import number_lines
-from fundmill.sources.tables import is_finished, read_tables
-from fundmill.stages.cleaning import QUARANTINE, ingest_delivery
+from fundmill.sources.deliveries import as_delivery
+from fundmill.sources.tables import division_path, is_finished, read_tables
+from fundmill.stages.cleaning import FUNDS_TABLE, QUARANTINE, ingest_delivery
 from fundmill.streaming.feeds import csv_file_stream
 from fundmill.streaming.job import StreamJob
 
@@ -27,7 +27,7 @@ class CsvIngest(StreamJob):
         return [self._for_each_batch(stream, self._ingest)]
 
     def read(self) -> DataFrame:
-        return self._read_batches("funds")
+        return self._read_batches(FUNDS_TABLE)
 
     def quarantined(self) -> DataFrame:
         """The bad lines so far, with file, line number and reason."""
@@ -35,11 +35,12 @@ class CsvIngest(StreamJob):
 
     def _ingest(self, batch: DataFrame, version: int) -> None:
         with scratch_scope(self.spark):
-            lines = batch if "line_no" in batch.columns else number_lines(batch)
-            ingest_delivery(lines, f"{self.folder}/funds/{version:010d}", f"{self.folder}/{QUARANTINE}/{version:010d}")
+            lines = batch if "line_no" in batch.columns else as_delivery(batch)
+            ingest_delivery(lines, f"{self.folder}/records/{version:010d}")
 
     def _read_batches(self, table: str) -> DataFrame:
-        paths = [f"{self.folder}/{table}/{name}" for name in list_names(self.spark, f"{self.folder}/{table}")]
+        batches = f"{self.folder}/records"
+        paths = [division_path(f"{batches}/{name}", table) for name in list_names(self.spark, batches)]
         # Batches are written one after the other, so only the last can be unfinished.
         if paths and not is_finished(self.spark, paths[-1]):
             paths.pop()
