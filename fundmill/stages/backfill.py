@@ -30,29 +30,34 @@ _SCHEMA = (
 def backfill_top_funds(raw: DataFrame, updates: DataFrame, folder: str, redo: Collection[str] = ()) -> DataFrame:
     """Store the top funds of each month that has an update in ``<folder>/<first day>``, and return them all.
 
-    Each month's list is cleaned and scored by itself. A stored month is left alone unless late updates
-    have arrived for it or an earlier month, or it is in ``redo``, named like ``2024-03-01``.
+    Each month's list is cleaned and scored by itself. A stored month is left alone unless the fund
+    list has changed, new updates have arrived for it or an earlier month, or it is in ``redo``, named
+    like ``2024-03-01``. Redelivered copies change nothing.
     """
     spark = raw.sparkSession
-    states = _feed_states(updates)
+    narrow = raw.select(FUND_KEY, *raw_inputs(raw, ["scheme_name", *STANDARD.inputs]))
+    states = _input_states(narrow, updates)
     pending = [
         month
         for month, state in states.items()
         if month in redo or read_json(spark, f"{folder}/{month}/{_BUILT_FROM}") != state
     ]
     if pending:
-        narrow = raw.select(FUND_KEY, *raw_inputs(raw, ["scheme_name", *STANDARD.inputs]))
         with scratch_scope(spark):
             history = materialise(monthly_history(narrow, updates))
             concurrently(spark, *(partial(_store_month, history, month, states[month], folder) for month in pending))
     return read_tables(spark, [f"{folder}/{month}" for month in states]) if states else local_frame(spark, [], _SCHEMA)
 
 
-def _feed_states(updates: DataFrame) -> dict[str, dict[str, int]]:
-    """For each month with a valid update, how many updates there are up to its end."""
-    per_month = updates.where(is_valid()).groupBy(utc_month(F.col("as_of")).alias("month")).count().orderBy("month")
-    counts = dict(per_month.selectExpr("string(month)", "count").collect())
-    return {month: {"updates": total} for month, total in zip(counts, accumulate(counts.values()), strict=True)}
+def _input_states(funds: DataFrame, updates: DataFrame) -> dict[str, dict[str, int]]:
+    """For each month with a valid update, order-free digests of the fund list and of the updates up to its end."""
+    digest = F.expr("coalesce(sum(CAST(xxhash64(content) AS decimal(28))), 0)")
+    ((list_digest,),) = funds.select(F.to_json(F.struct("*")).alias("content")).agg(digest).collect()
+    dated = updates.where(is_valid()).withColumn("month", utc_month(F.col("as_of")))
+    per_month = dated.selectExpr("month", "update_id AS content").distinct().groupBy("month").agg(digest.alias("sum"))
+    digests = dict(per_month.orderBy("month").selectExpr("string(month)", "sum").collect())
+    so_far = zip(digests, accumulate(map(int, digests.values())), strict=True)
+    return {month: {"funds": int(list_digest), "updates": total} for month, total in so_far}
 
 
 def _store_month(history: DataFrame, month: str, state: dict[str, int], folder: str) -> None:
