@@ -123,23 +123,42 @@ def box_outliers(df: DataFrame, value: str, by: str, top: int, limits: Limits =
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for the lower triangle, each pair over the rows where both are known.
 
-    It is null where either column is constant on those rows.
+    It is null where either column is constant on those rows. Rows are summed once, grouped by which
+    columns they have, and each pair adds up the groups that have both. Values are taken from their
+    column's mean, so that the sums lose no digits.
     """
-    pairs = [(a, b) for index, a in enumerate(columns) for b in columns[:index]]
-    observations = ", ".join(f"{number}, double(`{a}`), double(`{b}`)" for number, (a, b) in enumerate(pairs))
+    numbers = range(len(columns))
+    values = df.selectExpr(*(f"double(`{name}`) AS x{number}" for number, name in enumerate(columns)))
+    (means,) = values.agg(*(F.coalesce(finite(F.avg(name)), F.lit(0.0)) for name in values.columns)).collect()
+    centred = values.selectExpr("*", *(f"x{number} - {mean!r}D AS d{number}" for number, mean in enumerate(means)))
+    groups = centred.groupBy(*(F.isnull(name) for name in values.columns)).agg(
+        F.expr("count(*) AS n"),
+        *(F.expr(f"{extreme}(x{i}) AS {extreme}{i}") for i in numbers for extreme in ("min", "max")),
+        *(F.expr(f"sum(d{i}) AS s{i}") for i in numbers),
+        *(F.expr(f"sum(d{i} * d{j}) AS s{i}_{j}") for i in numbers for j in range(i + 1)),
+    )
+
+    pairs = [(i, j) for i in numbers for j in range(i)]
+    stacked = ", ".join(
+        f"{pair}, min{i}, max{i}, min{j}, max{j}, s{i}, s{j}, s{i}_{i}, s{j}_{j}, s{i}_{j}"
+        for pair, (i, j) in enumerate(pairs)
+    )
+
+    def comoment(a: str, b: str) -> str:
+        return f"(sum({a}{b}) - sum({a}) * sum({b}) / sum(n))"
+
     statistics = (
-        df.selectExpr(f"stack({len(pairs)}, {observations}) AS (pair, x, y)")
-        .dropna()
+        groups.selectExpr("n", f"stack({len(pairs)}, {stacked}) AS (pair, x0, x1, y0, y1, x, y, xx, yy, xy)")
+        .where("xy IS NOT NULL")
         .groupBy("pair")
         .agg(
-            F.count("*").alias("pair_count"),
-            F.expr("min(x) < max(x) AND min(y) < max(y) AS varies"),
-            F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS r"),
+            F.sum("n").alias("pair_count"),
+            F.expr("min(x0) < max(x1) AND min(y0) < max(y1) AS varies"),
+            F.expr(f"try_divide({comoment('x', 'y')}, sqrt({comoment('x', 'x')}) * sqrt({comoment('y', 'y')})) AS r"),
         )
     )
-    names = local_frame(
-        df.sparkSession, [(number, *pair) for number, pair in enumerate(pairs)], "pair int, col_a string, col_b string"
-    )
+    named_pairs = [(pair, columns[i], columns[j]) for pair, (i, j) in enumerate(pairs)]
+    names = local_frame(df.sparkSession, named_pairs, "pair int, col_a string, col_b string")
     return names.join(to_local(statistics), "pair", "left").select(
         "col_a",
         "col_b",

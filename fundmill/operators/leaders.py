@@ -5,27 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.frames import present, select_present, to_local
+from fundmill.frames import concurrently, present, select_present, to_local
 from fundmill.operators.cleaning import clean, usable_funds
 from fundmill.operators.imputation import impute_mode
 from fundmill.operators.marts import FACT_COLUMNS
 from fundmill.operators.report import top_funds
 from fundmill.operators.scoring import STANDARD, score
 from fundmill.schema import FUND_KEY, TEXT_COLUMNS, TOP_N
-from fundmill.scratch import materialise
+from fundmill.scratch import materialise, scratch_scope
 
 
 def best_funds(raw: DataFrame, n: int = TOP_N, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """The rows of ``top_funds(score(clean(raw)))``, with rank, key and the given clean or scored ``columns``.
 
-    The most frequent scheme name is the one statistic that takes a shuffle as large as the list. So
-    funds are ranked on their figures alone, and a column's names are counted only if a leader lacks one.
+    Only the inputs of the score are stored, and the leaders' other columns are fetched by key. The most
+    frequent scheme name is the one statistic that takes a shuffle as large as the list, so a column's
+    names are counted only if a leader lacks one.
     """
-    figures = [name for name in (*columns, *STANDARD.inputs) if name not in TEXT_COLUMNS]
-    leaders = to_local(top_funds(score(materialise(clean(raw, figures))), n))
+    figures = clean(raw, [name for name in (*columns, *STANDARD.inputs) if name not in TEXT_COLUMNS])
+    with scratch_scope(raw.sparkSession):
+        ranked = to_local(top_funds(score(materialise(select_present(figures, [FUND_KEY, *STANDARD.inputs]))), n))
 
+    is_leader = F.col(FUND_KEY).isin([key for (key,) in ranked.select(FUND_KEY).collect()])
     names = usable_funds(raw, [name for name in columns if name in TEXT_COLUMNS])
-    keys = [key for (key,) in leaders.select(FUND_KEY).collect()]
-    leader_names = to_local(names.where(F.col(FUND_KEY).isin(keys)))
+    other_figures, leader_names = concurrently(
+        raw.sparkSession,
+        lambda: to_local(figures.where(is_leader).drop(*STANDARD.inputs)),
+        lambda: to_local(names.where(is_leader)),
+    )
+    leaders = ranked.join(other_figures, FUND_KEY)
     named = leaders.join(impute_mode(leader_names, present(names, TEXT_COLUMNS), among=names), FUND_KEY)
     return select_present(named, ["rank", FUND_KEY, *columns]).orderBy("rank")
