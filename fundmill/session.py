@@ -4,14 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-    # The streams keep their state for good, so it belongs on disk and not on the heap.
+# The streams keep their state for good, so it belongs on disk and not on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # The JVM never compiles a longer method, so beyond this size Spark had better split the stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs repeat the same kinds of pass, whose generated code does not fit the default 100 entries.

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from fundmill.errors import MissingInputError
 from fundmill.files import list_names, size_in_bytes
@@ -13,6 +14,9 @@ from fundmill.sources.tables import is_finished, read_table, read_tables, write_
 # What a version's folder holds: its own changes, all changes since the last snapshot, or all rows.
 _CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
 
+# A lookup hands the scan at most this many ranges that cover its keys.
+_KEY_RANGES = 64
+
 
 class KeyedTable:
     """A table stored as numbered versions: a full snapshot, and the changed rows of each later version.
@@ -37,7 +41,7 @@ class KeyedTable:
         return max(map(_version_of, snapshots + changes), default=None)
 
     def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole content."""
+        """Make ``rows`` the whole content, in their order. Lookups read least if that is the order of the keys."""
         write_table(rows, self._folder(version, _SNAPSHOT))
 
     def upsert(self, rows: DataFrame, version: int, delete_where: Column | None = None) -> None:
@@ -49,9 +53,10 @@ class KeyedTable:
         snapshots, changes = self._current()
         if len(changes) >= max(self.compact_after, 2):
             if 4 * self._size(changes) >= self._size(snapshots):
-                self.replace(self.read(), version)
+                self.replace(self.read().orderBy(self.keys), version)
             else:
-                write_table(self._latest(read_tables(self.spark, changes)), self._folder(version, _MERGED))
+                merged = self._latest(read_tables(self.spark, changes)).orderBy(self.keys)
+                write_table(merged, self._folder(version, _MERGED))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -65,7 +70,10 @@ class KeyedTable:
         return read_table(self.spark, self._folder(version, _CHANGES)).drop("_version", "_deleted")
 
     def lookup(self, keys: DataFrame, before: int) -> DataFrame | None:
-        """The rows for some keys as they were ``before`` a version; ``None`` if there was no table yet."""
+        """The rows for some keys as they were ``before`` a version; ``None`` if there was no table yet.
+
+        Ranges of an integer first key reach the scan, which skips the row groups and pages outside them.
+        """
         return self._resolve(*self._current(before), keys.select(self.keys))
 
     def superseded(self) -> list[str]:
@@ -107,8 +115,10 @@ class KeyedTable:
     def _resolve(
         self, snapshots: Sequence[str], changes: Sequence[str], wanted: DataFrame | None = None
     ) -> DataFrame | None:
+        may_be_wanted = "true" if wanted is None else _covering_ranges(wanted, self.keys[0])
+
         def read(folders: Sequence[str]) -> DataFrame:
-            rows = read_tables(self.spark, folders)
+            rows = read_tables(self.spark, folders).where(may_be_wanted)
             return rows if wanted is None else rows.join(wanted, self.keys, "left_semi").select(rows.columns)
 
         if not changes:
@@ -119,5 +129,17 @@ class KeyedTable:
         return union_all([latest.where("NOT _deleted").drop("_version", "_deleted"), *unchanged])
 
 
+def _covering_ranges(keys: DataFrame, name: str) -> str:
+    """A short SQL condition that all values of a key column meet, and few others if they are few or lie close."""
+    if not isinstance(keys.schema[name].dataType, IntegralType):
+        return "true"
+    ((lowest, highest),) = keys.agg(F.min(name), F.max(name)).collect()
+    if lowest is None:
+        return "false"
+    stretch = F.expr(f"`{name}` DIV {(highest - lowest) // (_KEY_RANGES - 1) + 1}L")
+    ranges = sorted(keys.dropna(subset=name).groupBy(stretch).agg(F.min(name), F.max(name)).collect())
+    return " OR ".join(f"`{name}` >= {low} AND `{name}` <= {high}" for _, low, high in ranges)
+
+
 def _version_of(folder: str) -> int:
     return int(folder.rpartition("/")[2].partition("-")[0])

@@ -1,13 +1,32 @@
 """What all streaming jobs have in common: a folder, checkpoints and sinks."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fundmill.session import STATE_ON_DISK
 from fundmill.streaming.feeds import update_stream
 
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the caller left open, while a query starts and copies the session's."""
+    with _starting:
+        defaults = {key: value for key, value in STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+        for key, value in defaults.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in defaults:
+                spark.conf.unset(key)
+
 
 class StreamJob(ABC):
     """A stream and the tables that it maintains in ``folder``.
@@ -51,12 +70,14 @@ class StreamJob(ABC):
 
     def _append(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Append rows to a Parquet table, exactly once."""
-        return self._writer(rows, table).format("parquet").start(f"{self.folder}/{table}")
+        with _state_on_disk(rows.sparkSession):
+            return self._writer(rows, table).format("parquet").start(f"{self.folder}/{table}")
 
     def _for_each_batch(self, changes: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch's new or changed rows to ``handle``, with a version number that starts at 1."""
         writer = self._writer(changes, "batches").outputMode("update")
-        return writer.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1)).start()
+        with _state_on_disk(changes.sparkSession):
+            return writer.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1)).start()
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")

@@ -47,7 +47,7 @@ class RunningTotals:
     def initialise(self, members: DataFrame) -> None:
         """Store the members that there are before the first batch, unless that is done."""
         if not self.is_stored:
-            self.members.replace(members, 0)
+            self.members.replace(members.orderBy(self.members.keys), 0)
             self.totals.replace(self._add([self._entries(self.members.read(), "+")]), 0)
 
     def apply(self, changed: DataFrame, version: int) -> None:
