@@ -12,11 +12,12 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 
 from fundmill import plans
-from fundmill.errors import MissingColumnsError, MissingInputError
+from fundmill.errors import MissingColumnsError, MissingInputError, UnreadableInputError
 from fundmill.files import exists
 from fundmill.plans.inputs import raw_funds
 from fundmill.session import build_session
 from fundmill.sources.tables import write_table
+from fundmill.stages.publishing import EXTRA_MARTS, export_extra_marts
 from fundmill.stages.runner import STAGES, run_stages
 from fundmill.streaming.catalogue import JOBS
 
@@ -38,6 +39,10 @@ def _run(options: argparse.Namespace) -> None:
     run_stages(build_session(options.master), options.input, options.output, options.stage)
 
 
+def _extra_marts(options: argparse.Namespace) -> None:
+    export_extra_marts(build_session(options.master), options.output, options.table)
+
+
 def _stream(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     if not exists(spark, options.landing):
@@ -79,6 +84,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stage", choices=STAGES, help="run or redo only this stage")
     run.set_defaults(command=_run)
 
+    extra = commands.add_parser("extra-marts", help="add further dashboard tables from a run's saved scored table")
+    extra.add_argument("--output", required=True, help="output folder of a run that has finished its score stage")
+    extra.add_argument("--table", choices=EXTRA_MARTS, help="write only this table")
+    extra.set_defaults(command=_extra_marts)
+
     stream = commands.add_parser("stream", help="keep a table current from arriving files, resuming an earlier run")
     stream.add_argument("job", choices=JOBS)
     stream.add_argument("--landing", required=True, help="folder where CSV files, or Parquet files of updates, arrive")
@@ -106,7 +116,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("fundmill").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (MissingInputError, MissingColumnsError, FileExistsError) as problem:
+    except (MissingInputError, MissingColumnsError, UnreadableInputError, FileExistsError) as problem:
         print(f"fundmill: {problem}", file=sys.stderr)
         return 1
     return 0

@@ -8,7 +8,7 @@ from fundmill.operators.imputation import Fills
 from fundmill.operators.ranking import flag_top
 from fundmill.operators.scoring import STANDARD, score
 from fundmill.operators.updates import is_scorable
-from fundmill.plans.inputs import fund_updates, raw_funds, stored_clean
+from fundmill.plans.inputs import fixed_size_result, fund_updates, raw_funds, stored_clean
 from fundmill.schema import FINANCIAL_FIGURES, FUND_KEY, SCORE, TOP_FLAG
 from fundmill.scratch import materialise
 
@@ -26,11 +26,13 @@ def repeated_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeated_funds(raw_funds(spark, data_dir))
 
 
+@fixed_size_result
 def score_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the scores and the top 50 move when each single feature is left out."""
     return audits.score_sensitivity(stored_clean(spark, data_dir, STANDARD.inputs))
 
 
+@fixed_size_result
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the updates have drifted from the list that the frozen score statistics came from."""
     kept = usable_funds(raw_funds(spark, data_dir), STANDARD.features)

@@ -10,9 +10,10 @@ from fundmill.functions.labels import RISK_NAMES
 from fundmill.operators import scaling
 from fundmill.operators.cleaning import has_return
 from fundmill.operators.updates import is_scorable, winning_updates
-from fundmill.plans.inputs import fund_updates, output_folder, raw_funds, stored_clean, tiered
+from fundmill.plans.inputs import fixed_size_result, fund_updates, output_folder, raw_funds, stored_clean, tiered
 from fundmill.schema import CLUSTER, FUND_KEY, TIER
 from fundmill.stages.models import FrozenModel
+from fundmill.stages.refit import FROZEN_MODEL, refit_tiers
 
 
 def winsorize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,7 @@ def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardiser.apply(funds).select(FUND_KEY, *standardiser.columns)
 
 
+@fixed_size_result
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence for the number of tiers: inertia, silhouette and centres of the best fit for each k from 2 to 9."""
     return tiers.k_sweep(stored_clean(spark, data_dir, CLUSTER_FEATURES))
@@ -38,12 +40,14 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return clustered.select(FUND_KEY, CLUSTER, "squared_distance")
 
 
+@fixed_size_result
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per learned cluster: its size, centre and medians, and the tier name that they earn it."""
     funds = stored_clean(spark, data_dir, [*CLUSTER_FEATURES, *tiers.PROFILE_COLUMNS])
     return tiers.learn_tiers(funds, profiled=tiers.PROFILE_COLUMNS).profile
 
 
+@fixed_size_result
 def cluster_radar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spokes of a radar chart: per cluster and feature, the mean and where it lies among the clusters."""
     return tiers.cluster_radar(tiered(spark, data_dir))
@@ -56,6 +60,7 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return pca.pca_projection(vectors, columns).drop(*columns)
 
 
+@fixed_size_result
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the two axes of ``pca_projection`` mean: the loading of each feature on them."""
     vectors = cluster_features(spark, data_dir).drop(FUND_KEY)
@@ -64,6 +69,7 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, zip(features, *axes.tolist(), strict=True), "feature string, pc1 double, pc2 double")
 
 
+@fixed_size_result
 def risk_level_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether funds that declare the same risk are alike: the mean silhouette per level, and over ``all``."""
     funds = stored_clean(spark, data_dir, ["risk_level", *CLUSTER_FEATURES])
@@ -86,7 +92,7 @@ def predict_update_tiers(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The model is saved as ``model.json`` and applied as loaded from there.
     """
-    path = f"{output_folder(spark, output_dir)}/model.json"
+    path = f"{output_folder(spark, output_dir)}/{FROZEN_MODEL}"
     FrozenModel.fit(raw_funds(spark, data_dir), with_tiers=True).save(spark, path)
     updates = fund_updates(spark, data_dir)
     placed = FrozenModel.load(spark, path).apply(updates.where(is_scorable(updates)))
@@ -94,6 +100,14 @@ def predict_update_tiers(spark: SparkSession, data_dir: str, output_dir: str | N
     return shown.dropDuplicates(["update_id"])
 
 
+def refit_risk_tiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each fund's tier under a model fitted anew on the updated list, and whether the frozen model names another.
+
+    The new model is saved as ``refitted_model.json`` beside the frozen ``model.json``, which is never changed.
+    """
+    return refit_tiers(raw_funds(spark, data_dir), fund_updates(spark, data_dir), output_folder(spark, output_dir))
+
+
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many updated funds move from each risk tier to each other one, under the model of the fund list.
 

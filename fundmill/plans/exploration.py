@@ -7,7 +7,7 @@ from fundmill.frames import columns_of_type
 from fundmill.operators import distributions, profiling
 from fundmill.operators.features import FEATURE_INPUTS
 from fundmill.plans.cleaning import clean_funds
-from fundmill.plans.inputs import cleaned, output_folder, stored_clean
+from fundmill.plans.inputs import cleaned, fixed_size_result, output_folder, stored_clean, stored_result
 from fundmill.schema import FIGURES, RETURNS
 from fundmill.stages import exploration
 
@@ -43,11 +43,13 @@ def expense_return_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.expense_return_trend(cleaned(spark, data_dir, ["expense_ratio", "composite_return"]))
 
 
+@fixed_size_result
 def sharpe_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of Sharpe ratios, clamped to -2 and 4, in the six biggest categories."""
     return exploration.sharpe_box_stats(stored_clean(spark, data_dir, ["category", "sharpe"]))
 
 
+@stored_result
 def sharpe_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The individual funds behind the outlier counts of ``sharpe_box_stats``, each marked low or high."""
     return exploration.sharpe_outliers(stored_clean(spark, data_dir, ["scheme_name", "category", "sharpe"]))
@@ -58,6 +60,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.correlation_matrix(cleaned(spark, data_dir, exploration.CORRELATED_FEATURES))
 
 
+@fixed_size_result
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of summary statistics, with exact quartiles, for each figure and numeric feature."""
     funds = stored_clean(spark, data_dir, [*FIGURES, *FEATURE_INPUTS])

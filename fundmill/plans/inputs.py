@@ -1,16 +1,41 @@
 """The starting points that queries share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.clustering.tiers import learn_tiers
 from fundmill.clustering.vectors import CLUSTER_FEATURES, fit_standardiser
+from fundmill.frames import to_local
 from fundmill.operators.cleaning import clean
 from fundmill.operators.scoring import STANDARD, score
-from fundmill.scratch import materialise, scratch_path
+from fundmill.scratch import materialise, materialise_result, scratch_path, scratch_scope
 from fundmill.sources.tables import read_input
 
+Query = Callable[..., DataFrame]
+
+
+def fixed_size_result(query: Query) -> Query:
+    """Make a query whose result has a fixed bound keep just those rows, and free the scratch tables behind them."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_scope(spark):
+            return to_local(query(spark, *arguments, **options))
+
+    return run
+
+
+def stored_result(query: Query) -> Query:
+    """Make a query whose result is much smaller than its scratch tables store the first and free the others."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        return materialise_result(spark, partial(query, spark, *arguments, **options))
+
+    return run
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The caller's folder, or a new one in scratch space."""

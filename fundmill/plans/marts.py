@@ -5,20 +5,40 @@ from pyspark.sql import functions as F
 
 from fundmill.clustering.tiers import learn_tiers
 from fundmill.clustering.vectors import fit_standardiser
-from fundmill.frames import concurrently, local_frame, select_present
+from fundmill.files import exists
+from fundmill.frames import concurrently, local_frame, select_present, union_all
 from fundmill.operators import marts
 from fundmill.operators.cleaning import clean
 from fundmill.operators.labelling import LABEL_COLUMNS, add_risk_return_labels
 from fundmill.operators.profiling import describe_numeric
 from fundmill.operators.ranking import flag_top
 from fundmill.operators.scoring import RISK_ADJUSTED, STANDARD, Scorecard, score
-from fundmill.plans.inputs import cleaned, legacy_funds, output_folder, scored, stored_clean, tiered
+from fundmill.plans.inputs import (
+    cleaned,
+    fixed_size_result,
+    legacy_funds,
+    output_folder,
+    scored,
+    stored_clean,
+    stored_result,
+    tiered,
+)
 from fundmill.plans.scoring import score_funds
-from fundmill.schema import FUND_KEY, RETURNS, SCORE, TOP_N
+from fundmill.schema import FUND_KEY, RETURNS, SCORE, TIER, TOP_N
+from fundmill.sources.csv import scan_csv
 from fundmill.sources.tables import read_table, store
 from fundmill.stages import publishing
+from fundmill.stages.runner import run_stages
 from fundmill.stages.scoring import SCORED_TABLE
 
+# For each extra mart, the columns that give a row's position, its subject and its main measure.
+_EXTRA_MART_DIGESTS = {
+    "agg_sebi_risk": ("risk_level", "sebi_risk_label", "avg_score"),
+    "agg_risk_return": ("position", TIER, "avg_return"),
+    "category_aum": ("position", "category", "total_aum_cr"),
+    "agg_top30": ("top30_rank", "scheme_name", SCORE),
+}
+
 
 def export_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stages one to three for the raw list. Writes the nine dashboard tables to ``marts`` and returns their sizes."""
@@ -27,6 +47,29 @@ def export_marts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return publishing.export_marts(read_table(spark, f"{folder}/{SCORED_TABLE}"), f"{folder}/marts")
 
 
+def export_extra_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Four further dashboard tables from a run's saved scored table, and the gist of each row as read back.
+
+    The delivered files are cleaned and scored only if ``output_dir`` holds no finished run of them.
+    After that they need not be there any more.
+    """
+    folder, delivery = output_folder(spark, output_dir), f"{data_dir}/fund_csv_lines.parquet"
+    if exists(spark, delivery):
+        run_stages(spark, delivery, folder, through="score")
+
+    def gist(name: str, path: str) -> DataFrame:
+        table, (position, entry, measure) = scan_csv(spark, path), _EXTRA_MART_DIGESTS[name]
+        return table.selectExpr(
+            f"'{name}' AS table_name",
+            f"bigint({position}) AS position",
+            f"{entry} AS entry",
+            "fund_count" if "fund_count" in table.columns else "bigint(NULL) AS fund_count",
+            f"{measure} AS measure",
+        )
+
+    return union_all(gist(name, path) for name, path in publishing.export_extra_marts(spark, folder).items())
+
+
 def export_legacy_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The marts of the older list, scored without clusters: one row per table, written or skipped."""
     folder = output_folder(spark, output_dir)
@@ -56,17 +99,20 @@ def fact_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fact_table(stored_clean(spark, data_dir, marts.FACT_COLUMNS))
 
 
+@stored_result
 def agg_top50(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the fact table that are flagged as top 50, with a position that breaks ties by id."""
     return marts.agg_top_n(fact_funds(spark, data_dir))
 
 
+@stored_result
 def labelled_top50(spark: SparkSession, data_dir: str) -> DataFrame:
     """``agg_top50`` with the labels for declared risk and return tier that each fund has among all funds."""
     funds = stored_clean(spark, data_dir, marts.FACT_COLUMNS)
     return add_risk_return_labels(marts.agg_top_n(_fact_table(funds)), among=funds)
 
 
+@stored_result
 def agg_top30(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``agg_top50``, for the best 30 funds under the risk-adjusted scorecard.
 
@@ -75,11 +121,13 @@ def agg_top30(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.agg_top_n(_fact_table(stored_clean(spark, data_dir, marts.FACT_COLUMNS), RISK_ADJUSTED, 30), 30)
 
 
+@stored_result
 def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per category as spelled, with an id, its averages and its number of top-50 funds."""
     return marts.dim_category(scored(spark, data_dir, ["category", *RETURNS, "std_dev"]))
 
 
+@stored_result
 def dim_amc(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fund house as spelled, with an id, its averages, its assets and its number of top-50 funds."""
     return marts.dim_amc(scored(spark, data_dir, ["amc_name", "fund_size_cr"]))
@@ -100,11 +148,13 @@ def agg_category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.agg_category_returns(cleaned(spark, data_dir, ["category", *RETURNS]))
 
 
+@fixed_size_result
 def agg_risk_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The averages of each learned tier. Clusters that share a name share a row."""
     return marts.agg_risk_cluster(tiered(spark, data_dir))
 
 
+@fixed_size_result
 def agg_amc_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether size pays: mean return and score of the 20 houses that manage the most."""
     return marts.agg_amc_performance(scored(spark, data_dir, ["amc_name", "fund_size_cr"]))
@@ -150,21 +200,25 @@ def risk_return_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select(FUND_KEY, *LABEL_COLUMNS)
 
 
+@fixed_size_result
 def agg_sebi_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The averages of each of the regulator's six risk levels, with its top-50 and high-return funds counted."""
     return marts.agg_sebi_risk(scored(spark, data_dir, ["risk_level", "std_dev"]))
 
 
+@fixed_size_result
 def agg_risk_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The averages of each pairing of return tier and declared risk, in order of mean return."""
     return marts.agg_risk_return(scored(spark, data_dir, ["risk_level", "std_dev"]))
 
 
+@fixed_size_result
 def tier_by_declared_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the funds of each learned tier divide among the declared risk levels, to spot understated risk."""
     return marts.tier_by_declared_risk(tiered(spark, data_dir, ["risk_level"]))
 
 
+@stored_result
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, assets and means for every way of slicing by category, type, declared risk and size.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.operators import report
-from fundmill.plans.inputs import output_folder, scored, tiered
+from fundmill.plans.inputs import fixed_size_result, output_folder, scored, stored_result, tiered
 from fundmill.plans.scoring import score_funds
 from fundmill.schema import RETURNS
 from fundmill.sources.tables import read_table
@@ -18,21 +18,25 @@ def export_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return publishing.export_report(read_table(spark, f"{folder}/{SCORED_TABLE}"), f"{folder}/report")
 
 
+@stored_result
 def report_top_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's first sheet: every fund that reaches the 50th best score, with its key figures."""
     return report.report_top_funds(tiered(spark, data_dir, report.TOP_SHEET_COLUMNS))
 
 
+@stored_result
 def report_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's second sheet: categories in order of their mean three-year return."""
     return report.report_category(scored(spark, data_dir, ["category", *RETURNS]))
 
 
+@fixed_size_result
 def report_amc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's third sheet: the 20 houses that manage the most, in that order."""
     return report.report_amc(scored(spark, data_dir, ["amc_name", "fund_size_cr"]))
 
 
+@fixed_size_result
 def report_risk_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's fourth sheet: the learned tiers in order of their mean score."""
     return report.report_risk_cluster(tiered(spark, data_dir))

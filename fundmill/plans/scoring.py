@@ -6,14 +6,23 @@ from pyspark.sql import functions as F
 from fundmill.clustering.vectors import CLUSTER_FEATURES
 from fundmill.operators import analyst_profiles, ranking, report, scaling, scoring
 from fundmill.operators.cleaning import clean
-from fundmill.operators.distributions import histogram
 from fundmill.operators.leaders import best_funds
 from fundmill.operators.scoring import STANDARD
 from fundmill.plans.cleaning import clean_funds
-from fundmill.plans.inputs import legacy_funds, output_folder, raw_funds, scored, stored_clean, tiered
+from fundmill.plans.inputs import (
+    fixed_size_result,
+    legacy_funds,
+    output_folder,
+    raw_funds,
+    scored,
+    stored_clean,
+    stored_result,
+    tiered,
+)
 from fundmill.schema import CLUSTER, FUND_KEY, SCORE, TIER, TOP_FLAG
 from fundmill.scratch import materialise
 from fundmill.sources.tables import read_input, write_table
+from fundmill.stages import charts
 from fundmill.stages.scoring import score_list
 
 
@@ -33,6 +42,7 @@ def top_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_funds(raw_funds(spark, data_dir))
 
 
+@fixed_size_result
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best funds as bars for a chart: a name cut to fit, the score, and the cluster for its colour."""
     return report.leaderboard(tiered(spark, data_dir, ["scheme_name"]))
@@ -68,30 +78,29 @@ def score_legacy_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """One point per fund for plotting return against volatility or cost, with the top 50 marked."""
-    funds = scored(spark, data_dir, ["std_dev"])
-    threshold = F.lit(ranking.top_threshold(funds)).cast("double")
-    return funds.select(
-        FUND_KEY,
-        "std_dev",
-        "expense_ratio",
-        "composite_return",
-        threshold.alias("top50_threshold"),
-        (F.col(SCORE) >= threshold).alias(TOP_FLAG),
-    )
+    return charts.risk_return_points(scored(spark, data_dir, ["std_dev"]))
 
 
+@fixed_size_result
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-row check of the scores: their centre and range, and how many funds the penalty hit."""
     return scoring.score_summary(scored(spark, data_dir))
 
 
+@fixed_size_result
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty bins from the lowest score to the highest, each row with the mean and the score that the top 50 need."""
-    funds = scored(spark, data_dir)
-    bins = histogram(funds, [SCORE], 50).drop("column_name").withColumnRenamed("mean_value", "mean_score")
-    return bins.withColumn("top50_threshold", F.lit(ranking.top_threshold(funds)).cast("double"))
+    return charts.score_histogram(scored(spark, data_dir))
 
 
+def export_score_charts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run stage two once and write the six datasets behind its charts to ``charts``; one row describes each."""
+    folder = output_folder(spark, output_dir)
+    score_funds(spark, data_dir, folder)
+    return charts.export_score_charts(spark, folder)
+
+
+@stored_result
 def screen_funds(spark: SparkSession, data_dir: str, category: str = "Equity", min_score: float = 60.0) -> DataFrame:
     """The runners-up of a category: all its funds with a good score and a gain last year that miss the top 50.
 
@@ -103,6 +112,7 @@ def screen_funds(spark: SparkSession, data_dir: str, category: str = "Equity", m
     return report.screen_funds(ranking.rank_funds(funds), wanted).select(FUND_KEY, "position", *shown, "rank_by_score")
 
 
+@stored_result
 def top30_by_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One top 30, ties included, for each set of weights in ``score_profiles``.
 

@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.frames import union_all
 from fundmill.functions.text import snake_case
 from fundmill.operators import marts, report
 from fundmill.operators.ranking import flag_top
-from fundmill.schema import FUND_KEY, RETURNS, TIER
+from fundmill.operators.scoring import RISK_ADJUSTED, score
+from fundmill.schema import FUND_KEY, RETURNS, TIER, TOP_FLAG, key_columns
+from fundmill.scratch import scratch_scope
 from fundmill.sources.csv import describe_table, export_manifest
 from fundmill.sources.tables import read_table
 from fundmill.stages.outputs import Output, publish
+from fundmill.stages.scoring import SCORED_TABLE
 
 SUMMARY_MARTS = {
     "dim_category": Output(marts.dim_category, ["category"], ["category_id"]),
@@ -29,18 +32,45 @@ SUMMARY_MARTS = {
 MART_NAMES = ("fact_funds", "agg_top50", *SUMMARY_MARTS)
 
 
+def _second_opinion(scored: DataFrame, n: int = 30) -> DataFrame:
+    rescored = score(scored.drop("rank_by_score", TOP_FLAG), RISK_ADJUSTED)
+    return marts.agg_top_n(marts.fact_funds(flag_top(rescored, n), key_columns(scored.columns), n), n)
+
+
+EXTRA_MARTS = {
+    "agg_sebi_risk": Output(marts.agg_sebi_risk, ["risk_level"], ["risk_level"]),
+    "agg_risk_return": Output(marts.agg_risk_return, ["risk_level"], ["position"]),
+    "category_aum": Output(marts.category_aum, ["category", "fund_size_cr"], ["position"]),
+    "agg_top30": Output(_second_opinion, order=["top30_rank"]),
+}
+
+
 def export_marts(scored: DataFrame, folder: str, keys: Sequence[str] = (FUND_KEY,)) -> DataFrame:
     """Write every mart that the scored table has the columns for, and return the folder's manifest."""
-    flagged = flag_top(scored)
-    fact = marts.fact_funds(flagged, keys)
-    fund_marts = {
-        "fact_funds": Output(lambda _: fact),
-        "agg_top50": Output(lambda _: marts.agg_top_n(fact), order=["top50_rank"]),
-    }
-    publish(flagged, {**fund_marts, **SUMMARY_MARTS}, folder)
+    with scratch_scope(scored.sparkSession):
+        flagged = flag_top(scored)
+        fact = marts.fact_funds(flagged, keys)
+        fund_marts = {
+            "fact_funds": Output(lambda _: fact),
+            "agg_top50": Output(lambda _: marts.agg_top_n(fact), order=["top50_rank"]),
+        }
+        publish(flagged, {**fund_marts, **SUMMARY_MARTS}, folder)
     return export_manifest(scored.sparkSession, folder)
 
 
+def export_extra_marts(spark: SparkSession, run_dir: str, only: str | None = None) -> dict[str, str]:
+    """Write the :data:`EXTRA_MARTS`, or the one named, from a run's saved scored table alone. Returns their paths.
+
+    They go to ``<run_dir>/extra_marts``, so the dashboard's nine tables and their manifest stay as they are.
+    """
+    if only is not None and only not in EXTRA_MARTS:
+        raise ValueError(f"Unknown table {only!r}; the extra marts are {list(EXTRA_MARTS)}.")
+    scored, folder = read_table(spark, f"{run_dir}/{SCORED_TABLE}"), f"{run_dir}/extra_marts"
+    with scratch_scope(spark):
+        written = publish(scored, {only: EXTRA_MARTS[only]} if only else EXTRA_MARTS, folder)
+    return {name: f"{folder}/{name}" for name in written}
+
+
 def export_report(scored: DataFrame, folder: str, keys: Sequence[str] = (FUND_KEY,)) -> DataFrame:
     """Write the report's sheets as ordered CSV tables, and describe each as read back.
 
