@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from fundmill.frames import to_local
+from fundmill.operators import distributions
 from fundmill.operators.cleaning import clean
 from fundmill.operators.marts import fact_funds
 from fundmill.operators.ranking import flag_top, rank_funds
 from fundmill.plans.inputs import csv_lines, raw_funds
 from fundmill.scratch import materialise
 from fundmill.sources.deliveries import good_records, parse_records, typed_records
+from fundmill.stages import cleaning
 from tests.answers import QUERIES
 from tests.helpers import physical_plan
 
@@ -45,6 +48,26 @@ def test_wide_rows_are_shuffled_once_for_all_their_ranks(spark, as_if_large, add
     assert sum("scheme_name" in columns for columns in shuffled) == 1
 
 
+def test_correlations_expand_to_pairs_only_after_the_rows_are_summed(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(distributions, "to_local", lambda df: plans.append(physical_plan(df, "simple")) or to_local(df))
+    distributions.correlation_matrix(spark.range(9).selectExpr("id AS a", "id % 2 AS b", "id % 3 AS c"), list("abc"))
+    assert "HashAggregate" in plans[0].partition("Generate")[2]
+
+
+def test_ingesting_splits_each_line_once_for_both_tables(spark, folders, tmp_path, monkeypatch):
+    plans, write = [], cleaning.write_divided
+
+    def recorded(records, *arguments):
+        plans.append(physical_plan(records))
+        write(records, *arguments)
+
+    monkeypatch.setattr(cleaning, "write_divided", recorded)
+    cleaning.ingest_delivery(csv_lines(spark, folders["awkward"]), str(tmp_path))
+    assert [plan.count("regexp_extract_all") for plan in plans] == [1]
+    assert len({part.parent for part in tmp_path.glob("*/part-*")}) == 2
+
+
 def test_the_widest_row_by_row_steps_stay_short_enough_for_the_jvm_to_compile(spark, folders, settings):
     settings("spark.sql.adaptive.enabled", "false")
     records = parse_records(csv_lines(spark, folders["sample"]))

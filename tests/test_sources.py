@@ -3,6 +3,8 @@
 import csv
 import io
 import math
+import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,15 +14,17 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fundmill.errors import MissingInputError
+from fundmill.errors import MissingInputError, UnreadableInputError
 from fundmill.frames import concurrently, local_frame
 from fundmill.functions.csv_fields import MISSING_MARKERS
+from fundmill.plans import marts, scoring
 from fundmill.scratch import materialise, scratch_path, scratch_scope
+from fundmill.sources import quoted_lines
 from fundmill.sources.csv import export_manifest, scan_csv, write_csv
 from fundmill.sources.deliveries import read_delivery
 from fundmill.sources.keyed_table import KeyedTable
 from fundmill.sources.tables import read_table, store, write_table
-from tests.helpers import rows
+from tests.helpers import physical_plan, rows
 from tests.made_up import ODD_TEXTS
 
 
@@ -68,6 +72,46 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
     assert rows(read_delivery(spark, str(tmp_path))) == sorted(expected, key=repr)
 
 
+def records_in_order(lines: list[str], width: int, longest: int) -> list[tuple[int, str]]:
+    """The line number and text of each record, by reading the lines one after the other."""
+
+    def field_count(text: str) -> float:
+        bare = re.sub(r'(?:\A|(?<=,))"(?:[^"]|"")*+"(?=,|\Z)', "", text.removesuffix("\r"))
+        return math.inf if '"' in bare else bare.count(",") + 1
+
+    records, first = [], 0
+    while first < len(lines):
+        closing = (end for end in range(first, len(lines)) if "".join(lines[first : end + 1]).count('"') % 2 == 0)
+        span = lines[first : next(closing, first) + 1]
+        if len(span) > longest or width in map(field_count, span) or field_count("\n".join(span)) > width:
+            span = span[:1]
+        records.append((first + 1, "\n".join(span).removesuffix("\r")))
+        first += len(span)
+    return records
+
+
+def test_many_tasks_join_quoted_line_breaks_like_one_reader_in_order(spark, tmp_path, settings, monkeypatch):
+    pieces = ['1,"a', 'b",2', '",3', '"', 'x","y', "plain", "", 'say ""hi""', "1,2,3", '"0","0"', 'a"b', '",1,2,3']
+    draw = random.Random(4)
+    lines = ["a,b,c", *(draw.choice(pieces) + draw.choice(["", "", "\r"]) for _ in range(3000)), "last"]
+    (tmp_path / "list.csv").write_bytes("\n".join(lines).encode())
+    settings("spark.sql.files.maxPartitionBytes", 2000)
+    monkeypatch.setattr(quoted_lines, "MAX_RECORD_LINES", 4)
+    delivery = read_delivery(spark, str(tmp_path / "list.csv"))
+    expected = records_in_order(lines, width=3, longest=4)
+    assert sorted(delivery.drop("file_name").collect()) == expected and len(expected) < 2700
+    assert len(delivery.inputFiles()) > 8
+
+
+def test_a_bad_line_is_an_error_unless_it_can_go_to_quarantine(spark, tmp_path):
+    source, quarantine = tmp_path / "list.csv", str(tmp_path / "quarantine")
+    source.write_text('a,b\n1,"open\n2,3\n')
+    with pytest.raises(UnreadableInputError, match="Line 2 of list.csv"):
+        scan_csv(spark, str(source))
+    assert rows(scan_csv(spark, str(source), quarantine)) == [(2, 3)]
+    assert rows(read_table(spark, quarantine)) == [("list.csv", 2, "misplaced_quote", '1,"open')]
+
+
 def test_writing_again_replaces_a_table(spark, tmp_path):
     write_csv(spark.range(5), str(tmp_path))
     write_csv(spark.range(2), str(tmp_path))
@@ -119,6 +163,22 @@ def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
     assert rows(kept) == [(0,)]
 
 
+@pytest.mark.parametrize(("query", "left"), [(scoring.top_funds, 0), (marts.agg_sebi_risk, 0), (marts.dim_amc, 1)])
+def test_a_query_with_a_small_result_frees_its_copy_of_the_funds(spark, folders, query, left):
+    with scratch_scope(spark):
+        scope = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+        assert query(spark, folders["sample"]).count() > 0
+        assert len(list(scope.iterdir())) == left
+
+
+def test_a_lookup_pushes_its_keys_into_the_scan(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(-500, 500), 0)
+    found = table.lookup(local_frame(spark, [(-400,), (7,), (2**63 - 1,)], "id long"), before=1)
+    assert rows(found) == [(-400,), (7,)]
+    assert "GreaterThanOrEqual(id,-400)" in physical_plan(found)
+
+
 @pytest.mark.parametrize(("untouched_rows", "compacted_as"), [(0, "snapshot"), (20_000, "merged")])
 def test_a_keyed_table_acts_like_a_dictionary_across_compactions(spark, tmp_path, untouched_rows, compacted_as):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)

@@ -3,24 +3,28 @@
 import json
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from fundmill.cli import main
+from fundmill.clustering.vectors import CLUSTER_FEATURES
 from fundmill.errors import MissingInputError
 from fundmill.frames import local_frame
 from fundmill.operators.cleaning import clean, has_return
-from fundmill.plans import cleaning, deliveries
+from fundmill.plans import cleaning, clustering, deliveries, marts, scoring
 from fundmill.plans.inputs import fund_updates, raw_funds
-from fundmill.sources.tables import read_table
+from fundmill.sources.tables import read_table, write_table
 from fundmill.stages import backfill, outputs
+from fundmill.stages.charts import export_score_charts
 from fundmill.stages.exploration import explore
 from fundmill.stages.fund_list import FundList
 from fundmill.stages.models import FrozenModel
 from fundmill.stages.publishing import export_report
 from fundmill.stages.runner import run_stages
+from tests import brute_force
 from tests.comparison import assert_same_rows, stated_result
 from tests.helpers import column, fail_once, input_frame, rows
-from tests.made_up import update
+from tests.made_up import update, write_tables
 
 
 @pytest.fixture
@@ -83,7 +87,98 @@ def test_the_full_run_numbers_and_ranks_the_pooled_records(answers, folders):
     top = answers.frame("awkward", "run_all_stages", "top50_rank")
     assert list(top.scheme_name) == list(funds.scheme_name.iloc[top.fund_id - 1])
     assert top.sort_values(["investment_score", "fund_id"], ascending=[False, True]).index.is_monotonic_increasing
-    assert len(top) >= 50 and top.rank_by_score.max() <= 50
+    scores = brute_force.standard_scores(funds).set_axis(range(1, len(funds) + 1))
+    ranks = scores.rank(method="min", ascending=False)
+    found = top.set_index("fund_id")
+    assert dict(found.investment_score) == pytest.approx(dict(scores[ranks <= 50]))
+    assert dict(found.rank_by_score) == dict(ranks[ranks <= 50])
+
+
+def test_a_file_gives_the_same_records_alone_as_in_a_folder_and_every_line_is_accounted_for(spark, tmp_path):
+    # The list and its damaged lines are made up for the test.
+    lines = [f"Fund {number},{number % 7},{number}" for number in range(100)]
+    lines[9], lines[20], lines[30], lines[40], lines[50] = '"open,1,2', "a,1,2,3", "", '"two\nlines",1,2', "none,1,"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "list.csv").write_text("\n".join(["Scheme Name,SD,Returns 1Yr", *lines]))
+
+    def outcome(source: str, output: str) -> tuple[list, list]:
+        run_stages(spark, f"{tmp_path}/{source}", f"{tmp_path}/{output}", "clean")
+        funds, bad = (read_table(spark, f"{tmp_path}/{output}/{name}") for name in ("clean", "quarantine"))
+        return rows(funds.select("line_no", "scheme_name", "returns_1yr")), rows(bad.select("line_no", "reason"))
+
+    funds, bad = outcome("in/list.csv", "alone")
+    assert (funds, bad) == outcome("in", "pooled")
+    assert bad == [(11, "misplaced_quote"), (22, "too_many_fields")] and (42, "two\nlines", 2) in funds
+    account = dict(line_count=102, kept=96, dropped=1, quarantined=2, empty_lines=1, continued_lines=1)
+    assert json.loads((tmp_path / "alone/run_log/lines.json").read_text()) == [account] and len(funds) == 96
+
+
+def test_extra_marts_come_from_the_saved_scored_table_alone(spark, folders, tmp_path, capsys):
+    assert main(["extra-marts", "--output", str(tmp_path)]) == 1
+    assert "no finished table" in capsys.readouterr().err
+    first = marts.export_extra_marts(spark, folders["awkward"], str(tmp_path)).toArrow()
+    saved = sorted(tmp_path.glob("scored/*"))
+    assert_same_rows(marts.export_extra_marts(spark, str(tmp_path / "gone"), str(tmp_path)).toArrow(), first)
+    assert main(["extra-marts", "--output", str(tmp_path), "--table", "category_aum"]) == 0
+    assert sorted(tmp_path.glob("scored/*")) == saved and not (tmp_path / "marts").exists()
+
+    funds = stated_result(folders["awkward"], "clean_csv_funds").to_pandas()
+    found = first.to_pandas().set_index(["table_name", "position"]).sort_index()
+    declared = funds.risk_level.where(funds.risk_level.between(1, 6))
+    by_level = brute_force.standard_scores(funds).groupby(declared)
+    assert list(found.fund_count["agg_sebi_risk"]) == list(by_level.size())
+    assert list(found.measure["agg_sebi_risk"]) == pytest.approx(list(by_level.mean()), abs=0.001)
+    assert found.fund_count["agg_risk_return"].sum() == declared.count()
+    assert list(found.measure["category_aum"]) == pytest.approx(list(funds.groupby("category").fund_size_cr.sum()))
+    assert len(found.loc["agg_top30"]) >= 30 and found.measure["agg_top30"].is_monotonic_decreasing
+
+
+def test_chart_datasets_equal_their_queries_and_share_one_clustering(spark, answers, folders, tmp_path):
+    names = ["k_sweep", "score_histogram", "leaderboard", "cluster_radar", "risk_return_points"]
+    answers.prepare("awkward", [*names, "pca_projection", "score_funds"])
+    described = scoring.export_score_charts(spark, folders["awkward"], str(tmp_path)).toPandas().set_index("dataset")
+    for name in names:
+        written = read_table(spark, f"{tmp_path}/charts/{name}").drop("centres").toArrow()
+        assert_same_rows(written, answers.table("awkward", name).select(written.column_names))
+        assert tuple(described.loc[name, ["row_count", "column_count"]]) == answers.table("awkward", name).shape
+
+    scored = answers.frame("awkward", "score_funds", "fund_key")
+    plane = answers.frame("awkward", "pca_projection", "fund_key").join(scored[["cluster", "risk_cluster_label"]])
+    written = read_table(spark, f"{tmp_path}/charts/pca_projection").toPandas().set_index("fund_key").sort_index()
+    pd.testing.assert_frame_equal(written, plane)
+    assert list(described.cluster_count.dropna()) == [scored.cluster.nunique()] * 3
+    extent = described.loc["pca_projection"]
+    assert (extent.x_min, extent.x_max) == pytest.approx((plane.pc1.min(), plane.pc1.max()))
+    assert described.fund_total["cluster_radar"] == 5 * described.fund_total["score_histogram"] == 5 * len(scored)
+
+
+def test_charts_without_their_columns_are_skipped(spark, tmp_path):
+    write_table(spark.range(3).selectExpr("id AS fund_key", "double(id) AS investment_score"), f"{tmp_path}/scored")
+    assert rows(export_score_charts(spark, str(tmp_path))) == [("score_histogram", 50, 6, 3, 0, 2, None)]
+
+
+def test_a_refit_learns_the_updated_list_and_keeps_the_frozen_model(spark, answers, folders, tmp_path, monkeypatch):
+    fail_once(monkeypatch, FrozenModel, "save", when=lambda model, session, path: "refitted" in Path(path).name)
+    with pytest.raises(ConnectionError):
+        clustering.refit_risk_tiers(spark, folders["awkward"], str(tmp_path))
+    frozen = (tmp_path / "model.json").read_bytes()
+    found = clustering.refit_risk_tiers(spark, folders["awkward"], str(tmp_path)).toPandas().set_index("fund_key")
+    assert (tmp_path / "model.json").read_bytes() == frozen
+
+    merged = stated_result(folders["awkward"], "merge_fund_updates")
+    updated_tables = write_tables(tmp_path, funds_raw=merged.to_pylist())
+    funds = stated_result(updated_tables, "clean_funds").to_pandas().set_index("fund_key")
+    assert sorted(found.index) == sorted(funds.index)
+    found, features = found.loc[funds.index], funds[list(CLUSTER_FEATURES)]
+    vectors = pd.DataFrame(brute_force.z_scores(features, among=features), funds.index)
+    to_own_mean = ((vectors - vectors.groupby(found.cluster).transform("mean")) ** 2).sum(axis=1)
+    assert list(found.squared_distance) == pytest.approx(list(to_own_mean), abs=1e-6)
+    assert (found.risk_cluster_label == found.cluster.map(brute_force.tier_names(funds, found.cluster))).all()
+
+    listed = answers.frame("awkward", "score_funds", "fund_key").risk_cluster_label
+    predicted = answers.frame("awkward", "predict_update_tiers", "update_id").risk_cluster_label
+    assert (found.frozen_label == found.update_id.map(predicted).fillna(listed)).all()
+    assert (found.is_retiered == (found.frozen_label != found.risk_cluster_label)).all()
 
 
 def test_the_command_line_lists_and_answers_queries(spark, folders, tmp_path, capsys):
@@ -113,6 +208,16 @@ def test_files_that_cannot_be_scored_are_listed(spark, folders, tmp_path):
     }
 
 
+def test_profile_rows_that_cannot_be_used_are_listed(spark, folders, tmp_path):
+    scoring.top30_by_profile(spark, folders["awkward"], str(tmp_path))
+    assert dict(read_table(spark, f"{tmp_path}/unusable_profile_rows").select("feature", "problem").collect()) == {
+        "Sharpe": "unknown_feature",
+        "beta": "missing_weight",
+        "alpha": "weight_not_positive",
+        "rari": "missing_weight",
+    }
+
+
 def test_exploration_skips_datasets_whose_columns_are_absent(spark, tmp_path):
     funds = clean(local_frame(spark, [(1, "House", 4.0)], "fund_key long, amc_name string, returns_3yr double"))
     assert rows(explore(funds, str(tmp_path))) == [("return_histogram", 40, 6, 1), ("top_amcs_by_count", 1, 3, 1)]
@@ -178,3 +283,16 @@ def test_a_backfill_goes_on_with_unfinished_months_and_redoes_only_named_or_outd
     months = backfill.backfill_top_funds(raw, updates.union(late), str(tmp_path))
     assert column(months, "fund_count") == [2, 2, 2, 2]
     assert redone["2024-01-01"] == files()["2024-01-01"]
+
+
+def test_a_changed_fund_list_rebuilds_the_backfill_and_a_redelivered_update_does_not(spark, tmp_path):
+    def backfilled(funds: list[dict], feed: list[dict]) -> list[int]:
+        inputs = input_frame(spark, "funds_raw", funds), input_frame(spark, "fund_updates", feed)
+        return column(backfill.backfill_top_funds(*inputs, str(tmp_path)), "fund_key", order="rank")
+
+    feed = [update(1, 2, 5, returns_3yr=2.0)]
+    assert backfilled([{"fund_key": 1, "returns_3yr": 1.0}], feed) == [2, 1]
+    written = sorted(tmp_path.rglob("part-*"))
+    backfilled([{"fund_key": 1, "returns_3yr": 1.0}], feed * 2)
+    assert sorted(tmp_path.rglob("part-*")) == written
+    assert backfilled([{"fund_key": 1, "returns_3yr": 3.0}], feed) == [1, 2]

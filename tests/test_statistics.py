@@ -70,9 +70,13 @@ def test_estimates_keep_their_error_bounds(answers, folders, tables):
     assert distinct.filter(like="estimate").to_numpy() == pytest.approx(exact.to_numpy(), rel=0.05, abs=2)
 
     frequent = answers.table(tables, "approx_frequent_values").to_pandas()
-    shares = raw.amc_name.value_counts(normalize=True)
-    reported = set(frequent[frequent.column_name == "amc_name"].frequent_value)
-    assert set(shares[shares >= 0.005].index) <= reported <= set(shares[shares >= 0.004].index)
+    for name in ("amc_name", "fund_manager", "sub_category", "scheme_name"):
+        counts, total = raw[name].value_counts(), raw[name].count()
+        reported = frequent[frequent.column_name == name].set_index("frequent_value")
+        required, allowed = (set(counts.index[counts >= share * total]) for share in (0.005, 0.004))
+        assert required <= set(reported.index) <= allowed
+        assert (reported.value_count == total).all()
+        assert ((reported.estimated_count - counts[reported.index]).abs() <= 0.001 * total).all()
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])

@@ -21,6 +21,7 @@ from tests.comparison import assert_same_rows, stated_result
 from tests.helpers import column, fail_once, input_frame, rows
 from tests.made_up import LAYOUTS, awkward_tables, update
 
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 UPDATE_JOBS = [name for name, job in JOBS.items() if job is not ingest.CsvIngest]
 
 
@@ -48,13 +49,30 @@ def test_a_crash_in_the_middle_of_a_batch_changes_nothing(spark, folders, tmp_pa
     feed = awkward_tables()["fund_updates"][::-1]
     restarted().run(arrive(*feed[::2]))
     stream = arrive(*feed[1::2])
-    if JOBS[name] is not UpdateScorer:
+    if JOBS[name] is UpdateScorer:
+        # Its sinks are Spark's own. A crash after their writes leaves the batch without its commit.
+        restarted().run(stream)
+        commits = list(tmp_path.glob("job/checkpoints/*/commits/*1*"))
+        assert commits
+        for commit in commits:
+            commit.unlink()
+    else:
         fail_once(monkeypatch, keyed_table, "write_table", when=lambda *_: True, after_call=True)
         with pytest.raises(StreamingQueryException, match="went away"):
             restarted().run(stream)
     assert_same_rows(restarted().run(stream).toArrow(), stated_result(folders["awkward"], f"stream_{name}"))
 
 
+@pytest.mark.parametrize("chosen", [None, HEAP_STORE])
+def test_state_goes_to_rocksdb_unless_the_session_chose_a_store(spark, tmp_path, arrive, settings, chosen):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    if chosen:
+        settings(setting, chosen)
+    FundMaster(spark, str(tmp_path / "job")).run(arrive(update(1, 1, 1)))
+    assert (chosen or "RocksDBStateStoreProvider") in (tmp_path / "job/checkpoints/batches/offsets/0").read_text()
+    assert spark.conf.get(setting, None) == chosen
+
+
 def test_unusable_updates_are_quarantined(spark, tmp_path, arrive):
     stream = arrive(
         update(1, None, 1),
@@ -112,7 +130,7 @@ def test_text_files_are_ingested_as_they_land(spark, tmp_path):
 
 
 def test_a_replay_of_deliveries_resumes_without_doubling_rows(spark, folders, tmp_path, monkeypatch):
-    fail_once(monkeypatch, ingest, "ingest_delivery", when=lambda lines, path, _: path.endswith("2"), after_call=True)
+    fail_once(monkeypatch, ingest, "ingest_delivery", when=lambda lines, path: path.endswith("2"), after_call=True)
     with pytest.raises(StreamingQueryException, match="went away"):
         stream_ingest_csv(spark, folders["awkward"], str(tmp_path))
     resumed = stream_ingest_csv(spark, folders["awkward"], str(tmp_path))
