@@ -32,6 +32,9 @@ MAX_ITERATIONS = 300
 SEEDING_ROUNDS = 5
 DRAWS_PER_ROUND = 128
 
+# How many of a start's first centres are tried elsewhere.
+_SWAPS = 4
+
 # A fit has converged when the squared movements of its centres add up to no more than this.
 CONVERGED = 1e-4
 
@@ -121,22 +124,32 @@ def best_fit(fits: Sequence[Clustering], k: int) -> Clustering:
 
 
 def _start(candidates: Clustering, k: int, random: np.random.Generator) -> np.ndarray:
-    """First centres by greedy k-means++ and Lloyd's iterations on the weighted candidates, sorted by coordinates."""
+    """First centres from the weighted candidates, sorted by their coordinates.
+
+    They are drawn by k-means++. Then single centres are drawn anew, and kept if that lowers the
+    inertia (Lattanzi and Sohler, 2019), which makes the outcome depend less on luck.
+    """
     points, weights = candidates.means, candidates.sizes
-    chosen, gaps, odds = [], np.full(len(points), np.inf), weights
+
+    def with_one_more(centres: np.ndarray) -> np.ndarray:
+        odds = weights * (np.square(points - centres[:, None]).sum(axis=2).min(axis=0) if len(centres) else 1)
+        return np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
+
+    def settled(centres: np.ndarray) -> Clustering:
+        for _ in range(MAX_ITERATIONS):
+            members = (np.square(centres).sum(axis=1) - 2 * points @ centres.T).round(9).argmin(axis=1)
+            fit = Clustering(centres, (members == np.arange(k)[:, None]) @ candidates.moments)
+            if np.array_equal(centres := fit.means, fit.centres):
+                break
+        return fit
+
+    drawn = points[:0]
     for _ in range(k):
-        trials = random.choice(len(points), 2 + int(np.log(k)) if chosen else 1, p=odds / odds.sum())
-        outcomes = np.minimum(gaps, np.square(points - points[trials, None]).sum(axis=2))
-        best = (outcomes @ weights).round(6).argmin()
-        chosen.append(trials[best])
-        gaps, odds = outcomes[best], weights * outcomes[best]
-    centres, block = points[chosen], np.vstack([weights, np.zeros(len(points)), points.T])
-    for _ in range(MAX_ITERATIONS):
-        fit = Clustering(centres, kernels.cluster_moments(block, [centres]))
-        if fit.movement == 0:
-            break
-        centres = fit.means
-    return centres[np.lexsort(centres.round(6).T[::-1])]
+        drawn = with_one_more(drawn)
+    best = settled(drawn)
+    for replaced in random.permutation(k)[:_SWAPS]:
+        best = best_fit([best, settled(with_one_more(np.delete(best.centres, replaced, axis=0)))], k)
+    return best.centres[np.lexsort(best.centres.round(6).T[::-1])]
 
 
 def refine(vectors: Vectors, centres: np.ndarray) -> tuple[Clustering, int]:

@@ -2,7 +2,9 @@
 WITH cells AS (
     SELECT *
     FROM (
-        SELECT update_id, fund_key, as_of, sd AS std_dev, COLUMNS('^category|alpha|sharpe|expense|returns')::VARCHAR
+        SELECT
+            update_id, fund_key, as_of, sd AS std_dev,
+            COLUMNS('^category|alpha|beta|sharpe|expense|returns')::VARCHAR
         FROM valid_updates
         WHERE NOT is_closed AND coalesce(returns_1yr, returns_3yr, returns_5yr) IS NOT NULL
     ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (update_id, fund_key, as_of))))
