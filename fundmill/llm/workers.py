@@ -1,15 +1,14 @@
 """Running NumPy code over texts inside tasks, with bounded memory."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,22 +19,23 @@ from fundmill.scratch import application_folder
 # Text that a kernel sees at once. Its working arrays are some tens of times as large.
 CHUNK_BYTES = 1 << 20
 
+_shipped: set[str] = set()
+_shipping = threading.Lock()
+
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, also on those that replace lost ones."""
-    _ship(spark.sparkContext, application_folder(spark))
-
-
-@cache
-def _ship(context: SparkContext, folder: str) -> None:
-    package = Path(__file__).parents[1]
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as sources:
-        for source in sorted(package.rglob("*.py")):
-            sources.write(source, source.relative_to(package.parent))
-    path = f"{folder}/fundmill-sources.zip"
-    write_bytes(SparkSession.active(), path, archive.getvalue())
-    context.addPyFile(path)
+    path, package = f"{application_folder(spark)}/fundmill-sources.zip", Path(__file__).parents[1]
+    with _shipping:
+        if path in _shipped:
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as sources:
+            for source in sorted(package.rglob("*.py")):
+                sources.write(source, source.relative_to(package.parent))
+        write_bytes(spark, path, archive.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _shipped.add(path)
 
 
 def over_texts(spark: SparkSession, kernel: Callable[[list[str]], pa.Array], text: str, result_type: str) -> Column:
