@@ -1,13 +1,20 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, pseudonymise, pack."""
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fundmill.files import fingerprint, read_json, write_json
 from fundmill.llm.decontamination import drop_leaks
 from fundmill.llm.near_dedup import drop_near_duplicates
 from fundmill.llm.pii import pseudonymise
 from fundmill.llm.queries import QUALITY_THRESHOLD, packed_pieces, pseudonym_key, quality_model
-from fundmill.scratch import materialise, materialise_result
-from fundmill.sources.tables import read_input
+from fundmill.scratch import scratch_path, scratch_scope
+from fundmill.session import build_session
+from fundmill.sources.tables import input_path, read_input, read_table, write_table
+
+log = logging.getLogger("fundmill.corpus")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,14 +52,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``. Each result is written as Parquet and read back for the next."""
-
-    def through_all_stages() -> DataFrame:
-        docs = read_input(spark, sf_dir, "documents")
-        *filters, (_, last) = STAGES
-        for _, stage in filters:
-            docs = materialise(stage(spark, docs, sf_dir))
-        return last(spark, docs, sf_dir)
-
-    return materialise_result(spark, through_all_stages)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's ``documents``. Each result is written as Parquet and read back for the next.
+
+    With ``output_dir``, every stage's table stays there under the stage's name, and a stopped run
+    goes on at the first unfinished stage as long as the input tables are unchanged. Without it, only
+    the last table outlives the call, in scratch space.
+    """
+    if output_dir:
+        return _run_stages(spark, sf_dir, [f"{output_dir}/{name}" for name, _ in STAGES])
+    result = scratch_path(spark, "sequences")
+    with scratch_scope(spark):
+        return _run_stages(spark, sf_dir, [*(scratch_path(spark, name) for name, _ in STAGES[:-1]), result])
+
+
+def _run_stages(spark: SparkSession, sf_dir: str, paths: list[str]) -> DataFrame:
+    inputs = [fingerprint(spark, input_path(spark, sf_dir, name)) for name in ("documents", "labels", "benchmark")]
+    docs, is_current = read_input(spark, sf_dir, "documents"), True
+    for (name, stage), path in zip(STAGES, paths, strict=True):
+        is_current = is_current and read_json(spark, f"{path}/_built_from.json") == inputs
+        if not is_current:
+            with scratch_scope(spark):
+                write_table(stage(spark, docs, sf_dir), path)
+            write_json(spark, f"{path}/_built_from.json", inputs)
+        docs = read_table(spark, path)
+        log.info("Stage %s %s", name, "is up to date" if is_current else "is done")
+    return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the table of every stage")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    run(build_session(), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
