@@ -53,6 +53,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*secret_scan.SHAPES)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
         count(secret_scan.RANDOM),
+        F.size(F.array_remove("secrets.looks_random", False)).cast("long").alias("n_looking_random"),
     )
 
 

@@ -68,7 +68,7 @@ def dismissal_levels(docs: DataFrame, text: str = "text", rate: float = FALSE_DI
 
 
 def secret_spans(text: Column, levels: Mapping[str, int]) -> Column:
-    """``(start, end, kind)`` of the secrets in a text, by start and then in the order of :data:`KINDS`."""
+    """``(start, end, kind, looks_random)`` of a text's secrets, by start and then in the order of :data:`KINDS`."""
     by_family = F.create_map(*(F.lit(part) for entry in levels.items() for part in entry)).cast("map<string, long>")
 
     def packed(spans: Column) -> Column:
@@ -81,20 +81,29 @@ def secret_spans(text: Column, levels: Mapping[str, int]) -> Column:
     def stands(grade: Column) -> Column:
         return grade["level"] < F.coalesce(F.try_element_at(by_family, grade["family"]), F.lit(_LAST_LEVEL + 1))
 
-    def ranked(spans: Column, rank: Column) -> Column:
-        def unpacked(span: Column) -> Column:
-            return F.struct(F.shiftright(span, 32).alias("start"), rank.alias("rank"), (span % 2**32).alias("end"))
+    def unpacked(spans: Column, rank: Column, looks_random: bool) -> Column:
+        def fields(span: Column) -> Column:
+            start, end = F.shiftright(span, 32).alias("start"), (span % 2**32).alias("end")
+            return F.struct(start, rank.alias("rank"), end, F.lit(looks_random).alias("looks_random"))
 
-        return F.transform(spans, unpacked)
+        return F.transform(spans, fields)
+
+    def merged(known: Column, random: Column) -> Column:
+        def of_kind(spans: Column, rank: Column) -> Column:
+            passed, others = F.array_intersect(spans, random), F.array_except(spans, random)
+            return F.concat(unpacked(passed, rank, True), unpacked(others, rank, False))
+
+        return F.flatten(F.transform(F.array_append(known, F.array_except(random, F.flatten(known))), of_kind))
 
     def named(span: Column) -> Column:
-        kind = F.get(F.lit(list(KINDS)), span["rank"])
-        return F.struct(span["start"].alias("start"), span["end"].alias("end"), kind.alias("kind"))
+        kind = F.get(F.lit(list(KINDS)), span["rank"]).alias("kind")
+        start, end, looks_random = (span[name].alias(name) for name in ("start", "end", "looks_random"))
+        return F.struct(start, end, kind, looks_random)
 
-    random = packed(F.filter(located_matches(text, _TOKEN), lambda token: let(_graded(token["value"]), stands)))
-    known = F.array(*(shaped(*shape) for shape in SHAPES.values()))
-    by_kind = let(known, lambda found: F.array_append(found, F.array_except(random, F.flatten(found))))
-    return F.transform(F.sort_array(F.flatten(F.transform(by_kind, ranked))), named)
+    by_shape = F.array(*(shaped(*shape) for shape in SHAPES.values()))
+    by_test = packed(F.filter(located_matches(text, _TOKEN), lambda token: let(_graded(token["value"]), stands)))
+    found = let(by_shape, lambda known: let(by_test, lambda random: merged(known, random)))
+    return F.transform(F.sort_array(found), named)
 
 
 def find_secrets(
@@ -103,8 +112,9 @@ def find_secrets(
     """Add the column ``name`` with the :func:`secret_spans` of each whole text.
 
     Matches of the :data:`SHAPES` are always reported, leftmost and without overlap within a kind;
-    an assignment's span is its value. The tests add ``random`` spans, unless a shape has the very
-    same one. Among the tokens that they dismiss, real keys are expected to make up at most ``rate``.
+    an assignment's span is its value. Every token that stands the tests ``looks_random``, and adds a
+    span of the kind ``random`` unless a shape has the very same one. Among the tokens that the tests
+    dismiss, real keys are expected to make up at most ``rate``.
 
     The documents are read twice and never shuffled. Null and empty texts have no secrets. Repeated
     rows get equal results and do not sway the others, and no rows give no rows.

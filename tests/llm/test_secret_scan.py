@@ -79,10 +79,16 @@ def test_bare_keys_are_found_and_ordinary_tokens_are_not(spark):
     bare = keys(BASE62, 32, 100) + keys(BASE62 + "-_", 43, 100) + keys("0123456789ABCDEF", 40, 100)
     texts = [f"see {token} here" for token in [*bare, *ORDINARY]]
     found = column(find_secrets(documents(spark, texts)), "secrets", order="doc_id")
-    assert sum(spans == [(4, 4 + len(key), "random")] for key, spans in zip(bare, found, strict=False)) >= 294
+    assert sum(spans == [(4, 4 + len(key), "random", True)] for key, spans in zip(bare, found, strict=False)) >= 294
     assert found[len(bare) :] == [[]] * len(ORDINARY)
 
 
+def test_the_tests_tell_a_real_looking_value_from_a_placeholder(spark):
+    text = f"token={keys(BASE62, 40, 1)[0]} token={'X' * 39}1"
+    (found,) = column(find_secrets(documents(spark, [text])), "secrets")
+    assert found == [(6, 46, "assign", True), (53, 93, "assign", False)]
+
+
 def test_dismissals_follow_benjamini_hochberg_within_each_length_class(spark):
     def lowest_dismissed(tokens: list[str]) -> int:
         p_values = sorted(one.p_value for one in evaluate(spark, assess_randomness, tokens, "string"))
@@ -100,7 +106,7 @@ def test_repeated_rows_a_very_long_text_and_clashing_columns(spark):
     docs = with_clashes(keyed_documents(spark, [(None, text)] * 2), "secrets")
     found = find_secrets(docs)
     assert found.columns == docs.columns
-    assert column(found, "secrets") == [[(len(text) - 60_041, len(text) - 60_001, "random")]] * 2
+    assert column(found, "secrets") == [[(len(text) - 60_041, len(text) - 60_001, "random", True)]] * 2
 
 
 def test_no_documents(spark):
