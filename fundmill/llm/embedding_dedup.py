@@ -25,7 +25,7 @@ from fundmill.operators.joins import attach, measured
 from fundmill.operators.ranking import sequence_id
 from fundmill.scratch import materialise, materialise_result
 
-TILE_ROWS = 8192
+TILE_VALUES = 1 << 21
 AXIS_SAMPLE_ROWS = 2048
 
 # A tile is compared in squares of this side, which fit a processor's cache.
@@ -43,17 +43,17 @@ def near_duplicate_vectors(
     threshold: float = 0.9,
     id_column: str = "vec_id",
     embedding: str = "embedding",
-    tile_rows: int = TILE_ROWS,
+    tile_values: int = TILE_VALUES,
     axis_sample_rows: int = AXIS_SAMPLE_ROWS,
 ) -> DataFrame:
     """One row per vector: its integer id, ``n_links``, ``component_id`` and ``kept``.
 
     Exactly the pairs whose cosine in double precision is at least ``threshold`` are linked.
     ``component_id`` is the smallest id reachable by links, and that vector is the one kept. Equal
-    vectors are compared once and counted by their number. A task holds two tiles of ``tile_rows``
-    vectors and returns counts and a spanning forest, never pairs. Tiles too far apart on the first
-    axis never meet; the others do, so work grows with the square of the distinct vectors. The axes
-    are fitted to at most ``axis_sample_rows`` vectors.
+    vectors are compared once and counted by their number. A task holds two tiles of at most
+    ``tile_values`` components and returns counts and a spanning forest, never pairs. Tiles too far
+    apart on the first axis never meet; the others do, so work grows with the square of the distinct
+    vectors. The axes are fitted to at most ``axis_sample_rows`` vectors.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     nor do vectors of different lengths. A row without id links with nothing and is kept with a null
@@ -75,7 +75,7 @@ def near_duplicate_vectors(
         distinct = materialise(rows.where("usable").groupBy(*_DIGEST).agg(*summary))
 
         found = [
-            _links(distinct.where(F.size("vector") == length), threshold, tile_rows, axis_sample_rows)
+            _links(distinct.where(F.size("vector") == length), threshold, tile_values // length, axis_sample_rows)
             for (length,) in distinct.select(F.size("vector")).distinct().collect()
         ]
         links = materialise(union_all([local_frame(spark, [], _LINKS), *found]))
@@ -119,7 +119,7 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _links(distinct: DataFrame, threshold: float, tile_rows: int, axis_sample_rows: int) -> DataFrame:
+def _links(distinct: DataFrame, threshold: float, max_tile_rows: int, axis_sample_rows: int) -> DataFrame:
     """For vectors of one length, what :func:`_compare` finds in every pair of tiles that can hold a link."""
     spark = distinct.sparkSession
     sample = bounded_sample(distinct.select("id", "vector"), "id", axis_sample_rows).toArrow()
@@ -130,6 +130,9 @@ def _links(distinct: DataFrame, threshold: float, tile_rows: int, axis_sample_ro
         return pa.array(_units(_matrix(vectors)) @ axes.value.rotation[:, 0])
 
     projected = materialise(distinct.select("id", "copies", "vector", leading("vector").alias("leading")))
+    # Every vector travels once per tile, so there are only as many as memory demands or as give each core a few pairs.
+    busy_tiles = math.sqrt(6 * spark.sparkContext.defaultParallelism)
+    tile_rows = max(1, min(max_tile_rows, math.ceil(projected.count() / busy_tiles)))
     tiled = sequence_id(projected, ["leading", "id"]).withColumn("tile", F.expr(f"(position - 1) div {tile_rows}"))
     spans = tiled.groupBy("tile").agg(F.min("leading"), F.max("leading")).toArrow().sort_by("tile")
     tiles, lows, highs = (column.to_numpy() for column in spans.columns)

@@ -44,7 +44,7 @@ def test_giving_up_early_loses_no_pair_even_with_poor_axes(dimensions, threshold
 def test_many_tiles_with_a_third_of_the_vectors_equal(spark, as_if_large):
     vectors = clustered_vectors(900, 16)
     vectors[::3] = vectors[1]
-    found = near_duplicate_vectors(local_frame(spark, enumerate(vectors.tolist()), SCHEMA), tile_rows=50)
+    found = near_duplicate_vectors(local_frame(spark, enumerate(vectors.tolist()), SCHEMA), tile_values=50 * 16)
     assert sorted(found.collect()) == brute_force(vectors)
 
 
