@@ -78,7 +78,7 @@ def test_boosted_trees_learn_an_interaction_and_compile_to_the_same_values(spark
     margins = sum(tree_values(tree, features) for tree in trees)
     assert ((margins > 0) == labels).all()
     points = [{"x": x, "y": y} for x, y in zip(*features.values(), strict=True)]
-    compiled = evaluate(spark, lambda row: sum(tree_column(t, row) for t in trees), points, "struct<x double, y double>")
+    compiled = evaluate(spark, lambda xy: sum(tree_column(t, xy) for t in trees), points, "struct<x double, y double>")
     assert compiled == pytest.approx(margins)
 
 

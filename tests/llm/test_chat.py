@@ -69,7 +69,8 @@ def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
     turns = with_clashes(turns_of(spark, [*records, (None, 0, "assistant", "")]), "escaped", "end", "turns", "part")
     nameless, tied = format_conversations(turns).orderBy("conv_id").collect()
     assert nameless == (None, "<|assistant|>\n</s>\n", [(14, 14)], 0)
-    assert re.findall(r"<\|(.*)\|>\n(.*)</s>", tied.formatted) == [("", ""), *map(tuple, ["bx", "bx", "by"]), ("a", "last")]
+    expected = [("", ""), ("b", "x"), ("b", "x"), ("b", "y"), ("a", "last")]
+    assert re.findall(r"<\|(.*)\|>\n(.*)</s>", tied.formatted) == expected
 
 
 def test_a_very_long_text_and_very_many_turns(spark):

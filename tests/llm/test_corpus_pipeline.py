@@ -9,7 +9,7 @@ from fundmill.frames import local_frame
 from fundmill.llm.queries import TOKENIZER_FILE
 from fundmill.llm.tokens import read_tokenizer
 from fundmill.scratch import materialise
-from tests.helpers import column
+from tests.helpers import column, fail_once
 from tests.llm.corpus import documents, keyed_documents, prose, with_clashes
 
 CARD = "4111111111111111"
@@ -32,7 +32,7 @@ def planted(spark, tmp_path_factory) -> str:
     return write_inputs(spark, tmp_path_factory.mktemp("planted"), docs, labels, [(0, prose(900, 30))])
 
 
-def test_every_decision_takes_effect_and_what_remains_is_packed(spark, planted):
+def test_decisions_take_effect_and_the_rest_is_packed_also_after_a_stop(spark, planted, tmp_path, monkeypatch):
     docs = spark.read.parquet(f"{planted}/documents.parquet")
     columns, clean, kept = docs.columns, [None, *range(40)], []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -44,9 +44,14 @@ def test_every_decision_takes_effect_and_what_remains_is_packed(spark, planted):
 
     texts, tokenizer = dict(docs.select("doc_id", "text").collect()), Tokenizer.from_str(read_tokenizer(TOKENIZER_FILE))
     assert CARD not in texts[103] and texts[0] == prose(0, 200)
-    packed = {key: [] for key in texts}
-    for piece in corpus_pipeline.run(spark, planted).orderBy("start").collect():
+
+    fail_once(monkeypatch, corpus_pipeline, "write_table", when=lambda _, path: path.endswith("pii"), after_call=True)
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, planted, str(tmp_path))
+    packed, finished = {key: [] for key in texts}, sorted(tmp_path.glob("decontamination/*"))
+    for piece in corpus_pipeline.run(spark, planted, str(tmp_path)).orderBy("start").collect():
         packed[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert sorted(tmp_path.glob("decontamination/*")) == finished
     assert packed == {key: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for key, text in texts.items()}
 
 
