@@ -13,6 +13,7 @@ from fundmill.sources.deliveries import LINE_FEED, text_blocks
 from fundmill.sources.tables import is_finished, read_table, write_table
 
 REPLAY_BATCHES = 3
+_REMEMBERED_FLOODS = 10_000
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -33,12 +34,16 @@ def drop_copies(updates: DataFrame) -> DataFrame:
     """Let each ``update_id`` of a stream through once, however far apart its copies arrive.
 
     Streaming deduplication has no map-side step, so a flood of one update would all go to one task.
-    Copies are therefore thinned out within each Arrow batch before the shuffle.
+    Each task therefore thins out copies before the shuffle, remembering the ids that it saw repeated.
     """
 
     def first_of_each(batches):
+        flooding = np.empty(0, np.int64)
         for batch in batches:
-            yield batch.take(np.unique(batch["update_id"].to_numpy(), return_index=True)[1])
+            ids, firsts, counts = np.unique(batch["update_id"].to_numpy(), return_index=True, return_counts=True)
+            is_new = ~np.isin(ids, flooding)
+            yield batch.take(firsts[is_new])
+            flooding = np.append(flooding, ids[is_new & (counts > 1)])[-_REMEMBERED_FLOODS:]
 
     return updates.mapInArrow(first_of_each, updates.schema).dropDuplicates(["update_id"])
 
