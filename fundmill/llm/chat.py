@@ -53,6 +53,13 @@ class ChatTemplate:
     def _escapable(self) -> list[str]:
         return ["&", *sorted({control[0] for control in self.controls})]
 
+    @property
+    def _any_control(self) -> str:
+        """A pattern that begins with one character class, so that ordinary text is passed over quickly."""
+        firsts = re.escape("".join(sorted({control[0] for control in self.controls})))
+        rests = "|".join(f"(?<={re.escape(control[0])}){re.escape(control[1:])}" for control in self.controls)
+        return f"[{firsts}](?:{rests})"
+
     def escape(self, content: Column, level: int) -> Column:
         """Level 0 changes nothing, 1 escapes control strings and what looks escaped, 2 all that could begin one."""
         conflicts = [*self.controls, *map(_reference, self._escapable)]
@@ -77,7 +84,6 @@ class ChatTemplate:
         The text is split at the leftmost longest control strings. They must be the markers in their
         order, with nothing between turns.
         """
-        pattern = "|".join(map(re.escape, self.controls))
 
         def read(controls: Column, contents: Column) -> Column:
             count = (F.size(controls) / 3).cast("int")
@@ -90,7 +96,7 @@ class ChatTemplate:
             return F.when(in_order & nothing_between, turns)
 
         def split(text: Column) -> Column:
-            return F.array(matches(text, pattern), F.split(text, pattern))
+            return F.array(matches(text, self._any_control), F.split(text, self._any_control))
 
         return let(let(rendered, split), lambda parts: read(parts[0], parts[1]))
 
