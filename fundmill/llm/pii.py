@@ -195,7 +195,8 @@ FORMATS = (
 
 
 def _any_of(formats: Sequence[Format]) -> str:
-    return "|".join(one.pattern for one in formats)
+    """A pattern that tries the formats only where a word with a digit or an at sign begins."""
+    return rf"(?<![0-9A-Za-z])(?=[^\s0-9@]{{0,254}}+[0-9@])(?:{'|'.join(one.pattern for one in formats)})"
 
 
 def _by_format(value: Column, formats: Sequence[Format], result: Callable[[Format], Column]) -> Column:
