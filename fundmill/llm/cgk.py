@@ -38,6 +38,22 @@ def _window_starts(bounds: np.ndarray, window: int, stride: int) -> np.ndarray:
     return ramps(counts) * stride + np.repeat(bounds[:-1], counts)
 
 
+class _KeyFilter:
+    """A bit for each of 16 or more slots per key, set where a key falls. It rules out most other keys cheaply."""
+
+    def __init__(self, keys: np.ndarray):
+        slot_bits = max(len(keys).bit_length() + 4, 18)
+        taken = np.zeros(1 << slot_bits, bool)
+        self.shift = 64 - slot_bits
+        taken[keys >> self.shift] = True
+        self.bits = np.packbits(taken, bitorder="little")
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """For each of the keys, false if it is none of the filter's."""
+        slots = (keys >> self.shift).view(np.int64)
+        return (self.bits.take(slots >> 3) >> (slots.astype(np.uint8) & 7) & 1).view(bool)
+
+
 class _HashTable:
     """One random walk and one choice of sampled steps, with the keys that they give the passages' windows."""
 
@@ -48,15 +64,12 @@ class _HashTable:
         coins = random.integers(1 << 32, size=steps, dtype=np.uint32) | 1
         self.window = window
         self.legs = np.split(coins, sampled)[:-1]
-        self.slot_shift = 64 - (len(starts).bit_length() + 4)
-        self.taken_slots = []
+        self.filters = []
 
         positions, keys = starts.copy(), np.zeros(len(starts), np.uint64)
         for leg in self.legs:
             keys = self._walk(symbols, starts, positions, keys, leg)
-            taken = np.zeros(1 << (64 - self.slot_shift), bool)
-            taken[keys >> self.slot_shift] = True
-            self.taken_slots.append(taken)
+            self.filters.append(_KeyFilter(keys))
         order = np.argsort(keys, kind="stable")
         self.keys, self.starts = keys[order], starts[order].astype(np.int32)
 
@@ -78,9 +91,9 @@ class _HashTable:
         A walk is given up once no passage has a key that begins like its own, which changes no result.
         """
         positions, keys = starts.copy(), np.zeros(len(starts), np.uint64)
-        for leg, taken in zip(self.legs, self.taken_slots, strict=True):
+        for leg, known in zip(self.legs, self.filters, strict=True):
             keys = self._walk(symbols, starts, positions, keys, leg)
-            alive = np.flatnonzero(taken.take((keys >> self.slot_shift).view(np.int64)))
+            alive = np.flatnonzero(known.may_hold(keys))
             starts, positions, keys = starts.take(alive), positions.take(alive), keys.take(alive)
         first = np.searchsorted(self.keys, keys)
         counts = np.searchsorted(self.keys, keys, "right") - first

@@ -1,12 +1,14 @@
 """Finding benchmark items in documents, also where some of their words were changed."""
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.llm.cgk import PassageIndex
@@ -25,14 +27,16 @@ class LeakSearch:
     stretch of a document leaks an item if it takes at most ``edit_share`` word edits per word of
     the item to turn one into the other. Unedited items are always found, and at least the share
     ``recall`` of those with the most edits allowed. An item of fewer than ``min_words`` words is no
-    evidence and is left out. The benchmark is indexed and broadcast in blocks of about
-    ``block_bytes`` of text, and each block takes one pass over the documents.
+    evidence and is left out. The benchmark is indexed in blocks of about ``block_bytes`` of text. A
+    block is halved until its index is within the ``max_index_bytes`` that may be broadcast, and each
+    index takes one pass over the documents.
     """
 
     edit_share: float = 0.2
     recall: float = 0.95
     min_words: int = 5
     block_bytes: int = 4 << 20
+    max_index_bytes: int = 128 << 20
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -80,22 +84,32 @@ def _words(texts: list[str]) -> Words:
 
 
 def _block_searches(benchmark: DataFrame, search: LeakSearch, text: str) -> Iterator[Column]:
+    spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     ((size,),) = items.agg(F.sum(F.octet_length("text"))).collect()
     blocks = max(1, math.ceil((size or 0) / search.block_bytes))
     for block in range(blocks):
-        yield _block_search(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), search, text)
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).where("text != ''")
+        for index in _indexes(part.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")]), search):
+            yield _search_with(spark, spark.sparkContext.broadcast(index), text)
 
 
-def _block_search(block: DataFrame, search: LeakSearch, text: str) -> Column:
-    items = block.where("text != ''").toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
+def _indexes(items: pa.Table, search: LeakSearch) -> Iterator[tuple[PassageIndex, list[int | None]]]:
+    """Indexes of a measured size that hold all the items, each with the ids of its passages."""
     words = _words(as_strings(items["text"]))
     usable = np.flatnonzero(np.diff(words.bounds) >= search.min_words)
     hashes = words.hashes()
     passages = [hashes[words.bounds[number] : words.bounds[number + 1]] for number in usable]
     index = PassageIndex(passages, search.edit_share, search.recall, search.seed)
-    shared = block.sparkSession.sparkContext.broadcast((index, items["item_id"].take(usable).to_pylist()))
-    return over_texts(block.sparkSession, lambda texts: _leaks(texts, *shared.value), text, _LEAKS_TYPE)
+    if len(items) > 1 and len(pickle.dumps(index)) > search.max_index_bytes:
+        yield from _indexes(items[: len(items) // 2], search)
+        yield from _indexes(items[len(items) // 2 :], search)
+    else:
+        yield index, items["item_id"].take(usable).to_pylist()
+
+
+def _search_with(spark: SparkSession, index: Broadcast, text: str) -> Column:
+    return over_texts(spark, lambda texts: _leaks(texts, *index.value), text, _LEAKS_TYPE)
 
 
 def _leaks(texts: list[str], index: PassageIndex, item_ids: list[int | None]) -> pa.Array:

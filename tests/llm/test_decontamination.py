@@ -65,12 +65,13 @@ def test_the_sample_corpus(spark, corpus):
     assert "Exchange" not in physical_plan(found)
 
 
-def test_spans_in_odd_and_very_long_texts_with_the_benchmark_in_blocks(spark):
+@pytest.mark.parametrize("search", [LeakSearch(block_bytes=400), LeakSearch(max_index_bytes=1)])
+def test_spans_in_odd_and_very_long_texts_with_the_benchmark_in_blocks(spark, search):
     first, second, filler = prose(1, 20).removesuffix("."), prose(2, 50).removesuffix("."), prose(3, 300_000) + " "
     items = [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "too short"), (6, prose(4))]
     shouted = first.upper().replace(" ", "!! ")
     texts = [None, "", "too short", first[:60], f"\N{SEEDLING} {shouted}", f"{second} {first}", filler + second]
-    found = find_leaks(documents(spark, texts), benchmark_of(spark, items), LeakSearch(block_bytes=400))
+    found = find_leaks(documents(spark, texts), benchmark_of(spark, items), search)
     assert column(found, "leaks", order="doc_id") == [
         *[[]] * 4,
         [(2, 2 + len(shouted), 1, 0)],
