@@ -101,18 +101,30 @@ def fit_starts(
 
     Starts that come to have the same centres go on as one. A fit stops short of a step that would empty a cluster.
     """
-    moving = [_start(candidates, k, np.random.default_rng([seed, k, number])) for k in ks for number in starts]
-    fits, finished = measure(vectors, moving), []
+    first = [_start(candidates, k, np.random.default_rng([seed, k, number])) for k in ks for number in starts]
+    # Each fit that still moves, with the step that led to it.
+    moving, finished = [(fit, 0 * fit.centres) for fit in measure(vectors, first)], []
     for iteration in range(1, MAX_ITERATIONS):
-        finished += [fit for fit in fits if fit.movement <= CONVERGED]
-        fits = list({fit.means.round(9).tobytes(): fit for fit in fits if fit.movement > CONVERGED}.values())
-        if not fits:
-            break
-        log.debug("k-means iteration %d for %d starts", iteration, len(fits))
-        stepped = measure(vectors, [fit.means for fit in fits])
-        finished += [fit for fit, step in zip(fits, stepped, strict=True) if not step.sizes.all()]
-        fits = [step for step in stepped if step.sizes.all()]
-    return finished + fits
+        finished += [fit for fit, _ in moving if fit.movement <= CONVERGED]
+        distinct = {fit.means.round(9).tobytes(): (fit, step) for fit, step in moving if fit.movement > CONVERGED}
+        if not distinct:
+            return finished
+        log.debug("k-means iteration %d for %d starts", iteration, len(distinct))
+        stepped = measure(vectors, [_next_centres(fit, step) for fit, step in distinct.values()])
+        moves = [(fit, new) for (fit, _), new in zip(distinct.values(), stepped, strict=True)]
+        finished += [fit for fit, new in moves if not new.sizes.all()]
+        moving = [(new, new.centres - fit.centres) for fit, new in moves if new.sizes.all()]
+    return finished + [fit for fit, _ in moving]
+
+
+def _next_centres(fit: Clustering, last_step: np.ndarray) -> np.ndarray:
+    """Lloyd's step to the members' means, lengthened for centres that keep drifting the same way.
+
+    Any step of less than twice the length still lowers the inertia, and slow fits need far fewer passes.
+    """
+    step = fit.means - fit.centres
+    drifts = (step * last_step).sum(axis=1, keepdims=True) > 0.2 * np.square(last_step).sum(axis=1, keepdims=True)
+    return fit.means + 0.95 * step * drifts
 
 
 def best_fit(fits: Sequence[Clustering], k: int) -> Clustering:
