@@ -15,6 +15,8 @@ STATE_ON_DISK = {
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A task that divides rows between two tables then writes to both without sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The JVM never compiles a longer method, so beyond this size Spark had better split the stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs repeat the same kinds of pass, whose generated code does not fit the default 100 entries.
