@@ -129,8 +129,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     numbers = range(len(columns))
     values = df.selectExpr(*(f"double(`{name}`) AS x{number}" for number, name in enumerate(columns)))
-    survey = (F.struct(F.coalesce(finite(F.avg(x)), F.lit(0.0)), F.bool_or(F.isnull(x))) for x in values.columns)
-    means, has_gaps = zip(*values.agg(*survey).first(), strict=True)
+    overview = (F.struct(F.coalesce(finite(F.avg(x)), F.lit(0.0)), F.bool_or(F.isnull(x))) for x in values.columns)
+    means, has_gaps = zip(*values.agg(*overview).first(), strict=True)
     centred = values.selectExpr("*", *(f"x{number} - {mean!r}D AS d{number}" for number, mean in enumerate(means)))
     groups = centred.groupBy(*(F.isnull(f"x{i}") for i in numbers if has_gaps[i])).agg(
         F.expr("count(*) AS n"),
