@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, pseudonymise, pack."""
 
 import argparse
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +57,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to a folder's ``documents``. Each result is written as Parquet and read back for the next.
 
     With ``output_dir``, every stage's table stays there under the stage's name, and a stopped run
-    goes on at the first unfinished stage as long as the input tables are unchanged. Without it, only
-    the last table outlives the call, in scratch space.
+    goes on at the first unfinished stage as long as the input tables and the pseudonym key are
+    unchanged. Without it, only the last table outlives the call, in scratch space.
     """
     if output_dir:
         return _run_stages(spark, sf_dir, [f"{output_dir}/{name}" for name, _ in STAGES])
@@ -68,6 +69,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 def _run_stages(spark: SparkSession, sf_dir: str, paths: list[str]) -> DataFrame:
     inputs = [fingerprint(spark, input_path(spark, sf_dir, name)) for name in ("documents", "labels", "benchmark")]
+    inputs.append(hashlib.sha256(f"resume:{pseudonym_key(spark)}".encode()).hexdigest()[:8])
     docs, is_current = read_input(spark, sf_dir, "documents"), True
     for (name, stage), path in zip(STAGES, paths, strict=True):
         is_current = is_current and read_json(spark, f"{path}/_built_from.json") == inputs
