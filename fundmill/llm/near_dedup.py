@@ -4,7 +4,7 @@ No step lists the pairs of a bucket. Documents with equal sets are represented b
 bucket is named after its smallest id, its *hub*, and all buckets of one hub form a *star*, so a
 document travels to a few stars and not to each of its buckets. A star is cut into tiles of bounded
 size, and a tile returns only links that connect something new. A second pass compares what large
-stars still hold apart across their tiles.
+stars still hold apart across their tiles, but for the pairs that an exact bound rules out.
 """
 
 from collections.abc import Iterator
@@ -30,6 +30,7 @@ BLOCK_SHINGLES = 1_000_000
 
 # What a document weighs in a block besides its shingles. It bounds the number of short documents.
 _DOCUMENT_WEIGHT = 250
+_SECTIONS = 4
 
 
 def near_duplicates(
@@ -87,8 +88,8 @@ def _components(texts: DataFrame, similarity: Similarity, block_shingles: int) -
         roots = connected_components(copies.union(_confirm(texts, _own_tiles(members, large_stars), similarity)))
         if not large_stars.isEmpty():
             crowd = attach(members, large_stars.select("hub"), ["hub"], "inner")
-            crossing = _confirm(texts, _cross_tiles(texts, crowd, roots, similarity, block_shingles), similarity)
-            roots = connected_components(roots.union(crossing))
+            tiles = _cross_tiles(_contenders(texts, crowd, roots, similarity), block_shingles)
+            roots = connected_components(roots.union(_confirm(texts, tiles, similarity)))
         return sketches.select("id", "size").join(measured(roots), "id", "left")
 
     return materialise_result(spark, build)
@@ -117,63 +118,86 @@ def _blocks_for(weight: Column, block_shingles: int) -> Column:
     return F.ceil(weight / block_shingles).cast("int")
 
 
-def _block_among(blocks: str) -> Column:
-    return F.pmod(F.hash("id", "hub"), F.col(blocks))
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.hash("id", "hub"), blocks)
 
 
 def _own_tiles(members: DataFrame, large_stars: DataFrame) -> DataFrame:
     """Every member in one block of its star, and the hub in all, which ties alike blocks together."""
     sized = attach(members, large_stars, ["hub"]).fillna({"blocks": 1})
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = F.when(F.col("id") == F.col("hub"), everywhere).otherwise(F.array(_block_among("blocks")))
+    blocks = F.when(F.col("id") == F.col("hub"), everywhere).otherwise(F.array(_block_among(F.col("blocks"))))
     placed = sized.select("hub", "id", F.explode(blocks).alias("low"))
     return placed.selectExpr("hub", "low", "low AS high", "id", "id AS label")
 
 
-def _cross_tiles(
-    texts: DataFrame, crowd: DataFrame, roots: DataFrame, similarity: Similarity, block_shingles: int
-) -> DataFrame:
-    """Tiles in which each stray of a large star meets all its other members.
+def _contenders(texts: DataFrame, crowd: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(hub, id, weight, label, size, reach)`` for the members of large stars that could still gain a link.
 
-    Strays are the members outside the star's heaviest component. Those inside need not meet, so a
-    star of close copies costs nothing here, however large it is.
+    A new link joins two components, so it rests on shingles that occur in more than one. Their
+    number in a text limits the size of any new partner, and that limit is the text's ``reach``.
     """
     labelled = attach(crowd, roots, ["id"]).select("hub", "id", "weight", F.coalesce("root", "id").alias("label"))
-    divided = labelled.groupBy("hub").agg((F.min("label") < F.max("label")).alias("divided")).where("divided")
-    unsettled = materialise(attach(labelled, materialise(divided.select("hub")), ["hub"], "inner"))
-    loners = _loners(texts.join(measured(unsettled.select("id")), "id", "semi"), similarity)
-    contenders = unsettled.join(measured(loners), "id", "anti")
+    divided = _under_several_labels(labelled, "hub")
+    unsettled = materialise(attach(labelled, divided.select("hub"), ["hub"], "inner", key_counts=divided))
+    labels = materialise(unsettled.select("id", "label").distinct())
+    counted = attach(unsettled, _shared_shingles(texts.join(measured(labels), "id"), similarity), ["id"], "inner")
+    size, percent = F.col("weight") - _DOCUMENT_WEIGHT, similarity.percent
+    reach = F.expr(f"{100 + percent} * shared div {percent}") - size
+    hopeful = counted.where(100 * F.col("shared") >= percent * size)
+    return materialise(hopeful.select(*unsettled.columns, size.alias("size"), reach.alias("reach")))
 
-    parts = contenders.groupBy("hub", "label").agg(F.sum("weight").alias("weight"))
-    layouts = parts.groupBy("hub").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("main"),
-        _blocks_for(F.max("weight"), block_shingles).alias("main_blocks"),
-        _blocks_for(F.sum("weight") - F.max("weight"), block_shingles).alias("stray_blocks"),
-    )
-    is_main, strays = F.col("label") == F.col("main"), F.col("stray_blocks")
-    own = F.when(is_main, strays + _block_among("main_blocks")).otherwise(_block_among("stray_blocks"))
-    partners = F.sequence(F.lit(0), F.when(is_main, strays).otherwise(strays + F.col("main_blocks")) - 1)
-    laid_out = attach(contenders, materialise(layouts.where(strays > 0)), ["hub"], "inner")
-    placed = laid_out.select("hub", "id", "label", own.alias("own"), F.explode(partners).alias("other"))
-    return placed.selectExpr("hub", "least(own, other) AS low", "greatest(own, other) AS high", "id", "label")
 
+def _under_several_labels(rows: DataFrame, key: str) -> DataFrame:
+    """``(key, count)`` for the keys whose rows do not all have the same label."""
+    keys = rows.groupBy(key).agg(F.count("*").alias("count"), (F.min("label") < F.max("label")).alias("several"))
+    return materialise(keys.where("several").drop("several"))
 
-def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Ids of the texts that have too many shingles of their own to be linked with any of the others.
 
-    This exact test empties the stars that form around a passage which otherwise different texts share.
-    """
+def _shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(id, shared)``: how many of a labelled text's shingles occur under another label too, if any do."""
 
     def shingles(batch: list[str]) -> pa.Array:
         sets = shingle_sets(batch, similarity.shingle_words)
-        sizes = np.array([len(one) for one in sets])
-        return lists_of(bounds_of(sizes), shingle=np.concatenate(sets).view(np.int64), size=np.repeat(sizes, sizes))
-
-    listed = over_texts(texts.sparkSession, shingles, "text", "array<struct<shingle: long, size: long>>")
-    uses = texts.select("id", listed.alias("shingles")).select("id", F.inline("shingles"))
-    users = uses.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"), F.min("size").alias("size"))
-    own = users.where("n = 1").groupBy("id", "size").count()
-    return materialise(own.where(100 * F.col("count") > (100 - similarity.percent) * F.col("size")).select("id"))
+        return lists_of(bounds_of([len(one) for one in sets]), shingle=np.concatenate(sets).view(np.int64))
+
+    listed = over_texts(texts.sparkSession, shingles, "text", "array<struct<shingle: long>>")
+    uses = texts.select("id", "label", listed.alias("shingles")).select("id", "label", F.inline("shingles"))
+    common = _under_several_labels(uses, "shingle")
+    shared = attach(uses.drop("label"), common.select("shingle"), ["shingle"], "inner", key_counts=common)
+    return materialise(shared.groupBy("id").agg(F.count("*").alias("shared")))
+
+
+def _cross_tiles(contenders: DataFrame, block_shingles: int) -> DataFrame:
+    """Tiles in which any two contenders of a star meet, unless they cannot add a link.
+
+    Two marks cut a star into four sections, and members that share a mark stay apart. Those in the
+    heaviest component are connected already, which settles any number of close copies. Those that
+    reach only smaller texts cannot reach each other, which settles any number of pages that share
+    a template. A member also stays away from a section whose sizes or reaches rule it out.
+    """
+    parts = contenders.groupBy("hub", "label").agg(F.sum("weight").alias("weight"))
+    heaviest = parts.groupBy("hub").agg(F.max(F.struct("weight", "label"))["label"].alias("main"))
+    marks = F.expr("int(label = main) + 2 * int(reach < size)")
+    marked = attach(contenders, materialise(heaviest), ["hub"], "inner").withColumn("marks", marks)
+    blocks = _blocks_for(F.sum("weight"), block_shingles).alias("blocks")
+    summary = F.struct("marks", blocks, F.min("size").alias("size"), F.max("reach").alias("reach"))
+    sections = marked.groupBy("hub", "marks").agg(summary.alias("section"))
+    layouts = sections.groupBy("hub").agg(F.collect_list("section").alias("sections"))
+
+    def may_link(section: Column) -> Column:
+        within_reach = (section["size"] <= F.col("reach")) & (F.col("size") <= section["reach"])
+        return within_reach & (section["marks"].bitwiseAND(F.col("marks")) == 0)
+
+    def block_numbers(section: Column) -> Column:
+        return F.sequence(section["marks"], _SECTIONS * section["blocks"] - 1, F.lit(_SECTIONS))
+
+    home = F.filter("sections", lambda section: section["marks"] == F.col("marks"))[0]
+    own = F.col("marks") + _SECTIONS * _block_among(home["blocks"])
+    partners = F.flatten(F.transform(F.filter("sections", may_link), block_numbers))
+    laid_out = attach(marked, materialise(layouts), ["hub"], "inner")
+    placed = laid_out.select("hub", "id", "label", own.alias("own"), F.explode(partners).alias("other"))
+    return placed.selectExpr("hub", "least(own, other) AS low", "greatest(own, other) AS high", "id", "label")
 
 
 def _confirm(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:

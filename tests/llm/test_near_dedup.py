@@ -51,23 +51,50 @@ def test_large_groups_chains_and_shared_passages_in_small_tiles_without_broadcas
     assert sorted(found.collect()) == brute_force(dict(enumerate(texts)))
 
 
-def test_a_large_group_of_close_copies_is_split_and_costs_no_more_per_member(spark, monkeypatch):
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[list[int]]:
+    """For every pass that confirms links, the number of texts in each of its tiles."""
+
     def recorded(texts, tiles, similarity):
-        sizes.extend(column(tiles.groupBy("hub", "low", "high").count(), "count"))
+        passes.append(column(tiles.groupBy("hub", "low", "high").count(), "count"))
         return confirm(texts, tiles, similarity)
 
-    draw, sizes, confirm = random.Random(3), [], near_dedup._confirm
+    passes, confirm = [], near_dedup._confirm
     monkeypatch.setattr(near_dedup, "_confirm", recorded)
+    return passes
+
+
+def test_a_large_group_of_close_copies_is_split_and_costs_no_more_per_member(spark, tile_sizes):
+    draw = random.Random(3)
     base, placements = words(draw, 150), []
     for count in (750, 3000):
-        sizes.clear()
+        tile_sizes.clear()
         docs = documents(spark, [" ".join(edited(draw, base, 1)) for _ in range(count)])
         assert set(column(near_duplicates(docs, block_shingles=20_000), "component_id")) == {0}
-        assert max(sizes) < 100
-        placements.append(sum(sizes) / count)
+        assert all(size < 100 for sizes in tile_sizes for size in sizes)
+        placements.append(sum(map(sum, tile_sizes)) / count)
     assert placements[1] < 1.3 * placements[0] < near_dedup.DEFAULT_SIMILARITY.bands / 4
 
 
+def test_pages_of_one_template_that_just_miss_the_threshold_do_not_meet_again(spark, tile_sizes):
+    draw = random.Random(4)
+    template = words(draw, 140)
+    pages = [[*template, *(f"own{page}x{word}" for word in range(draw.randint(25, 40)))] for page in range(900)]
+    found = near_duplicates(documents(spark, list(map(" ".join, pages))), block_shingles=20_000)
+    assert all(column(found, "kept"))
+    assert tile_sizes[1] == []
+
+
+@pytest.mark.parametrize("shortest", [0, 12])
+def test_one_short_page_links_exactly_those_pages_of_its_template_that_it_reaches(spark, tile_sizes, shortest):
+    template = words(random.Random(5), 140)
+    lengths = [*range(25, 50)] * 12 + [shortest]
+    texts = [" ".join([*template, *(f"own{page}x{word}" for word in range(own))]) for page, own in enumerate(lengths)]
+    found = near_duplicates(documents(spark, texts), block_shingles=4000)
+    assert sorted(found.collect()) == brute_force(dict(enumerate(texts)))
+    assert 0 < sum(tile_sizes[1]) < 1.5 * sum(tile_sizes[0])
+
+
 def test_the_threshold_is_exact(spark):
     base = [f"w{number}" for number in range(404)]
     texts = [" ".join(base), " ".join(base[:304]), " ".join(base[101:])]
