@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from fundmill.errors import MissingInputError
 from fundmill.llm.words import bounds_of
-from fundmill.llm.workers import as_strings
+from fundmill.llm.workers import as_strings, chunks
 
 REMEMBERED_WORDS = 600_000
 
@@ -64,9 +64,15 @@ class Encoder:
         self.is_word_local = np.array_equal(self._by_word(probe)[0], self._whole(probe)[0])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds between texts. Null counts as empty."""
+        """The ids of all texts end to end, and the bounds between texts. Null counts as empty.
+
+        The working arrays are many times the size of the texts, so these are taken a chunk at a time.
+        """
         filled = texts.cast(pa.large_string()).fill_null("")
-        return self._by_word(filled) if self.is_word_local else self._whole(filled)
+        encode = self._by_word if self.is_word_local else self._whole
+        parts = [encode(filled[part]) for part in chunks(pc.binary_length(filled).to_numpy())]
+        lengths = np.concatenate([np.diff(bounds) for _, bounds in parts])
+        return np.concatenate([ids for ids, _ in parts]), bounds_of(lengths)
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4") for text in as_strings(texts)]

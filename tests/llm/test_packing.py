@@ -16,6 +16,7 @@ from fundmill.llm import tokens
 from fundmill.llm.packing import assemble_sequences, attention_cost, balance, pack_documents
 from fundmill.llm.queries import TOKENIZER_FILE, pack_sequences
 from fundmill.llm.tokens import Encoder, encoder_for, read_tokenizer
+from fundmill.llm.workers import CHUNK_BYTES
 from tests.helpers import rows
 from tests.llm.corpus import documents, keyed_documents, prose, sample_texts, with_clashes
 
@@ -58,6 +59,14 @@ def test_any_tokenizer_works_with_a_bounded_memory_of_words(name, monkeypatch):
     assert len(encoder.word_ids) <= 20
 
 
+def test_texts_keep_their_ids_across_chunks(definition):
+    texts = [prose(0, 100_000), None, prose(1, 100_000), prose(2, 200_000), "", prose(3)]
+    ids, bounds = encoder_for(definition)(pa.array(texts))
+    expected = encoder_for(definition).tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    assert len(texts[0]) < CHUNK_BYTES < len(texts[3])
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [one.ids for one in expected]
+
+
 def test_a_missing_tokenizer_is_reported(tmp_path):
     with pytest.raises(MissingInputError, match="no tokenizer"):
         read_tokenizer(TOKENIZER_FILE, str(tmp_path))
