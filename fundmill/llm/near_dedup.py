@@ -30,6 +30,8 @@ BLOCK_SHINGLES = 1_000_000
 
 # What a document weighs in a block besides its shingles. It bounds the number of short documents.
 _DOCUMENT_WEIGHT = 250
+# Blocks of the first pass are smaller still, as only the hub is copied when there are more of them.
+_FIRST_PASS_DOCUMENTS = 256
 _SECTIONS = 4
 
 
@@ -82,8 +84,7 @@ def _components(texts: DataFrame, similarity: Similarity, block_shingles: int) -
         usable = sketches.where("size > 0 AND id IS NOT NULL")
         copies = _copies(usable)
         members = _star_members(usable.join(measured(copies), "id", "anti"))
-        sizes = members.groupBy("hub").agg(_blocks_for(F.sum("weight"), block_shingles).alias("blocks"))
-        large_stars = materialise(sizes.where("blocks > 1"))
+        large_stars = _large_stars(members, block_shingles)
 
         roots = connected_components(copies.union(_confirm(texts, _own_tiles(members, large_stars), similarity)))
         if not large_stars.isEmpty():
@@ -114,8 +115,14 @@ def _star_members(sketches: DataFrame) -> DataFrame:
     return materialise(_repeated(buckets, "bucket", "hub").select("hub", "id", "weight").distinct())
 
 
-def _blocks_for(weight: Column, block_shingles: int) -> Column:
-    return F.ceil(weight / block_shingles).cast("int")
+def _large_stars(members: DataFrame, block_shingles: int) -> DataFrame:
+    """``(hub, blocks)`` for the stars that the first pass has to cut."""
+    blocks = F.greatest(_blocks_for(F.sum("weight"), block_shingles), _blocks_for(F.count("*"), _FIRST_PASS_DOCUMENTS))
+    return materialise(members.groupBy("hub").agg(blocks.alias("blocks")).where("blocks > 1"))
+
+
+def _blocks_for(amount: Column, per_block: int) -> Column:
+    return F.ceil(amount / per_block).cast("int")
 
 
 def _block_among(blocks: Column) -> Column:

@@ -76,6 +76,13 @@ def test_a_large_group_of_close_copies_is_split_and_costs_no_more_per_member(spa
     assert placements[1] < 1.3 * placements[0] < near_dedup.DEFAULT_SIMILARITY.bands / 4
 
 
+def test_short_copies_are_shared_among_tasks_even_if_they_would_fit_one(spark, tile_sizes):
+    base = words(random.Random(6), 40)
+    docs = documents(spark, [" ".join([*base, f"copy{number}"]) for number in range(2000)])
+    assert set(column(near_duplicates(docs), "component_id")) == {0}
+    assert max(tile_sizes[0]) < 2000 / 5
+
+
 def test_pages_of_one_template_that_just_miss_the_threshold_do_not_meet_again(spark, tile_sizes):
     draw = random.Random(4)
     template = words(draw, 140)
