@@ -30,8 +30,8 @@ BLOCK_SHINGLES = 1_000_000
 
 # What a document weighs in a block besides its shingles. It bounds the number of short documents.
 _DOCUMENT_WEIGHT = 250
-# Blocks of the first pass are smaller still, as only the hub is copied when there are more of them.
-_FIRST_PASS_DOCUMENTS = 256
+# Blocks are cut down to this many documents wherever more blocks cost few further copies.
+_SMALL_BLOCK = 256
 _SECTIONS = 4
 
 
@@ -117,12 +117,13 @@ def _star_members(sketches: DataFrame) -> DataFrame:
 
 def _large_stars(members: DataFrame, block_shingles: int) -> DataFrame:
     """``(hub, blocks)`` for the stars that the first pass has to cut."""
-    blocks = F.greatest(_blocks_for(F.sum("weight"), block_shingles), _blocks_for(F.count("*"), _FIRST_PASS_DOCUMENTS))
-    return materialise(members.groupBy("hub").agg(blocks.alias("blocks")).where("blocks > 1"))
+    return materialise(members.groupBy("hub").agg(_blocks(block_shingles, _SMALL_BLOCK)).where("blocks > 1"))
 
 
-def _blocks_for(amount: Column, per_block: int) -> Column:
-    return F.ceil(amount / per_block).cast("int")
+def _blocks(block_shingles: int, block_documents: Column | int) -> Column:
+    """The aggregate ``blocks``: how many a group of members needs to stay within both limits."""
+    needed = F.greatest(F.sum("weight") / block_shingles, F.count("*") / block_documents)
+    return F.ceil(needed).cast("int").alias("blocks")
 
 
 def _block_among(blocks: Column) -> Column:
@@ -183,11 +184,13 @@ def _cross_tiles(contenders: DataFrame, block_shingles: int) -> DataFrame:
     reach only smaller texts cannot reach each other, which settles any number of pages that share
     a template. A member also stays away from a section whose sizes or reaches rule it out.
     """
-    parts = contenders.groupBy("hub", "label").agg(F.sum("weight").alias("weight"))
-    heaviest = parts.groupBy("hub").agg(F.max(F.struct("weight", "label"))["label"].alias("main"))
+    parts = contenders.groupBy("hub", "label").agg(F.sum("weight").alias("weight"), F.count("*").alias("count"))
+    main = F.max(F.struct("weight", "label", "count"))
+    heaviest = parts.groupBy("hub").agg(main["label"].alias("main"), (F.sum("count") - main["count"]).alias("strays"))
     marks = F.expr("int(label = main) + 2 * int(reach < size)")
     marked = attach(contenders, materialise(heaviest), ["hub"], "inner").withColumn("marks", marks)
-    blocks = _blocks_for(F.sum("weight"), block_shingles).alias("blocks")
+    # Each block draws a copy of the strays, so one with fewer documents than they would be mostly copies.
+    blocks = _blocks(block_shingles, F.greatest(F.max("strays"), F.lit(_SMALL_BLOCK)))
     summary = F.struct("marks", blocks, F.min("size").alias("size"), F.max("reach").alias("reach"))
     sections = marked.groupBy("hub", "marks").agg(summary.alias("section"))
     layouts = sections.groupBy("hub").agg(F.collect_list("section").alias("sections"))
