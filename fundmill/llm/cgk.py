@@ -17,6 +17,12 @@ SAMPLED_STEPS = 4
 MAX_REPETITIONS = 512
 CALIBRATION_PROBES = 1000
 
+# Passages are calibrated together if their numbers of allowed edits differ by less than this factor.
+BAND_RATIO = 1.1
+
+# Longer passages are probed by a stretch of this many words. The whole has more windows, so it is found more often.
+PROBE_WORDS = 300
+
 # Window lengths in words. The distortion of the embedding grows with the square of the number of
 # edits, so a passage beyond the last length is found by any stretch of that length.
 WINDOW_LENGTHS = (1, 3, 6, 12, 21, 30)
@@ -34,8 +40,10 @@ def window_for(length: int) -> int:
 
 
 def _window_starts(bounds: np.ndarray, window: int, stride: int) -> np.ndarray:
-    counts = np.maximum((np.diff(bounds) - window) // stride + 1, 0)
-    return ramps(counts) * stride + np.repeat(bounds[:-1], counts)
+    """Regularly spaced windows of each text, of which the last ends with the text."""
+    spare = np.diff(bounds) - window
+    counts = np.where(spare < 0, 0, (spare + stride - 1) // stride + 1)
+    return np.minimum(ramps(counts) * stride, np.repeat(spare, counts)) + np.repeat(bounds[:-1], counts)
 
 
 class _KeyFilter:
@@ -100,6 +108,39 @@ class _HashTable:
         return np.repeat(starts, counts), self.starts[ramps(counts, first)]
 
 
+class _Band:
+    """Passages of nearly one length, with made-up copies that are as hard to find as those of its hardest length.
+
+    Each copy has the words of the shortest passage and the highest share of edits that any of them allows.
+    """
+
+    def __init__(
+        self,
+        symbols: np.ndarray,
+        bounds: np.ndarray,
+        members: np.ndarray,
+        allowed_edits: np.ndarray,
+        window: int,
+        random: np.random.Generator,
+    ):
+        lengths = np.diff(bounds)[members]
+        length = min(lengths.min(), PROBE_WORDS)
+        edits = int(np.ceil(allowed_edits[members] * length / lengths).max())
+        self.passage_bounds, self.passage_starts = bounds, ramps(lengths - window + 1, bounds[members])
+        self.originals = random.choice(members, CALIBRATION_PROBES)
+        firsts = random.integers(bounds[self.originals], bounds[self.originals + 1] - length + 1)
+        probes = [_edited(symbols[first : first + length], edits, window, random) for first in firsts]
+        self.symbols, self.bounds = np.concatenate(probes), bounds_of([len(probe) for probe in probes])
+        self.starts = _window_starts(self.bounds, window, _stride(window))
+        self.found = np.zeros(CALIBRATION_PROBES, bool)
+
+    def probe(self, table: _HashTable) -> None:
+        """Mark the copies that collide with their own passage in this table as found."""
+        in_probes, in_passages = table.collisions(self.symbols, self.starts)
+        hit = _owner(self.bounds, in_probes)
+        self.found[hit[self.originals[hit] == _owner(self.passage_bounds, in_passages)]] = True
+
+
 class Occurrence(NamedTuple):
     """A passage found in a text, as the words ``start:end`` in the numbering of all searched words."""
 
@@ -114,7 +155,8 @@ class PassageIndex:
     """Hash tables over passages, which are given as arrays of word hashes.
 
     For each window length, tables are added until they find the share ``recall`` of made-up copies
-    that carry the full number of allowed edits. A copy without edits collides in every table.
+    that carry the full number of allowed edits, in every narrow band of passage lengths. A band that
+    has got there is left out of further tables. A copy without edits collides in each of its tables.
     """
 
     def __init__(self, passages: Sequence[np.ndarray], edit_share: float, recall: float, seed: int):
@@ -133,22 +175,22 @@ class PassageIndex:
     def _calibrate(self, members: np.ndarray, window: int, recall: float, seed: int) -> list[_HashTable]:
         random = np.random.default_rng([seed, window])
         symbols = self.words.astype(np.uint32)
-        starts = ramps(np.diff(self.bounds)[members] - window + 1, self.bounds[members])
-        originals = random.choice(members, CALIBRATION_PROBES)
-        probes = [_edited(self._passage(number), self.allowed_edits[number], window, random) for number in originals]
-        probe_symbols, probe_bounds = np.concatenate(probes), bounds_of([len(probe) for probe in probes])
-        probe_starts = _window_starts(probe_bounds, window, _stride(window))
+        grades = np.floor(np.log1p(self.allowed_edits[members]) / np.log(BAND_RATIO))
+        bands = [
+            _Band(symbols, self.bounds, members[grades == grade], self.allowed_edits, window, random)
+            for grade in np.unique(grades)
+        ]
 
         # The target has to be met by two standard errors, as the probes are only a sample of all edits.
         needed = min(1.0, recall + 2 * np.sqrt(recall * (1 - recall) / CALIBRATION_PROBES))
-        tables, found = [], np.zeros(CALIBRATION_PROBES, bool)
-        while found.mean() < needed:
+        tables = []
+        while bands := [band for band in bands if band.found.mean() < needed]:
             if len(tables) == MAX_REPETITIONS:
-                raise ValueError(f"{len(tables)} tables reach a recall of only {found.mean():.3f}; allow fewer edits.")
-            tables.append(_HashTable(symbols, starts, window, random))
-            in_probes, in_passages = tables[-1].collisions(probe_symbols, probe_starts)
-            hit = _owner(probe_bounds, in_probes)
-            found[hit[originals[hit] == _owner(self.bounds, in_passages)]] = True
+                worst = min(band.found.mean() for band in bands)
+                raise ValueError(f"{len(tables)} tables reach a recall of only {worst:.3f}; allow fewer edits.")
+            tables.append(_HashTable(symbols, np.concatenate([band.passage_starts for band in bands]), window, random))
+            for band in bands:
+                band.probe(tables[-1])
         return tables
 
     def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[Occurrence]:

@@ -54,6 +54,21 @@ def test_recall_at_the_most_edits_allowed(spark, lengths):
         assert [(leak.item_id, leak.distance) for leak in leaks] in ([], [expected])
 
 
+@pytest.mark.parametrize("edits", [4, 8])
+def test_short_items_keep_their_recall_among_long_ones(spark, edits):
+    # The items and their corrupted copies are made up for the test.
+    draw = random.Random(edits)
+    short, long = [words(draw, 40) for _ in range(10)], [words(draw, draw.randint(300, 500)) for _ in range(300)]
+    texts = []
+    for item in short * 50:
+        changed = list(item)
+        for place in sorted(draw.sample(range(len(item)), edits), reverse=True):
+            changed[place : place + 1] = draw.choice([[], ["other"], ["more", changed[place]]])
+        texts.append(" ".join(words(draw, draw.randrange(30)) + changed + words(draw, draw.randrange(30))))
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, short + long)))
+    assert sum(map(bool, column(find_leaks(documents(spark, texts), benchmark), "leaks"))) >= 0.95 * len(texts)
+
+
 def test_the_sample_corpus(spark, corpus):
     def bare(text: str) -> str:
         return "".join(filter(str.isalnum, text.lower()))
