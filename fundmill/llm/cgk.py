@@ -6,6 +6,7 @@ Walks over two similar windows fall back into step soon after each edit, so a sm
 becomes a small Hamming distance, and a few sampled steps agree with a fair probability.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ BAND_RATIO = 1.1
 PROBE_WORDS = 300
 
 # Window lengths in words. The distortion of the embedding grows with the square of the number of
-# edits, so a passage beyond the last length is found by any stretch of that length.
+# edits, so a longer passage has many windows of the last length. A window only makes a candidate.
 WINDOW_LENGTHS = (1, 3, 6, 12, 21, 30)
 
 _KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -34,6 +35,10 @@ def _stride(window: int) -> int:
     return max(1, window // 3)
 
 
+# The shortest word-for-word quotation that always holds one of a text's longest windows.
+QUOTE_WORDS = WINDOW_LENGTHS[-1] + _stride(WINDOW_LENGTHS[-1]) - 1
+
+
 def window_for(length: int) -> int:
     """The longest window of which a text's regularly spaced ones put at least one inside a passage of this length."""
     return max(window for window in WINDOW_LENGTHS if window + _stride(window) - 1 <= length)
@@ -194,11 +199,19 @@ class PassageIndex:
         return tables
 
     def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[Occurrence]:
-        """Occurrences in the texts whose word hashes lie between ``bounds``, each with its exact edit distance."""
+        """Occurrences in the texts whose word hashes lie between ``bounds``, each with its exact edit distance.
+
+        They are the copies within the allowed edits and, between those, quotations of :data:`QUOTE_WORDS` or more.
+        """
         for text, number, start, end in self._candidate_regions(words, bounds):
-            passage, region = self._passage(number).tolist(), words[start:end].tolist()
-            for first, last, distance in closest_stretches(passage, region, int(self.allowed_edits[number])):
+            passage, region = self._passage(number), words[start:end]
+            copies = sorted(closest_stretches(passage.tolist(), region.tolist(), int(self.allowed_edits[number])))
+            for first, last, distance in copies:
                 yield Occurrence(text, start + first, start + last, number, distance)
+            edges = [start, *(start + edge for copy in copies for edge in copy[:2]), end]
+            for low, high in zip(edges[::2], edges[1::2], strict=True):
+                for first, last in _quotations(passage, words[low:high]):
+                    yield Occurrence(text, low + first, low + last, number, len(passage) - (last - first))
 
     def _candidate_regions(self, words: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
         """``[text, passage, start, end]`` around the collisions, with overlapping regions merged."""
@@ -247,6 +260,22 @@ def closest_stretches(passage: list[int], region: list[int], limit: int) -> Iter
             yield start, end, distance
 
 
+def _quotations(passage: np.ndarray, region: np.ndarray) -> Iterator[tuple[int, int]]:
+    """``(start, end)`` of the leftmost longest runs of :data:`QUOTE_WORDS` or more that the passage holds too."""
+    if min(len(passage), len(region)) < QUOTE_WORDS:
+        return
+    openings = {passage[first : first + QUOTE_WORDS].tobytes() for first in range(len(passage) - QUOTE_WORDS + 1)}
+    source, end = passage.tobytes(), 0
+
+    def shared_length(rest: np.ndarray) -> int:
+        return bisect_left(range(len(rest)), True, key=lambda last: rest[: last + 1].tobytes() not in source)
+
+    for start in range(len(region) - QUOTE_WORDS + 1):
+        if start >= end and region[start : start + QUOTE_WORDS].tobytes() in openings:
+            end = start + shared_length(region[start : start + len(passage)])
+            yield start, end
+
+
 def _distances(passage: list[int], region: list[int]) -> Iterator[int]:
     """For each word of the region, the least edit distance of a stretch that ends there (Myers, 1999)."""
     places: dict[int, int] = {}

@@ -30,6 +30,9 @@ class LeakSearch:
     evidence and is left out. The benchmark is indexed in blocks of about ``block_bytes`` of text. A
     block is halved until its index is within the ``max_index_bytes`` that may be broadcast, and each
     index takes one pass over the documents.
+
+    A quotation of 39 or more consecutive words of an item is a leak too, however much of the item
+    is missing, and is always found. Its distance is the number of words that it leaves out.
     """
 
     edit_share: float = 0.2

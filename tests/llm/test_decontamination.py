@@ -69,6 +69,18 @@ def test_short_items_keep_their_recall_among_long_ones(spark, edits):
     assert sum(map(bool, column(find_leaks(documents(spark, texts), benchmark), "leaks"))) >= 0.95 * len(texts)
 
 
+@pytest.mark.parametrize(("length", "quoted"), [(59, 45), (200, 150), (500, 39), (500, 38)])
+def test_a_long_quotation_leaks_an_item_wherever_it_stands(spark, length, quoted):
+    item = words(random.Random(length), length)
+    whole, quote = " ".join(item), " ".join(item[7 : 7 + quoted])
+    leads = ["other " * count for count in range(12)]
+    texts = [f"{lead}{quote}{' other' * 20} {whole}" for lead in leads]
+    found = column(find_leaks(documents(spark, texts), benchmark_of(spark, [(1, whole)])), "leaks", order="doc_id")
+    for lead, text, leaks in zip(leads, texts, found, strict=True):
+        quotations = [(len(lead), len(lead + quote), 1, length - quoted)] if quoted >= 39 else []
+        assert leaks == [*quotations, (len(text) - len(whole), len(text), 1, 0)]
+
+
 def test_the_sample_corpus(spark, corpus):
     def bare(text: str) -> str:
         return "".join(filter(str.isalnum, text.lower()))
