@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 
 from fundmill.frames import computed_once
 from fundmill.llm.columns import let, matches, text_of
+from fundmill.operators.joins import measured
+from fundmill.scratch import materialise
 
 ESCAPE_LEVELS = (0, 1, 2)
 
+# A conversation of more bytes is digested turn by turn, so that many tasks share the work.
+WHOLE_BYTES = 1 << 20
+
 
 def _reference(character: str) -> str:
     return f"&#{ord(character)};"
@@ -185,11 +190,66 @@ def masked_texts(formatted: Column, loss_spans: Column, template: ChatTemplate =
 
 def read_back(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Counts and SHA-256 digests of what formatted conversations say, from their text and loss mask alone."""
-    recovered = formatted.select(
+    return _digests(_recovered(formatted, template))
+
+
+def digest_conversations(
+    turns: DataFrame,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    trained_role: str = "assistant",
+    whole_bytes: int = WHOLE_BYTES,
+) -> DataFrame:
+    """What :func:`read_back` gives for :func:`format_conversations`, also for very large conversations.
+
+    Each turn of a conversation beyond ``whole_bytes`` is formatted, parsed again and masked in the
+    task that reads it, whatever its turn number. Only what was read back is gathered, because a
+    SHA-256 takes a single value. That value still has to fit in memory.
+    """
+    size = F.octet_length(text_of("role")) + F.octet_length(text_of("text")) + sum(map(len, template.markers))
+    sizes = turns.groupBy(F.col("conv_id").alias("large_id")).agg(F.sum(size).alias("size"))
+    large = materialise(sizes.where(F.col("size") > whole_bytes).select("large_id"))
+    if large.isEmpty():
+        return read_back(format_conversations(turns, template, trained_role), template)
+    turns, large = turns.select("conv_id", "turn", "role", "text"), measured(large)
+    is_large = F.col("conv_id").eqNullSafe(F.col("large_id"))
+    whole = read_back(format_conversations(turns.join(large, is_large, "anti"), template, trained_role), template)
+    parts = _recovered(_format_turns(turns.join(large, is_large, "semi"), template, trained_role), template)
+    return whole.unionByName(_digests(_gathered(parts)))
+
+
+def _format_turns(turns: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
+    """Every turn formatted like a conversation of its own."""
+    settled = computed_once(let(_turn(text_of("role"), text_of("text")), template.settle))
+    escaped = F.col("escaped")
+    end = F.length(template.render(escaped)).cast("long") - len(template.closing)
+    span = F.struct((end - F.length(escaped["text"])).alias("start"), end.alias("end"))
+    return turns.withColumn("escaped", settled).select(
+        "conv_id",
+        "turn",
+        template.render(escaped).alias("formatted"),
+        F.array_compact(F.array(F.when(text_of("role") == trained_role, span))).alias("loss_spans"),
+        (escaped["level"] > 0).cast("long").alias("escaped_turns"),
+    )
+
+
+def _recovered(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    return formatted.select(
         "*",
         template.parse(F.col("formatted")).alias("turns"),
         F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans"), template), "").alias("loss"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def _gathered(parts: DataFrame) -> DataFrame:
+    """What was recovered from single turns, put together in the order of each conversation."""
+    part = F.struct(F.isnull("turn").alias("unnumbered"), "turn", F.col("turns")[0].alias("said"), "loss")
+    totals = (F.sum(name).alias(name) for name in ("formatted_chars", "escaped_turns"))
+    gathered = parts.groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("parts"), *totals)
+    return gathered.withColumns({"turns": F.col("parts.said"), "loss": F.array_join("parts.loss", "")})
+
+
+def _digests(recovered: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return recovered.select(
         "conv_id",
@@ -197,6 +257,6 @@ def read_back(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        "formatted_chars",
         "escaped_turns",
     )

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from fundmill.frames import local_frame
-from fundmill.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_conversations, read_back
+from fundmill.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, digest_conversations, format_conversations, read_back
 from tests.helpers import column, evaluate, physical_plan
 from tests.llm.corpus import with_clashes
 
@@ -85,6 +85,18 @@ def test_an_endless_conversation_can_be_cut_into_parts(spark):
     assert len(parts) == 3 and ["".join(parts)] == column(format_conversations(turns), "formatted")
 
 
+def test_digests_are_the_same_turn_by_turn(spark):
+    draw = random.Random(1)
+    pieces = [*DEFAULT_TEMPLATE.controls, *"<|&a \n\0\ufeff\N{SEEDLING}", "&#60;"]
+    texts = [None, *("".join(draw.choices(pieces, k=count % 6)) for count in range(40))]
+    roles, numbers = ["assistant", "user", "odd<", None], [None, -1, 0, 0, 7]
+    keys = [1, None] * 200 + [2, 3] * 2
+    turns = turns_of(spark, [(key, *map(draw.choice, (numbers, roles, texts))) for key in keys]).repartition(5)
+    expected = read_back(format_conversations(turns)).orderBy("conv_id")
+    found = digest_conversations(turns, whole_bytes=1000).orderBy("conv_id")
+    assert found.dtypes == expected.dtypes and found.collect() == expected.collect()
+
+
 def test_one_shuffle_and_no_python(spark):
     turns = spark.range(9).selectExpr("id % 2 AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
     plan = physical_plan(read_back(format_conversations(turns)), "simple")
