@@ -13,8 +13,8 @@ from fundmill.operators.joins import attach, measured
 from fundmill.schema import LINE_KEY
 from fundmill.scratch import materialise
 
-# A quote that is still open after this many lines counts as unclosed.
-MAX_RECORD_LINES = 10_000
+# Tasks share a file in stretches of this many lines. A record may span any number of them.
+STRETCH_LINES = 10_000
 
 
 def join_quoted_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -27,8 +27,12 @@ def join_quoted_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     spans = materialise(_quoted_spans(body))
     if spans.isEmpty():
         return lines
-    records = materialise(_without_overlaps(materialise(_sound_records(body, spans))))
-    singles = lines.join(measured(_covered_lines(records).select(*LINE_KEY)), list(LINE_KEY), "anti")
+    sound = materialise(_without_overlaps(materialise(_sound_spans(body, spans))))
+    covered = measured(_covered_lines(sound).drop("last"))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
+    parts = lines.join(covered, list(LINE_KEY))
+    records = materialise(parts.groupBy("file_name", "first").agg(joined.alias("line_text")))
+    singles = lines.join(covered, list(LINE_KEY), "anti")
     return singles.unionByName(records.selectExpr("file_name", "first AS line_no", "line_text"))
 
 
@@ -40,31 +44,43 @@ def _quoted_spans(body: DataFrame) -> DataFrame:
     """``(file_name, first, last)`` from a line that opens a quote to the next one that can close it."""
     text, quote = F.col("line_text"), F.lit('"')
     odd = body.where((F.length(text) - F.length(F.replace(text, quote))) % 2 == 1)
-    # Lines are sorted stretch by stretch, and each is also shown to the stretch before its own.
-    stretch = F.floor(F.col("line_no") / MAX_RECORD_LINES)
-    marked = odd.select(
-        *LINE_KEY,
-        _field_count(F.concat(text, quote)).isNotNull().alias("opens"),
-        _field_count(F.concat(quote, text)).isNotNull().alias("closes"),
-        F.explode(F.array(stretch, stretch - 1)).alias("stretch"),
+    marked = materialise(
+        odd.select(
+            *LINE_KEY,
+            _field_count(F.concat(text, quote)).isNotNull().alias("opens"),
+            _field_count(F.concat(quote, text)).isNotNull().alias("closes"),
+            F.floor(F.col("line_no") / STRETCH_LINES).alias("stretch"),
+        )
     )
+    # Lines are sorted stretch by stretch, and the first of each is also shown to the last stretch that has any.
+    heads = marked.groupBy("file_name", "stretch").agg(F.min(F.struct("line_no", "closes")).alias("head"))
+    earlier = F.lag("stretch").over(Window.partitionBy("file_name").orderBy("stretch"))
+    shown = heads.select("file_name", "head.*", F.lit(False).alias("opens"), earlier.alias("stretch"))
     in_order = Window.partitionBy("file_name", "stretch").orderBy("line_no")
-    paired = marked.withColumn("last", F.lead(F.when(F.col("closes"), F.col("line_no"))).over(in_order))
-    spans = paired.where(F.col("stretch") == stretch).where(f"opens AND last - line_no < {MAX_RECORD_LINES}")
-    return spans.selectExpr("file_name", "line_no AS first", "last")
+    last = F.lead(F.when(F.col("closes"), F.col("line_no"))).over(in_order)
+    paired = marked.unionByName(shown.where("stretch IS NOT NULL")).withColumn("last", last)
+    return paired.where("opens AND last IS NOT NULL").selectExpr("file_name", "line_no AS first", "last")
 
 
 def _covered_lines(spans: DataFrame) -> DataFrame:
-    return spans.selectExpr("file_name", "first", "last", "explode(sequence(first, last)) AS line_no")
+    """A row for each line of each span. A long span is shared among tasks, a stretch at a time."""
+    pieces = spans.selectExpr("file_name", "first", "last", f"explode(sequence(first, last, {STRETCH_LINES})) AS start")
+    shared = pieces.repartition(spans.sparkSession.sparkContext.defaultParallelism, "file_name", "start")
+    line_no = f"explode(sequence(start, least(start + {STRETCH_LINES - 1}, last))) AS line_no"
+    return shared.selectExpr("file_name", "first", "last", line_no)
 
 
-def _sound_records(body: DataFrame, spans: DataFrame) -> DataFrame:
-    text, width = F.col("line_text"), F.col("column_count")
+def _sound_spans(body: DataFrame, spans: DataFrame) -> DataFrame:
+    """The spans that make a sound record. Lines are judged one by one, so a stray quote gathers no text."""
+    text, width, line_no = F.col("line_text"), F.col("column_count"), F.col("line_no")
     is_complete = (width > 1) & _field_count(text).eqNullSafe(width)
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
-    parts = body.join(measured(_covered_lines(spans)), list(LINE_KEY)).where(~is_complete)
-    records = parts.groupBy(*spans.columns, "column_count").agg(joined.alias("line_text"), F.count("*").alias("lines"))
-    return records.where("lines = last - first + 1").where(_field_count(text) <= width).select(*spans.columns, text)
+    # Every line break of a span lies inside a quoted field, which is closed before it and reopened after it.
+    reopening, closing = (F.when(line_no == F.col(end), "").otherwise('"') for end in ("first", "last"))
+    commas = _field_count(F.concat(reopening, text, closing)) - 1
+    parts = body.join(measured(_covered_lines(spans)), list(LINE_KEY))
+    judged = parts.withColumn("commas", F.when(~is_complete, commas)).groupBy(*spans.columns, "column_count")
+    totals = judged.agg(F.count("commas").alias("lines"), F.sum("commas").alias("commas"))
+    return totals.where("lines = last - first + 1 AND commas < column_count").select(*spans.columns)
 
 
 def _without_overlaps(records: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
     assert rows(read_delivery(spark, str(tmp_path))) == sorted(expected, key=repr)
 
 
-def records_in_order(lines: list[str], width: int, longest: int) -> list[tuple[int, str]]:
+def records_in_order(lines: list[str], width: int) -> list[tuple[int, str]]:
     """The line number and text of each record, by reading the lines one after the other."""
 
     def field_count(text: str) -> float:
@@ -83,7 +83,7 @@ def records_in_order(lines: list[str], width: int, longest: int) -> list[tuple[i
     while first < len(lines):
         closing = (end for end in range(first, len(lines)) if "".join(lines[first : end + 1]).count('"') % 2 == 0)
         span = lines[first : next(closing, first) + 1]
-        if len(span) > longest or width in map(field_count, span) or field_count("\n".join(span)) > width:
+        if width in map(field_count, span) or field_count("\n".join(span)) > width:
             span = span[:1]
         records.append((first + 1, "\n".join(span).removesuffix("\r")))
         first += len(span)
@@ -96,13 +96,20 @@ def test_many_tasks_join_quoted_line_breaks_like_one_reader_in_order(spark, tmp_
     lines = ["a,b,c", *(draw.choice(pieces) + draw.choice(["", "", "\r"]) for _ in range(3000)), "last"]
     (tmp_path / "list.csv").write_bytes("\n".join(lines).encode())
     settings("spark.sql.files.maxPartitionBytes", 2000)
-    monkeypatch.setattr(quoted_lines, "MAX_RECORD_LINES", 4)
+    monkeypatch.setattr(quoted_lines, "STRETCH_LINES", 4)
     delivery = read_delivery(spark, str(tmp_path / "list.csv"))
-    expected = records_in_order(lines, width=3, longest=4)
+    expected = records_in_order(lines, width=3)
     assert sorted(delivery.drop("file_name").collect()) == expected and len(expected) < 2700
     assert len(delivery.inputFiles()) > 8
 
 
+def test_a_quoted_value_may_span_any_number_of_lines(spark, tmp_path, settings):
+    value = "\n".join(f"line {number}" for number in range(35_000))
+    (tmp_path / "list.csv").write_text(f'a,b\n1,"{value}"\n2,short\n')
+    settings("spark.sql.files.maxPartitionBytes", 50_000)
+    assert rows(scan_csv(spark, str(tmp_path / "list.csv"))) == [(1, value), (2, "short")]
+
+
 def test_a_bad_line_is_an_error_unless_it_can_go_to_quarantine(spark, tmp_path):
     source, quarantine = tmp_path / "list.csv", str(tmp_path / "quarantine")
     source.write_text('a,b\n1,"open\n2,3\n')
