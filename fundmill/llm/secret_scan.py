@@ -106,6 +106,24 @@ def secret_spans(text: Column, levels: Mapping[str, int]) -> Column:
     return F.transform(F.sort_array(found), named)
 
 
+def whole_matches(text: Column, spans: Column) -> Column:
+    """A text's :func:`secret_spans` with each assignment beginning at its name, and sorted anew."""
+    pattern, group, least = SHAPES["assign"]
+
+    def is_secret(match: Column) -> Column:
+        return F.length(F.regexp_extract(match["value"], pattern, group)) >= least
+
+    def placed(span: Column, at: Column) -> Column:
+        start, others = at["start"].alias("start"), (span[name].alias(name) for name in ("end", "kind", "looks_random"))
+        rank = F.array_position(F.lit(list(KINDS)), span["kind"])
+        return F.struct(start, rank.alias("rank"), F.struct(start, *others).alias("span"))
+
+    values = F.filter(spans, lambda span: span["kind"] == "assign")
+    widened = F.zip_with(values, F.filter(located_matches(text, pattern), is_secret), placed)
+    rest = F.transform(F.filter(spans, lambda span: span["kind"] != "assign"), lambda span: placed(span, span))
+    return F.when(F.size(values) > 0, F.sort_array(F.concat(widened, rest))["span"]).otherwise(spans)
+
+
 def find_secrets(
     docs: DataFrame, text: str = "text", name: str = "secrets", rate: float = FALSE_DISMISSAL_RATE
 ) -> DataFrame:

@@ -39,7 +39,7 @@ def known_shapes(text: str) -> str:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     shapes = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end()}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(shapes)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -60,6 +60,15 @@ def test_known_shapes_equal_plain_regular_expressions(spark, tmp_path):
         assert ",".join(span for span in found.spans.split(",") if not span.startswith("random")) == expected
 
 
+def test_the_scan_reports_an_assignment_from_its_name_and_judges_it_by_its_value(spark, tmp_path):
+    text = f"\N{SEEDLING} token = '{'ab12' * 6}' passwd=short secret:{keys(BASE62, 40, 1)[0]}"
+    documents(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    (found,) = scan_secrets(spark, str(tmp_path)).collect()
+    assert found.spans == "assign:2:35,hex:11:35,assign:50:97"
+    assert found.base_sha256 == hashlib.sha256(found.spans.encode()).hexdigest()
+    assert (found.n_assign, found.n_hex, found.n_random, found.n_looking_random) == (2, 1, 0, 1)
+
+
 def test_the_sample_corpus_without_python_or_a_shuffle_of_texts(spark, corpus):
     found, expected = scan_secrets(spark, corpus), stated(corpus, SECRET_COUNTS, "documents")
     assert_same_rows(found.select(expected.column_names).toArrow(), expected)
