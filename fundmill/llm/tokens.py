@@ -16,6 +16,7 @@ from fundmill.llm.words import bounds_of
 from fundmill.llm.workers import as_strings, chunks
 
 REMEMBERED_WORDS = 600_000
+_MAX_WORD_CHUNKS = 256
 
 # A tokenizer that keeps case or spacing, or joins punctuation to words, encodes this differently word by word.
 _PROBE = "  The QUICK tokenizer's  e.g., words.\nÜber-größe, naïve.\t12,345.6 end.) <|endoftext|> 漢字, a.b,c... x"
@@ -29,23 +30,45 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return path.read_text(encoding="utf-8")
 
 
-class _WordIds(dict):
-    """The ids of UTF-8 words as little-endian bytes, computed when first asked for."""
+class _WordIds:
+    """The ids of UTF-8 words as little-endian bytes, computed when first asked for.
+
+    They are remembered in an Arrow table, because Python objects would take several times the memory.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self.encode, self.split_plain = tokenizer.encode, tokenizer.model.tokenize
-
-    def __missing__(self, word: bytes) -> bytes:
+        self.remembered = self._encoded(pa.array([], pa.large_binary()))
+
+    def __len__(self) -> int:
+        return len(self.remembered)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words."""
+        known = self.remembered.filter(pc.is_in(self.remembered["word"], words))
+        if len(known) < len(words):
+            fresh = self._encoded(words.filter(pc.invert(pc.is_in(words, known["word"].combine_chunks()))))
+            self._remember(fresh)
+            known = pa.concat_tables([known, fresh])
+        return known["ids"].combine_chunks().take(pc.index_in(words, known["word"].combine_chunks()))
+
+    def _remember(self, fresh: pa.Table) -> None:
+        # The latest arrivals are the rarest words.
+        kept = self.remembered[: len(self) * 7 // 8] if len(self) >= REMEMBERED_WORDS else self.remembered
+        self.remembered = pa.concat_tables([kept, fresh])[:REMEMBERED_WORDS]
+        if self.remembered["word"].num_chunks > _MAX_WORD_CHUNKS:
+            self.remembered = self.remembered.combine_chunks()
+
+    def _encoded(self, words: pa.Array) -> pa.Table:
+        ids = list(map(self._ids, words.to_numpy(zero_copy_only=False)))
+        return pa.table({"word": words, "ids": pa.array(ids, pa.large_binary())})
+
+    def _ids(self, word: bytes) -> bytes:
         if word.isalpha():
             ids = [token.id for token in self.split_plain(word.lower().decode())]
         else:
             ids = self.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-        if len(self) >= REMEMBERED_WORDS:
-            # The latest arrivals are the rarest words.
-            for _ in range(len(self) // 8 + 1):
-                self.popitem()
-        self[word] = packed = pack(f"<{len(ids)}I", *ids)
-        return packed
+        return pack(f"<{len(ids)}I", *ids)
 
 
 class Encoder:
@@ -71,6 +94,7 @@ class Encoder:
         filled = texts.cast(pa.large_string()).fill_null("")
         encode = self._by_word if self.is_word_local else self._whole
         parts = [encode(filled[part]) for part in chunks(pc.binary_length(filled).to_numpy())]
+        pa.default_memory_pool().release_unused()
         lengths = np.concatenate([np.diff(bounds) for _, bounds in parts])
         return np.concatenate([ids for ids, _ in parts]), bounds_of(lengths)
 
@@ -81,8 +105,7 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(_detach_stops(texts))
         words = split.values.dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(self.word_ids.__getitem__, distinct)), pa.large_binary())
+        encoded = self.word_ids(words.dictionary.cast(pa.large_binary()))
         bounds, content = _buffers(encoded.take(words.indices))
         return content.view("<u4"), bounds[split.offsets.to_numpy()] // 4
 

@@ -5,6 +5,7 @@ import re
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,7 @@ from fundmill.llm.rows import bounded_sample, one_row_per_id
 from fundmill.llm.spans import located_matches
 from fundmill.llm.trees import boost, tree_column, tree_values
 from fundmill.llm.words import folded_alphabet, spaced_alphabet, split_words
-from fundmill.llm.workers import chunks
+from fundmill.llm.workers import CHUNK_BYTES, chunks, over_texts
 from tests.helpers import evaluate, rows
 from tests.llm.corpus import keyed_documents, smallest_reachable, with_clashes
 
@@ -91,3 +92,13 @@ def test_components_of_long_paths_a_large_star_and_random_links(spark, edges_per
     draw.shuffle(links)
     found = connected_components(local_frame(spark, links, "a long, b long"), edges_per_task).collect()
     assert sorted(found) == sorted(pair for pair in smallest_reachable(nodes, links).items() if pair[0] != pair[1])
+
+
+def test_a_worker_holds_few_of_a_partition_s_long_texts_at_once(spark):
+    def largest_batch(batches):
+        yield pa.record_batch({"size": [max(batch.nbytes for batch in batches)]})
+
+    texts = spark.range(0, 300, 1, 1).selectExpr("concat(id, repeat('x', 100000)) AS text")
+    lengths = over_texts(spark, lambda some: pa.array(map(len, some), pa.int64()), "text", "long")
+    ((size,),) = texts.withColumn("length", lengths).mapInArrow(largest_batch, "size long").collect()
+    assert size < 5 * CHUNK_BYTES

@@ -1,6 +1,7 @@
 """Packed sequences hold exactly the tokenizer's ids, at an even cost."""
 
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -59,6 +60,18 @@ def test_any_tokenizer_works_with_a_bounded_memory_of_words(name, monkeypatch):
     assert len(encoder.word_ids) <= 20
 
 
+def test_a_remembered_word_takes_few_bytes(definition):
+    encoder, texts = Encoder(definition), pa.array([" ".join(f"w{number}" for number in range(20_000))])
+    arrow_before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder(texts)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow_before
+    finally:
+        tracemalloc.stop()
+    assert len(encoder.word_ids) >= 20_000 and held < 60 * len(encoder.word_ids)
+
+
 def test_texts_keep_their_ids_across_chunks(definition):
     texts = [prose(0, 100_000), None, prose(1, 100_000), prose(2, 200_000), "", prose(3)]
     ids, bounds = encoder_for(definition)(pa.array(texts))
