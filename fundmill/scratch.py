@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.files import make_temporary_folder, temporary_folder
 
+# The codec for scratch tables that are mostly text, which Spark's default shrinks much less.
+TEXT_COMPRESSION = "zstd"
+
 _roots: dict[str, str] = {}
 _roots_lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -56,13 +59,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
-def materialise(df: DataFrame) -> DataFrame:
+def materialise(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once and return it without its lineage.
 
     Parquet is used in place of ``checkpoint()`` because later passes then read only the columns
-    they need, and the optimiser knows the real size.
+    they need, and the optimiser knows the real size. ``compression`` overrides the session's codec.
     """
-    return _stored_at(df, scratch_path(df.sparkSession, "table"))
+    return _stored_at(df, scratch_path(df.sparkSession, "table"), compression)
 
 
 def materialise_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -72,6 +75,6 @@ def materialise_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
         return _stored_at(build(), path)
 
 
-def _stored_at(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+def _stored_at(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

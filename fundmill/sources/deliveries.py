@@ -16,7 +16,7 @@ from fundmill.functions.text import standard_name
 from fundmill.operators.joins import attach
 from fundmill.operators.ranking import ROW_IN_PARTITION, sequence_id
 from fundmill.schema import FIGURES, FUND_COLUMNS, LINE_KEY
-from fundmill.scratch import materialise
+from fundmill.scratch import TEXT_COMPRESSION, materialise
 from fundmill.sources.quoted_lines import join_quoted_lines
 
 _IS_CSV_FILE = "endswith(file_name, '.csv')"
@@ -47,7 +47,7 @@ def as_delivery(blocks: DataFrame) -> DataFrame:
 
 def _number_lines(blocks: DataFrame) -> DataFrame:
     """Number each file's lines from 1, by adding up the line counts of its blocks."""
-    rows = materialise(blocks.withColumn("_row", F.expr(ROW_IN_PARTITION)))
+    rows = materialise(blocks.withColumn("_row", F.expr(ROW_IN_PARTITION)), TEXT_COMPRESSION)
     sizes = rows.groupBy("file_name", "_block").agg(F.count("*").alias("_lines"), F.max("_row").alias("_last_row"))
     last_line_no = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_block"))
     shifts = materialise(sizes.select("file_name", "_block", (last_line_no - F.col("_last_row")).alias("_shift")))

@@ -11,7 +11,7 @@ from fundmill.operators.cleaning import clean, has_return, standardise
 from fundmill.operators.profiling import missing_profile, nulls_in_row
 from fundmill.operators.validation import find_breaches
 from fundmill.schema import FIGURES, FINANCIAL_FIGURES, FUND_COLUMNS, FUND_KEY, LINE_KEY, TEXT_COLUMNS
-from fundmill.scratch import materialise
+from fundmill.scratch import TEXT_COMPRESSION, materialise
 from fundmill.sources.csv import first_header, infer_types
 from fundmill.sources.deliveries import bad_lines, good_records, parse_records, read_delivery, typed_records
 from fundmill.sources.tables import division_path, read_table, store, write_divided, write_table
@@ -56,7 +56,7 @@ def readable_records(
     lines: DataFrame, output_dir: str, columns: Sequence[str] | Mapping[str, str] = FUND_COLUMNS
 ) -> DataFrame:
     """Parse a delivery once, quarantine its bad lines, and return the good records with figures as text."""
-    records = materialise(parse_records(lines, columns))
+    records = materialise(parse_records(lines, columns), TEXT_COMPRESSION)
     write_table(bad_lines(records), f"{output_dir}/{QUARANTINE}")
     return good_records(records)
 
