@@ -27,6 +27,9 @@ _NOISE = 1e-11
 _BLOCK_SIZE = 10_000
 _DISTANCES = 100_000
 
+# Cells and vectors whose distances are bounded at once. That takes a dozen arrays, which have to share the cache.
+_TILE_CELLS, _TILE_VECTORS = 64, 512
+
 # From a block to its vectors' group numbers, a row for each of several groupings that share one numbering.
 Grouper = Callable[[np.ndarray], np.ndarray]
 Keyed = tuple[np.ndarray, np.ndarray]
@@ -134,12 +137,15 @@ def cell_moments(block: np.ndarray, grouper: Grouper, groups: int, landmarks: np
 
     A cell is the vectors that share their nearest landmark and their group in every grouping.
     """
-    groupings, terms = grouper(block), _terms(block)
-    membership = np.zeros((groups, block.shape[1]))
-    np.put_along_axis(membership, groupings, 1, axis=0)
-    first, second = np.triu_indices(len(terms))
-    rows = np.vstack([membership, terms[first] * terms[second]]) * block[0]
-    return by_key((_scrambled([nearest(block, landmarks), *groupings], 1), rows.T), combine=np.add)
+    groupings = grouper(block)
+    keys = _scrambled([nearest(block, landmarks), *groupings], 1)
+    order = np.argsort(keys, kind="stable")
+    distinct, firsts = np.unique(keys[order], return_index=True)
+    terms, weights = _terms(block).take(order, axis=1), block[0, order]
+    products = [np.add.reduceat(terms[row:] * (terms[row] * weights), firsts, axis=1) for row in range(len(terms))]
+    members = np.zeros((groups, len(distinct)))
+    np.put_along_axis(members, groupings[:, order[firsts]], products[0][:1], axis=0)
+    return distinct, np.vstack([members, *products]).T
 
 
 def cell_radii(block: np.ndarray, grouper: Grouper, landmarks: np.ndarray, means: Keyed) -> Keyed:
@@ -149,28 +155,71 @@ def cell_radii(block: np.ndarray, grouper: Grouper, landmarks: np.ndarray, means
     return by_key((places, np.linalg.norm(block[2:].T - means[1][places], axis=1)), combine=np.maximum)
 
 
-def _distance_bounds(block: np.ndarray, products: np.ndarray, radii: np.ndarray) -> list[np.ndarray]:
+def _distance_sums(block: np.ndarray, members: np.ndarray, products: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """By group and vector, each of the three :func:`_distance_bounds` summed over the group's ``members``.
+
+    The squared distance from a vector to a cell's members is linear in their terms. So its variance is a
+    quadratic form in the vector, whose coefficients are the covariances in the cell's mean ``products``.
+    """
+    terms = _terms(np.pad(block, ((0, 0), (0, -block.shape[1] % _TILE_VECTORS))))
+    first, second = (places[len(terms) :] for places in np.triu_indices(len(terms)))
+    covariances = (products[:, len(terms) :] - products[:, first] * products[:, second]) * (1 + (first != second))
+    to_centres = _to_squares(products[:, 2 : len(terms)])
+    scatter = products[:, 1] - to_centres[:, 0]
+    to_centres[:, 0] -= _NOISE
+    constants = np.array([np.where(scatter > _NOISE, scatter, 0), radii], np.float32)
+
+    # Cells of the same groups are taken together, so that a tile adds to few of the sums.
+    tiles = []
+    for cells in np.array_split(np.lexsort(members > 0), -(-len(radii) // _TILE_CELLS)):
+        groups = np.flatnonzero(members[:, cells].any(axis=1))
+        weights = members[np.ix_(groups, cells)].astype(np.float32)
+        tiles.append((groups, weights, to_centres[cells], covariances[cells], constants[:, cells, None]))
+
+    work = np.empty((11, _TILE_CELLS, _TILE_VECTORS), np.float32)
+    work[9], work[10] = 0, 1e-30
+    sums = np.zeros((terms.shape[1] // _TILE_VECTORS, len(members), 3, _TILE_VECTORS))
+    for part, total in zip(np.hsplit(terms, len(sums)), sums, strict=True):
+        part, factors = np.ascontiguousarray(part), _to_squares(part[2:].T).T
+        pairs = np.ascontiguousarray(factors[first] * factors[second])
+        for groups, weights, to_centre, covariance, known in tiles:
+            arrays = work[:, : len(to_centre)]
+            arrays[0], arrays[1], arrays[7:9] = to_centre @ part, covariance @ pairs, known
+            total[groups] += (weights @ _distance_bounds(arrays)).swapaxes(0, 1)
+    return np.concatenate(sums, axis=2).swapaxes(0, 1)[:, :, : block.shape[1]]
+
+
+def _distance_bounds(arrays: np.ndarray) -> np.ndarray:
     """By cell and vector: the least and greatest possible mean distance, and the root mean square distance.
 
-    The cells' mean ``products`` give the mean and variance of the squared distance, and their radii
-    its range. Among all distributions with those, the mean root is lowest and highest for one of two
-    points of which one is an end of the range (the Markov-Krein theorem).
+    The squared distance has a known mean and variance, and the cell's radius gives its range. Among
+    all distributions with those, the mean root is lowest and highest for one of two points of which
+    one is an end of the range (the Markov-Krein theorem).
+
+    All steps work in place, because allocating their results would take longer than computing them.
     """
-    terms = _terms(block)
-    factors = _to_squares(block[2:].T).T
-    first, second = np.triu_indices(len(terms))
-    mean = products[:, : len(terms)] @ factors
-    variance = products @ (factors[first] * factors[second] * np.where(first == second, 1, 2)[:, None]) - mean * mean
-    to_centre = _to_squares(products[:, 2 : len(terms)]) @ terms
-    mean, to_centre = (np.maximum((squares - _NOISE).astype(np.float32), 0) for squares in (mean, to_centre))
-    to_centre, reach = np.sqrt(to_centre), radii.astype(np.float32)[:, None]
-
-    near, far = np.maximum(to_centre - reach, 0), to_centre + reach
-    below, above = np.maximum(mean - near * near, 0), np.maximum(far * far - mean, 0)
-    spread = np.clip(variance.astype(np.float32) / (below * above + 1e-30), 0, 1)
-    lowest = near + below / (np.sqrt(mean + spread * above) + near + 1e-30)
-    highest = far - above / (np.sqrt(mean - spread * below) + far + 1e-30)
-    return [lowest, highest, np.sqrt(mean)]
+    lowest, highest, mean, near, far, below, above, scatter, reach, zero, tiny = arrays
+    to_centre, spread = lowest, highest
+    np.add(np.maximum(to_centre, zero, out=to_centre), scatter, out=mean)
+    np.sqrt(to_centre, out=to_centre)
+    np.maximum(np.subtract(to_centre, reach, out=near), zero, out=near)
+    np.add(to_centre, reach, out=far)
+    np.maximum(np.subtract(mean, np.square(near, out=below), out=below), zero, out=below)
+    np.maximum(np.subtract(np.square(far, out=above), mean, out=above), zero, out=above)
+    widest = np.multiply(below, above, out=lowest)
+    np.minimum(np.maximum(spread, zero, out=spread), widest, out=spread)
+    spread /= np.add(widest, tiny, out=widest)
+
+    np.sqrt(np.add(mean, np.multiply(spread, above, out=lowest), out=lowest), out=lowest)
+    lowest += near
+    lowest += tiny
+    np.add(near, np.divide(below, lowest, out=lowest), out=lowest)
+    np.sqrt(np.subtract(mean, np.multiply(spread, below, out=highest), out=highest), out=highest)
+    highest += far
+    highest += tiny
+    np.subtract(far, np.divide(above, highest, out=highest), out=highest)
+    np.sqrt(mean, out=mean)
+    return arrays[:3]
 
 
 def silhouette_sums(
@@ -181,9 +230,7 @@ def silhouette_sums(
     ``sizes`` are the groupings' numbers of groups, and ``cells`` the rows of :func:`cell_moments`.
     """
     members, products = cells[:, : sum(sizes)].T, cells[:, sum(sizes) :] / cells[:, [sum(sizes)]]
-    weights = members.astype(np.float32)
-    parts = [[weights @ bound for bound in _distance_bounds(p, products, radii)] for p in _parts(block, len(cells))]
-    lowest, highest, root = np.concatenate(parts, axis=2, dtype=float)
+    lowest, highest, root = _distance_sums(block, members, products, radii)
     # To second order, the inverse root of the true shortfall lies midway between those of the two extremes.
     large, small = np.sqrt(np.maximum(root - lowest, 0)), np.sqrt(np.maximum(root - highest, 0))
     likely = root - np.square(2 * large * small / (large + small + 1e-30))
@@ -208,21 +255,21 @@ def _silhouettes(groups: np.ndarray, to_own: np.ndarray, to_others: np.ndarray,
     return np.divide(other - own, scale, out=np.zeros(len(groups)), where=(peers > 0) & (scale > _NOISE))
 
 
-def fold_blocks(batches: Iterable[pa.RecordBatch], kernel: Callable, combine: Callable) -> Iterator[pa.RecordBatch]:
-    """Combine a kernel's results over the blocks of a partition into one row."""
-    blocks = (
-        np.array([column.to_numpy() for column in batch.slice(start, _BLOCK_SIZE).columns])
-        for batch in batches
-        for start in range(0, batch.num_rows, _BLOCK_SIZE)
-    )
-    return _as_row(map(kernel, blocks), combine)
+def pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the rows of a partition into one pickled row per block."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _BLOCK_SIZE):
+            block = np.array([column.to_numpy() for column in batch.slice(start, _BLOCK_SIZE).columns])
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def fold_rows(batches: Iterable[pa.RecordBatch], combine: Callable) -> Iterator[pa.RecordBatch]:
-    """Combine rows of :func:`fold_blocks` into one."""
-    return _as_row((pickle.loads(row.as_py()) for batch in batches for row in batch["result"]), combine)
+def fold_blocks(rows: Iterable[Sequence[bytes]], kernel: Callable, combine: Callable) -> Iterator[Any]:
+    """Combine a kernel's results over a partition's rows of :func:`pack_blocks`."""
+    return fold_results((kernel(pickle.loads(block)) for (block,) in rows), combine)
 
 
-def _as_row(results: Iterator[Any], combine: Callable) -> Iterator[pa.RecordBatch]:
-    if (first := next(results, None)) is not None:
-        yield pa.record_batch({"result": [pickle.dumps(reduce(combine, results, first))]})
+def fold_results(results: Iterable[Any], combine: Callable) -> Iterator[Any]:
+    """Combine results into one, if there are any."""
+    remaining = iter(results)
+    if (first := next(remaining, None)) is not None:
+        yield reduce(combine, remaining, first)

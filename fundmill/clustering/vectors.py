@@ -1,7 +1,6 @@
 """Passes over all feature vectors whose results have a bounded size."""
 
 import math
-import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,12 +8,12 @@ from functools import partial, reduce
 from typing import Any
 
 import numpy as np
-from pyspark import cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.clustering import kernels
-from fundmill.frames import cached, present
+from fundmill.frames import present
 from fundmill.operators.scaling import Standardiser, fit_bounds
 from fundmill.scratch import materialise, scratch_scope
 
@@ -46,9 +45,10 @@ def fit_standardiser(funds: DataFrame, features: Sequence[str] = CLUSTER_FEATURE
 
 @dataclass(frozen=True)
 class Vectors:
-    """All distinct vectors of a table with their numbers of copies, laid out as the kernels' blocks."""
+    """All distinct vectors of a table with their numbers of copies, as stored rows and as the kernels' blocks."""
 
     rows: DataFrame
+    blocks: RDD
     partitions: int
 
     @property
@@ -63,12 +63,12 @@ class Vectors:
 
     def fold(self, kernel: Callable[[np.ndarray], Any], combine: Callable[[Any, Any], Any] = np.add) -> Any:
         """Apply a kernel to every block and combine its results in a tree. There must be a vector."""
-        results = self.rows.mapInArrow(partial(kernels.fold_blocks, kernel=kernel, combine=combine), "result binary")
+        results = self.blocks.mapPartitions(partial(kernels.fold_blocks, kernel=kernel, combine=combine))
         count = self.partitions
         while count > FAN_IN:
             count = math.ceil(count / FAN_IN)
-            results = results.repartition(count).mapInArrow(partial(kernels.fold_rows, combine=combine), results.schema)
-        return reduce(combine, (pickle.loads(result) for (result,) in results.collect()))
+            results = results.repartition(count).mapPartitions(partial(kernels.fold_results, combine=combine))
+        return reduce(combine, results.collect())
 
     def draw(self, known: np.ndarray, size: int, seed: int, eligible: Callable | None = None) -> np.ndarray:
         """``known`` and up to ``size`` more points, drawn from all vectors by squared distance from the known ones."""
@@ -79,9 +79,16 @@ class Vectors:
 
 @contextmanager
 def distinct_vectors(df: DataFrame, columns: Sequence[str], group: Column | None = None) -> Iterator[Vectors]:
-    """Keep the rows' vectors at hand for many passes. Copies within a ``group`` number are passed over as one."""
+    """Keep the rows' vectors at hand for many passes. Copies within a ``group`` number are passed over as one.
+
+    They are cached as finished blocks, because handing rows to Python costs more than most passes compute.
+    """
     keyed = df.select((F.lit(0) if group is None else group).cast("double").alias("_group"), *columns)
     counted = keyed.groupBy(keyed.columns).agg(F.count("*").cast("double").alias("_copies"))
-    with scratch_scope(df.sparkSession), cached(materialise(counted.select("_copies", *keyed.columns))) as rows:
-        ((last,),) = rows.select(F.spark_partition_id().alias("number")).agg(F.max("number")).collect()
-        yield Vectors(rows, 0 if last is None else last + 1)
+    with scratch_scope(df.sparkSession):
+        rows = materialise(counted.select("_copies", *keyed.columns))
+        blocks = rows.mapInArrow(kernels.pack_blocks, "block binary").rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        try:
+            yield Vectors(rows, blocks, 0 if rows.isEmpty() else blocks.getNumPartitions())
+        finally:
+            blocks.unpersist()

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fundmill.clustering import kmeans, tiers
+from fundmill.clustering import kernels, kmeans, tiers
 from fundmill.clustering.silhouette import group_silhouettes
 from fundmill.clustering.vectors import CLUSTER_FEATURES, Vectors, distinct_vectors
 from fundmill.frames import local_frame
@@ -280,6 +280,24 @@ def test_a_fit_survives_losing_all_cached_blocks_before_every_pass(spark, answer
     assert losses
 
 
+def test_rows_are_converted_once_however_many_passes_follow(spark, monkeypatch):
+    table = spark.range(2000).selectExpr("id / 2000 AS x")
+    converted, convert = spark.sparkContext.accumulator(0), type(table).mapInArrow
+
+    def counted(batches):
+        for batch in batches:
+            converted.add(batch.num_rows)
+            yield batch
+
+    def convert_and_count(self, function, schema):
+        return convert(self, lambda batches: function(counted(batches)), schema)
+
+    monkeypatch.setattr(type(table), "mapInArrow", convert_and_count)
+    with distinct_vectors(table, ["x"]) as vectors:
+        assert kmeans.seed_candidates(vectors).sizes.sum() == 2000
+    assert converted.value == 2000
+
+
 def test_seeding_finds_rare_vectors_among_a_flood_of_copies(spark):
     with distinct_vectors(spark.range(100_000).selectExpr("if(id < 5, double(id), -1D) AS x"), ["x"]) as vectors:
         assert sorted(kmeans.seed_candidates(vectors).centres[:, 0]) == [-1, 0, 1, 2, 3, 4]
@@ -351,6 +369,19 @@ def test_cells_are_split_until_any_asked_accuracy_is_reached(spark):
     assert_silhouettes(spark, vectors, (vectors[:, 0] > 0).astype(int), 2e-5, 2e-5)
 
 
+@pytest.mark.parametrize("size", [1, 512, 1300])
+def test_summed_distances_lie_within_their_bounds_in_whole_and_partial_tiles(size):
+    random = np.random.default_rng(7)
+    vectors, groups, copies = random.normal(size=(size, 4)), random.integers(0, 3, size), random.integers(1, 4, size)
+    block, landmarks = np.vstack([copies, groups, vectors.T]), vectors[:70]
+    keys, cells = kernels.cell_moments(block, kernels.by_own_group, 3, landmarks)
+    products = cells[:, 3:] / cells[:, [3]]
+    _, radii = kernels.cell_radii(block, kernels.by_own_group, landmarks, (keys, products[:, 2:6]))
+    lowest, highest, root = kernels._distance_sums(block, cells[:, :3].T, products, radii)
+    exact = ((groups == np.arange(3)[:, None]) * copies) @ np.linalg.norm(vectors - vectors[:, None], axis=2)
+    assert (np.diff([0.9 * exact, lowest, exact, highest, root], axis=0) >= -1e-6 * exact).all()
+
+
 def test_silhouettes_by_hand(spark):
     def overall(*points):
         table = local_frame(spark, points, "g int, x double")
