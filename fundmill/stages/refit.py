@@ -41,7 +41,9 @@ def refit_tiers(raw: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
     cleaned = frozen.clean(merged.withColumn("record", F.struct("*")))
     untouched, updated = cleaned.where("update_id IS NULL"), cleaned.where("update_id IS NOT NULL")
     before = frozen.tiers.place_members(untouched).unionByName(frozen.tiers.predict(updated))
-    after = refitted.tiers.place_members(refitted.clean(before.select("record.*", F.col(TIER).alias("frozen_label"))))
+    recleaned = refitted.clean(before.select("record.*", F.col(TIER).alias("frozen_label")))
+    # Repacking the row parts cleaning from placing. As one method they would be too long for the JVM to compile.
+    after = refitted.tiers.place_members(recleaned.selectExpr("inline(array(struct(*)))"))
     moved = (F.col(TIER) != F.col("frozen_label")).alias("is_retiered")
     shown = FUND_KEY, "update_id", "composite_return", CLUSTER, TIER, "squared_distance", "frozen_label"
     return after.select(*shown, moved)

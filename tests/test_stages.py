@@ -1,12 +1,14 @@
 """The jobs that write: what they leave behind, and how they resume after a stop."""
 
 import json
+import re
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from fundmill.cli import main
+from fundmill.clustering.tiers import K_CANDIDATES, Sweep
 from fundmill.clustering.vectors import CLUSTER_FEATURES
 from fundmill.errors import MissingInputError
 from fundmill.frames import local_frame
@@ -23,7 +25,7 @@ from fundmill.stages.publishing import export_report
 from fundmill.stages.runner import run_stages
 from tests import brute_force
 from tests.comparison import assert_same_rows, stated_result
-from tests.helpers import column, fail_once, input_frame, rows
+from tests.helpers import column, fail_once, input_frame, physical_plan, rows
 from tests.made_up import update, write_tables
 
 
@@ -181,6 +183,12 @@ def test_a_refit_learns_the_updated_list_and_keeps_the_frozen_model(spark, answe
     assert (found.is_retiered == (found.frozen_label != found.risk_cluster_label)).all()
 
 
+def test_a_refit_places_funds_by_code_that_is_short_enough_to_be_compiled(spark, folders, monkeypatch):
+    monkeypatch.setattr(Sweep, "best_k", max(K_CANDIDATES))
+    code = physical_plan(clustering.refit_risk_tiers(spark, folders["awkward"]), "codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+
+
 def test_the_command_line_lists_and_answers_queries(spark, folders, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "The 50 funds with the highest score" in capsys.readouterr().out
