@@ -1,5 +1,7 @@
 """k-means, silhouettes and principal components against brute force, and the tables that show the tiers."""
 
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -298,6 +300,35 @@ def test_rows_are_converted_once_however_many_passes_follow(spark, monkeypatch):
     assert converted.value == 2000
 
 
+def test_passes_read_arrays_that_need_no_decoding(spark):
+    with distinct_vectors(spark.range(30).selectExpr("double(id % 3) AS x"), ["x"]) as vectors:
+        blocks = vectors.blocks.collect()
+        assert vectors.blocks.is_cached and all(isinstance(block, np.ndarray) for block in blocks)
+    assert sorted(np.hstack(blocks).T.tolist()) == [[10, 0, 0], [10, 0, 1], [10, 0, 2]]
+
+
+def test_a_fresh_worker_does_not_map_new_memory_for_every_block():
+    worker = """
+import resource, runpy, sys
+import numpy as np
+fold_blocks = runpy.run_path(sys.argv[1])["fold_blocks"]
+before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+list(fold_blocks(range(100), lambda _: len([np.ones(2**17) for _ in range(8)]), max))
+print((resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before) * resource.getpagesize())
+"""
+    mapped, per_block = int(subprocess.check_output([sys.executable, "-c", worker, kernels.__file__])), 8 * 2**20
+    assert mapped < 10 * per_block
+
+
+def test_a_large_table_is_dealt_evenly_to_all_cores(spark, settings):
+    settings("spark.sql.shuffle.partitions", 1)
+    cores = spark.sparkContext.defaultParallelism
+    with distinct_vectors(spark.range(60_000 * cores).selectExpr("double(id) AS x"), ["x"]) as vectors:
+        shares = vectors.blocks.glom().map(len).collect()
+        assert len(shares) == cores and max(shares) - min(shares) <= 1
+        assert kmeans.measure(vectors, [np.zeros((1, 1))])[0].sizes == [60_000 * cores]
+
+
 def test_seeding_finds_rare_vectors_among_a_flood_of_copies(spark):
     with distinct_vectors(spark.range(100_000).selectExpr("if(id < 5, double(id), -1D) AS x"), ["x"]) as vectors:
         assert sorted(kmeans.seed_candidates(vectors).centres[:, 0]) == [-1, 0, 1, 2, 3, 4]
@@ -382,6 +413,32 @@ def test_summed_distances_lie_within_their_bounds_in_whole_and_partial_tiles(siz
     assert (np.diff([0.9 * exact, lowest, exact, highest, root], axis=0) >= -1e-6 * exact).all()
 
 
+def summed_distances(vectors: np.ndarray, groups: np.ndarray, landmarks: np.ndarray) -> list[np.ndarray]:
+    """By group and vector: the lower bound of the summed distance, its true value, and its upper bound."""
+    block, count = np.vstack([np.ones(len(groups)), groups, vectors.T]), groups.max() + 1
+    keys, cells = kernels.cell_moments(block, kernels.by_own_group, count, landmarks)
+    products = cells[:, count:] / cells[:, [count]]
+    _, radii = kernels.cell_radii(block, kernels.by_own_group, landmarks, (keys, products[:, 2 : len(block)]))
+    lowest, highest, _ = kernels._distance_sums(block, cells[:, :count].T, products, radii)
+    return [lowest, (groups == np.arange(count)[:, None]) @ np.linalg.norm(vectors - vectors[:, None], axis=2), highest]
+
+
+def test_distances_to_cells_of_one_point_are_taken_without_bounding_them(monkeypatch):
+    monkeypatch.delattr(kernels, "_distance_bounds")
+    vectors = np.random.default_rng(8).normal(size=(200, 4))
+    lowest, exact, highest = summed_distances(vectors, np.arange(200) % 3, vectors)
+    assert lowest == pytest.approx(exact) and highest == pytest.approx(exact)
+
+
+@pytest.mark.parametrize("offset", [0, 3])
+def test_bounds_hold_for_wide_tight_and_pointlike_groups_side_by_side(offset):
+    random, groups = np.random.default_rng(9), np.arange(600) % 4
+    widths = np.array([1, 0.1, 0.01, 0])[groups, None]
+    vectors = offset * random.normal(size=(4, 5))[groups] + widths * random.normal(size=(600, 5))
+    lowest, exact, highest = summed_distances(vectors, groups, vectors[:100])
+    assert (np.diff([0.9 * exact, lowest, exact, highest, 1.1 * exact], axis=0) >= -1e-6 * exact - 1e-9).all()
+
+
 def test_silhouettes_by_hand(spark):
     def overall(*points):
         table = local_frame(spark, points, "g int, x double")
