@@ -10,7 +10,15 @@ from fundmill.functions.labels import RISK_NAMES
 from fundmill.operators import scaling
 from fundmill.operators.cleaning import has_return
 from fundmill.operators.updates import is_scorable, winning_updates
-from fundmill.plans.inputs import fixed_size_result, fund_updates, output_folder, raw_funds, stored_clean, tiered
+from fundmill.plans.inputs import (
+    fixed_size_result,
+    fund_updates,
+    many_scans,
+    output_folder,
+    raw_funds,
+    stored_clean,
+    tiered,
+)
 from fundmill.schema import CLUSTER, FUND_KEY, TIER
 from fundmill.stages.models import FrozenModel
 from fundmill.stages.refit import FROZEN_MODEL, refit_tiers
@@ -34,6 +42,7 @@ def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.k_sweep(stored_clean(spark, data_dir, CLUSTER_FEATURES))
 
 
+@many_scans
 def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each fund's cluster when their number is given, with its squared distance from the cluster's mean."""
     clustered = tiers.kmeans_assign(stored_clean(spark, data_dir, CLUSTER_FEATURES), k)
@@ -100,6 +109,7 @@ def predict_update_tiers(spark: SparkSession, data_dir: str, output_dir: str | N
     return shown.dropDuplicates(["update_id"])
 
 
+@many_scans
 def refit_risk_tiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each fund's tier under a model fitted anew on the updated list, and whether the frozen model names another.
 
