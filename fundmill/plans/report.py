@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.operators import report
-from fundmill.plans.inputs import fixed_size_result, output_folder, scored, stored_result, tiered
+from fundmill.plans.inputs import fixed_size_result, many_scans, output_folder, scored, stored_result, tiered
 from fundmill.plans.scoring import score_funds
 from fundmill.schema import RETURNS
 from fundmill.sources.tables import read_table
@@ -11,6 +11,7 @@ from fundmill.stages import publishing
 from fundmill.stages.scoring import SCORED_TABLE
 
 
+@many_scans
 def export_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stages one, two and four for the raw list. Writes the sheets to ``report`` and returns one row on each."""
     folder = output_folder(spark, output_dir)

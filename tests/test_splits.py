@@ -14,6 +14,7 @@ LEARNING_TIERS = [
     "kmeans_clusters",
     "refit_risk_tiers",
     "fact_funds",
+    "export_report",
 ]
 
 
