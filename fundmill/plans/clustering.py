@@ -118,6 +118,7 @@ def refit_risk_tiers(spark: SparkSession, data_dir: str, output_dir: str | None
     return refit_tiers(raw_funds(spark, data_dir), fund_updates(spark, data_dir), output_folder(spark, output_dir))
 
 
+@many_scans
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many updated funds move from each risk tier to each other one, under the model of the fund list.
 

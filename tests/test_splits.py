@@ -15,6 +15,7 @@ LEARNING_TIERS = [
     "refit_risk_tiers",
     "fact_funds",
     "export_report",
+    "tier_migration",
 ]
 
 
