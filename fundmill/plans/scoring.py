@@ -12,6 +12,7 @@ from fundmill.plans.cleaning import clean_funds
 from fundmill.plans.inputs import (
     fixed_size_result,
     legacy_funds,
+    many_scans,
     output_folder,
     raw_funds,
     scored,
@@ -26,6 +27,7 @@ from fundmill.stages import charts
 from fundmill.stages.scoring import score_list
 
 
+@many_scans
 def score_funds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage two for the raw list: one row per clean fund with its risk tier, score and three ranks.
 

@@ -16,6 +16,7 @@ LEARNING_TIERS = [
     "fact_funds",
     "export_report",
     "tier_migration",
+    "score_funds",
 ]
 
 
