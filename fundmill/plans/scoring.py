@@ -95,6 +95,7 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.score_histogram(scored(spark, data_dir))
 
 
+@many_scans
 def export_score_charts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run stage two once and write the six datasets behind its charts to ``charts``; one row describes each."""
     folder = output_folder(spark, output_dir)

@@ -17,6 +17,7 @@ LEARNING_TIERS = [
     "export_report",
     "tier_migration",
     "score_funds",
+    "export_score_charts",
 ]
 
 
