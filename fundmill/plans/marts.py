@@ -109,6 +109,7 @@ def agg_top50(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.agg_top_n(fact_funds(spark, data_dir))
 
 
+@many_scans
 @stored_result
 def labelled_top50(spark: SparkSession, data_dir: str) -> DataFrame:
     """``agg_top50`` with the labels for declared risk and return tier that each fund has among all funds."""

@@ -18,6 +18,7 @@ LEARNING_TIERS = [
     "tier_migration",
     "score_funds",
     "export_score_charts",
+    "labelled_top50",
 ]
 
 
