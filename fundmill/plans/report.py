@@ -37,6 +37,7 @@ def report_amc(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.report_amc(scored(spark, data_dir, ["amc_name", "fund_size_cr"]))
 
 
+@many_scans
 @fixed_size_result
 def report_risk_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's fourth sheet: the learned tiers in order of their mean score."""
