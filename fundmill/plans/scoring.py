@@ -44,6 +44,7 @@ def top_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_funds(raw_funds(spark, data_dir))
 
 
+@many_scans
 @fixed_size_result
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best funds as bars for a chart: a name cut to fit, the score, and the cluster for its colour."""

@@ -20,6 +20,7 @@ LEARNING_TIERS = [
     "export_score_charts",
     "labelled_top50",
     "report_risk_cluster",
+    "leaderboard",
 ]
 
 
