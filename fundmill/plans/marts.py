@@ -117,6 +117,7 @@ def labelled_top50(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_risk_return_labels(marts.agg_top_n(_fact_table(funds)), among=funds)
 
 
+@many_scans
 @stored_result
 def agg_top30(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``agg_top50``, for the best 30 funds under the risk-adjusted scorecard.

@@ -21,6 +21,7 @@ LEARNING_TIERS = [
     "labelled_top50",
     "report_risk_cluster",
     "leaderboard",
+    "agg_top30",
 ]
 
 
