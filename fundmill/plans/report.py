@@ -19,6 +19,7 @@ def export_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return publishing.export_report(read_table(spark, f"{folder}/{SCORED_TABLE}"), f"{folder}/report")
 
 
+@many_scans
 @stored_result
 def report_top_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's first sheet: every fund that reaches the 50th best score, with its key figures."""

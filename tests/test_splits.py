@@ -22,6 +22,7 @@ LEARNING_TIERS = [
     "report_risk_cluster",
     "leaderboard",
     "agg_top30",
+    "report_top_funds",
 ]
 
 
