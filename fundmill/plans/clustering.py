@@ -36,6 +36,7 @@ def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardiser.apply(funds).select(FUND_KEY, *standardiser.columns)
 
 
+@many_scans
 @fixed_size_result
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence for the number of tiers: inertia, silhouette and centres of the best fit for each k from 2 to 9."""

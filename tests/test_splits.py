@@ -23,6 +23,7 @@ LEARNING_TIERS = [
     "leaderboard",
     "agg_top30",
     "report_top_funds",
+    "k_sweep",
 ]
 
 
