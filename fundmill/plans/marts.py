@@ -154,6 +154,7 @@ def agg_category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.agg_category_returns(cleaned(spark, data_dir, ["category", *RETURNS]))
 
 
+@many_scans
 @fixed_size_result
 def agg_risk_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The averages of each learned tier. Clusters that share a name share a row."""

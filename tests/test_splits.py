@@ -24,6 +24,7 @@ LEARNING_TIERS = [
     "agg_top30",
     "report_top_funds",
     "k_sweep",
+    "agg_risk_cluster",
 ]
 
 
