@@ -50,6 +50,7 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return clustered.select(FUND_KEY, CLUSTER, "squared_distance")
 
 
+@many_scans
 @fixed_size_result
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per learned cluster: its size, centre and medians, and the tier name that they earn it."""

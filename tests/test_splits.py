@@ -25,6 +25,7 @@ LEARNING_TIERS = [
     "report_top_funds",
     "k_sweep",
     "agg_risk_cluster",
+    "cluster_profile",
 ]
 
 
