@@ -219,6 +219,7 @@ def agg_risk_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.agg_risk_return(scored(spark, data_dir, ["risk_level", "std_dev"]))
 
 
+@many_scans
 @fixed_size_result
 def tier_by_declared_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the funds of each learned tier divide among the declared risk levels, to spot understated risk."""
