@@ -98,6 +98,7 @@ def kmeans_from_risk_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustered.select(FUND_KEY, CLUSTER, "squared_distance", TIER, "rounds")
 
 
+@many_scans
 def predict_update_tiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The risk tier of each scorable update, by a model that is fitted on the fund list alone.
 
