@@ -58,6 +58,7 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.learn_tiers(funds, profiled=tiers.PROFILE_COLUMNS).profile
 
 
+@many_scans
 @fixed_size_result
 def cluster_radar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spokes of a radar chart: per cluster and feature, the mean and where it lies among the clusters."""

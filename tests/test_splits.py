@@ -28,6 +28,7 @@ LEARNING_TIERS = [
     "cluster_profile",
     "tier_by_declared_risk",
     "predict_update_tiers",
+    "cluster_radar",
 ]
 
 
