@@ -16,7 +16,7 @@ from fundmill.schema import CLUSTER, SCORE, TIER, TOP_FLAG, key_columns
 from fundmill.sources.csv import describe_table
 from fundmill.sources.tables import read_table
 from fundmill.stages.outputs import Output, publish
-from fundmill.stages.scoring import SCORED_TABLE, SWEEP_TABLE
+from fundmill.stages.scoring import SCORED_TABLE, SWEEP_TABLE, saved_standardiser
 
 # The columns along each chart's horizontal axis.
 _AXES = {
@@ -42,8 +42,8 @@ def risk_return_points(scored: DataFrame) -> DataFrame:
     return scored.select(*shown, threshold.alias("top50_threshold"), (F.col(SCORE) >= threshold).alias(TOP_FLAG))
 
 
-def _clusters_in_plane(scored: DataFrame) -> DataFrame:
-    standardiser = fit_standardiser(scored)
+def _clusters_in_plane(scored: DataFrame, run_dir: str) -> DataFrame:
+    standardiser = saved_standardiser(scored.sparkSession, run_dir) or fit_standardiser(scored)
     projected = pca_projection(standardiser.apply(scored), standardiser.columns)
     axes = ["pc1", "pc2", "pc1_variance_ratio", "pc2_variance_ratio"]
     return select_present(projected, [*key_columns(scored.columns), *axes, CLUSTER, TIER])
@@ -57,7 +57,9 @@ def export_score_charts(spark: SparkSession, run_dir: str) -> DataFrame:
     scored, folder = read_table(spark, f"{run_dir}/{SCORED_TABLE}"), f"{run_dir}/charts"
     datasets = {
         "k_sweep": Output(lambda _: read_table(spark, f"{run_dir}/{SWEEP_TABLE}"), [CLUSTER]),
-        "pca_projection": Output(_clusters_in_plane, [CLUSTER], needs_some=CLUSTER_FEATURES, at_least=2),
+        "pca_projection": Output(
+            partial(_clusters_in_plane, run_dir=run_dir), [CLUSTER], needs_some=CLUSTER_FEATURES, at_least=2
+        ),
         "score_histogram": Output(score_histogram, [SCORE]),
         "leaderboard": Output(partial(leaderboard, keys=key_columns(scored.columns)), [SCORE, "scheme_name"]),
         "cluster_radar": Output(cluster_radar, [CLUSTER], needs_some=RADAR_FEATURES, at_least=3),

@@ -6,7 +6,7 @@ from fundmill.errors import MissingColumnsError
 from fundmill.frames import local_frame
 from fundmill.operators.analyst_profiles import check_profiles, scorecards, top_by_scorecard
 from fundmill.operators.cleaning import clean, normalize_columns
-from fundmill.operators.imputation import impute_median, impute_mode
+from fundmill.operators.imputation import impute_median, impute_mode, with_gaps
 from fundmill.operators.scaling import EXTREMES, Standardiser, fit_bounds, minmax_scale, winsorize
 from fundmill.operators.scoring import Scorecard, score
 from fundmill.schema import RETURNS
@@ -44,6 +44,15 @@ def test_gaps_take_the_interpolated_median_or_the_smallest_most_frequent_text(sp
     assert rows(impute_mode(impute_median(table, ["n"]), ["text", "none"]))[-1] == (4, 2.5, "a", "Unknown")
 
 
+def test_a_column_is_not_read_on_once_it_has_shown_gaps_and_the_others_are_read_to_the_end(spark):
+    early = "CASE WHEN id < 10000 THEN NULL WHEN id < 30000 THEN 'a' ELSE raise_error('read on') END AS early"
+    table = spark.range(0, 40_000, 1, 4).selectExpr("nullif(id, 39999) AS late", "string(id) AS whole", early)
+    assert with_gaps(table, table.columns) == ["late", "early"]
+    assert with_gaps(table, ["whole", "late"]) == ["late"]
+    assert with_gaps(table, ["whole", "early"]) == ["early"]
+    assert with_gaps(table, ["whole"]) == with_gaps(table.limit(0), table.columns) == []
+
+
 def test_a_text_figure_takes_the_mode_for_gaps_and_then_the_median_for_junk(spark):
     raw = keyed(spark, [(1.0, text) for text in ["1", "1", "5", "7", "9", None, "-"]], "returns_1yr double, sd string")
     assert column(clean(raw), "std_dev", order="fund_key") == [1, 1, 5, 7, 9, 1, 3]

@@ -1,6 +1,7 @@
 """Large tables of vectors are laid out in regions, which must save work and change no cluster."""
 
-from functools import partial
+from functools import partial, reduce
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -82,6 +83,26 @@ def test_funds_meet_all_cells_only_if_the_shared_bounds_are_too_vague(laid_out,
     assert found == pytest.approx([exact.mean()], abs=error) and bool(calls) == meets_all
 
 
+def test_distances_are_summed_only_to_groups_that_can_decide_a_silhouette(monkeypatch):
+    random, sizes = np.random.default_rng(5), [2, 10]
+    centres = np.outer(np.arange(10) ** 2, np.ones(3))
+    blobs = np.arange(900) % 9
+    points = centres[blobs] + 0.1 * random.normal(size=(len(blobs), 3))
+    whole = np.vstack([np.ones(len(blobs)), blobs, points.T])
+    blocks = [whole[:, blobs == region] for region in range(9)]
+    grouper = partial(kernels.by_centres, candidates=[centres[[1, 7]], centres])
+    groupings = grouper(whole)
+    values = np.concatenate([brute_force.silhouettes(points, groups) for groups in groupings])
+    exact = np.bincount(groupings.ravel(), values, sum(sizes))
+
+    summed, add_up = [], kernels._estimated_sums
+    monkeypatch.setattr(kernels, "_estimated_sums", lambda *given: summed.append(len(given[1])) or add_up(*given))
+    vectors = SimpleNamespace(dimensions=3, fold=lambda kernel, combine=np.add: reduce(combine, map(kernel, blocks)))
+    counts, lowest, likely, highest = next(silhouette._regional_sums(vectors, grouper, sizes))
+    assert (np.diff([lowest, exact, highest], axis=0) >= -1e-6 * counts).all()
+    assert likely == pytest.approx(exact, rel=0.005) and summed == [4] * len(blocks)
+
+
 def neighbours(size: int = 5000) -> np.ndarray:
     random = np.random.default_rng(2)
     return np.vstack([random.integers(1, 4, size), np.zeros(size), 0.5 + 0.05 * random.normal(size=(4, size))])

@@ -11,18 +11,19 @@ from fundmill.cli import main
 from fundmill.clustering.tiers import K_CANDIDATES, Sweep
 from fundmill.clustering.vectors import CLUSTER_FEATURES
 from fundmill.errors import MissingInputError
-from fundmill.frames import local_frame
+from fundmill.frames import local_frame, to_local
 from fundmill.operators.cleaning import clean, has_return
 from fundmill.plans import cleaning, clustering, deliveries, marts, scoring
 from fundmill.plans.inputs import fund_updates, raw_funds
 from fundmill.sources.tables import read_table, write_table
-from fundmill.stages import backfill, outputs
+from fundmill.stages import backfill, charts, outputs
 from fundmill.stages.charts import export_score_charts
 from fundmill.stages.exploration import explore
 from fundmill.stages.fund_list import FundList
 from fundmill.stages.models import FrozenModel
 from fundmill.stages.publishing import export_report
 from fundmill.stages.runner import run_stages
+from fundmill.stages.scoring import score_list
 from tests import brute_force
 from tests.comparison import assert_same_rows, stated_result
 from tests.helpers import column, fail_once, input_frame, physical_plan, rows
@@ -154,6 +155,23 @@ def test_chart_datasets_equal_their_queries_and_share_one_clustering(spark, answ
     assert described.fund_total["cluster_radar"] == 5 * described.fund_total["score_histogram"] == 5 * len(scored)
 
 
+def test_charts_reuse_the_runs_scaling_until_its_scored_table_is_replaced(spark, tmp_path, monkeypatch):
+    def plane() -> pd.DataFrame:
+        export_score_charts(spark, str(tmp_path))
+        return read_table(spark, f"{tmp_path}/charts/pca_projection").toPandas().set_index("fund_key").sort_index()
+
+    fits, fit = [], charts.fit_standardiser
+    monkeypatch.setattr(charts, "fit_standardiser", lambda funds: fits.append(1) or fit(funds))
+    funds = spark.range(12).selectExpr("id AS fund_key", "double(id % 4) AS sharpe", "pow(id % 4, 2) AS alpha")
+    scored = to_local(score_list(funds, str(tmp_path)))
+    reused = plane()
+    assert not fits
+
+    write_table(scored.withColumn("alpha", 10 * scored.alpha + 100), f"{tmp_path}/scored")
+    pd.testing.assert_frame_equal(plane(), reused, rtol=1e-12, atol=1e-12)
+    assert len(fits) == 1
+
+
 def test_charts_without_their_columns_are_skipped(spark, tmp_path):
     write_table(spark.range(3).selectExpr("id AS fund_key", "double(id) AS investment_score"), f"{tmp_path}/scored")
     assert rows(export_score_charts(spark, str(tmp_path))) == [("score_histogram", 50, 6, 3, 0, 2, None)]
